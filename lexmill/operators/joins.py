@@ -1,0 +1,123 @@
+"""Joins that stay balanced when a few keys hold most of the rows.
+
+Vocabularies, casts and catalogues grow with the data, so nothing is broadcast on trust: a table is
+measured first, and every join has another way for a table beyond the budget. Pass tables that are
+cheap to scan, such as stored or materialized ones, because measuring reads them once.
+"""
+
+from __future__ import annotations
+
+import copy
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
+
+from lexmill.functions.numeric import total
+from lexmill.storage.scratch import materialize
+
+BROADCAST_BYTES = "spark.lexmill.broadcastBytes"
+DEFAULT_BROADCAST_BYTES = 64 * 2**20
+
+_WORD_BYTES = 8
+_ROW_OVERHEAD_BYTES = 24
+
+
+def broadcast_budget(spark: SparkSession) -> int:
+    """The most bytes that one broadcast may hold."""
+    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
+
+
+def fits_broadcast(table: DataFrame) -> bool:
+    """Measure a table against the broadcast budget."""
+    return table.agg(total(_row_bytes(table))).first()[0] <= broadcast_budget(table.sparkSession)
+
+
+def sized(table: DataFrame) -> DataFrame:
+    """Mark a table for a broadcast if it fits and for a shuffle if not, for keys without skew."""
+    return F.broadcast(table) if fits_broadcast(table) else shuffled(table)
+
+
+def shuffled(table: DataFrame) -> DataFrame:
+    """Mark a table for a sort-merge join, so that no size estimate can get it broadcast."""
+    return table.hint("merge")
+
+
+class Lookup:
+    """A table that is joined to many rows, of which any share may have the same key.
+
+    A table that fits the budget is broadcast. Of a larger one, only the hot keys are: those whose
+    share of the rows is at least their share of the budget. Shares add up to one, so the hot part
+    always fits. Its rows are joined where they lie, and only the long tail is shuffled.
+
+    ``traffic`` has the key columns and ``n``, the number of rows to expect for each key. It is only
+    read if the table is too large; without it, the rows are counted in an extra pass.
+    """
+
+    def __init__(self, table: DataFrame, on: str | Sequence[str], traffic: DataFrame | None = None):
+        self._table = table
+        self._on = [on] if isinstance(on, str) else list(on)
+        self._fits = fits_broadcast(table)
+        self._hot_keys = None if self._fits or traffic is None else self._find_hot_keys(traffic)
+
+    def with_values(self, table: DataFrame) -> Lookup:
+        """The lookup for a table of the same keys and row sizes, without measuring again."""
+        other = copy.copy(self)
+        other._table = table
+        return other
+
+    def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
+        """``rows.join(table, on, how)`` for an ``inner``, ``left``, ``semi`` or ``anti`` join."""
+        on, table = self._on, self._table
+        if self._fits:
+            return rows.join(F.broadcast(table), on, how)
+        hot_keys = self._hot_keys
+        if hot_keys is None:
+            hot_keys = self._find_hot_keys(rows.groupBy(*on).agg(F.count("*").alias("n")))
+        hot_keys = F.broadcast(hot_keys)
+        hot_table = F.broadcast(table.join(hot_keys, on, "semi"))
+        hot = rows.join(hot_keys, on, "semi").join(hot_table, on, how)
+        cold = rows.join(hot_keys, on, "anti").join(shuffled(table), on, how)
+        return hot.unionByName(cold)
+
+    def _find_hot_keys(self, traffic: DataFrame) -> DataFrame:
+        on, table = self._on, self._table
+        demand = traffic.select(*on, "n", _row_bytes(traffic.select(*on)).alias("bytes"))
+        supply = table.select(*on, F.lit(0).alias("n"), _row_bytes(table).alias("bytes"))
+        keys = materialize(
+            demand.unionByName(supply)
+            .groupBy(*on)
+            .agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+        )
+        n_rows = max(keys.agg(total("n")).first()[0], 1)
+        allowance = F.col("n") / n_rows * broadcast_budget(table.sparkSession)
+        return materialize(keys.where(F.col("bytes") <= allowance).select(*on))
+
+
+def lookup(
+    rows: DataFrame,
+    table: DataFrame,
+    on: str | Sequence[str],
+    how: str = "inner",
+    traffic: DataFrame | None = None,
+) -> DataFrame:
+    """Join once through a :class:`Lookup`."""
+    return Lookup(table, on, traffic).join(rows, how)
+
+
+def _row_bytes(table: DataFrame) -> Column:
+    """A generous size for each row in a broadcast hash table."""
+    size = F.lit(_ROW_OVERHEAD_BYTES + _WORD_BYTES * len(table.columns)).cast("long")
+    for field in table.schema:
+        kind = field.dataType
+        if isinstance(kind, (StringType, BinaryType)):
+            extra = F.octet_length(field.name)
+        elif isinstance(kind, AtomicType):
+            continue
+        elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
+            extra = F.array_size(field.name) * _WORD_BYTES
+        else:
+            extra = F.octet_length(F.to_json(field.name)).cast("long") * 4
+        size = size + F.coalesce(extra + _WORD_BYTES, F.lit(0))
+    return size

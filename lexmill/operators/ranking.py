@@ -1,0 +1,72 @@
+"""Top-k lists, global ranks and running totals that never sort a whole table in one task."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lexmill.storage.scratch import materialize
+
+# Up to this k, every partition's best k rows are few enough to meet in one task.
+MAX_HEAP_ROWS = 10_000
+
+_GROUP_LIMIT_THRESHOLD = "spark.sql.optimizer.windowGroupLimitThreshold"
+_SALTS = 256
+
+
+def top_per_group(rows: DataFrame, group: str, order: Sequence[Column], k: int) -> DataFrame:
+    """Each group's first ``k`` rows, with ``rank`` from 1.
+
+    Spark cuts every partition down to ``k`` rows per group before the shuffle, so a hot group costs
+    no more than any other. For a ``k`` beyond that optimization, a salted first cut stands in.
+    """
+    _check_k(k)
+    if k >= int(rows.sparkSession.conf.get(_GROUP_LIMIT_THRESHOLD)):
+        salt = F.pmod(F.xxhash64(*rows.columns), F.lit(_SALTS))
+        rows = _first(rows, Window.partitionBy(group, salt).orderBy(*order), k).drop("rank")
+    return _first(rows, Window.partitionBy(group).orderBy(*order), k)
+
+
+def top_overall(rows: DataFrame, order: Sequence[Column], k: int) -> DataFrame:
+    """The table's first ``k`` rows, with ``rank`` from 1."""
+    _check_k(k)
+    if k <= MAX_HEAP_ROWS:
+        best = rows.orderBy(*order).limit(k)
+        return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
+    best = with_rank(rows, order).where(F.col("rank") <= k)
+    return best.withColumn("rank", F.col("rank").cast("int"))
+
+
+def with_rank(rows: DataFrame, order: Sequence[Column], name: str = "rank") -> DataFrame:
+    """Number all rows from 1. The order must leave no ties."""
+    return with_running_total(rows, order, F.lit(1), name)
+
+
+def with_running_total(
+    rows: DataFrame, order: Sequence[Column], amount: Column, name: str
+) -> DataFrame:
+    """Add the sum of a whole-number ``amount`` over each row and all rows before it.
+
+    The rows are cut into ranges of the order, which must leave no ties. Each range sums on its own
+    and starts from the total of the earlier ones, so only one number per range is collected.
+    """
+    ranged = materialize(
+        rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    )
+    totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
+    starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
+    start = F.lit(list(starts)).cast("array<long>")[F.col("_range")]
+    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    return ranged.withColumn(name, start + F.sum(amount).over(so_far)).drop("_range")
+
+
+def _first(rows: DataFrame, window, k: int) -> DataFrame:
+    return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
+
+
+def _check_k(k: int) -> None:
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
