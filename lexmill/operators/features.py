@@ -1,0 +1,39 @@
+"""Turning rows of term values into the vectors that MLlib's estimators take.
+
+An MLlib model holds a few numbers per feature in every process, so the number of features has to
+stay bounded however far the vocabulary grows. The features are the commonest terms.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from lexmill.operators.ranking import top_overall
+from lexmill.storage.scratch import materialize
+
+
+def commonest_terms(terms: DataFrame, max_features: int) -> DataFrame:
+    """The rows of ``terms`` with the highest ``df``, numbered from 0 as ``feature``."""
+    ranked = top_overall(terms, [F.col("df").desc(), F.col("term").asc()], max_features)
+    return materialize(ranked.withColumn("feature", F.col("rank") - 1).drop("rank"))
+
+
+def sparse_vectors(rows: DataFrame, keys: Sequence[str], value: Column, size: int) -> DataFrame:
+    """One ``features`` vector per key, from rows with a ``feature`` that no key has twice."""
+    entry = F.struct("feature", value.cast("double").alias("value"))
+    entries = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
+    layout = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(size).alias("size"),
+        F.col("entries.feature").alias("indices"),
+        F.col("entries.value").alias("values"),
+    )
+    # Spark has no function that makes a sparse vector, but its JSON reader can, inside the JVM.
+    encoded = F.to_json(F.struct(layout.alias("features")))
+    vector = F.from_json(encoded, StructType().add("features", VectorUDT()))["features"]
+    return entries.select(*keys, vector.alias("features"))
