@@ -1,14 +1,13 @@
 """Porter's stemmer as a Spark expression.
 
 The rules are those of M. F. Porter, "An algorithm for suffix stripping" (1980), without later
-amendments. Every step reads its input exactly once, so the expression stays linear in size however
-the optimizer inlines it. It is meant for a vocabulary, not for every token of a corpus: see
-:mod:`lexmill.operators.stems`.
+amendments. They run as a chain of rewrites on the reversed word, where a suffix is a prefix and a
+rule that does not apply fails at the first letter.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,11 +18,11 @@ from lexmill.functions.text import is_ascii
 _V = "[aeiouy]"
 _C = "[^aeiouy]"
 
-# Porter's conditions on a stem. Possessive quantifiers keep matching linear on very long tokens.
-_HAS_VOWEL = f"{_C}*+{_V}.*"
-_MEASURE_ABOVE_0 = f"{_C}*+{_V}++{_C}.*"
-_MEASURE_ABOVE_1 = f"{_C}*+{_V}++{_C}++{_V}++{_C}.*"
-_ONE_SHORT_SYLLABLE = f"{_C}++{_V}[^aeiouywxY]"
+# Porter's conditions on a stem, read from its end. Possessive quantifiers keep them linear.
+_HAS_VOWEL = f"{_C}*+{_V}"
+_MEASURE_ABOVE_0 = f"{_V}*+{_C}++{_V}"
+_MEASURE_ABOVE_1 = f"{_V}*+{_C}++{_V}++{_C}++{_V}"
+_ONE_SHORT_SYLLABLE = f"[^aeiouywxY]{_V}{_C}++$"
 
 # The suffix tables of steps 2, 3 and 4, in the paper's order.
 STEP_2 = {
@@ -65,13 +64,13 @@ def porter_stem(word: Column) -> Column:
 
     Digits and underscores count as consonants, and words of up to two characters stay unchanged.
     """
-    stem = F.regexp_replace(word, f"(^|{_V})y", "$1Y")
-    stem = _strip_inflection(stem)
+    stem = _rewrite("word", f"(^|{_V})y", "$1Y")
+    stem = _strip_inflection(f"reverse({stem})")
     stem = _replace_suffix(stem, STEP_2)
     stem = _replace_suffix(stem, STEP_3)
-    stem = _drop_suffix(stem)
-    stem = _tidy_ending(stem)
-    return F.when(F.length(word) <= 2, word).otherwise(F.replace(stem, F.lit("Y"), F.lit("y")))
+    stem = _tidy_ending(_drop_suffix(stem))
+    rules = F.expr(f"word -> if(length(word) <= 2, word, replace(reverse({stem}), 'Y', 'y'))")
+    return F.call_function("transform", F.array(word), rules)[0]
 
 
 def stem_if_ascii(word: Column) -> Column:
@@ -84,40 +83,43 @@ def unstemmed(word: Column) -> Column:
     return word
 
 
-def _strip_inflection(word: Column) -> Column:
+def _strip_inflection(word: str) -> str:
     """Step 1: plurals, -ed and -ing, and a final y. A "#" marks where -ed or -ing was cut off."""
-    word = F.regexp_replace(word, "(ss|i)es$|([^s])s$", "$1$2")
-    word = F.regexp_replace(word, f"^({_HAS_VOWEL})(?:(?<!e)ed|ing)$", "$1#")
-    word = F.regexp_replace(word, f"^({_MEASURE_ABOVE_0}ee)d$", "$1")
-    word = F.regexp_replace(word, f"^(?=.*#)(.*(?:at|bl|iz)|{_ONE_SHORT_SYLLABLE})#", "$1e")
-    word = F.regexp_replace(word, r"([^aeiouylsz])\1#|#", "$1")
-    return F.regexp_replace(word, f"^({_HAS_VOWEL})[yY]$", "$1i")
+    word = _rewrite(word, f"^(?:{_ending('es')}(?=ss|i)|s(?!s))", "")
+    word = _rewrite(word, f"^(?!{_ending('eed')}){_ending('ed', 'ing')}(?={_HAS_VOWEL})", "#")
+    word = _rewrite(word, f"^{_ending('eed')}(?={_MEASURE_ABOVE_0})", "ee")
+    word = _rewrite(word, f"^#(?={_ending('at', 'bl', 'iz')}|{_ONE_SHORT_SYLLABLE})", "e")
+    word = _rewrite(word, r"^#(?:([^aeiouylsz])(?=\1))?", "")
+    return _rewrite(word, f"^[yY](?={_HAS_VOWEL})", "i")
 
 
-def _replace_suffix(word: Column, rules: Mapping[str, str]) -> Column:
+def _replace_suffix(word: str, rules: Mapping[str, str]) -> str:
     """Steps 2 and 3: bracket the suffix whose rule applies, then swap it."""
-    word = F.regexp_replace(word, _longest_suffix(rules, _MEASURE_ABOVE_0), "$2<$1>")
+    word = _rewrite(word, f"^{_ending(*rules)}(?={_MEASURE_ABOVE_0})", "<$0>")
     for suffix, replacement in rules.items():
-        word = F.replace(word, F.lit(f"<{suffix}>"), F.lit(replacement))
+        word = f"replace({word}, '<{suffix[::-1]}>', '{replacement[::-1]}')"
     return word
 
 
-def _drop_suffix(word: Column) -> Column:
+def _drop_suffix(word: str) -> str:
     """Step 4, where -ion only goes after s or t."""
-    suffixes = ["(?<=[st])ion" if suffix == "ion" else suffix for suffix in STEP_4]
-    return F.regexp_replace(word, _longest_suffix(suffixes, _MEASURE_ABOVE_1), "$2")
+    return _rewrite(word, f"^(?!{_ending('ion')}[^st]){_ending(*STEP_4)}(?={_MEASURE_ABOVE_1})", "")
 
 
-def _tidy_ending(word: Column) -> Column:
+def _tidy_ending(word: str) -> str:
     """Step 5: a final e and a final double l."""
-    word = F.regexp_replace(word, f"^(?!{_ONE_SHORT_SYLLABLE}e$)({_MEASURE_ABOVE_0})e$", "$1")
-    return F.regexp_replace(word, f"^(?={_MEASURE_ABOVE_1})(.*l)l$", "$1")
+    word = _rewrite(word, f"^e(?={_MEASURE_ABOVE_0})(?!{_ONE_SHORT_SYLLABLE})", "")
+    return _rewrite(word, f"^l(?=l)(?={_MEASURE_ABOVE_1})", "")
 
 
-def _longest_suffix(suffixes: Iterable[str], condition: str) -> str:
-    """A pattern with the word's longest listed suffix as group 1 and its stem as group 2.
+def _ending(*suffixes: str) -> str:
+    """A pattern for the longest of the suffixes, reversed.
 
-    The look-ahead never backtracks, so a stem that fails the condition ends the step instead of
-    giving a shorter suffix its turn.
+    It never backtracks, so a stem that fails a condition does not give a shorter suffix its turn.
     """
-    return rf"^(?=.*?({'|'.join(suffixes)})$)({condition})\1$"
+    longest_first = sorted(suffixes, key=len, reverse=True)
+    return f"(?>{'|'.join(suffix[::-1] for suffix in longest_first)})"
+
+
+def _rewrite(word: str, pattern: str, replacement: str) -> str:
+    return f"regexp_replace({word}, r'{pattern}', '{replacement}')"

@@ -7,6 +7,7 @@ instead of replacing it, so ``sci-fi`` becomes ``scifi``, and all three treat nu
 
 from __future__ import annotations
 
+import string
 from collections.abc import Collection
 
 from pyspark.sql import Column
@@ -20,10 +21,12 @@ WHITE_SPACE = (
 )
 SPACE_CLASS = r"\t-\r\x1c-\x1f\x85\p{Z}"
 
-# Each intersection starts with a cheap ASCII test that spares most characters the Unicode lookups.
-_PUNCTUATION = rf"[[^a-z ]&&[^\p{{L}}\p{{N}}_{SPACE_CLASS}]]"
-_OTHER_SPACE = rf"[[^ -~]&&[{SPACE_CLASS}]]"
-_NOT_ASCII_WORD_OR_SPACE = r"[[^a-z ]&&[^0-9_\t-\r\x1c-\x1f]]"
+# Java tests a list of single characters with one table lookup. Ruling out the commonest ones first
+# spares them the Unicode tests and makes tokenizing about three times as fast.
+_UNCOMMON = f"[^{string.ascii_letters} ]"
+_PUNCTUATION = rf"[{_UNCOMMON}&&[^\p{{L}}\p{{N}}_{SPACE_CLASS}]]"
+_OTHER_SPACE = rf"[{_UNCOMMON}&&[{SPACE_CLASS}]]"
+_NOT_ASCII_WORD_OR_SPACE = rf"[{_UNCOMMON}&&[^0-9_\t-\r\x1c-\x1f]]"
 _NOT_ASCII = r"[^\x00-\x7f]"
 _CAPITALIZED_WORD = r"^\p{Lu}\p{L}+\z"
 
@@ -93,14 +96,15 @@ def classify_tokens(text: Column | str, line_feed: str = "") -> Column:
     return _split(F.regexp_replace(lowered, _NOT_ASCII_WORD_OR_SPACE, ""))
 
 
-def is_stop_word(token: Column, stop_words: Collection[str]) -> Column:
-    """Whether the token equals an entry of the list as written."""
-    return token.isin(sorted(stop_words))
+def is_one_of(expression: str, words: Collection[str]) -> Column:
+    """Whether a column or SQL expression equals one of the words as written."""
+    return F.expr(_membership(expression, words))
 
 
 def remove_stop_words(tokens: Column | str, stop_words: Collection[str]) -> Column:
     """Drop stop words from a token array, keeping order and repeats."""
-    return F.filter(tokens, lambda token: ~is_stop_word(token, stop_words))
+    keep = F.expr(f"token -> NOT ({_membership('token', stop_words)})")
+    return F.call_function("filter", tokens, keep)
 
 
 def search_terms(text: Column | str, stop_words: Collection[str]) -> Column:
@@ -108,6 +112,15 @@ def search_terms(text: Column | str, stop_words: Collection[str]) -> Column:
     return remove_stop_words(search_tokens(text), stop_words)
 
 
+def _membership(expression: str, words: Collection[str]) -> str:
+    """An IN list as SQL, which crosses to the JVM in one call where ``isin`` needs several per word.
+
+    The words are hexadecimal literals, so no quote or backslash in them needs escaping.
+    """
+    literals = ", ".join(f"string(X'{word.encode().hex()}')" for word in sorted(words))
+    return f"{expression} IN ({literals})" if words else "false"
+
+
 def _unwrap(text: Column | str, line_feed: str) -> Column:
     return F.replace(or_empty(text), F.lit("\n"), F.lit(line_feed))
 

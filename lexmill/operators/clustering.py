@@ -61,7 +61,8 @@ def _assign(
         distanceMeasure="cosine",
         predictionCol="cluster_id",
     )
-    return k_means.fit(vectors).transform(vectors).drop("features")
+    # Copies count once in training, or a large group of them would supply most of the seeds.
+    return k_means.fit(materialize(vectors.select("features").distinct())).transform(vectors).drop("features")
 
 
 def _similarity_to_mean(units: DataFrame) -> DataFrame:

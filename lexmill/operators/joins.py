@@ -108,16 +108,16 @@ def lookup(
 
 def _row_bytes(table: DataFrame) -> Column:
     """A generous size for each row in a broadcast hash table."""
-    size = F.lit(_ROW_OVERHEAD_BYTES + _WORD_BYTES * len(table.columns)).cast("long")
+    sizes = [f"{_ROW_OVERHEAD_BYTES + _WORD_BYTES * len(table.schema)}L"]
     for field in table.schema:
-        kind = field.dataType
+        name, kind = f"`{field.name}`", field.dataType
         if isinstance(kind, (StringType, BinaryType)):
-            extra = F.octet_length(field.name)
+            extra = f"octet_length({name})"
         elif isinstance(kind, AtomicType):
             continue
         elif isinstance(kind, ArrayType) and isinstance(kind.elementType, NumericType):
-            extra = F.array_size(field.name) * _WORD_BYTES
+            extra = f"{_WORD_BYTES}L * array_size({name})"
         else:
-            extra = F.octet_length(F.to_json(field.name)).cast("long") * 4
-        size = size + F.coalesce(extra + _WORD_BYTES, F.lit(0))
-    return size
+            extra = f"4L * octet_length(to_json({name}))"
+        sizes.append(f"coalesce({extra} + {_WORD_BYTES}L, 0)")
+    return F.expr(" + ".join(sizes))

@@ -11,7 +11,7 @@ from collections.abc import Collection
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import entity_tokens, is_capitalized_word, is_stop_word
+from lexmill.functions.text import entity_tokens, is_capitalized_word, is_one_of
 from lexmill.operators.joins import lookup
 from lexmill.operators.ranking import top_overall, top_per_group, with_rank
 from lexmill.storage.scratch import materialize
@@ -76,7 +76,7 @@ def judge_spellings(counts: DataFrame, stop_words: Collection[str]) -> DataFrame
     is_proper = (
         (2 * F.col("n") > F.col("n_any_case"))
         & is_capitalized_word(F.col("term"))
-        & ~is_stop_word(word, stop_words)
+        & ~is_one_of("lower(term)", stop_words)
     )
     return counts.withColumn("n_any_case", F.sum("n").over(Window.partitionBy(word))).withColumn(
         "is_proper", is_proper

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import MILLION, best_first, stable_sum, total
-from lexmill.functions.text import or_empty, search_terms, strip
+from lexmill.functions.text import is_one_of, or_empty, search_terms, strip
 from lexmill.operators.corpus import count_within_rows, merge_forms
 from lexmill.operators.index import SearchIndex, term_frequency
 from lexmill.operators.joins import lookup, shuffled, sized
@@ -208,7 +208,7 @@ class QueryBatch:
 
     def _only_asked(self, table: DataFrame) -> DataFrame:
         terms = self._pushed_terms
-        return table if terms is None else table.where(F.col("term").isin(terms))
+        return table if terms is None else table.where(is_one_of("term", terms))
 
     def _traffic(self) -> DataFrame:
         return self._only_asked(self._index.terms).select("term", F.col("df").alias("n"))

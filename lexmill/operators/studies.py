@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.metrics import OUTCOMES, confusion_counts, ratios
 from lexmill.functions.numeric import MILLION, millionths, total
 from lexmill.functions.stemming import porter_stem
-from lexmill.functions.text import is_stop_word
+from lexmill.functions.text import is_one_of
 from lexmill.operators import stems
 from lexmill.operators.bayes import sum_word_weights, unseen_log_likelihood
 from lexmill.operators.ranking import with_running_total
@@ -104,11 +104,11 @@ def threshold_curve(predictions: DataFrame, thresholds: Sequence[int]) -> DataFr
 
 
 def _in(buckets: Collection[int]) -> Column:
-    return F.col("bucket").isin(sorted(buckets))
+    return F.expr(f"bucket IN ({', '.join(map(str, sorted(buckets)))})" if buckets else "false")
 
 
 def _is_term(trial: Trial) -> Column:
-    return ~is_stop_word(F.col("word"), {NO_WORD, *trial.ignored_words})
+    return ~is_one_of("word", {NO_WORD, *trial.ignored_words})
 
 
 def _count_words(documents: DataFrame, trials: Sequence[Trial], tested: set[int]) -> DataFrame:

@@ -17,12 +17,10 @@ GENRE_FIELD = 5
 
 
 def parse_plot_lines(plot_lines: DataFrame) -> DataFrame:
-    """Add ``movie_id``, the line's leading digits or null, and ``summary``, the stripped rest."""
+    """Add ``movie_id``, the line's leading digits or null, and ``summary``, the rest of the line."""
     digits = F.regexp_extract("line", f"^[{SPACE_CLASS}]*+([0-9]+)", 1)
     after_digits = F.ltrim(F.ltrim("line", F.lit(WHITE_SPACE)), F.lit("0123456789"))
-    return plot_lines.withColumns(
-        {"movie_id": _null_if_empty(digits), "summary": strip(after_digits)}
-    )
+    return plot_lines.withColumns({"movie_id": _null_if_empty(digits), "summary": after_digits})
 
 
 def parse_title_lines(title_lines: DataFrame) -> DataFrame:
@@ -68,6 +66,7 @@ def merge_plots(plot_lines: DataFrame) -> DataFrame:
     text = F.array_join(F.sort_array(F.collect_list(piece))["summary"], " ")
     return (
         accepted(parse_plot_lines(plot_lines))
+        .withColumn("summary", strip("summary"))
         .groupBy("movie_id")
         .agg(text.alias("text"), F.count("*").alias("n_lines"))
     )

@@ -1,0 +1,79 @@
+"""Skew-safe joins and distributed ranking: their results, and how they spread the work."""
+
+import random
+from itertools import accumulate
+
+import pytest
+from pyspark.sql import functions as F
+
+from lexmill.operators import ranking
+from lexmill.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup, sized
+from tests.support import plan_of, rows_of, settings
+
+NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
+
+
+@pytest.fixture
+def skewed(spark):
+    """A third of the rows have a key that the table holds, and a third one that it lacks."""
+    key = F.when(F.col("id") % 3 == 0, 0).when(F.col("id") % 3 == 1, -1).otherwise(F.col("id"))
+    table = spark.range(0, 6000, 2).select(F.col("id").alias("key"), F.explode(F.lit(["x", "y"])))
+    return spark.range(0, 6000, 1, 8).withColumn("key", key), table
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "semi", "anti"])
+@pytest.mark.parametrize("budget", [0, 2000, 10**9])
+def test_a_lookup_equals_a_plain_join(spark, skewed, how, budget):
+    rows, table = skewed
+    with settings(spark, {BROADCAST_BYTES: budget}):
+        assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
+
+
+def test_hot_keys_stay_spread_when_the_table_is_too_large_to_broadcast(spark, skewed):
+    rows, table = skewed
+    with settings(spark, {BROADCAST_BYTES: 2000, **NO_COALESCING}):
+        joined = lookup(rows, table, "key", "left")
+        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert max(loads) < sum(loads) / 8
+
+
+def test_only_a_measured_table_is_broadcast(spark):
+    table = spark.range(10).withColumn("words", F.array_repeat(F.lit("x" * 100), 100))
+    with settings(spark, {BROADCAST_BYTES: 50_000}):
+        assert fits_broadcast(table.select("id"))
+        assert "Broadcast" in plan_of(spark.range(5).join(sized(table.select("id")), "id"))
+        assert "Broadcast" not in plan_of(spark.range(5).join(sized(table), "id"))
+
+
+def test_running_totals_cross_partitions(spark):
+    amounts = random.Random(0).choices(range(5), k=3000)
+    rows = spark.createDataFrame(list(enumerate(amounts)), "key long, amount long")
+    with settings(spark, NO_COALESCING):
+        totals = ranking.with_running_total(rows, [F.col("key").desc()], F.col("amount"), "total")
+        assert "SinglePartition" not in plan_of(totals)
+        got = [row.total for row in sorted(totals.collect(), reverse=True)]
+    assert got == list(accumulate(reversed(amounts)))
+
+
+@pytest.mark.parametrize("k", [3, 1500])
+def test_top_rows_of_a_hot_group(spark, k):
+    rows = spark.range(0, 5000, 1, 8).withColumn("group", F.col("id") >= 2)
+    best = ranking.top_per_group(rows, "group", [F.col("id").desc()], k)
+    expected = [(1, False, 1), (0, False, 2)] + [(5000 - r, True, r) for r in range(1, k + 1)]
+    assert sorted(best.collect()) == sorted(expected)
+
+
+def test_groups_are_cut_down_before_the_shuffle(spark):
+    rows = spark.range(100).withColumn("group", F.col("id") % 2)
+    assert "Partial" in plan_of(ranking.top_per_group(rows, "group", [F.col("id")], 10))
+
+
+@pytest.mark.parametrize("k", [2, ranking.MAX_HEAP_ROWS + 1])
+def test_top_rows_overall(spark, k):
+    best = ranking.top_overall(spark.range(20_000), [F.col("id").desc()], k)
+    assert dict(best.collect()) == {20_000 - rank: rank for rank in range(1, k + 1)}
+
+
+def test_k_must_be_positive(spark):
+    with pytest.raises(ValueError):
+        ranking.top_overall(spark.range(1), [F.col("id")], 0)
