@@ -116,21 +116,27 @@ class NaiveBayes:
 
     @cached_property
     def class_rows(self) -> dict[str, Row]:
-        """The rows of ``classes`` by label, in the order that all per-class arrays follow."""
+        """The rows of ``classes`` by label."""
         rows = self.classes.take(MAX_CLASSES + 1)
         if len(rows) > MAX_CLASSES:
             raise ValueError(f"A model may have at most {MAX_CLASSES} classes.")
         return {row.label: row for row in sorted(rows)}
 
-    def counts_by_term(self) -> DataFrame:
-        """One row per ``term``, whose counts :meth:`count_in` reads."""
-        by_label = F.map_from_entries(F.collect_list(F.struct("label", "n")))
-        return self.counts.groupBy("term").agg(by_label.alias("by_label"))
+    @cached_property
+    def _columns(self) -> dict[str, str]:
+        return {label: f"class_{i}" for i, label in enumerate(self.class_rows)}
 
-    @staticmethod
-    def count_in(label: str | Column) -> Column:
+    def counts_by_term(self) -> DataFrame:
+        """One row per ``term``, marked ``known``, with the columns that :meth:`count_in` reads."""
+        sums = [
+            F.sum(F.when(F.col("label") == label, F.col("n"))).alias(name)
+            for label, name in self._columns.items()
+        ]
+        return self.counts.groupBy("term").agg(F.lit(True).alias("known"), *sums)
+
+    def count_in(self, label: str) -> Column:
         """A term's count in a class, on rows that were joined to :meth:`counts_by_term`."""
-        return F.zeroifnull(F.col("by_label")[label])
+        return F.expr(f"coalesce({self._columns.get(label, 'NULL')}, 0L)")
 
     def log_likelihood(self, label: str) -> Column:
         """A term's log likelihood in a class, on the same rows. It may be an unseen term."""
@@ -144,10 +150,10 @@ class NaiveBayes:
         if terms is not None:
             rows = terms.join(shuffled(rows), "term", "left")
         labels = F.lit(list(self.class_rows)).cast("array<string>")
-        rows = rows.withColumn("label", F.explode(labels))
-        return self.with_likelihood(rows.withColumn("n", self.count_in(F.col("label")))).select(
-            "label", "term", "n", "log_likelihood"
-        )
+        counts = F.array(*map(self.count_in, self.class_rows), F.lit(0).cast("long"))
+        rows = rows.select("*", F.posexplode(labels).alias("index", "label"))
+        rows = rows.select("label", "term", counts[F.col("index")].alias("n"))
+        return self.with_likelihood(rows).select(*rows.columns, "log_likelihood")
 
     def with_likelihood(self, counts: DataFrame) -> DataFrame:
         """Add ``log_likelihood`` and the columns of ``classes`` to rows of ``label`` and ``n``."""
@@ -156,12 +162,12 @@ class NaiveBayes:
 
     def score(self, documents: DataFrame, stemmer: Stemmer = porter_stem) -> DataFrame:
         """Replace ``words`` by ``scores``, a map from label to score, in one row per document."""
-        names = {label: f"class_{i}" for i, label in enumerate(self.class_rows)}
+        names = self._columns
         if not names:
             keys = documents.select(*stems.document_keys(documents)).distinct()
             return keys.withColumn("scores", F.create_map().cast("map<string, double>"))
 
-        counted = F.col("by_label").isNotNull() if self.closed else F.col("word") != NO_WORD
+        counted = F.col("known") if self.closed else F.col("word") != NO_WORD
         weights = materialize(
             stems.dictionary(stems.word_occurrences(documents), stemmer)
             .withColumnRenamed("stem", "term")

@@ -48,15 +48,14 @@ def document_statistics(postings: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 
 class SearchIndex:
-    """The tables of an index. Each is computed once, when it is first needed."""
+    """The tables of an index. Each is computed once, when it is first needed.
 
-    def __init__(self, corpus: Corpus):
-        self.corpus = corpus
+    The corpus's counts are read several times, so they are checkpointed unless they are ``stored``.
+    """
 
-    @cached_property
-    def counts(self) -> DataFrame:
-        """``(doc_id, term, n, n_terms)``."""
-        return materialize(self.corpus.counts)
+    def __init__(self, corpus: Corpus, stored: bool = False):
+        self.corpus = corpus
+        self.counts = corpus.counts if stored else materialize(corpus.counts)
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -66,7 +65,7 @@ class SearchIndex:
     @cached_property
     def postings(self) -> DataFrame:
         """The counts with their ``tf`` and ``weight``."""
-        return self.counts_with("idf").select(
+        return self.counts_with_idf().select(
             *COUNT_COLUMNS, term_frequency(), (term_frequency() * F.col("idf")).alias("weight")
         )
 
@@ -80,10 +79,15 @@ class SearchIndex:
         """``(doc_id, norm)``, measured and ready to be joined to."""
         return sized(self.documents.select("doc_id", "norm"))
 
-    def counts_with(self, *statistics: str) -> DataFrame:
-        """The counts, joined to the named columns of :attr:`terms`."""
-        traffic = self.terms.select("term", F.col("df").alias("n"))
-        return lookup(self.counts, self.terms.select("term", *statistics), "term", traffic=traffic)
+    def counts_with_idf(self) -> DataFrame:
+        """The counts with their term's ``df`` and ``idf``.
+
+        Most of any vocabulary occurs in a single document, and is left out of the join.
+        """
+        shared = self.terms.where("df > 1").select("term", "df")
+        traffic = shared.withColumnRenamed("df", "n")
+        joined = lookup(self.counts, shared, "term", "left", traffic)
+        return with_idf(joined.fillna({"df": 1}), self.corpus.size)
 
     def save(self, store: TableStore, **other_tables: DataFrame) -> StoredIndex:
         """Replace the stored index in one commit, and return the stored copy.
@@ -106,6 +110,5 @@ class StoredIndex(SearchIndex):
         self.postings = store.read("postings")
         self.terms = store.read("terms")
         self.documents = store.read("documents")
-        self.counts = self.postings.select(*COUNT_COLUMNS)
-        doc_ids = self.documents.select("doc_id")
-        super().__init__(Corpus(doc_ids, self.counts, store.facts["n_documents"]))
+        doc_ids, counts = self.documents.select("doc_id"), self.postings.select(*COUNT_COLUMNS)
+        super().__init__(Corpus(doc_ids, counts, store.facts["n_documents"]), stored=True)

@@ -50,9 +50,9 @@ def apply_edits(store: TableStore, edits: DataFrame, stop_words: Collection[str]
     touched = Lookup(news.select("doc_id"), "doc_id", traffic)
     added = Corpus.from_texts(news.where(F.col("kind") == PUT), stop_words)
     doc_ids = materialize(touched.join(index.corpus.doc_ids, "anti").unionByName(added.doc_ids))
-    counts = touched.join(index.counts, "anti").unionByName(added.counts)
+    counts = touched.join(index.counts, "anti").unionByName(materialize(added.counts))
     versions = touched.join(known, "anti").unionByName(_versions(news))
-    refreshed = SearchIndex(Corpus(doc_ids, counts, doc_ids.count()))
+    refreshed = SearchIndex(Corpus(doc_ids, counts, doc_ids.count()), stored=True)
     return refreshed.save(store, **{_VERSIONS: versions})
 
 

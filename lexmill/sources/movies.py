@@ -5,10 +5,12 @@ Movie ids stay text, so ``007`` and ``7`` are different movies.
 
 from __future__ import annotations
 
+import string
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.text import SPACE_CLASS, WHITE_SPACE, strip
+from lexmill.functions.text import WHITE_SPACE, strip
 
 # Positions of the fields in a metadata line, from 0.
 ID_FIELD = 0
@@ -17,10 +19,14 @@ GENRE_FIELD = 5
 
 
 def parse_plot_lines(plot_lines: DataFrame) -> DataFrame:
-    """Add ``movie_id``, the line's leading digits or null, and ``summary``, the rest of the line."""
-    digits = F.regexp_extract("line", f"^[{SPACE_CLASS}]*+([0-9]+)", 1)
-    after_digits = F.ltrim(F.ltrim("line", F.lit(WHITE_SPACE)), F.lit("0123456789"))
-    return plot_lines.withColumns({"movie_id": _null_if_empty(digits), "summary": after_digits})
+    """Add ``movie_id``, the line's leading digits or null, and ``summary``, the rest of the line.
+
+    Trimming finds the id without decoding the summary, as a regular expression would have to.
+    """
+    record = F.ltrim("line", F.lit(WHITE_SPACE))
+    summary = F.ltrim(record, F.lit(string.digits))
+    digits = F.left(record, F.octet_length(record) - F.octet_length(summary))
+    return plot_lines.withColumns({"movie_id": _null_if_empty(digits), "summary": summary})
 
 
 def parse_title_lines(title_lines: DataFrame) -> DataFrame:

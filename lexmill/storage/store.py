@@ -11,10 +11,12 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
 from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -93,8 +95,7 @@ class TableStore:
     def replace(self, **tables: DataFrame) -> None:
         """Make these tables the store's whole content."""
         with self.replacing() as write:
-            for table, rows in tables.items():
-                write(table, rows)
+            self._write_side_by_side(write, tables)
 
     def replacing(self, **facts: Any) -> AbstractContextManager[Write]:
         """Like :meth:`replace`, as a block in which ``write(table, rows)`` returns the stored rows.
@@ -108,8 +109,7 @@ class TableStore:
         if batch < self.next_batch:
             return
         with self._committing(batch, batch, self.facts) as write:
-            for table, rows in tables.items():
-                write(table, rows)
+            self._write_side_by_side(write, tables)
         self._compact()
 
     def _compact(self) -> None:
@@ -119,8 +119,17 @@ class TableStore:
             if oldest.last - oldest.first > newest.last - newest.first:
                 return
             with self._committing(oldest.first, newest.last, self.facts) as write:
-                for table in newest.schemas:
-                    write(table, self._merged(table, run))
+                self._write_side_by_side(write, {t: self._merged(t, run) for t in newest.schemas})
+
+    def _write_side_by_side(self, write: Write, tables: Mapping[str, DataFrame]) -> None:
+        """Submit all writes at once, so that small tables fill the gaps that large ones leave."""
+        with ThreadPoolExecutor(len(tables)) as pool:
+            writes = [
+                pool.submit(inheritable_thread_target(self.spark)(write), table, rows)
+                for table, rows in tables.items()
+            ]
+        for finished in writes:
+            finished.result()
 
     @contextmanager
     def _committing(self, first: int, last: int, facts: dict[str, Any]) -> Iterator[Write]:
