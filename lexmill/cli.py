@@ -36,8 +36,8 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="lexmill", description="Text analytics on Apache Spark.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        command = commands.add_parser(name, help=description.split("\n")[0], description=description)
+        about = inspect.getdoc(job).replace("``", "")
+        command = commands.add_parser(name, help=about.split("\n")[0], description=about)
         command.add_argument("--data", help="a folder of <table>.parquet inputs")
         command.add_argument(
             "--input",
@@ -69,7 +69,7 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
 def _named_input(argument: str) -> tuple[str, str]:
     table, _, path = argument.partition("=")
     if table not in tables.SCHEMAS or not path:
-        raise argparse.ArgumentTypeError(f"expected TABLE=PATH with one of {sorted(tables.SCHEMAS)}")
+        raise argparse.ArgumentTypeError(f"expected TABLE=PATH, from {sorted(tables.SCHEMAS)}")
     return table, path
 
 

@@ -113,7 +113,7 @@ def search_terms(text: Column | str, stop_words: Collection[str]) -> Column:
 
 
 def _membership(expression: str, words: Collection[str]) -> str:
-    """An IN list as SQL, which crosses to the JVM in one call where ``isin`` needs several per word.
+    """An IN list as SQL, which takes one call to the JVM where ``isin`` takes several per word.
 
     The words are hexadecimal literals, so no quote or backslash in them needs escaping.
     """

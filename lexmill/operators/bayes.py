@@ -207,7 +207,7 @@ class NaiveBayes:
 
 
 def best_class(scored: DataFrame) -> DataFrame:
-    """Replace ``scores`` by the ``predicted`` label and its ``score``; ties go to the lowest label."""
+    """Replace ``scores`` by the ``predicted`` label and its ``score``. The lowest wins a tie."""
     entries = F.transform(
         F.map_entries("scores"),
         lambda entry: F.struct((-millionths(entry.value)).alias("order"), entry.alias("entry")),

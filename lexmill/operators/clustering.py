@@ -27,7 +27,7 @@ def cluster_documents(
     """``(doc_id, cluster_id, similarity)`` for every document with a positive weight.
 
     The centres are learned over the commonest terms, and a document without any of those joins
-    cluster 0. ``similarity`` is the cosine to the mean of the cluster's unit vectors, over all terms.
+    cluster 0. ``similarity`` is the cosine to the cluster's mean unit vector, over all terms.
     """
     weights = materialize(index.postings.where("weight > 0").select("doc_id", "term", "weight"))
     documents = weights.groupBy("doc_id").agg(
@@ -62,7 +62,8 @@ def _assign(
         predictionCol="cluster_id",
     )
     # Copies count once in training, or a large group of them would supply most of the seeds.
-    return k_means.fit(materialize(vectors.select("features").distinct())).transform(vectors).drop("features")
+    model = k_means.fit(materialize(vectors.select("features").distinct()))
+    return model.transform(vectors).drop("features")
 
 
 def _similarity_to_mean(units: DataFrame) -> DataFrame:
@@ -71,10 +72,11 @@ def _similarity_to_mean(units: DataFrame) -> DataFrame:
         units.groupBy(*cell).agg(F.sum("unit").alias("summed"), F.count("*").alias("n"))
     )
     lengths = sums.groupBy("cluster_id").agg(F.sqrt(F.sum(summed * summed)).alias("length"))
+    # Where a term has one holder in a cluster, as most have, the sum is that holder's own weight.
     return (
-        lookup(units, sums.drop("n"), cell, traffic=sums)
+        lookup(units, sums.where("n > 1").drop("n"), cell, "left", traffic=sums.where("n > 1"))
         .groupBy("doc_id", "cluster_id")
-        .agg(F.sum(F.col("unit") * summed).alias("dot"))
+        .agg(F.sum(F.col("unit") * F.coalesce(summed, "unit")).alias("dot"))
         .join(F.broadcast(lengths), "cluster_id")
         .select("doc_id", "cluster_id", (F.col("dot") / F.col("length")).alias("similarity"))
     )

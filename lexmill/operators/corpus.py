@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -66,30 +66,30 @@ class Corpus:
         counts = materialize(self.counts)
         forms = counts.groupBy("term").agg(F.count("*").alias("n"))
         forms = materialize(forms.withColumn("stem", stemmer(F.col("term"))))
-        stems = lookup(counts, forms.drop("n"), "term", traffic=forms)
-        return Corpus(self.doc_ids, merge_forms(stems, "doc_id", F.col("stem")), self.size)
+        inflected = forms.where("stem != term").drop("n")
+        counts = lookup(counts, inflected, "term", "left", traffic=forms)
+        return replace(self, counts=merge_forms(counts, "doc_id", F.coalesce("stem", "term")))
 
     def statistics(self) -> DataFrame:
-        """One row: ``n_docs, n_termless, n_terms, vocab_size, n_postings, max_terms``."""
-        counts = materialize(self.counts)
-        vocab_size = counts.select("term").distinct().agg(F.count("*")).scalar()
-        return (
-            counts.groupBy("doc_id")
-            .agg(F.sum("n").alias("n_terms"), F.count("*").alias("n_distinct"))
-            .agg(
-                F.count("*").alias("n_with_terms"),
-                total("n_terms").alias("n_terms"),
-                total("n_distinct").alias("n_postings"),
-                F.coalesce(F.max("n_terms"), F.lit(0)).alias("max_terms"),
-            )
-            .select(
-                F.lit(self.size).cast("long").alias("n_docs"),
-                (self.size - F.col("n_with_terms")).alias("n_termless"),
-                "n_terms",
-                vocab_size.alias("vocab_size"),
-                "n_postings",
-                "max_terms",
-            )
+        """One row: ``n_docs, n_termless, n_terms, vocab_size, n_postings, max_terms``.
+
+        The term shares of a document add up to 1, so their grand total counts the documents that
+        have terms, and one pass gives every figure.
+        """
+        n_docs = F.lit(self.size).cast("long")
+        by_term = self.counts.groupBy("term").agg(
+            F.sum(F.col("n") / F.col("n_terms")).alias("shares"),
+            F.sum("n").alias("n"),
+            F.count("*").alias("df"),
+            F.max("n_terms").alias("longest"),
+        )
+        return by_term.agg(
+            n_docs.alias("n_docs"),
+            (n_docs - F.round(total("shares")).cast("long")).alias("n_termless"),
+            total("n").alias("n_terms"),
+            F.count("*").alias("vocab_size"),
+            total("df").alias("n_postings"),
+            F.coalesce(F.max("longest"), F.lit(0)).alias("max_terms"),
         )
 
 

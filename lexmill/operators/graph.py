@@ -22,7 +22,9 @@ MAX_ITERATIONS = 1000
 _HUB_CONTRACTIONS = 3
 
 
-def page_rank(edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE) -> DataFrame:
+def page_rank(
+    edges: DataFrame, damping: float = DAMPING, tolerance: float = TOLERANCE
+) -> DataFrame:
     """``(node, degree, strength, score)``, each score within ``tolerance`` of its true value.
 
     The graph is undirected, so the power iteration can be accelerated by Chebyshev's recurrence,

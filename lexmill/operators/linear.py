@@ -47,7 +47,7 @@ class LinearModel:
         penalty: float = PENALTY,
         iterations: int = ITERATIONS,
     ) -> LinearModel:
-        """Train on ``(email_id, label, words)``, using the commonest stems of two or more emails."""
+        """Train on ``(email_id, label, words)``, with the commonest stems that emails share."""
         sizes = dict(count_classes(documents).collect())
         n_docs = sum(sizes.values())
         counts = materialize(stems.stem_counts(documents).where(F.col("term") != NO_WORD))

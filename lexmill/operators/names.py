@@ -44,7 +44,7 @@ def trim_boilerplate(
 
 
 def positioned_tokens(lines: DataFrame) -> DataFrame:
-    """Every token as ``term``, with its ``pos`` in the line and the tokens ``before`` and ``after``."""
+    """Every token as ``term``, with its ``pos`` and the tokens ``before`` and ``after`` it."""
     index = F.col("index")
     return (
         lines.withColumn("tokens", entity_tokens("text"))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lexmill.storage.scratch import materialize
@@ -58,12 +58,12 @@ def with_running_total(
     )
     totals = dict(ranged.groupBy("_range").agg(F.sum(amount)).collect())
     starts = accumulate((totals.get(i, 0) for i in range(max(totals, default=0))), initial=0)
-    start = F.lit(list(starts)).cast("array<long>")[F.col("_range")]
+    start = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_range]")
     so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     return ranged.withColumn(name, start + F.sum(amount).over(so_far)).drop("_range")
 
 
-def _first(rows: DataFrame, window, k: int) -> DataFrame:
+def _first(rows: DataFrame, window: WindowSpec, k: int) -> DataFrame:
     return rows.withColumn("rank", F.row_number().over(window)).where(F.col("rank") <= k)
 
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Collection
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import MILLION, best_first, stable_sum, total
@@ -49,15 +49,15 @@ def attach_titles(hits: DataFrame, titles: DataFrame, missing: str = MISSING_TIT
     The hits are far fewer than the catalogue, so they pick their titles out of it first.
     """
     hits = materialize(hits)
-    wanted = materialize(lookup(titles, hits.select("doc_id"), "doc_id", "semi"))
+    wanted = titles.join(sized(hits.select("doc_id")), "doc_id", "semi")
     title = F.coalesce("title", F.concat(F.lit(missing), F.col("doc_id").cast("string")))
-    return lookup(hits, wanted, "doc_id", "left").select(*hits.columns, title.alias("title"))
+    return hits.join(shuffled(wanted), "doc_id", "left").select(*hits.columns, title.alias("title"))
 
 
 def answer_queries(
     index: SearchIndex, queries: DataFrame, titles: DataFrame, stop_words: Collection[str], k: int
 ) -> DataFrame:
-    """``(query_id, mode, rank, doc_id, score, title)``: route, score, rank and title raw queries."""
+    """``(query_id, mode, rank, doc_id, score, title)`` for queries as they were typed."""
     scores = QueryBatch(index, route_queries(queries, stop_words)).routed_scores()
     hits = attach_titles(rank_results(scores, k), titles)
     return hits.select("query_id", "mode", "rank", "doc_id", "score", "title")
@@ -119,7 +119,7 @@ class QueryBatch:
         )
 
     def routed_scores(self) -> DataFrame:
-        """``(query_id, mode, doc_id, score)``: a lookup scores the term's weight, others the cosine.
+        """``(query_id, mode, doc_id, score)``: the term's weight for a lookup, else the cosine.
 
         A lookup needs exactly one term. Both modes share a single pass over the index.
         """
@@ -237,7 +237,7 @@ class QueryBatch:
         )
 
 
-def _norms():
+def _norms() -> Column:
     return F.col("norm") * F.col("query_norm")
 
 

@@ -44,7 +44,7 @@ def frequent_terms(occurrences: DataFrame, min_share: float) -> DataFrame:
 
 
 def vocabulary_sizes(occurrences: DataFrame, key: str) -> DataFrame:
-    """Each key's exact ``n_terms`` and ``vocab_estimate``, and ``overall_estimate`` over all keys."""
+    """Each key's exact ``n_terms``, its ``vocab_estimate``, and all keys' ``overall_estimate``."""
     sketches = materialize(
         occurrences.groupBy(key).agg(
             F.count("*").alias("n_terms"), F.hll_sketch_agg("term", HLL_PRECISION).alias("sketch")

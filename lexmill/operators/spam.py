@@ -2,8 +2,7 @@
 
 from __future__ import annotations
 
-import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,7 +13,7 @@ from lexmill.functions.stemming import porter_stem
 from lexmill.functions.text import classify_tokens, remove_stop_words
 from lexmill.operators import stems
 from lexmill.operators.bayes import NaiveBayes, count_classes, unseen_log_likelihood
-from lexmill.operators.joins import Lookup, lookup, sized
+from lexmill.operators.joins import Lookup, lookup, shuffled, sized
 from lexmill.operators.ranking import top_overall
 from lexmill.operators.stems import NO_WORD
 from lexmill.sources.mail import HAM, SPAM
@@ -64,7 +63,8 @@ def report(model: NaiveBayes, predictions: DataFrame) -> DataFrame:
     sizes = {label: row.n_docs for label, row in model.class_rows.items()}
     n_train = F.lit(sum(sizes.values())).cast("long")
     priors = [
-        F.try_divide(F.lit(sizes.get(label, 0)), n_train).alias(f"{label}_prior") for label in LABELS
+        F.try_divide(F.lit(sizes.get(label, 0)), n_train).alias(f"{label}_prior")
+        for label in LABELS
     ]
     return confusion_matrix(predictions).select(
         n_train.alias("n_train"), "n_test", *priors, "tp", "fp", "tn", "fn", *ratios()
@@ -119,52 +119,57 @@ def self_train(
     """Refine a model with unlabeled mail by expectation maximization (Nigam et al., 2000).
 
     Each iteration scores the unlabeled mail, and adds every email to the original counts of both
-    classes in proportion to its probabilities. Counts are kept per term as ``spam`` and ``ham``;
-    the ``NO_WORD`` row, which every email holds once, carries the class sizes along with them.
+    classes in proportion to its probabilities. Only these added counts change, so only they are
+    recomputed. Every email holds ``NO_WORD`` once, whose counts are therefore the class sizes.
     """
     if iterations < 1 or not knows_both_classes(model):
         return model
     sizes = model.classes.select("label", F.lit(NO_WORD).alias("term"), F.col("n_docs").alias("n"))
-    original = materialize(
-        model.counts.unionByName(sizes)
-        .groupBy("term")
-        .agg(*[total(F.when(F.col("label") == c, F.col("n") * 1.0)).alias(c) for c in LABELS])
-    )
+    original = NaiveBayes(model.counts.unionByName(sizes), model.classes)
     marked = unlabeled.select("email_id", F.array_append("words", NO_WORD).alias("words"))
     bags = materialize(stems.stem_counts(marked))
-    traffic = bags.groupBy("term").agg(F.count("*").alias("n"))
-
-    counts = original
-    for _ in range(iterations):
-        evidence = F.col("n") * _log_ratio(counts)
-        margin = F.sum(evidence).over(Window.partitionBy("email_id"))
-        shares = (
-            Lookup(counts, "term", traffic)
-            .join(bags, "left")
-            .withColumn("margin", margin)
-            .select(
-                "term",
-                (F.col("n") * sigmoid(F.col("margin"))).alias(SPAM),
-                (F.col("n") * sigmoid(-F.col("margin"))).alias(HAM),
-            )
-        )
-        summed = [F.sum(label).alias(label) for label in LABELS]
-        counts = materialize(original.unionByName(shares).groupBy("term").agg(*summed))
-
-    final, is_size = _by_label(counts), F.col("term") == NO_WORD
-    sizes = final.where(is_size).select("label", F.col("n").alias("n_docs"))
-    return NaiveBayes.from_counts(sizes, final.where(~is_size))
+    terms = materialize(
+        bags.groupBy("term")
+        .agg(F.count("*").alias("n"))
+        .join(shuffled(original.counts_by_term()), "term", "left")
+        .select("term", "n", "known", *[original.count_in(c).alias(c) for c in LABELS])
+    )
+    known_counts = terms.select("term", *LABELS)
+    by_term = Lookup(known_counts, "term", traffic=terms)
+    vocab_size = model.class_rows[SPAM].vocab_size
+    grown_vocab_size = vocab_size + terms.where(F.isnull("known")).count()
+    n_terms = [model.class_rows[label].n_terms for label in LABELS]
+
+    added = _expected_counts(by_term.join(bags), n_terms, vocab_size)
+    for _ in range(iterations - 1):
+        n_added = added.where(F.col("term") != NO_WORD).agg(*map(total, LABELS)).first()
+        counts = _sum_by_term(known_counts.unionByName(added))
+        totals = [known + more for known, more in zip(n_terms, n_added)]
+        added = _expected_counts(by_term.with_values(counts).join(bags), totals, grown_vocab_size)
+
+    is_size = F.col("term") == NO_WORD
+    counts = original.counts.unionByName(_by_label(added))
+    counts = counts.groupBy("label", "term").agg(F.sum("n").alias("n"))
+    sizes = counts.where(is_size).select("label", F.col("n").alias("n_docs"))
+    return NaiveBayes.from_counts(sizes, counts.where(~is_size))
+
+
+def _expected_counts(bags: DataFrame, n_terms: Sequence[float], vocab_size: int) -> DataFrame:
+    """``(term, spam, ham)``: the bags' counts, shared out by the model counts joined to them."""
+    unseen_spam, unseen_ham = (unseen_log_likelihood(n, vocab_size) for n in n_terms)
+    spam, ham, n = F.col(SPAM), F.col(HAM), F.col("n")
+    evidence = F.when(F.col("term") == NO_WORD, F.log(spam / ham)).otherwise(
+        n * (F.log1p(spam) - F.log1p(ham) + (unseen_spam - unseen_ham))
+    )
+    scored = bags.withColumn("margin", F.sum(evidence).over(Window.partitionBy("email_id")))
+    margin = F.col("margin")
+    return materialize(
+        _sum_by_term(scored.withColumns({SPAM: n * sigmoid(margin), HAM: n * sigmoid(-margin)}))
+    )
 
 
-def _log_ratio(counts: DataFrame) -> Column:
-    """What one occurrence adds to spam's margin over ham, on rows joined to these counts."""
-    is_term = F.col("term") != NO_WORD
-    n_spam, n_ham, vocab_size = (
-        counts.where(is_term).agg(total(SPAM), total(HAM), F.count("*")).first()
-    )
-    unseen = unseen_log_likelihood(n_spam, vocab_size) - unseen_log_likelihood(n_ham, vocab_size)
-    spam, ham = F.zeroifnull(SPAM), F.zeroifnull(HAM)
-    return F.when(is_term, F.log1p(spam) - F.log1p(ham) + unseen).otherwise(F.log(spam / ham))
+def _sum_by_term(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("term").agg(*[F.sum(label).alias(label) for label in LABELS])
 
 
 def _by_label(counts: DataFrame) -> DataFrame:

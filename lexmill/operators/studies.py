@@ -28,7 +28,7 @@ from lexmill.storage.scratch import materialize
 
 @dataclass(frozen=True)
 class Trial:
-    """One variant: the buckets it trains and tests on, its smoothing, and how words become terms."""
+    """One variant: its training and test buckets, its smoothing, and how words become terms."""
 
     name: str | int | float
     train: Collection[int]

@@ -56,7 +56,7 @@ def filter_by_tag(tagged: DataFrame, tag: str = PROPER_NOUN, column: str = "tag"
 
 @dataclass(frozen=True)
 class Tagger:
-    """``patterns`` is ``(level, pattern, guess)`` and ``contexts`` is ``(term, cue, correction)``."""
+    """``patterns`` is ``(level, pattern, guess)``; ``contexts`` is ``(term, cue, correction)``."""
 
     patterns: DataFrame
     contexts: DataFrame
@@ -83,10 +83,11 @@ class Tagger:
         return self.load(store)
 
     def tag(self, tokens: DataFrame) -> DataFrame:
-        """Add ``predicted`` to rows of ``term`` and ``before``, which is null at a sentence's start."""
+        """Add ``predicted`` to rows of ``term`` and ``before``, which is null for a first token."""
         guessed = _with_guess(_with_context(tokens), self.patterns)
         corrected = lookup(guessed, self.contexts, _CONTEXT, "left")
-        return corrected.select(*tokens.columns, F.coalesce("correction", "guess").alias("predicted"))
+        predicted = F.coalesce("correction", "guess")
+        return corrected.select(*tokens.columns, predicted.alias("predicted"))
 
 
 def _with_context(tokens: DataFrame) -> DataFrame:

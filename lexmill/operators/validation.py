@@ -22,7 +22,7 @@ def check_books(book_lines: DataFrame, header: int, footer: int) -> DataFrame:
 
 
 def check_plots(plot_lines: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per line: ``blank``, ``no_id``, ``repeated_id`` after a movie's first line, or ``no_title``."""
+    """Per line: ``blank``, ``no_id``, ``repeated_id`` from an earlier line, or ``no_title``."""
     lines = movies.parse_plot_lines(plot_lines)
     titled = titles.select("movie_id", F.col("title").isNotNull().alias("has_title"))
     known = materialize(
@@ -40,7 +40,7 @@ def check_plots(plot_lines: DataFrame, titles: DataFrame) -> DataFrame:
 
 
 def check_titles(title_lines: DataFrame, titles: DataFrame) -> DataFrame:
-    """Per line: ``blank``, ``no_id``, ``short`` of a title field, or ``superseded`` by a later one."""
+    """Per line: ``blank``, ``no_id``, ``short`` of fields, or ``superseded`` by a later one."""
     return _check_lines(
         movies.parse_title_lines(title_lines),
         titles.select("movie_id", F.col("line_no").alias("last_line")),

@@ -200,8 +200,9 @@ def tagger_proper_nouns(
     job = Job(spark, data, output)
     model = Tagger.fit(tagger.tagged_tokens(job.spread_table("tagged_sentences")))
     tagged = model.tag(names.positioned_tokens(job.body(header, footer)))
+    mentions = tagger.filter_by_tag(tagged, column="predicted")
     store = job.store("tagged_mentions")
-    store.replace(mentions=tagger.filter_by_tag(tagged, column="predicted").select(*MENTION_COLUMNS))
+    store.replace(mentions=mentions.select(*MENTION_COLUMNS))
     return names.top_terms(names.count_terms(store.read("mentions")), k)
 
 

@@ -59,7 +59,7 @@ class Job:
         cores = self.spark.sparkContext.defaultParallelism
         is_scan = not isinstance(tables.locate(self.data, name), DataFrame)
         if is_scan and 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores)
+            return rows.repartition(cores, *tables.KEYS.get(name, []))
         return rows
 
     # Outputs

@@ -17,7 +17,7 @@ from lexmill.operators import spam, stems, studies
 from lexmill.operators.bayes import NaiveBayes
 from lexmill.operators.linear import LinearModel
 from lexmill.operators.studies import Trial
-from lexmill.plans.job import Data, Job, Output
+from lexmill.plans.job import TOP_K, Data, Job, Output
 from lexmill.sources import mail
 
 ALPHAS = (0.125, 0.25, 0.5, 1.0, 2.0, 4.0)
@@ -100,7 +100,7 @@ def spam_indicator_terms(
     spark: SparkSession,
     data: Data,
     *,
-    k: int = 10,
+    k: int = TOP_K,
     train_percent: int = TRAIN_PERCENT,
     seed: int = SEED,
 ) -> DataFrame:
@@ -191,7 +191,8 @@ def compare_text_preparation(
     results = _study(job, same_tokens, seed, stop_words=()).unionByName(
         _study(job, [Trial("line_feed_as_space", *sides)], seed, stop_words, line_feed=" ")
     )
-    return results.select(F.col("trial").alias("variant"), "vocab_size", *OUTCOMES, "accuracy", "f1")
+    variant = F.col("trial").alias("variant")
+    return results.select(variant, "vocab_size", *OUTCOMES, "accuracy", "f1")
 
 
 def self_train_classifier(

@@ -25,16 +25,18 @@ def corpus(line_feed: str = "", drop_stop_words: bool = True, stem: str = "stem"
     return f"""{MAIL},
 words AS (FROM ({rows}) {f"WHERE term {NOT_STOP_WORD}" if drop_stop_words else ""}),
 {stems("words")},
-features AS MATERIALIZED (SELECT email_id, pos, {stem} AS stem FROM words JOIN stems USING (term))"""
+features AS MATERIALIZED (
+    SELECT email_id, pos, {stem} AS stem FROM words JOIN stems USING (term))"""
 
 
 def training(condition: str = "bucket < 80") -> str:
     """A SELECT of the training emails, each with a full ``share`` in its own class."""
-    return f"SELECT email_id, label, 1 AS share FROM mail WHERE label IS NOT NULL AND {condition}"
+    return f"""SELECT email_id, label, 1::DOUBLE AS share FROM mail
+    WHERE label IS NOT NULL AND {condition}"""
 
 
 def model(members: str = training(), alpha: float = 1, tag: str = "") -> str:
-    """``counts``, ``classes``, ``likelihoods`` and the ``scored`` mail, with ``tag`` in each name."""
+    """``counts``, ``classes``, ``likelihoods`` and the ``scored`` mail, suffixed with ``tag``."""
     return f"""members{tag} AS MATERIALIZED ({members}),
 counts{tag} AS MATERIALIZED (
     SELECT label, stem, sum(share) AS n FROM members{tag} JOIN features USING (email_id)
@@ -100,7 +102,8 @@ _OUTCOMES = "tp, fp, tn, fn"
 
 REPORT = statement(
     *MODEL,
-    f"""SELECT n_train, n_test, spam_prior, ham_prior, {_OUTCOMES}, accuracy, "precision", recall, f1
+    f"""SELECT n_train, n_test, spam_prior, ham_prior, {_OUTCOMES},
+       accuracy, "precision", recall, f1
 FROM ({_report()})""",
 )
 
@@ -121,7 +124,8 @@ FROM words JOIN stems USING (term) GROUP BY term, stem""",
 
 LABELED_STEMS = statement(
     corpus(),
-    """SELECT email_id, label, coalesce(list(stem ORDER BY pos) FILTER (stem IS NOT NULL), []) AS stems
+    """SELECT email_id, label,
+       coalesce(list(stem ORDER BY pos) FILTER (stem IS NOT NULL), []) AS stems
 FROM mail LEFT JOIN features USING (email_id) WHERE label IS NOT NULL GROUP BY email_id, label""",
 )
 
@@ -143,7 +147,8 @@ INDICATORS = statement(
     """ratios AS (
     SELECT a.label, stem, a.log_likelihood - b.log_likelihood AS log_ratio, a.n::BIGINT AS n,
            b.n::BIGINT AS n_other
-    FROM likelihoods a JOIN likelihoods b USING (stem) WHERE a.label <> b.label AND a.n + b.n > 0)""",
+    FROM likelihoods a JOIN likelihoods b USING (stem)
+    WHERE a.label <> b.label AND a.n + b.n > 0)""",
     f"""SELECT label, {rank("label", "round(log_ratio, 6) DESC, stem")}, stem, log_ratio, n, n_other
 FROM ratios QUALIFY rank <= 10""",
 )

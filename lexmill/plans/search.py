@@ -24,7 +24,8 @@ def search_movies(
     job = Job(spark, data, output)
     job.set_aside_bad_plot_lines()
     queries = job.table("search_queries")
-    return by_movie(search.answer_queries(job.plot_index(), queries, job.titles(), job.stop_words, k))
+    hits = search.answer_queries(job.plot_index(), queries, job.titles(), job.stop_words, k)
+    return by_movie(hits)
 
 
 def build_search_index(spark: SparkSession, data: Data, *, output: Output = None) -> DataFrame:

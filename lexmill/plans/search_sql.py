@@ -36,7 +36,8 @@ HITS = f"""lookups AS (
 hits AS (
     SELECT query_id, mode, {_RANK}, movie_id, score
     FROM (SELECT query_id, 'cosine' AS mode, movie_id, score FROM cosines
-          UNION ALL SELECT query_id, 'term', movie_id, weight FROM lookups JOIN postings USING (term))
+          UNION ALL SELECT query_id, 'term', movie_id, weight
+          FROM lookups JOIN postings USING (term))
     JOIN queries USING (query_id, mode) QUALIFY rank <= 10)"""
 
 TITLE = f"coalesce(title, '{MISSING_TITLE}' || movie_id) AS title"

@@ -136,7 +136,7 @@ def stream_search(
     batches: int = BATCHES,
     k: int = TOP_K,
 ) -> DataFrame:
-    """Answer movie queries as they arrive, from an index that is stored before the stream starts."""
+    """Answer movie queries as they arrive, from an index that is stored beforehand."""
     job = Job(spark, data, output)
     index, titles = job.stored_plot_index(), materialize(job.titles())
     answers = search.QueryAnswers(spark, job.folder("answers"), index, titles, job.stop_words, k)

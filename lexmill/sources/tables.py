@@ -31,6 +31,17 @@ SCHEMAS = {
     "documents": "doc_id bigint, text string",
 }
 
+# The columns that tell the rows of a table apart. The other tables may hold copies.
+KEYS = {
+    "book_lines": ["book_id", "line_no"],
+    "tagged_sentences": ["sentence_id"],
+    "plot_lines": ["line_no"],
+    "title_lines": ["line_no"],
+    "search_queries": ["query_id"],
+    "emails": ["email_id"],
+    "documents": ["doc_id"],
+}
+
 RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "book_lines": text_files.read_books,
     "plot_lines": text_files.read_lines,

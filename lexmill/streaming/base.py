@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
@@ -25,6 +26,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_STARTING = threading.Lock()
+
 
 class StreamJob(ABC):
     """A stream that keeps stored tables current.
@@ -65,7 +68,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _defaults(stream.sparkSession, STATE_SETTINGS):
+        with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ class SpamFilter(StreamJob):
 
 
 class ModelUpdater(StreamJob):
-    """Adds every labeled email to the counts of a Naive Bayes model. Old mail is never read again."""
+    """Adds every labeled email to the counts of a Naive Bayes model, and never rereads old mail."""
 
     merges = {"sizes": summed_by("label"), "counts": summed_by("label", "term")}
 
@@ -71,7 +71,7 @@ class ModelUpdater(StreamJob):
         return NaiveBayes.from_counts(self.store.read("sizes"), self.store.read("counts"))
 
     def result(self) -> DataFrame:
-        """``(label, term, n, log_likelihood, log_prior)`` for the terms that occur in each class."""
+        """``(label, term, n, log_likelihood, log_prior)`` for the terms of each class."""
         model = self.model()
         return model.with_likelihood(model.counts).select(
             "label", "term", "n", "log_likelihood", "log_prior"

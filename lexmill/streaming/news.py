@@ -198,7 +198,7 @@ class SearchAlerts(NewsStream):
     def __init__(self, *args, queries: DataFrame, **kwargs):
         super().__init__(*args, **kwargs)
         required = F.array_distinct(search_terms("query", self.stop_words))
-        by_length = F.transform("required", lambda term: F.struct(F.length(term), term.alias("term")))
+        by_length = F.transform("required", lambda t: F.struct(F.length(t), t.alias("term")))
         anchored = (
             queries.select("query_id", required.alias("required"))
             .withColumn("term", F.array_max(by_length)["term"])

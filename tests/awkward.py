@@ -72,8 +72,8 @@ ODD_TIMES = [None, "", "n/a", "2025-02-30T10:00:00Z", "2025-03-01T24:00:00Z", "2
 def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     chance = random.Random(seed)
-    queries = [*ODD_TEXTS, "STORM", " storm\t", "the storm", "storm\tpony", "storm storm", "zzz pony"]
-    queries += ["storm\xa0storm", "sci-fi", "zzz", *(_text(chance, 3) for _ in range(12))]
+    queries = [*ODD_TEXTS, "STORM", " storm\t", "the storm", "storm\tpony", "storm storm"]
+    queries += ["zzz pony", "storm\xa0storm", "sci-fi", "zzz", *(_text(chance, 3) for _ in range(12))]
     return {
         "book_lines": _books(chance),
         "tagged_sentences": _sentences(chance),
@@ -133,8 +133,10 @@ def _books(chance: random.Random) -> list[tuple]:
 
 
 def _sentences(chance: random.Random) -> list[tuple]:
+    classes = [(WORDS, "NN"), (NAMES, "NNP"), (STOP_WORDS, "DT"), ([None], "NNP")]
+
     def element():
-        pool, tag = chance.choice([(WORDS, "NN"), (NAMES, "NNP"), (STOP_WORDS, "DT"), ([None], "NNP")])
+        pool, tag = chance.choice(classes)
         tag = chance.choice([tag] * 8 + [None, "nnp", "NNPS"])
         return None if chance.random() < 0.03 else {"token": chance.choice(pool), "tag": tag}
 
@@ -151,7 +153,8 @@ def _plots(chance: random.Random) -> list:
 
 
 def _titles(chance: random.Random) -> list:
-    lines = [None, "", " ", " \tx\tBlank id", "\tx\tNo id", "7\tx", "007\tx\t", '8\tx\t"Far" Orbit"']
+    lines = [None, "", " ", " \tx\tBlank id", "\tx\tNo id", "7\tx", "007\tx\t"]
+    lines += ['8\tx\t"Far" Orbit"']
     genres = ["drama", "drama", "comedy", "Drama", ""]
     ids = [42] * 60 + [chance.randint(100, 200) for _ in range(110)] + list(range(300, 320))
     return lines + [f"{i}\tc\t{_rare_word(chance)}\t1999\t90\t{chance.choice(genres)}" for i in ids]

@@ -35,13 +35,13 @@ def run_sql(sql: str, folder: str) -> pa.Table:
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """The rows as tuples, with times in UTC, in an order that noise in floats cannot change."""
-    if isinstance(table, DataFrame):
-        table = table.toArrow()
-    rows = [tuple(map(_in_utc, row)) for row in zip(*(c.to_pylist() for c in table.columns))]
-    return sorted(rows, key=_sort_key)
+    columns = [column.to_pylist() for column in _as_arrow(table).columns]
+    return sorted((tuple(map(_in_utc, row)) for row in zip(*columns)), key=_sort_key)
 
 
-def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9) -> None:
+def assert_rows(
+    actual: DataFrame | pa.Table, expected: list[tuple], tolerance: float = 1e-9
+) -> None:
     """Compare rows in any order, and floats within a tolerance."""
     got, wanted = rows_of(actual), sorted(expected, key=_sort_key)
     for left, right in zip(got, wanted):
@@ -50,9 +50,9 @@ def assert_rows(actual: DataFrame | pa.Table, expected: list[tuple], tolerance:
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(actual: DataFrame, sql: str, folder: str) -> None:
+def assert_matches_sql(actual: DataFrame | pa.Table, sql: str, folder: str) -> None:
     """Compare column names, column types and rows with those of a statement."""
-    got, expected = actual.toArrow(), run_sql(sql, folder)
+    got, expected = _as_arrow(actual), run_sql(sql, folder)
     assert got.column_names == expected.column_names
     assert [kind.id for kind in got.schema.types] == [kind.id for kind in expected.schema.types]
     assert_rows(got, rows_of(expected))
@@ -81,6 +81,10 @@ def settings(spark: SparkSession, values: dict[str, object]) -> Iterator[None]:
                 spark.conf.set(key, value)
 
 
+def _as_arrow(table: DataFrame | pa.Table) -> pa.Table:
+    return table.toArrow() if isinstance(table, DataFrame) else table
+
+
 def _in_utc(value):
     return value.astimezone(timezone.utc) if isinstance(value, datetime) else value
 

@@ -69,7 +69,7 @@ def test_mixed_text_is_treated_as_in_python(spark, values):
     assert spark_profiles(spark, values) == [profiles(value) for value in values]
 
 
-@pytest.mark.parametrize("stop_words", [[], ["b"], ["b", "it's", "\\", "${x}", "é", *"klmnopqrstu"]])
+@pytest.mark.parametrize("stop_words", [[], ["b"], ["b", "it's", "\\", "${x}", "é", *"klmnopq"]])
 def test_stop_words_are_compared_as_written(spark, stop_words):
     tokens = ["a", "b", "B", "a", "it's", "its", "\\", "${x}", "é"]
     kept = evaluate(spark, [tokens], text.remove_stop_words("value", stop_words))
@@ -99,7 +99,8 @@ def test_a_stable_sum_has_the_same_bits_under_any_partitioning(spark):
 
 
 def test_undefined_ratios_are_null(spark):
-    counts = spark.createDataFrame([(0, 0, 3, 1), (0, 0, 0, 0), (2, 1, 1, 1)], list(metrics.OUTCOMES))
+    outcomes = [(0, 0, 3, 1), (0, 0, 0, 0), (2, 1, 1, 1)]
+    counts = spark.createDataFrame(outcomes, list(metrics.OUTCOMES))
     assert_rows(
         counts.select(*metrics.ratios()),
         [(0.75, None, 0.0, None), (None, None, None, None), (0.6, 2 / 3, 2 / 3, 2 / 3)],

@@ -36,7 +36,8 @@ def test_page_rank_on_a_star_a_chain_and_a_heavy_pair_beyond_the_broadcast_budge
     edges = [("hub", f"leaf{i}", 1 + i % 3) for i in range(300)] + [("x", "y", 10**6)]
     edges += [(f"link{i}", f"link{i + 1}", 2 ** (i % 9)) for i in range(40)]
     with settings(spark, {BROADCAST_BYTES: 1000}):
-        assert_page_rank(graph.page_rank(spark.createDataFrame(edges, EDGES)), edges, graph.TOLERANCE)
+        ranks = graph.page_rank(spark.createDataFrame(edges, EDGES))
+        assert_page_rank(ranks, edges, graph.TOLERANCE)
 
 
 def test_components_of_a_long_chain_a_star_and_pairs(spark):

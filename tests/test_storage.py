@@ -31,7 +31,8 @@ def test_replacing_leaves_nothing_of_the_earlier_content_in_view(spark, tmp_path
 def test_an_unfinished_commit_is_never_read(spark, tmp_path):
     with TableStore(spark, tmp_path).replacing(edition=1) as write:
         write("numbers", spark.range(1))
-    with pytest.raises(KeyboardInterrupt), TableStore(spark, tmp_path).replacing(edition=2) as write:
+    second = TableStore(spark, tmp_path)
+    with pytest.raises(KeyboardInterrupt), second.replacing(edition=2) as write:
         write("numbers", spark.range(100))
         raise KeyboardInterrupt
 
