@@ -4,8 +4,9 @@ The packages build on each other, from the bottom up:
 
 - ``functions``: column expressions for cleaning, stemming, splitting and measuring.
 - ``storage``: checkpoints and atomically committed Parquet tables on shared storage.
-- ``operators``: DataFrame-to-DataFrame building blocks, indexes and models.
+- ``relational``: joins and rankings that stay balanced under hot keys.
 - ``sources``: readers and parsers for the input tables and their raw file formats.
+- ``operators``: DataFrame-to-DataFrame building blocks, indexes and models.
 - ``streaming``: restartable Structured Streaming jobs.
 - ``plans``: whole jobs that are called as ``job(spark, data, **options)``.
 """

@@ -14,12 +14,15 @@ from lexmill.session import build_session
 from lexmill.sources import tables
 from lexmill.storage import files
 
+FORMATS = ("parquet", "orc", "json", "csv")
+
 
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one job, and save or show its result."""
     parser = build_parser()
     options = vars(parser.parse_args(argv))
-    name, folder, named, save, show = map(options.pop, ("job", "data", "input", "save", "show"))
+    name, folder, named = map(options.pop, ("job", "data", "input"))
+    save, file_format, show = map(options.pop, ("save", "format", "show"))
     if folder is None and not named:
         parser.error("name the inputs with --data or --input")
 
@@ -28,7 +31,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if save is None:
         result.show(show, truncate=60)
     else:
-        result.write.parquet(save)
+        result.write.save(save, file_format, header=True, escape='"')
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -48,6 +51,7 @@ def build_parser() -> argparse.ArgumentParser:
             help="one input, as Parquet or as raw files; wins over --data",
         )
         command.add_argument("--save", help="a new folder for the result, instead of showing it")
+        command.add_argument("--format", choices=FORMATS, default=FORMATS[0], help="for --save")
         command.add_argument("--show", type=int, default=20, help="how many rows to show")
         for option in inspect.signature(job).parameters.values():
             if option.kind is option.KEYWORD_ONLY:

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from lexmill.functions.numeric import best_first
 from lexmill.functions.text import search_terms, search_text
 from lexmill.functions.times import utc_date
-from lexmill.operators.joins import sized
-from lexmill.operators.ranking import top_overall, top_per_group, with_rank
+from lexmill.relational.joins import sized
+from lexmill.relational.ranking import top_overall, top_per_group, with_rank
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore

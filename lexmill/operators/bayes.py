@@ -21,9 +21,9 @@ from pyspark.sql import functions as F
 from lexmill.functions.numeric import best_first, millionths, stable_sum, total
 from lexmill.functions.stemming import porter_stem
 from lexmill.operators import stems
-from lexmill.operators.joins import lookup, shuffled
-from lexmill.operators.ranking import top_per_group
 from lexmill.operators.stems import NO_WORD, Stemmer
+from lexmill.relational.joins import lookup, shuffled
+from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.splits import SEED
 from lexmill.operators.features import commonest_terms, sparse_vectors
 from lexmill.operators.index import SearchIndex
-from lexmill.operators.joins import lookup, shuffled, sized
+from lexmill.relational.joins import lookup, shuffled, sized
 from lexmill.storage.scratch import materialize
 
 CLUSTERS = 12
@@ -51,7 +51,7 @@ def _assign(
     if not n_features:
         return weights.select("doc_id", F.lit(0).alias("cluster_id"))
     rows = weights.join(sized(features), "term")
-    vectors = materialize(sparse_vectors(rows, ["doc_id"], F.col("weight"), n_features))
+    vectors = sparse_vectors(rows, ["doc_id"], F.col("weight"), n_features)
     # Nearly all texts are far apart, so seeding by distance would only favour outliers.
     k_means = KMeans(
         k=k,
@@ -59,10 +59,11 @@ def _assign(
         seed=seed,
         initMode="random",
         distanceMeasure="cosine",
+        weightCol="count",
         predictionCol="cluster_id",
     )
-    # Copies count once in training, or a large group of them would supply most of the seeds.
-    model = k_means.fit(materialize(vectors.select("features").distinct()))
+    # Copies train as one weighted vector, or a large group of them would supply most of the seeds.
+    model = k_means.fit(materialize(vectors.groupBy("features").count()))
     return model.transform(vectors).drop("features")
 
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
-from lexmill.functions.text import search_terms
-from lexmill.operators.joins import Lookup, lookup
+from lexmill.functions.text import remove_stop_words, search_terms, search_tokens
 from lexmill.operators.stems import Stemmer
+from lexmill.relational.joins import Lookup, lookup
 from lexmill.storage.scratch import materialize
 
 GIANT_DOCUMENT_BYTES = "spark.lexmill.giantDocumentBytes"
@@ -99,6 +99,26 @@ def document_lengths(texts: DataFrame, stop_words: Collection[str]) -> DataFrame
     return texts.groupBy("doc_id").agg(n_terms.alias("n_terms"))
 
 
+def ordered_terms(
+    rows: DataFrame, key: str, order: str, text: str, stop_words: Collection[str]
+) -> DataFrame:
+    """``(key, terms, n_tokens, n_terms)``: each document's terms, following the order of its rows.
+
+    Rows are tokenized where they lie, but a document's terms have to fit in its one result row.
+    """
+    piece = F.struct(order, remove_stop_words("tokens", stop_words).alias("terms"))
+    return (
+        rows.withColumn("tokens", search_tokens(text))
+        .select(key, piece.alias("piece"), F.array_size("tokens").alias("n_tokens"))
+        .groupBy(key)
+        .agg(
+            F.flatten(F.sort_array(F.collect_list("piece"))["terms"]).alias("terms"),
+            F.sum("n_tokens").alias("n_tokens"),
+            F.sum(F.array_size("piece.terms")).alias("n_terms"),
+        )
+    )
+
+
 def count_within_rows(rows: DataFrame, key: str, terms: Column) -> DataFrame:
     """``(key, term, n, n_terms)`` for each row's array of terms, without a shuffle.
 

@@ -36,7 +36,7 @@ ENTITY_TYPES = (
         " department foundation guild inc institute league ltd ministry party press society union"
         " university",
         before="the joined founded",
-        after="which its itself announced members edition",
+        after="which its itself announced members",
     ),
     EntityType(
         "place",
@@ -65,7 +65,7 @@ def type_entities(runs: DataFrame) -> DataFrame:
     """``(entity, entity_type, evidence, confidence, n, n_books)`` for every name.
 
     ``runs`` comes from :func:`lexmill.operators.names.name_runs`. ``evidence`` says what decided:
-    the ``name`` itself, its ``context``, or only the ``prior``.
+    the ``name`` itself, its ``context``, or the ``default`` for want of any cue.
     """
     kinds = [kind.name for kind in ENTITY_TYPES]
     entities = materialize(
@@ -110,5 +110,5 @@ def _verdict(kind: EntityType, average_rate: float) -> Column:
     return F.struct(
         (math.log(kind.prior) + likelihood).alias("score"),
         F.lit(kind.name).alias("kind"),
-        F.when(support > 0, "context").otherwise("prior").alias("evidence"),
+        F.when(support > 0, "context").otherwise("default").alias("evidence"),
     )

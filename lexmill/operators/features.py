@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from lexmill.operators.ranking import top_overall
+from lexmill.relational.partitions import spread
+from lexmill.relational.ranking import top_overall
 from lexmill.storage.scratch import materialize
 
 
@@ -24,7 +25,7 @@ def commonest_terms(terms: DataFrame, max_features: int) -> DataFrame:
 
 
 def sparse_vectors(rows: DataFrame, keys: Sequence[str], value: Column, size: int) -> DataFrame:
-    """One ``features`` vector per key, from rows with a ``feature`` that no key has twice."""
+    """One materialized ``features`` vector per key, from rows in which no feature repeats."""
     entry = F.struct("feature", value.cast("double").alias("value"))
     entries = rows.groupBy(*keys).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
     layout = F.struct(
@@ -36,4 +37,4 @@ def sparse_vectors(rows: DataFrame, keys: Sequence[str], value: Column, size: in
     # Spark has no function that makes a sparse vector, but its JSON reader can, inside the JVM.
     encoded = F.to_json(F.struct(layout.alias("features")))
     vector = F.from_json(encoded, StructType().add("features", VectorUDT()))["features"]
-    return entries.select(*keys, vector.alias("features"))
+    return materialize(spread(materialize(entries), *keys).select(*keys, vector.alias("features")))

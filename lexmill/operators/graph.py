@@ -2,7 +2,7 @@
 
 Both take ``edges`` as ``(a, b, weight)``, with each edge once and no edge from a node to itself.
 Every iteration is checkpointed to shared storage, and hubs are joined through a
-:class:`~lexmill.operators.joins.Lookup`, so neither a lost executor nor a giant node stalls them.
+:class:`~lexmill.relational.joins.Lookup`, so neither a lost executor nor a giant node stalls them.
 """
 
 from __future__ import annotations
@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import Lookup, lookup, shuffled
-from lexmill.operators.ranking import with_rank
+from lexmill.relational.joins import Lookup, lookup, shuffled
+from lexmill.relational.ranking import with_rank
 from lexmill.storage.scratch import materialize, materialize_as_table
 
 DAMPING = 0.85

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
 from lexmill.operators.corpus import COUNT_COLUMNS, Corpus
-from lexmill.operators.joins import lookup, sized
+from lexmill.relational.joins import lookup, sized
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 

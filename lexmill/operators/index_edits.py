@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 
 from lexmill.operators.corpus import Corpus
 from lexmill.operators.index import SearchIndex, StoredIndex
-from lexmill.operators.joins import Lookup, shuffled
-from lexmill.operators.ranking import top_per_group
+from lexmill.relational.joins import Lookup, shuffled
+from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 

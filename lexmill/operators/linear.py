@@ -16,8 +16,8 @@ from lexmill.operators import stems
 from lexmill.operators.bayes import count_classes
 from lexmill.operators.features import commonest_terms, sparse_vectors
 from lexmill.operators.index import document_frequency
-from lexmill.operators.joins import lookup, shuffled
 from lexmill.operators.stems import NO_WORD
+from lexmill.relational.joins import lookup, shuffled
 from lexmill.sources.mail import HAM, SPAM
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
@@ -66,7 +66,7 @@ class LinearModel:
         examples = examples.select("unit", (F.col("label") == SPAM).cast("double").alias("label"))
         fitted = LogisticRegression(
             featuresCol="unit", regParam=penalty / n_docs, maxIter=iterations, standardization=False
-        ).fit(materialize(examples))
+        ).fit(examples)
         coefficients = documents.sparkSession.createDataFrame(
             pa.table({"feature": range(n_features), "coefficient": fitted.coefficients.toArray()})
         )

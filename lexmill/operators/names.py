@@ -12,8 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import entity_tokens, is_capitalized_word, is_one_of
-from lexmill.operators.joins import lookup
-from lexmill.operators.ranking import top_overall, top_per_group, with_rank
+from lexmill.relational.joins import lookup
+from lexmill.relational.ranking import top_overall, top_per_group, with_rank
 from lexmill.storage.scratch import materialize
 
 # The lengths of the archive's boilerplate at the start and at the end of every book.

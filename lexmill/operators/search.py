@@ -12,9 +12,9 @@ from lexmill.functions.numeric import MILLION, best_first, stable_sum, total
 from lexmill.functions.text import is_one_of, or_empty, search_terms, strip
 from lexmill.operators.corpus import count_within_rows, merge_forms
 from lexmill.operators.index import SearchIndex, term_frequency
-from lexmill.operators.joins import lookup, shuffled, sized
-from lexmill.operators.ranking import top_per_group
 from lexmill.operators.stems import Stemmer
+from lexmill.relational.joins import lookup, shuffled, sized
+from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
 
 TERM = "term"

@@ -13,9 +13,9 @@ from lexmill.functions.stemming import porter_stem
 from lexmill.functions.text import classify_tokens, remove_stop_words
 from lexmill.operators import stems
 from lexmill.operators.bayes import NaiveBayes, count_classes, unseen_log_likelihood
-from lexmill.operators.joins import Lookup, lookup, shuffled, sized
-from lexmill.operators.ranking import top_overall
 from lexmill.operators.stems import NO_WORD
+from lexmill.relational.joins import Lookup, lookup, shuffled, sized
+from lexmill.relational.ranking import top_overall
 from lexmill.sources.mail import HAM, SPAM
 from lexmill.storage.scratch import materialize
 

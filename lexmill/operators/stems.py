@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.stemming import porter_stem
 from lexmill.functions.text import or_empty
-from lexmill.operators.joins import lookup
+from lexmill.relational.joins import lookup
 from lexmill.storage.scratch import materialize
 
 Stemmer = Callable[[Column], Column]

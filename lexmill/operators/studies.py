@@ -19,9 +19,9 @@ from lexmill.functions.stemming import porter_stem
 from lexmill.functions.text import is_one_of
 from lexmill.operators import stems
 from lexmill.operators.bayes import sum_word_weights, unseen_log_likelihood
-from lexmill.operators.ranking import with_running_total
 from lexmill.operators.spam import LABELS
 from lexmill.operators.stems import NO_WORD
+from lexmill.relational.ranking import with_running_total
 from lexmill.sources.mail import HAM, SPAM
 from lexmill.storage.scratch import materialize
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import or_empty
-from lexmill.operators.joins import lookup
+from lexmill.relational.joins import lookup
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.ml.clustering import LDA
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -10,17 +11,19 @@ from pyspark.sql import functions as F
 from lexmill.functions.splits import SEED
 from lexmill.operators.features import commonest_terms, sparse_vectors
 from lexmill.operators.index import SearchIndex
-from lexmill.operators.joins import shuffled, sized
-from lexmill.storage.scratch import materialize
+from lexmill.relational.joins import shuffled, sized
 
 TOPICS = 12
 LEADING_TERMS = 10
-ITERATIONS = 30
+ITERATIONS = 20
 MAX_FEATURES = 8192
 
 _DOCUMENT_CONCENTRATION = 0.5
-_MIN_BATCH_DOCUMENTS = 2_000
-_SCHEMA = "topic_id int, share double, leading_terms array<string>"
+_MIN_BATCH_DOCUMENTS = 2_500
+
+# How far a term's overall frequency counts against it when a topic's leading terms are chosen
+# (Sievert and Shirley, "LDAvis", 2014). At 0, the commonest words would lead every topic.
+_COMMONNESS_PENALTY = 0.4
 
 
 def topic_mixtures(
@@ -37,17 +40,28 @@ def topic_mixtures(
     add up to at least the size of the corpus. A document's shares sum to 1; without any of those
     terms, they are equal.
     """
-    doc_ids = index.corpus.doc_ids
-    features = commonest_terms(index.terms, max_features).select("term", "feature")
-    n_features = features.count()
-    if not n_features:
-        schema = f"{doc_ids.schema.toDDL()}, {_SCHEMA}"
-        return doc_ids.sparkSession.createDataFrame([], schema)
+    features = commonest_terms(index.terms, max_features).select("feature", "term")
+    vocabulary = [row.term for row in sorted(features.collect())]
+    documents, mixture = index.corpus.doc_ids, F.array_repeat(F.lit(1 / k), k)
+    leading: list[list[str]] = [[]] * k
+    if vocabulary:
+        rows = index.counts.join(sized(features), "term")
+        vectors = sparse_vectors(rows, ["doc_id"], F.col("n"), len(vocabulary))
+        model = _estimator(k, iterations, seed, index.corpus.size).fit(vectors)
+        leading = _leading_terms(model.topicsMatrix().toArray(), vocabulary, n_leading)
+        inferred = model.transform(vectors).select(
+            "doc_id", vector_to_array("topicDistribution").alias("inferred")
+        )
+        documents = documents.join(shuffled(inferred), "doc_id", "left")
+        mixture = F.coalesce("inferred", mixture)
+    shares = documents.select("doc_id", F.posexplode(mixture).alias("topic_id", "share"))
+    by_topic = F.lit(leading).cast("array<array<string>>")
+    return shares.withColumn("leading_terms", by_topic[F.col("topic_id")])
+
 
-    rows = index.counts.join(sized(features), "term")
-    vectors = materialize(sparse_vectors(rows, ["doc_id"], F.col("n"), n_features))
-    batch_share = max(1 / iterations, _MIN_BATCH_DOCUMENTS / index.corpus.size)
-    model = LDA(
+def _estimator(k: int, iterations: int, seed: int, n_documents: int) -> LDA:
+    batch_share = max(1 / iterations, _MIN_BATCH_DOCUMENTS / n_documents)
+    return LDA(
         k=k,
         maxIter=iterations,
         seed=seed,
@@ -55,22 +69,10 @@ def topic_mixtures(
         learningOffset=1.0,
         docConcentration=[_DOCUMENT_CONCENTRATION],
         optimizeDocConcentration=False,
-    ).fit(vectors)
-
-    topics = (
-        model.describeTopics(n_leading)
-        .select("topic", F.posexplode("termIndices").alias("place", "feature"))
-        .join(features, "feature")
-        .groupBy(F.col("topic").alias("topic_id"))
-        .agg(F.sort_array(F.collect_list(F.struct("place", "term")))["term"].alias("leading_terms"))
-    )
-    mixtures = model.transform(vectors).select(
-        "doc_id", vector_to_array("topicDistribution").alias("mixture")
-    )
-    mixture = F.coalesce("mixture", F.array_repeat(F.lit(1 / k), k))
-    return (
-        doc_ids.join(shuffled(mixtures), "doc_id", "left")
-        .select("doc_id", F.posexplode(mixture).alias("topic_id", "share"))
-        .join(F.broadcast(topics), "topic_id")
-        .select("doc_id", "topic_id", "share", "leading_terms")
     )
+
+
+def _leading_terms(counts: np.ndarray, vocabulary: list[str], n: int) -> list[list[str]]:
+    """Each topic's ``n`` most relevant terms, from the expected counts by term and topic."""
+    relevance = np.log(counts) - _COMMONNESS_PENALTY * np.log(counts.sum(axis=1, keepdims=True))
+    return [[vocabulary[i] for i in best] for best in np.argsort(-relevance, axis=0)[:n].T]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import is_blank, or_empty
-from lexmill.operators.joins import lookup, shuffled
+from lexmill.relational.joins import lookup, shuffled
 from lexmill.sources import mail, movies
 from lexmill.storage.scratch import materialize
 

@@ -14,10 +14,10 @@ from pyspark.sql import functions as F
 from lexmill.functions.metrics import confusion_counts, ratios
 from lexmill.functions.splits import SEED, TRAIN_PERCENT, is_training
 from lexmill.operators import entities, graph, names, tagger
-from lexmill.operators.joins import lookup
 from lexmill.operators.names import FOOTER_LINES, HEADER_LINES
 from lexmill.operators.tagger import PROPER_NOUN, Tagger
 from lexmill.plans.job import TOP_K, Data, Job, Output
+from lexmill.relational.joins import lookup
 from lexmill.sources.tables import english_stop_words
 from lexmill.storage.scratch import materialize
 

@@ -13,9 +13,10 @@ from lexmill.operators import names, search, spam
 from lexmill.operators.bayes import NaiveBayes
 from lexmill.operators.corpus import Corpus
 from lexmill.operators.index import SearchIndex, StoredIndex
+from lexmill.relational.partitions import spread
 from lexmill.sources import mail, movies, tables
 from lexmill.sources.tables import Data
-from lexmill.storage.scratch import scratch_folder
+from lexmill.storage.scratch import materialize, scratch_folder
 from lexmill.storage.store import TableStore
 
 Output = str | os.PathLike | None
@@ -54,13 +55,10 @@ class Job:
         return self._tables[name]
 
     def spread_table(self, name: str) -> DataFrame:
-        """An input table for costly work per row, dealt out if its scan would idle most cores."""
-        rows = self.table(name)
-        cores = self.spark.sparkContext.defaultParallelism
-        is_scan = not isinstance(tables.locate(self.data, name), DataFrame)
-        if is_scan and 2 * rows.rdd.getNumPartitions() <= cores:
-            return rows.repartition(cores, *tables.KEYS.get(name, []))
-        return rows
+        """An input table for costly work per row. A caller's DataFrame keeps its partitions."""
+        if isinstance(tables.locate(self.data, name), DataFrame):
+            return self.table(name)
+        return spread(self.table(name), *tables.KEYS.get(name, []))
 
     # Outputs
 
@@ -130,13 +128,22 @@ class Job:
         """The emails with ``words`` in place of their text."""
         return spam.mail_words(emails, self.stop_words)
 
-    def mail_split(
-        self, train_percent: int = TRAIN_PERCENT, seed: int = SEED
-    ) -> tuple[DataFrame, DataFrame]:
-        """The training and the test emails, as ``(email_id, label, words)``."""
-        documents = self.mail_words(mail.labeled(self.spread_table("emails")))
-        trains = is_training(F.col("email_id"), train_percent, seed)
-        return documents.where(trains), documents.where(~trains)
+    def labeled_mail(self) -> DataFrame:
+        """``(email_id, label, words)`` for every email that is labeled spam or ham."""
+        return self.mail_words(mail.labeled(self.spread_table("emails")))
+
+    def training_mail(self, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
+        """The training side of :meth:`labeled_mail`."""
+        return self.labeled_mail().where(is_training(F.col("email_id"), train_percent, seed))
+
+    def held_out_mail(self, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> DataFrame:
+        """The test side, materialized because it is the smaller one and scoring reads it twice."""
+        is_held_out = ~is_training(F.col("email_id"), train_percent, seed)
+        return materialize(self.labeled_mail().where(is_held_out))
+
+    def spam_model(self, train_percent: int = TRAIN_PERCENT, seed: int = SEED) -> NaiveBayes:
+        """A spam model for this run alone."""
+        return NaiveBayes.fit(self.training_mail(train_percent, seed))
 
     def stored_spam_model(
         self, train_percent: int = TRAIN_PERCENT, seed: int = SEED, retrain: bool = False
@@ -144,8 +151,7 @@ class Job:
         """The stored spam model. It is only trained if there is none, or to ``retrain`` it."""
         store = self.store(SPAM_MODEL)
         if retrain or store.is_empty:
-            training, _ = self.mail_split(train_percent, seed)
-            return NaiveBayes.fit(training).save(store)
+            return self.spam_model(train_percent, seed).save(store)
         return NaiveBayes.load(store)
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from lexmill.functions.metrics import OUTCOMES
 from lexmill.functions.splits import BUCKETS, SEED, TRAIN_PERCENT, bucket, is_training
 from lexmill.operators import spam, stems, studies
-from lexmill.operators.bayes import NaiveBayes
 from lexmill.operators.linear import LinearModel
 from lexmill.operators.studies import Trial
 from lexmill.plans.job import TOP_K, Data, Job, Output
 from lexmill.sources import mail
+from lexmill.storage.scratch import materialize
 
 ALPHAS = (0.125, 0.25, 0.5, 1.0, 2.0, 4.0)
 TRAIN_PERCENTS = (10, 20, 40, 60, 80)
@@ -36,9 +36,8 @@ def evaluate_classifier(
     """Train Naive Bayes and report its priors, confusion counts and metrics on held-out mail."""
     job = Job(spark, data, output)
     job.set_aside("emails", mail.unlabeled(job.table("emails")))
-    training, test = job.mail_split(train_percent, seed)
-    model = NaiveBayes.fit(training)
-    return spam.report(model, spam.predict(model, test))
+    model = job.spam_model(train_percent, seed)
+    return spam.report(model, spam.predict(model, job.held_out_mail(train_percent, seed)))
 
 
 def nb_fit(
@@ -73,7 +72,7 @@ def prepare_labeled_corpus(spark: SparkSession, data: Data, *, output: Output =
     """Each labeled email's clean label and stems. Emails without a usable label are set aside."""
     job = Job(spark, data, output)
     job.set_aside("emails", mail.unlabeled(job.table("emails")))
-    return stems.stem_documents(job.mail_words(mail.labeled(job.spread_table("emails"))))
+    return stems.stem_documents(job.labeled_mail())
 
 
 def train_test_split(
@@ -91,9 +90,8 @@ def class_priors(
     spark: SparkSession, data: Data, *, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """The training mail per class: its emails, stems, vocabulary and prior."""
-    training, _ = Job(spark, data).mail_split(train_percent, seed)
-    renamed = {"n_docs": "n_emails", "n_terms": "n_stems"}
-    return NaiveBayes.fit(training).classes.withColumnsRenamed(renamed)
+    model = Job(spark, data).spam_model(train_percent, seed)
+    return model.classes.withColumnsRenamed({"n_docs": "n_emails", "n_terms": "n_stems"})
 
 
 def spam_indicator_terms(
@@ -105,16 +103,17 @@ def spam_indicator_terms(
     seed: int = SEED,
 ) -> DataFrame:
     """The ``k`` stems that speak most strongly for each class."""
-    training, _ = Job(spark, data).mail_split(train_percent, seed)
-    return _by_stem(NaiveBayes.fit(training).indicator_terms(*spam.LABELS, k))
+    model = Job(spark, data).spam_model(train_percent, seed)
+    return _by_stem(model.indicator_terms(*spam.LABELS, k))
 
 
 def misclassified_emails(
     spark: SparkSession, data: Data, *, train_percent: int = TRAIN_PERCENT, seed: int = SEED
 ) -> DataFrame:
     """The held-out emails that the model gets wrong, each with the stem most to blame."""
-    training, test = Job(spark, data).mail_split(train_percent, seed)
-    return spam.explain_errors(NaiveBayes.fit(training), test)
+    job = Job(spark, data)
+    model = job.spam_model(train_percent, seed)
+    return spam.explain_errors(model, job.held_out_mail(train_percent, seed))
 
 
 def threshold_curve(
@@ -126,9 +125,10 @@ def threshold_curve(
     seed: int = SEED,
 ) -> DataFrame:
     """The trade between caught spam and lost good mail as the decision threshold moves."""
-    training, test = Job(spark, data).mail_split(train_percent, seed)
-    model = NaiveBayes.fit(training)
-    curve = studies.threshold_curve(spam.predict(model, test), thresholds)
+    job = Job(spark, data)
+    model = job.spam_model(train_percent, seed)
+    predictions = spam.predict(model, job.held_out_mail(train_percent, seed))
+    curve = studies.threshold_curve(predictions, thresholds)
     return curve.where(F.lit(spam.knows_both_classes(model)))
 
 
@@ -205,9 +205,9 @@ def self_train_classifier(
 ) -> DataFrame:
     """Let the unlabeled mail refine the model, and then label that mail."""
     job = Job(spark, data)
-    training, _ = job.mail_split(train_percent, seed)
-    unlabeled = job.mail_words(mail.unlabeled(job.spread_table("emails")).drop("label"))
-    model = spam.self_train(NaiveBayes.fit(training), unlabeled, iterations)
+    emails = mail.unlabeled(job.spread_table("emails")).drop("label")
+    unlabeled = materialize(job.mail_words(emails))
+    model = spam.self_train(job.spam_model(train_percent, seed), unlabeled, iterations)
     return spam.predict(model, unlabeled).where(F.lit(spam.knows_both_classes(model)))
 
 
@@ -222,9 +222,9 @@ def compact_spam_classifier(
 ) -> DataFrame:
     """Store a model of the ``n_terms`` most telling stems, and score the held-out mail with it."""
     job = Job(spark, data, output)
-    training, test = job.mail_split(train_percent, seed)
-    model = spam.fit_compact(training, n_terms).save(job.store("compact_spam_model"))
-    return spam.predict(model, test)
+    model = spam.fit_compact(job.training_mail(train_percent, seed), n_terms)
+    stored = model.save(job.store("compact_spam_model"))
+    return spam.predict(stored, job.held_out_mail(train_percent, seed))
 
 
 def linear_spam_classifier(
@@ -237,8 +237,9 @@ def linear_spam_classifier(
 ) -> DataFrame:
     """Store a logistic model over TF-IDF weights, and score the held-out mail with it."""
     job = Job(spark, data, output)
-    training, test = job.mail_split(train_percent, seed)
-    return LinearModel.fit(training).save(job.store("linear_spam_model")).predict(test)
+    model = LinearModel.fit(job.training_mail(train_percent, seed))
+    stored = model.save(job.store("linear_spam_model"))
+    return stored.predict(job.held_out_mail(train_percent, seed))
 
 
 def _by_stem(rows: DataFrame) -> DataFrame:

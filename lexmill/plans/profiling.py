@@ -13,7 +13,7 @@ from lexmill.operators import sketches, validation
 from lexmill.operators.corpus import document_lengths
 from lexmill.operators.names import FOOTER_LINES, HEADER_LINES
 from lexmill.plans.job import Data, Job, Output
-from lexmill.sources import mail, movies
+from lexmill.sources import movies
 from lexmill.storage.scratch import materialize
 
 PERCENTILES = (10, 50, 90, 99)
@@ -79,10 +79,8 @@ def approx_length_quantiles(
     """Estimated percentiles of the number of terms in plots, in spam and in ham."""
     job = Job(spark, data)
     plots = document_lengths(movies.plot_texts(job.spread_table("plot_lines")), job.stop_words)
-    emails = job.mail_words(mail.labeled(job.spread_table("emails")))
-    lengths = plots.select(F.lit("plots"), "n_terms").union(
-        emails.select("label", F.array_size("words"))
-    )
+    emails = job.labeled_mail().select("label", F.array_size("words"))
+    lengths = plots.select(F.lit("plots"), "n_terms").union(emails)
     return sketches.length_quantiles(lengths.toDF("corpus", "length"), percentiles)
 
 

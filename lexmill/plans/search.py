@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lexmill.functions.stemming import stem_if_ascii
+from lexmill.functions.text import search_text
 from lexmill.operators import index_edits, search
 from lexmill.operators.corpus import Corpus
 from lexmill.operators.index import SearchIndex
@@ -59,14 +60,19 @@ def search_cosine(
 
 
 def search_term(
-    spark: SparkSession, data: Data, *, output: Output = None, k: int = TOP_K
+    spark: SparkSession, data: Data, *, output: Output = None, k: int = TOP_K, word: str = ""
 ) -> DataFrame:
-    """Store the ``k`` heaviest movies of every term, sorted by term for lookup, and return them."""
+    """Store the ``k`` heaviest movies of every term, sorted by term, and return them.
+
+    With a ``word``, look up only its rows; the answers are then only computed if none are stored.
+    """
     job = Job(spark, data, output)
-    answers = by_movie(search.best_per_term(job.plot_index(), k))
     store = job.store("term_answers")
-    store.replace(answers=answers.sortWithinPartitions("term"))
-    return store.read("answers")
+    if store.is_empty or not word:
+        answers = by_movie(search.best_per_term(job.plot_index(), k))
+        store.replace(answers=answers.sortWithinPartitions("term"))
+    answers = store.read("answers")
+    return answers.where(F.col("term") == search_text(F.lit(word))) if word else answers
 
 
 def search_stemmed(spark: SparkSession, data: Data, *, k: int = TOP_K) -> DataFrame:
@@ -77,11 +83,15 @@ def search_stemmed(spark: SparkSession, data: Data, *, k: int = TOP_K) -> DataFr
 
 
 def approx_search(
-    spark: SparkSession, data: Data, *, k: int = TOP_K, greed: float = 1.0
+    spark: SparkSession, data: Data, *, output: Output = None, k: int = TOP_K, greed: float = 1.0
 ) -> DataFrame:
-    """Cosine search that scores only promising movies. A ``greed`` above 1 gives up some recall."""
-    job = Job(spark, data)
-    return by_movie(_best(QueryBatch(job.plot_index(), job.queries()).pruned_scores(k, greed), k))
+    """Cosine search that scores only promising movies. A ``greed`` above 1 gives up some recall.
+
+    With an ``output``, it answers from the index that is stored there.
+    """
+    job = Job(spark, data, output)
+    index = job.plot_index() if output is None else job.stored_plot_index()
+    return by_movie(_best(QueryBatch(index, job.queries()).pruned_scores(k, greed), k))
 
 
 def search_books(

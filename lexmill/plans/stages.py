@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 from lexmill.functions.metrics import ratios
 from lexmill.functions.text import remove_stop_words, search_terms, search_tokens
 from lexmill.operators import articles, bayes, index, names, search, spam, stems
-from lexmill.operators.bayes import NaiveBayes
 from lexmill.operators.corpus import document_lengths
 from lexmill.plans.job import TOP_K, Data, Job, by_movie
 from lexmill.sources import feed, movies
@@ -91,46 +90,45 @@ def attach_titles(spark: SparkSession, data: Data) -> DataFrame:
 
 def class_counts(spark: SparkSession, data: Data) -> DataFrame:
     """The number of training emails in each class."""
-    training, _ = Job(spark, data).mail_split()
+    training = Job(spark, data).training_mail()
     return bayes.count_classes(training).withColumnRenamed("n_docs", "n_emails")
 
 
 def class_term_counts(spark: SparkSession, data: Data) -> DataFrame:
     """How often each stem occurs in the training emails of each class."""
-    training, _ = Job(spark, data).mail_split()
+    training = Job(spark, data).training_mail()
     return bayes.count_class_terms(training).withColumnRenamed("term", "stem")
 
 
 def class_token_totals(spark: SparkSession, data: Data) -> DataFrame:
     """The number of stem occurrences in the training emails of each class."""
-    training, _ = Job(spark, data).mail_split()
+    training = Job(spark, data).training_mail()
     return training.groupBy("label").agg(F.sum(F.array_size("words")).alias("n_stems"))
 
 
 def vocabulary(spark: SparkSession, data: Data) -> DataFrame:
     """The distinct stems of the training emails."""
-    training, _ = Job(spark, data).mail_split()
-    return _distinct_stems(training)
+    return _distinct_stems(Job(spark, data).training_mail())
 
 
 def term_likelihoods(spark: SparkSession, data: Data) -> DataFrame:
     """What every stem of the held-out mail adds to each class's score, unseen stems included."""
-    training, test = Job(spark, data).mail_split()
-    likelihoods = NaiveBayes.fit(training).likelihoods(_distinct_stems(test).toDF("term"))
+    job = Job(spark, data)
+    likelihoods = job.spam_model().likelihoods(_distinct_stems(job.held_out_mail()).toDF("term"))
     return likelihoods.withColumnRenamed("term", "stem")
 
 
 def class_scores(spark: SparkSession, data: Data) -> DataFrame:
     """Every held-out email's score for each class."""
-    training, test = Job(spark, data).mail_split()
-    scored = NaiveBayes.fit(training).score(test.drop("label"))
+    job = Job(spark, data)
+    scored = job.spam_model().score(job.held_out_mail().drop("label"))
     return scored.select("email_id", F.explode("scores").alias("label", "score"))
 
 
 def confusion_matrix(spark: SparkSession, data: Data) -> DataFrame:
     """The four outcomes of the spam model on the held-out mail."""
-    training, test = Job(spark, data).mail_split()
-    return spam.confusion_matrix(spam.predict(NaiveBayes.fit(training), test)).drop("n_test")
+    job = Job(spark, data)
+    return spam.confusion_matrix(spam.predict(job.spam_model(), job.held_out_mail())).drop("n_test")
 
 
 def classification_metrics(spark: SparkSession, data: Data) -> DataFrame:

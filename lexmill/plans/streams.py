@@ -30,7 +30,11 @@ def stream_articles(
     """Land each article delivery on a keyword exactly once, and quarantine bad pages."""
     job = Job(spark, data, output)
     ingest = news.ArticleIngest(
-        spark, job.folder("article_stream"), job.stop_words, language, keyword=keyword
+        spark,
+        job.folder("article_stream"),
+        stop_words=job.stop_words,
+        language=language,
+        keyword=keyword,
     )
     return _catch_up(job, ingest, "feed_pages", batches)
 
@@ -45,7 +49,9 @@ def stream_term_counts(
 ) -> DataFrame:
     """Keep a running word count over the news feed."""
     job = Job(spark, data, output)
-    counts = news.TermCounts(spark, job.folder("term_counts"), job.stop_words, language)
+    counts = news.TermCounts(
+        spark, job.folder("term_counts"), stop_words=job.stop_words, language=language
+    )
     return _catch_up(job, counts, "feed_pages", batches)
 
 
@@ -61,7 +67,11 @@ def stream_daily_term_counts(
     """Count articles per term and day of publication, and set late articles aside."""
     job = Job(spark, data, output)
     counts = news.DailyTermCounts(
-        spark, job.folder("daily_counts"), job.stop_words, language, max_delay_hours=max_delay_hours
+        spark,
+        job.folder("daily_counts"),
+        stop_words=job.stop_words,
+        language=language,
+        max_delay_hours=max_delay_hours,
     )
     return _catch_up(job, counts, "feed_pages", batches)
 
@@ -81,8 +91,8 @@ def stream_keyword_volume(
     volume = news.KeywordVolume(
         spark,
         job.folder("keyword_volume"),
-        job.stop_words,
-        language,
+        stop_words=job.stop_words,
+        language=language,
         keyword=keyword,
         window_hours=window_hours,
     )
@@ -100,7 +110,9 @@ def stream_news_names(
 ) -> DataFrame:
     """Keep a live list of the ``k`` most frequent proper nouns in the news."""
     job = Job(spark, data, output)
-    top = news.TopNames(spark, job.folder("news_names"), job.stop_words, language, k=k)
+    top = news.TopNames(
+        spark, job.folder("news_names"), stop_words=job.stop_words, language=language, k=k
+    )
     return _catch_up(job, top, "feed_pages", batches)
 
 
@@ -115,7 +127,11 @@ def stream_search_alerts(
     """Raise one alert for each of ``search_queries`` and each article that holds all its terms."""
     job = Job(spark, data, output)
     alerts = news.SearchAlerts(
-        spark, job.folder("alerts"), job.stop_words, language, queries=job.table("search_queries")
+        spark,
+        job.folder("alerts"),
+        stop_words=job.stop_words,
+        language=language,
+        queries=job.table("search_queries"),
     )
     return _catch_up(job, alerts, "feed_pages", batches)
 
@@ -139,7 +155,9 @@ def stream_search(
     """Answer movie queries as they arrive, from an index that is stored beforehand."""
     job = Job(spark, data, output)
     index, titles = job.stored_plot_index(), materialize(job.titles())
-    answers = search.QueryAnswers(spark, job.folder("answers"), index, titles, job.stop_words, k)
+    answers = search.QueryAnswers(
+        spark, job.folder("answers"), index=index, titles=titles, stop_words=job.stop_words, k=k
+    )
     return by_movie(_catch_up(job, answers, "search_queries", batches))
 
 
@@ -148,7 +166,7 @@ def stream_index_plots(
 ) -> DataFrame:
     """Keep the index's term statistics current while plot lines stream in."""
     job = Job(spark, data, output)
-    indexer = search.PlotIndexer(spark, job.folder("plot_stream"), job.stop_words)
+    indexer = search.PlotIndexer(spark, job.folder("plot_stream"), stop_words=job.stop_words)
     return _catch_up(job, indexer, "plot_lines", batches)
 
 
@@ -157,7 +175,9 @@ def stream_spam_filter(
 ) -> DataFrame:
     """Sort incoming mail into a spam and a ham folder, with a model that is stored beforehand."""
     job = Job(spark, data, output)
-    sorter = mail.SpamFilter(spark, job.folder("mailbox"), job.stored_spam_model(), job.stop_words)
+    sorter = mail.SpamFilter(
+        spark, job.folder("mailbox"), model=job.stored_spam_model(), stop_words=job.stop_words
+    )
     return _catch_up(job, sorter, "emails", batches).drop("text")
 
 
@@ -166,7 +186,7 @@ def stream_nb_update(
 ) -> DataFrame:
     """Keep training a spam model on all labeled mail as it arrives."""
     job = Job(spark, data, output)
-    updater = mail.ModelUpdater(spark, job.folder("live_spam_model"), job.stop_words)
+    updater = mail.ModelUpdater(spark, job.folder("live_spam_model"), stop_words=job.stop_words)
     return _catch_up(job, updater, "emails", batches).withColumnRenamed("term", "stem")
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from lexmill.functions.times import parse_utc
 
@@ -21,6 +22,8 @@ RESPONSE_SCHEMA = f"struct<status: string, totalResults: bigint, articles: array
 ARTICLE_FIELDS = ["lang", "source", "title", "published_at", "text"]
 DELIVERY_COLUMNS = ["page_id", "pos", "fetched_at", "article_id", *ARTICLE_FIELDS]
 
+_FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
+
 # Spark's JSON parser stops after the first value and ignores whatever follows. Inside an envelope,
 # the closing marker is only reached if the body is exactly one value.
 _ENVELOPE_START = '{"values":['
@@ -39,16 +42,12 @@ def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     The id is the file's name if that is a number, else a hash of its path. The time of the fetch
     is the file's modification time.
     """
-    number = F.substring_index("_metadata.file_name", ".", 1).try_cast("long")
-    return (
-        spark.read.format("binaryFile")
-        .load(folder)
-        .select(
-            F.coalesce(number, F.xxhash64("path")).alias("page_id"),
-            F.col("modificationTime").alias("fetched_at"),
-            F.col("content").cast("string").alias("body"),
-        )
-    )
+    return _as_pages(spark.read.format("binaryFile").load(folder))
+
+
+def stream_responses(reader: DataStreamReader, folder: str) -> DataFrame:
+    """:func:`read_responses` as a stream that follows the folder."""
+    return _as_pages(reader.format("binaryFile").schema(_FILE_SCHEMA).load(folder))
 
 
 def distinct_pages(pages: DataFrame) -> DataFrame:
@@ -122,6 +121,15 @@ def page_summary(parsed_pages: DataFrame) -> DataFrame:
     )
 
 
+def _as_pages(files: DataFrame) -> DataFrame:
+    number = F.substring_index(F.substring_index("path", "/", -1), ".", 1).try_cast("long")
+    return files.select(
+        F.coalesce(number, F.xxhash64("path")).alias("page_id"),
+        F.col("modificationTime").alias("fetched_at"),
+        F.col("content").cast("string").alias("body"),
+    )
+
+
 def _elements(parsed_pages: DataFrame) -> DataFrame:
     listed = F.posexplode(F.when(F.col("good"), F.col("articles"))).alias("index", "article")
     return parsed_pages.select("page_id", "fetched_at", listed).select(

@@ -5,20 +5,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import lookup
-from lexmill.operators.ranking import with_running_total
+from lexmill.relational.joins import lookup
+from lexmill.relational.ranking import with_running_total
 from lexmill.storage.scratch import materialize
 
 SPAM = "spam"
 HAM = "ham"
 
 # A header line, fields that may span lines, and doubled inner quotes. Naming the line separator
-# stops the parser from rewriting the line ends inside fields.
+# stops the parser from rewriting line ends inside fields, and naming the escape's own escape stops
+# it from taking NUL for one.
 CSV_OPTIONS = {
     "header": "true",
     "multiLine": "true",
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "lineSep": "\n",
 }
 CSV_SCHEMA = "label string, text string, email_id string"

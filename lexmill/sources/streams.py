@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-from lexmill.sources import tables
+from lexmill.sources import feed, tables
 from lexmill.storage.store import TableStore
 
 BATCHES = 3
@@ -18,21 +19,29 @@ def load_stream(
 ) -> DataFrame:
     """One input table as a stream that brings its present rows in about ``batches`` batches.
 
-    A streaming DataFrame is taken as it is. A Parquet folder with enough files is followed in
-    place, so a later run picks up the files that were added since. Any other source is copied
-    once into ``inbox`` as several files, and that copy is replayed.
+    A streaming DataFrame is taken as it is. A folder of saved responses, or a Parquet folder with
+    enough files, is followed in place, so a later run picks up the files that were added since.
+    Any other source is copied once into ``inbox`` as several files, and that copy is replayed.
     """
-    rows = tables.load(spark, data, table)
-    if rows.isStreaming:
-        return rows
-    folder = tables.locate(data, table)
-    if inbox.is_empty and not (tables.is_parquet(folder) and len(rows.inputFiles()) >= batches):
+    if batches < 1:
+        raise ValueError(f"batches must be at least 1, not {batches}")
+    if inbox.is_empty:
+        source, rows = tables.locate(data, table), tables.load(spark, data, table)
+        if rows.isStreaming:
+            return rows
+        if tables.is_parquet(source):
+            if len(rows.inputFiles()) >= max(batches, 2):
+                return _reader(rows, batches).schema(rows.schema).parquet(source)
+        elif table == "feed_pages" and isinstance(source, str):
+            return feed.stream_responses(_reader(rows, batches), source)
         inbox.replace(rows=rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
-    if not inbox.is_empty:
-        rows, (folder,) = inbox.read("rows"), inbox.folders("rows")
-    files_per_batch = min(math.ceil(len(rows.inputFiles()) / batches), MAX_FILES_PER_BATCH)
-    return (
-        spark.readStream.schema(rows.schema)
-        .option("maxFilesPerTrigger", max(files_per_batch, 1))
-        .parquet(folder)
+    rows, (folder,) = inbox.read("rows"), inbox.folders("rows")
+    return _reader(rows, batches).schema(rows.schema).parquet(folder)
+
+
+def _reader(present: DataFrame, batches: int) -> DataStreamReader:
+    """A reader that splits the present files into batches and never skips a file for its age."""
+    files_per_batch = math.ceil(len(present.inputFiles()) / batches) or MAX_FILES_PER_BATCH
+    return present.sparkSession.readStream.options(
+        maxFilesPerTrigger=min(files_per_batch, MAX_FILES_PER_BATCH), maxFileAge="36500d"
     )

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lexmill.operators.joins import lookup
-from lexmill.operators.ranking import with_running_total
+from lexmill.relational.joins import lookup
+from lexmill.relational.ranking import with_running_total
 from lexmill.storage.scratch import materialize
 
 _SPLIT = ["file", "offset"]

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import os
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
+from functools import cached_property
 from typing import Any, ClassVar
 
 import numpy as np
@@ -29,6 +32,7 @@ STATE_SETTINGS = {
 _STARTING = threading.Lock()
 
 
+@dataclass
 class StreamJob(ABC):
     """A stream that keeps stored tables current.
 
@@ -37,12 +41,15 @@ class StreamJob(ABC):
     either written in full or recognized and skipped.
     """
 
+    spark: SparkSession
+    folder: str | os.PathLike
+
     merges: ClassVar[Mapping[str, Merge]] = {}
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self.store = TableStore(spark, f"{self.folder}/tables", self.merges)
+    @cached_property
+    def store(self) -> TableStore:
+        """The job's tables."""
+        return TableStore(self.spark, f"{self.folder}/tables", self.merges)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, which may keep state."""

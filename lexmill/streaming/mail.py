@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators import bayes, spam
 from lexmill.operators.bayes import NaiveBayes
-from lexmill.operators.joins import shuffled
+from lexmill.relational.joins import shuffled
 from lexmill.sources import mail
 from lexmill.sources.mail import HAM, SPAM
 from lexmill.storage.scratch import materialize
@@ -17,15 +18,12 @@ from lexmill.storage.store import summed_by
 from lexmill.streaming.base import StreamJob
 
 
+@dataclass(kw_only=True)
 class SpamFilter(StreamJob):
     """Files every email, with its text and scores, in the ``spam`` or the ``ham`` table."""
 
-    def __init__(
-        self, spark: SparkSession, folder: str, model: NaiveBayes, stop_words: Collection[str]
-    ):
-        super().__init__(spark, folder)
-        self.model = model
-        self.stop_words = stop_words
+    model: NaiveBayes
+    stop_words: Collection[str]
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.select("email_id", "text")
@@ -47,14 +45,13 @@ class SpamFilter(StreamJob):
         return self.store.read(SPAM).unionByName(self.store.read(HAM))
 
 
+@dataclass(kw_only=True)
 class ModelUpdater(StreamJob):
     """Adds every labeled email to the counts of a Naive Bayes model, and never rereads old mail."""
 
-    merges = {"sizes": summed_by("label"), "counts": summed_by("label", "term")}
+    stop_words: Collection[str]
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: Collection[str]):
-        super().__init__(spark, folder)
-        self.stop_words = stop_words
+    merges = {"sizes": summed_by("label"), "counts": summed_by("label", "term")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return mail.labeled(stream).select("label", "text")

@@ -7,8 +7,10 @@ the order of arrival or on where batches end.
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
@@ -16,7 +18,7 @@ from lexmill.functions.text import or_empty, search_terms
 from lexmill.functions.times import HOUR_MICROS, utc_date, utc_hour
 from lexmill.operators import articles, names
 from lexmill.operators.articles import KEYWORD, LANGUAGE
-from lexmill.operators.joins import Lookup
+from lexmill.relational.joins import Lookup
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore, summed_by
@@ -26,19 +28,12 @@ MAX_DELAY_HOURS = 48
 WINDOW_HOURS = 6
 
 
+@dataclass(kw_only=True)
 class NewsStream(StreamJob):
     """A stream over the articles of one language."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        stop_words: Collection[str],
-        language: str = LANGUAGE,
-    ):
-        super().__init__(spark, folder)
-        self.stop_words = stop_words
-        self.language = language
+    stop_words: Collection[str]
+    language: str = LANGUAGE
 
     def _deliveries(self, parsed_pages: DataFrame) -> DataFrame:
         return articles.in_language(feed.deliveries(parsed_pages), self.language)
@@ -50,12 +45,11 @@ class NewsStream(StreamJob):
         return first_arrivals(digests, ["article_id", "digest"]).select("text")
 
 
+@dataclass(kw_only=True)
 class ArticleIngest(NewsStream):
     """Lands every delivery on a keyword in ``articles``, and every bad page in ``bad_pages``."""
 
-    def __init__(self, *args, keyword: str = KEYWORD, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.keyword = keyword
+    keyword: str = KEYWORD
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return feed.without_good_bodies(_new_pages(stream))
@@ -86,18 +80,20 @@ class TermCounts(NewsStream):
         return self.store.read("counts")
 
 
+@dataclass(kw_only=True)
 class TopNames(NewsStream):
     """Keeps the ``k`` most frequent proper nouns over all distinct article texts.
 
     All spellings are counted, because later texts can make or unmake a proper noun.
     """
 
+    k: int
+
     merges = {"spellings": summed_by("term")}
 
-    def __init__(self, *args, k: int, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.k = k
-        self._top = TableStore(self.spark, f"{self.folder}/top")
+    @cached_property
+    def _top(self) -> TableStore:
+        return TableStore(self.spark, f"{self.folder}/top")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._new_texts(stream)
@@ -113,6 +109,7 @@ class TopNames(NewsStream):
         return self._top.read("names")
 
 
+@dataclass(kw_only=True)
 class DailyTermCounts(NewsStream):
     """Keeps ``(day, term, n_articles)`` by day of publication.
 
@@ -120,11 +117,9 @@ class DailyTermCounts(NewsStream):
     before it. All others go to the ``not_on_time`` table.
     """
 
-    merges = {"counts": summed_by("day", "term")}
+    max_delay_hours: int = MAX_DELAY_HOURS
 
-    def __init__(self, *args, max_delay_hours: int = MAX_DELAY_HOURS, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.max_delay_hours = max_delay_hours
+    merges = {"counts": summed_by("day", "term")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """One stream of two kinds of row: an article's term on a day, or a ``stray`` delivery."""
@@ -151,15 +146,14 @@ class DailyTermCounts(NewsStream):
         return self.store.read("counts")
 
 
+@dataclass(kw_only=True)
 class KeywordVolume(NewsStream):
     """Keeps each source's deliveries, and those on a keyword, in windows that slide by the hour."""
 
-    merges = {"windows": summed_by("window_start", "source")}
+    keyword: str = KEYWORD
+    window_hours: int = WINDOW_HOURS
 
-    def __init__(self, *args, keyword: str = KEYWORD, window_hours: int = WINDOW_HOURS, **kwargs):
-        super().__init__(*args, **kwargs)
-        self.keyword = keyword
-        self.window_hours = window_hours
+    merges = {"windows": summed_by("window_start", "source")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return self._deliveries(_new_pages(stream)).select(
@@ -186,6 +180,7 @@ def _earliest_alerts(alerts: DataFrame) -> DataFrame:
     )
 
 
+@dataclass(kw_only=True)
 class SearchAlerts(NewsStream):
     """Keeps one alert per standing query and article that holds all of the query's terms.
 
@@ -193,18 +188,20 @@ class SearchAlerts(NewsStream):
     Taking the earliest fetch makes repeats harmless, so the stream keeps no state.
     """
 
+    queries: DataFrame
+
     merges = {"alerts": _earliest_alerts}
 
-    def __init__(self, *args, queries: DataFrame, **kwargs):
-        super().__init__(*args, **kwargs)
+    @cached_property
+    def _anchored_queries(self) -> Lookup:
         required = F.array_distinct(search_terms("query", self.stop_words))
         by_length = F.transform("required", lambda t: F.struct(F.length(t), t.alias("term")))
         anchored = (
-            queries.select("query_id", required.alias("required"))
+            self.queries.select("query_id", required.alias("required"))
             .withColumn("term", F.array_max(by_length)["term"])
             .where(F.array_size("required") > 0)
         )
-        self._queries = Lookup(materialize(anchored), "term")
+        return Lookup(materialize(anchored), "term")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         terms = F.array_distinct(search_terms("text", self.stop_words))
@@ -213,7 +210,7 @@ class SearchAlerts(NewsStream):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         matches = (
-            self._queries.join(batch.withColumn("term", F.explode("terms")))
+            self._anchored_queries.join(batch.withColumn("term", F.explode("terms")))
             .where(F.array_size(F.array_except("required", "terms")) == 0)
             .select("query_id", "article_id", F.col("fetched_at").alias("first_fetched_at"))
         )

@@ -3,37 +3,29 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.operators.corpus import Corpus
 from lexmill.operators.index import SearchIndex, with_idf
-from lexmill.operators.joins import lookup, sized
 from lexmill.operators.search import answer_queries
+from lexmill.relational.joins import lookup, sized
 from lexmill.sources import movies
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import summed_by
 from lexmill.streaming.base import StreamJob
 
 
+@dataclass(kw_only=True)
 class QueryAnswers(StreamJob):
     """Appends the ``k`` best titled hits of every arriving ``(query_id, query)`` to ``answers``."""
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        index: SearchIndex,
-        titles: DataFrame,
-        stop_words: Collection[str],
-        k: int,
-    ):
-        super().__init__(spark, folder)
-        self.index = index
-        self.titles = titles
-        self.stop_words = stop_words
-        self.k = k
+    index: SearchIndex
+    titles: DataFrame
+    stop_words: Collection[str]
+    k: int
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         return {"answers": answer_queries(self.index, batch, self.titles, self.stop_words, self.k)}
@@ -42,22 +34,21 @@ class QueryAnswers(StreamJob):
         return self.store.read("answers")
 
 
+@dataclass(kw_only=True)
 class PlotIndexer(StreamJob):
     """Keeps term counts per movie, term statistics and the movie count as plot lines arrive.
 
     Earlier counts are only consulted for movies that a batch continues.
     """
 
+    stop_words: Collection[str]
+
     merges = {
         "counts": summed_by("doc_id", "term"),
         "terms": summed_by("term"),
         "corpus": summed_by(),
     }
 
-    def __init__(self, spark: SparkSession, folder: str, stop_words: Collection[str]):
-        super().__init__(spark, folder)
-        self.stop_words = stop_words
-
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         corpus = Corpus.from_texts(movies.plot_texts(batch), self.stop_words)
         counts = materialize(corpus.counts.drop("n_terms"))

@@ -73,7 +73,8 @@ def tables(seed: int = 1) -> dict[str, list[tuple]]:
     """The rows of every input table."""
     chance = random.Random(seed)
     queries = [*ODD_TEXTS, "STORM", " storm\t", "the storm", "storm\tpony", "storm storm"]
-    queries += ["zzz pony", "storm\xa0storm", "sci-fi", "zzz", *(_text(chance, 3) for _ in range(12))]
+    queries += ["zzz pony", "storm\xa0storm", "sci-fi", "zzz"]
+    queries += [_text(chance, 3) for _ in range(12)]
     return {
         "book_lines": _books(chance),
         "tagged_sentences": _sentences(chance),

@@ -120,7 +120,7 @@ def test_entities_are_typed_by_head_words_and_by_context(spark):
         "Tobin": ("person", "context"),
         "Dunmor": ("place", "context"),
         "Orbex": ("organization", "context"),
-        **dict.fromkeys(["Quill", "Ilse", "Oren"], ("person", "prior")),
+        **dict.fromkeys(["Quill", "Ilse", "Oren"], ("person", "default")),
     }
     assert all(1 / 3 <= row.confidence <= 1 for row in entities)
 

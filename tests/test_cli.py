@@ -4,6 +4,7 @@ import pytest
 
 from lexmill import cli
 from lexmill.plans.catalog import JOBS
+from tests.support import rows_of
 
 
 def test_every_job_has_help(capsys):
@@ -21,6 +22,15 @@ def test_tables_raw_files_and_options_combine(spark, small, tmp_path):
     assert spark.read.parquet(saved).collect() == [(1, "the storm", "cosine", ["storm"])]
 
 
+@pytest.mark.parametrize("file_format", cli.FORMATS)
+def test_a_result_is_saved_in_any_format(spark, small, tmp_path, file_format):
+    saved = str(tmp_path / "saved")
+    cli.main(["read_titles", "--data", small, "--save", saved, "--format", file_format])
+    expected = JOBS["read_titles"](spark, small)
+    loaded = spark.read.load(saved, file_format, expected.schema, header=True, escape='"')
+    assert rows_of(loaded) == rows_of(expected)
+
+
 def test_a_result_is_shown_by_default(spark, small, capsys):
     cli.main(["train_test_split", "--data", small, "--train-percent", "0", "--show", "3"])
     assert capsys.readouterr().out.count(" test|") == 3

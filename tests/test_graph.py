@@ -6,8 +6,8 @@ import numpy as np
 import pytest
 
 from lexmill.operators import graph
-from lexmill.operators.joins import BROADCAST_BYTES
 from lexmill.plans import books, books_sql
+from lexmill.relational.joins import BROADCAST_BYTES
 from tests.support import assert_rows, rows_of, run_sql, settings
 
 EDGES = "a string, b string, weight long"

@@ -6,8 +6,8 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.operators import ranking
-from lexmill.operators.joins import BROADCAST_BYTES, fits_broadcast, lookup, sized
+from lexmill.relational import ranking
+from lexmill.relational.joins import BROADCAST_BYTES, fits_broadcast, lookup, sized
 from tests.support import plan_of, rows_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}

@@ -75,6 +75,13 @@ def test_a_stored_index_answers_without_the_plots_until_it_is_rebuilt(spark, tmp
     assert found() == [("8",)]
 
 
+def test_one_word_is_looked_up_in_the_stored_answers(spark, tmp_path):
+    search.search_term(spark, catalogue(spark), output=tmp_path)
+    answers = search.search_term(spark, {}, output=tmp_path, word="War!")
+    assert "EqualTo(term,war)" in plan_of(answers)
+    assert rows_of(answers.drop("score")) == [("war", 1, "1"), ("war", 2, "2")]
+
+
 def test_query_terms_reach_the_scan_of_a_stored_index(spark, tmp_path):
     job = Job(spark, catalogue(spark, queries=["war love"]), tmp_path)
     plan = plan_of(QueryBatch(job.stored_plot_index(), job.queries()).dot_products())

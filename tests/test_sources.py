@@ -48,7 +48,7 @@ def test_the_files_of_a_folder_share_one_numbering(spark, tmp_path):
 
 
 def test_csv_fields_survive_unchanged(spark, tmp_path):
-    texts = [' a, "b"\r\nc\rd\n ', '\\"\\', '"', "#no comment", "é🙂", "label", "x" * 100_000]
+    texts = [' a, "b"\r\nc\rd\n ', '\\"\\', '"', "#no comment", "é🙂", "\0\"", "x" * 100_000]
     records = [("Spam", text, i) for i, text in enumerate(texts)]
     write_csv(tmp_path / "a.csv", [("any", "other", "names"), *records[:3], ("", "", -1)])
     write_csv(tmp_path / "b.csv", [("label", "text", "id"), *records[3:]])

@@ -1,5 +1,6 @@
 """Streams lose and repeat nothing when they are stopped at the worst moments."""
 
+import os
 import shutil
 from itertools import count
 
@@ -63,6 +64,18 @@ def test_a_live_folder_is_followed_across_runs(spark, awkward_data, tmp_path):
     assert quarantined == awkward.BROKEN_BODIES[:-1]
 
 
+def test_a_folder_of_saved_responses_is_followed_even_for_old_files(spark, tmp_path):
+    # A made-up response.
+    body = '{"status":"ok","articles":[{"article_id":1,"lang":"en","text":"Tax vote"}]}'
+    (tmp_path / "feed").mkdir()
+    data = {"feed_pages": tmp_path / "feed"}
+    for page, modified in enumerate([2e9, 1e9]):
+        (tmp_path / f"feed/{page}.json").write_text(body)
+        os.utime(tmp_path / f"feed/{page}.json", (modified, modified))
+        landed = streams.stream_articles(spark, data, output=tmp_path / "out", keyword="vote")
+    assert rows_of(landed.selectExpr("page_id", "unix_seconds(fetched_at)")) == [(0, 2e9), (1, 1e9)]
+
+
 def test_a_stream_keeps_running_under_a_trigger(spark, awkward_data, tmp_path):
     pages, landing = Job(spark, awkward_data).table("feed_pages"), tmp_path / "feed"
     landing.mkdir()
