@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.numeric import best_first
 from lexmill.functions.text import search_terms, search_text
 from lexmill.functions.times import utc_date
-from lexmill.relational.joins import sized
+from lexmill.relational.joins import narrowed, shuffled
 from lexmill.relational.ranking import top_overall, top_per_group, with_rank
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
@@ -117,13 +117,11 @@ class ArticleTable:
 
     def merge(self, pages: DataFrame) -> None:
         """Merge a batch of raw pages and quarantine its bad ones, in one commit."""
+        new_pages = feed.distinct_pages(pages)
         if not self.store.is_empty:
-            arriving = sized(materialize(pages.select("page_id").distinct()))
-            merged = materialize(self.store.read("pages").join(arriving, "page_id", "semi"))
-            pages = feed.distinct_pages(pages).join(sized(merged), "page_id", "anti")
-        else:
-            pages = feed.distinct_pages(pages)
-        parsed = materialize(feed.without_good_bodies(feed.parse_pages(pages)))
+            merged = narrowed(self.store.read("pages"), pages, "page_id")
+            new_pages = new_pages.join(shuffled(merged), "page_id", "anti")
+        parsed = materialize(feed.without_good_bodies(feed.parse_pages(new_pages)))
         if parsed.isEmpty() and not self.store.is_empty:
             return
         changes = feed.deliveries(parsed).select(

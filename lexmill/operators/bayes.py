@@ -22,7 +22,7 @@ from lexmill.functions.numeric import best_first, millionths, stable_sum, total
 from lexmill.functions.stemming import porter_stem
 from lexmill.operators import stems
 from lexmill.operators.stems import NO_WORD, Stemmer
-from lexmill.relational.joins import lookup, shuffled
+from lexmill.relational.joins import fits_broadcast, lookup, narrowed, shuffled
 from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
@@ -122,20 +122,19 @@ class NaiveBayes:
             raise ValueError(f"A model may have at most {MAX_CLASSES} classes.")
         return {row.label: row for row in sorted(rows)}
 
-    @cached_property
-    def _columns(self) -> dict[str, str]:
-        return {label: f"class_{i}" for i, label in enumerate(self.class_rows)}
+    def with_counts(self, terms: DataFrame) -> DataFrame:
+        """Join a vocabulary to the model, for :meth:`count_in` and :meth:`log_likelihood`.
 
-    def counts_by_term(self) -> DataFrame:
-        """One row per ``term``, marked ``known``, with the columns that :meth:`count_in` reads."""
-        sums = [
-            F.sum(F.when(F.col("label") == label, F.col("n"))).alias(name)
-            for label, name in self._columns.items()
-        ]
-        return self.counts.groupBy("term").agg(F.lit(True).alias("known"), *sums)
+        ``known`` is null for an unseen ``term``. A large model only shuffles the needed part.
+        """
+        counts = self.counts
+        if self._is_large:
+            terms = materialize(terms)
+            counts = narrowed(counts, terms, "term")
+        return terms.join(shuffled(self._by_term(counts)), "term", "left")
 
     def count_in(self, label: str) -> Column:
-        """A term's count in a class, on rows that were joined to :meth:`counts_by_term`."""
+        """A term's count in a class, on the rows of :meth:`with_counts`."""
         return F.expr(f"coalesce({self._columns.get(label, 'NULL')}, 0L)")
 
     def log_likelihood(self, label: str) -> Column:
@@ -146,9 +145,7 @@ class NaiveBayes:
 
     def likelihoods(self, terms: DataFrame | None = None) -> DataFrame:
         """``(label, term, n, log_likelihood)`` for all classes and the vocabulary, or ``terms``."""
-        rows = self.counts_by_term()
-        if terms is not None:
-            rows = terms.join(shuffled(rows), "term", "left")
+        rows = self._by_term(self.counts) if terms is None else self.with_counts(terms)
         labels = F.lit(list(self.class_rows)).cast("array<string>")
         counts = F.array(*map(self.count_in, self.class_rows), F.lit(0).cast("long"))
         rows = rows.select("*", F.posexplode(labels).alias("index", "label"))
@@ -167,19 +164,14 @@ class NaiveBayes:
             keys = documents.select(*stems.document_keys(documents)).distinct()
             return keys.withColumn("scores", F.create_map().cast("map<string, double>"))
 
+        words = stems.dictionary(stems.word_occurrences(documents), stemmer)
         counted = F.col("known") if self.closed else F.col("word") != NO_WORD
+        by_class = [
+            F.when(counted, self.log_likelihood(label)).otherwise(0.0).alias(name)
+            for label, name in names.items()
+        ]
         weights = materialize(
-            stems.dictionary(stems.word_occurrences(documents), stemmer)
-            .withColumnRenamed("stem", "term")
-            .join(shuffled(self.counts_by_term()), "term", "left")
-            .select(
-                "word",
-                "n",
-                *[
-                    F.when(counted, self.log_likelihood(label)).otherwise(0.0).alias(name)
-                    for label, name in names.items()
-                ],
-            )
+            self.with_counts(words.withColumnRenamed("stem", "term")).select("word", "n", *by_class)
         )
         scores = [F.col(name) + self.class_rows[label].log_prior for label, name in names.items()]
         return sum_word_weights(documents, weights, list(names.values())).select(
@@ -201,10 +193,25 @@ class NaiveBayes:
             )
 
         sides = F.inline(F.array(side(first, second), side(second, first)))
-        ratios = self.counts_by_term().where(F.lit(comparable)).select("term", sides)
+        ratios = self._by_term(self.counts).where(F.lit(comparable)).select("term", sides)
         best = top_per_group(ratios, "label", best_first("log_ratio", "term"), k)
         return best.select("label", "rank", "term", "log_ratio", "n", "n_other")
 
+    @cached_property
+    def _columns(self) -> dict[str, str]:
+        return {label: f"class_{i}" for i, label in enumerate(self.class_rows)}
+
+    @cached_property
+    def _is_large(self) -> bool:
+        return not fits_broadcast(self.counts)
+
+    def _by_term(self, counts: DataFrame) -> DataFrame:
+        sums = [
+            F.sum(F.when(F.col("label") == label, F.col("n"))).alias(name)
+            for label, name in self._columns.items()
+        ]
+        return counts.groupBy("term").agg(F.lit(True).alias("known"), *sums)
+
 
 def best_class(scored: DataFrame) -> DataFrame:
     """Replace ``scores`` by the ``predicted`` label and its ``score``. The lowest wins a tie."""

@@ -95,8 +95,8 @@ class Corpus:
 
 def document_lengths(texts: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """``(doc_id, n_terms)`` for ``(doc_id, text)``. Only one number per row is shuffled."""
-    n_terms = F.sum(F.array_size(search_terms("text", stop_words)))
-    return texts.groupBy("doc_id").agg(n_terms.alias("n_terms"))
+    lengths = texts.withColumn("n_terms", F.array_size(search_terms("text", stop_words)))
+    return lengths.groupBy("doc_id").agg(F.sum("n_terms").alias("n_terms"))
 
 
 def ordered_terms(

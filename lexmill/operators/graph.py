@@ -7,19 +7,23 @@ Every iteration is checkpointed to shared storage, and hubs are joined through a
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from itertools import islice
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.relational.joins import Lookup, lookup, shuffled
-from lexmill.relational.ranking import with_rank
 from lexmill.storage.scratch import materialize, materialize_as_table
 
 DAMPING = 0.85
 TOLERANCE = 0.009
 MAX_ITERATIONS = 1000
 
-# How many contractions pull nodes towards hubs before the choice turns random.
-_HUB_CONTRACTIONS = 3
+# A task connects this many Arrow batches of edges at a time, which bounds its memory.
+_BATCHES_PER_CHUNK = 200
 
 
 def page_rank(
@@ -34,11 +38,12 @@ def page_rank(
     """
     if not 0 <= damping < 1:
         raise ValueError(f"damping must be at least 0 and below 1, not {damping}")
-    nodes, arcs = _numbered(edges)
+    nodes, edges = _numbered(edges)
     n_nodes, total_strength = nodes.agg(F.count("*"), F.sum("strength")).first()
     if not n_nodes:
         return nodes.select("node", "degree", "strength", F.lit(0.0).alias("score"))
 
+    arcs = edges.selectExpr("stack(2, a, b, b, a) AS (id, target)", "weight")
     # With a target's arcs side by side, their sums are all but finished before the shuffle.
     arcs = materialize(arcs.repartitionByRange("target", "id"))
     teleport = (1 - damping) / n_nodes
@@ -80,22 +85,20 @@ def page_rank(
 def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, lowest, size)``: the lowest node and the size of every node's component.
 
-    Each contraction merges every node into its preferred neighbour. Preferring hubs collapses a
-    social graph at once, and preferring at random shrinks any graph by a constant factor, so even
-    a long chain takes a logarithmic number of contractions.
+    This is randomized contraction (Boegeholz et al., 2020): every node merges into the node of
+    least hash that it is known to reach, which shrinks any graph by a constant factor. What a node
+    is known to reach is not only its neighbours but all that one partition's edges connect it to.
     """
-    nodes, arcs = _numbered(edges)
-    arcs = materialize_as_table(arcs.select("id", "target"))
+    nodes, edges = _numbered(edges)
     contractions = []
-    while not arcs.isEmpty():
-        merged_into = _choose_neighbours(arcs, len(contractions))
+    while not contractions or not edges.isEmpty():
+        merged_into = _choose_representatives(edges, seed=len(contractions))
         contractions.append(merged_into.drop("n"))
-        arcs = _rename_ends(arcs, merged_into, "id", "into", ends=("id", "target"))
-        arcs = materialize_as_table(arcs.where(F.col("id") != F.col("target")).distinct())
+        edges = _rename_ends(edges, merged_into, "id", "into").where("a != b")
+        ends = [F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")]
+        edges = materialize_as_table(edges.select(*ends).distinct())
 
-    members = nodes.select("node", "id", F.col("id").alias("into"))
-    if contractions:
-        members = materialize(members.drop("into").join(shuffled(_compose(contractions)), "id"))
+    members = materialize(nodes.select("node", "id").join(shuffled(_compose(contractions)), "id"))
     groups = materialize(
         members.groupBy("into").agg(F.min("node").alias("lowest"), F.count("*").alias("n"))
     )
@@ -105,27 +108,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _numbered(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Nodes ``(node, degree, strength, id)``, hubs first, and arcs ``(id, target, weight)``."""
+    """The nodes as ``(node, degree, strength, id)``, and the edges between their ids."""
     edges = materialize(edges)
-    degrees = (
+    nodes = materialize(
         edges.select(F.explode(F.array("a", "b")).alias("node"), "weight")
         .groupBy("node")
         .agg(F.count("*").alias("degree"), F.sum("weight").alias("strength"))
+        .withColumn("id", F.monotonically_increasing_id())
     )
-    nodes = materialize(with_rank(degrees, [F.col("degree").desc(), F.col("node").asc()], "id"))
-    edges = _rename_ends(edges, nodes.withColumnRenamed("degree", "n"), "node", "id", ("a", "b"))
-    forth = F.struct(F.col("a").alias("id"), F.col("b").alias("target"))
-    back = F.struct(F.col("b").alias("id"), F.col("a").alias("target"))
-    return nodes, edges.select(F.inline(F.array(forth, back)), "weight")
+    return nodes, _rename_ends(edges, nodes.withColumnRenamed("degree", "n"), "node", "id")
 
 
-def _rename_ends(
-    edges: DataFrame, names: DataFrame, old: str, new: str, ends: tuple[str, str]
-) -> DataFrame:
+def _rename_ends(edges: DataFrame, names: DataFrame, old: str, new: str) -> DataFrame:
     """Map both ends of every edge from ``old`` to ``new``. ``names`` has each degree as ``n``."""
     names = names.select(F.col(old).alias("_old"), F.col(new).alias("_new"), "n")
     renaming = Lookup(names.drop("n"), "_old", traffic=names)
-    for end in ends:
+    for end in ("a", "b"):
         edges = renaming.join(edges.withColumnRenamed(end, "_old"))
         edges = edges.drop("_old").withColumnRenamed("_new", end)
     return edges
@@ -151,15 +149,32 @@ def _is_settled(stepped: DataFrame, teleport: float, damping: float, tolerance:
     )
 
 
-def _choose_neighbours(arcs: DataFrame, contraction: int) -> DataFrame:
-    """``(id, into, n)``: each node's favourite among itself and its ``n`` neighbours."""
-
-    def preference(node):
-        return node if contraction < _HUB_CONTRACTIONS else F.xxhash64(node, F.lit(contraction))
+def _choose_representatives(edges: DataFrame, seed: int) -> DataFrame:
+    """``(id, into, n)``: the node that each node merges into, and its degree."""
+    columns = ["id", "root", "hash", "n"]
 
-    node, best = F.col("id"), F.min_by("target", preference(F.col("target")))
-    into = F.when(preference(best) < preference(node), best).otherwise(node)
-    return materialize(arcs.groupBy("id").agg(into.alias("into"), F.count("*").alias("n")))
+    def connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        while chunk := list(islice(batches, _BATCHES_PER_CHUNK)):
+            a, b, *hashed = (c.to_numpy() for c in pa.Table.from_batches(chunk).columns)
+            hashes, first, ends, degrees = np.unique(
+                np.append(*hashed), return_index=True, return_inverse=True, return_counts=True
+            )
+            ids, ends, root = np.append(a, b)[first], ends.reshape(2, -1), np.arange(len(hashes))
+            while ends.size:
+                np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+                while not np.array_equal(root, root[root]):
+                    root = root[root]
+                ends = root[ends]
+                ends = ends[:, ends[0] != ends[1]]
+            yield pa.record_batch([ids, ids[root], hashes[root], degrees], names=columns)
+
+    hashes = [F.xxhash64(F.lit(seed), end).alias(f"hash_{end}") for end in ("a", "b")]
+    return materialize(
+        edges.select("a", "b", *hashes)
+        .mapInArrow(connect_locally, ", ".join(f"{name} long" for name in columns))
+        .groupBy("id")
+        .agg(F.min_by("root", "hash").alias("into"), F.sum("n").alias("n"))
+    )
 
 
 def _compose(contractions: list[DataFrame]) -> DataFrame:

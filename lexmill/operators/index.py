@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
 from lexmill.operators.corpus import COUNT_COLUMNS, Corpus
-from lexmill.relational.joins import lookup, sized
+from lexmill.relational.joins import fits_broadcast, lookup, narrowed, shuffled
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 
@@ -74,10 +74,13 @@ class SearchIndex:
         """See :func:`document_statistics`."""
         return materialize(document_statistics(self.postings, self.corpus.doc_ids))
 
-    @cached_property
-    def norms(self) -> DataFrame:
-        """``(doc_id, norm)``, measured and ready to be joined to."""
-        return sized(self.documents.select("doc_id", "norm"))
+    def with_norms(self, rows: DataFrame) -> DataFrame:
+        """Add the ``norm`` of each row's document."""
+        norms = self.documents.select("doc_id", "norm")
+        if self._norms_fit:
+            return rows.join(F.broadcast(norms), "doc_id")
+        rows = materialize(rows)
+        return rows.join(shuffled(narrowed(norms, rows, "doc_id")), "doc_id")
 
     def counts_with_idf(self) -> DataFrame:
         """The counts with their term's ``df`` and ``idf``.
@@ -102,6 +105,10 @@ class SearchIndex:
                 write(name, rows)
         return StoredIndex(store)
 
+    @cached_property
+    def _norms_fit(self) -> bool:
+        return fits_broadcast(self.documents.select("doc_id", "norm"))
+
 
 class StoredIndex(SearchIndex):
     """An index whose tables are all read from a store."""

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.functions.text import entity_tokens, is_capitalized_word, is_one_of
-from lexmill.relational.joins import lookup
+from lexmill.relational.joins import Lookup, lookup
 from lexmill.relational.ranking import top_overall, top_per_group, with_rank
 from lexmill.storage.scratch import materialize
 
@@ -27,20 +27,23 @@ LINE = ["book_id", "line_no"]
 
 
 def trim_boilerplate(
-    lines: DataFrame, header: int = HEADER_LINES, footer: int = FOOTER_LINES
+    lines: DataFrame, header: int = HEADER_LINES, footer: int = FOOTER_LINES, reused: bool = False
 ) -> DataFrame:
     """The body of every book: its lines after the header and before the footer, by line number.
 
-    Finding each book's end reads only the two number columns, and the texts are not shuffled.
+    Finding each book's end reads only the two number columns. The texts are only shuffled if there
+    are too many books to broadcast their ends, and for a ``reused`` result that happens just once.
     """
-    ends = materialize(
+    books = materialize(
         lines.groupBy("book_id").agg(F.max("line_no").alias("last_line"), F.count("*").alias("n"))
     )
-    return (
-        lookup(lines.where(F.col("line_no") > header), ends, "book_id", traffic=ends)
+    ends = Lookup(books.drop("n"), "book_id", traffic=books)
+    body = (
+        ends.join(lines.where(F.col("line_no") > header))
         .where(F.col("line_no") <= F.col("last_line") - footer)
         .select(*lines.columns)
     )
+    return materialize(body) if reused and not ends.fits else body
 
 
 def positioned_tokens(lines: DataFrame) -> DataFrame:

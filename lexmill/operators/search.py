@@ -13,7 +13,7 @@ from lexmill.functions.text import is_one_of, or_empty, search_terms, strip
 from lexmill.operators.corpus import count_within_rows, merge_forms
 from lexmill.operators.index import SearchIndex, term_frequency
 from lexmill.operators.stems import Stemmer
-from lexmill.relational.joins import lookup, shuffled, sized
+from lexmill.relational.joins import lookup, narrowed, shuffled, sized
 from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
 
@@ -49,7 +49,7 @@ def attach_titles(hits: DataFrame, titles: DataFrame, missing: str = MISSING_TIT
     The hits are far fewer than the catalogue, so they pick their titles out of it first.
     """
     hits = materialize(hits)
-    wanted = titles.join(sized(hits.select("doc_id")), "doc_id", "semi")
+    wanted = narrowed(titles, hits, "doc_id")
     title = F.coalesce("title", F.concat(F.lit(missing), F.col("doc_id").cast("string")))
     return hits.join(shuffled(wanted), "doc_id", "left").select(*hits.columns, title.alias("title"))
 
@@ -113,7 +113,7 @@ class QueryBatch:
 
     def cosine_scores(self) -> DataFrame:
         """:meth:`dot_products` with the cosine as ``score``, where that is defined."""
-        dots = self._dot_products(self.vectors, "query_norm").join(self._index.norms, "doc_id")
+        dots = self._index.with_norms(self._dot_products(self.vectors, "query_norm"))
         return dots.where(_norms() > 0).select(
             "query_id", "doc_id", "n_shared", "dot", (F.col("dot") / _norms()).alias("score")
         )
@@ -127,7 +127,7 @@ class QueryBatch:
         vectors = self.vectors.where(~is_lookup | (F.col("n_terms") == 1)).withColumn(
             "weight", F.when(is_lookup, 1.0).otherwise(F.col("weight"))
         )
-        dots = self._dot_products(vectors, "mode", "query_norm").join(self._index.norms, "doc_id")
+        dots = self._index.with_norms(self._dot_products(vectors, "mode", "query_norm"))
         divisor = F.when(is_lookup, 1.0).otherwise(_norms())
         return dots.where(divisor > 0).select(
             "query_id", "mode", "doc_id", (F.col("dot") / divisor).alias("score")
@@ -230,8 +230,7 @@ class QueryBatch:
         """``(term, doc_id, unit)``: the query terms' weights in documents scaled to length 1."""
         unit = F.col("tf") * F.col("idf") / F.col("norm")
         return (
-            self._matches(self.vectors.select("term", "idf").distinct())
-            .join(self._index.norms, "doc_id")
+            self._index.with_norms(self._matches(self.vectors.select("term", "idf").distinct()))
             .where(F.col("norm") > 0)
             .select("term", "doc_id", unit.alias("unit"))
         )

@@ -14,7 +14,7 @@ from lexmill.functions.text import classify_tokens, remove_stop_words
 from lexmill.operators import stems
 from lexmill.operators.bayes import NaiveBayes, count_classes, unseen_log_likelihood
 from lexmill.operators.stems import NO_WORD
-from lexmill.relational.joins import Lookup, lookup, shuffled, sized
+from lexmill.relational.joins import Lookup, lookup, sized
 from lexmill.relational.ranking import top_overall
 from lexmill.sources.mail import HAM, SPAM
 from lexmill.storage.scratch import materialize
@@ -84,8 +84,7 @@ def explain_errors(model: NaiveBayes, documents: DataFrame) -> DataFrame:
     )
     is_ham, top_stem = F.col("label") == HAM, F.lit(None).cast("string")
     if knows_both_classes(model):
-        needed = materialize(lookup(model.counts, counts.select("term"), "term", "semi"))
-        known = materialize(NaiveBayes(needed, model.classes).counts_by_term())
+        known = materialize(model.with_counts(counts.select("term").distinct()))
         counts = lookup(counts, known, "term", "left")
         to_spam = F.col("n") * (model.log_likelihood(SPAM) - model.log_likelihood(HAM))
         pull = millionths(F.when(is_ham, to_spam).otherwise(-to_spam))
@@ -129,10 +128,9 @@ def self_train(
     marked = unlabeled.select("email_id", F.array_append("words", NO_WORD).alias("words"))
     bags = materialize(stems.stem_counts(marked))
     terms = materialize(
-        bags.groupBy("term")
-        .agg(F.count("*").alias("n"))
-        .join(shuffled(original.counts_by_term()), "term", "left")
-        .select("term", "n", "known", *[original.count_in(c).alias(c) for c in LABELS])
+        original.with_counts(bags.groupBy("term").agg(F.count("*").alias("n"))).select(
+            "term", "n", "known", *[original.count_in(label).alias(label) for label in LABELS]
+        )
     )
     known_counts = terms.select("term", *LABELS)
     by_term = Lookup(known_counts, "term", traffic=terms)

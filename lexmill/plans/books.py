@@ -115,8 +115,8 @@ def typed_named_entities(
 
     The cue words are English, so this job always uses the English stop list.
     """
-    mentions = names.find_mentions(Job(spark, data).body(header, footer), english_stop_words())
-    return entities.type_entities(names.name_runs(mentions))
+    body = Job(spark, data).body(header, footer, reused=True)
+    return entities.type_entities(names.name_runs(names.find_mentions(body, english_stop_words())))
 
 
 def name_cooccurrence(
@@ -199,7 +199,7 @@ def tagger_proper_nouns(
     """The ``k`` tokens that a tagger learned from ``tagged_sentences`` most often calls names."""
     job = Job(spark, data, output)
     model = Tagger.fit(tagger.tagged_tokens(job.spread_table("tagged_sentences")))
-    tagged = model.tag(names.positioned_tokens(job.body(header, footer)))
+    tagged = model.tag(names.positioned_tokens(job.body(header, footer, reused=True)))
     mentions = tagger.filter_by_tag(tagged, column="predicted")
     store = job.store("tagged_mentions")
     store.replace(mentions=mentions.select(*MENTION_COLUMNS))
@@ -207,7 +207,7 @@ def tagger_proper_nouns(
 
 
 def _mentions(job: Job, header: int, footer: int) -> DataFrame:
-    return names.find_mentions(job.body(header, footer), job.stop_words)
+    return names.find_mentions(job.body(header, footer, reused=True), job.stop_words)
 
 
 def _network(job: Job, header: int, footer: int) -> DataFrame:

@@ -82,9 +82,9 @@ class Job:
 
     # Books
 
-    def body(self, header: int, footer: int) -> DataFrame:
-        """The body lines of all books."""
-        return names.trim_boilerplate(self.spread_table("book_lines"), header, footer)
+    def body(self, header: int, footer: int, reused: bool = False) -> DataFrame:
+        """The body lines of all books. Say ``reused`` if they will be read more than once."""
+        return names.trim_boilerplate(self.spread_table("book_lines"), header, footer, reused)
 
     # Movies
 

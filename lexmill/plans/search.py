@@ -105,7 +105,8 @@ def search_books(
     """Cosine search over the bodies of whole books. A book without a body still counts in IDF."""
     job = Job(spark, data)
     book = F.col("book_id").alias("doc_id")
-    bodies = Corpus.from_texts(job.body(header, footer).select(book, "text"), job.stop_words)
+    texts = job.body(header, footer, reused=True).select(book, "text")
+    bodies = Corpus.from_texts(texts, job.stop_words)
     books = job.table("book_lines").select(book).distinct()
     index = SearchIndex(Corpus(books, bodies.counts, books.count()))
     best = _best(QueryBatch(index, job.queries()).cosine_scores(), k)

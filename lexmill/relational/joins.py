@@ -44,6 +44,15 @@ def shuffled(table: DataFrame) -> DataFrame:
     return table.hint("merge")
 
 
+def narrowed(table: DataFrame, rows: DataFrame, on: str) -> DataFrame:
+    """A large table without the keys that ``rows`` lack, if those rows' keys can be broadcast.
+
+    A small batch then scans a stored table instead of shuffling it. A large one gets all of it.
+    """
+    keys = rows.select(on)
+    return table.join(F.broadcast(keys), on, "semi") if fits_broadcast(keys) else table
+
+
 class Lookup:
     """A table that is joined to many rows, of which any share may have the same key.
 
@@ -58,8 +67,8 @@ class Lookup:
     def __init__(self, table: DataFrame, on: str | Sequence[str], traffic: DataFrame | None = None):
         self._table = table
         self._on = [on] if isinstance(on, str) else list(on)
-        self._fits = fits_broadcast(table)
-        self._hot_keys = None if self._fits or traffic is None else self._find_hot_keys(traffic)
+        self.fits = fits_broadcast(table)
+        self._hot_keys = None if self.fits or traffic is None else self._find_hot_keys(traffic)
 
     def with_values(self, table: DataFrame) -> Lookup:
         """The lookup for a table of the same keys and row sizes, without measuring again."""
@@ -70,7 +79,7 @@ class Lookup:
     def join(self, rows: DataFrame, how: str = "inner") -> DataFrame:
         """``rows.join(table, on, how)`` for an ``inner``, ``left``, ``semi`` or ``anti`` join."""
         on, table = self._on, self._table
-        if self._fits:
+        if self.fits:
             return rows.join(F.broadcast(table), on, how)
         hot_keys = self._hot_keys
         if hot_keys is None:

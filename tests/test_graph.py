@@ -40,13 +40,13 @@ def test_page_rank_on_a_star_a_chain_and_a_heavy_pair_beyond_the_broadcast_budge
         assert_page_rank(ranks, edges, graph.TOLERANCE)
 
 
-def test_components_of_a_long_chain_a_star_and_pairs(spark):
+def test_components_when_no_task_sees_more_than_a_few_edges(spark, monkeypatch):
+    monkeypatch.setattr(graph, "_BATCHES_PER_CHUNK", 2)
     groups = [[f"chain{i:04}" for i in range(1000)], *([f"p{i}", f"q{i}"] for i in range(20))]
     edges = [(a, b, 1) for group in groups for a, b in zip(group, group[1:])]
     groups.append([*(f"leaf{i:03}" for i in range(500)), "star"])
     edges += [("star", leaf, 1) for leaf in groups[-1][:-1]]
     random.Random(0).shuffle(edges)
-    assert_rows(
-        graph.connected_components(spark.createDataFrame(edges, EDGES)),
-        [(node, min(group), len(group)) for group in groups for node in group],
-    )
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 5}):
+        components = graph.connected_components(spark.createDataFrame(edges, EDGES))
+    assert_rows(components, [(node, min(group), len(group)) for group in groups for node in group])
