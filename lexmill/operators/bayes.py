@@ -146,11 +146,12 @@ class NaiveBayes:
     def likelihoods(self, terms: DataFrame | None = None) -> DataFrame:
         """``(label, term, n, log_likelihood)`` for all classes and the vocabulary, or ``terms``."""
         rows = self._by_term(self.counts) if terms is None else self.with_counts(terms)
-        labels = F.lit(list(self.class_rows)).cast("array<string>")
-        counts = F.array(*map(self.count_in, self.class_rows), F.lit(0).cast("long"))
-        rows = rows.select("*", F.posexplode(labels).alias("index", "label"))
-        rows = rows.select("label", "term", counts[F.col("index")].alias("n"))
-        return self.with_likelihood(rows).select(*rows.columns, "log_likelihood")
+        cells = [
+            F.struct(F.lit(label).alias("label"), self.count_in(label).alias("n"))
+            for label in self.class_rows
+        ]
+        counts = rows.select("term", F.inline(F.array(*cells))) if cells else self.counts
+        return self.with_likelihood(counts).select("label", "term", "n", "log_likelihood")
 
     def with_likelihood(self, counts: DataFrame) -> DataFrame:
         """Add ``log_likelihood`` and the columns of ``classes`` to rows of ``label`` and ``n``."""

@@ -27,7 +27,8 @@ class Corpus:
     """The term counts of a set of documents.
 
     ``counts`` is ``(doc_id, term, n, n_terms)``, where ``n_terms`` is the length of the document.
-    ``doc_ids`` also lists the documents without any term, and ``size`` is their number.
+    ``doc_ids`` also lists the documents without any term, and ``size`` is their number. Both
+    tables are materialized or stored, so they are cheap to read again.
     """
 
     doc_ids: DataFrame
@@ -63,11 +64,10 @@ class Corpus:
 
     def stemmed(self, stemmer: Stemmer) -> Corpus:
         """The same documents with the counts of each stem's forms added up."""
-        counts = materialize(self.counts)
-        forms = counts.groupBy("term").agg(F.count("*").alias("n"))
+        forms = self.counts.groupBy("term").agg(F.count("*").alias("n"))
         forms = materialize(forms.withColumn("stem", stemmer(F.col("term"))))
         inflected = forms.where("stem != term").drop("n")
-        counts = lookup(counts, inflected, "term", "left", traffic=forms)
+        counts = lookup(self.counts, inflected, "term", "left", traffic=forms)
         return replace(self, counts=merge_forms(counts, "doc_id", F.coalesce("stem", "term")))
 
     def statistics(self) -> DataFrame:
@@ -123,31 +123,26 @@ def count_within_rows(rows: DataFrame, key: str, terms: Column) -> DataFrame:
     """``(key, term, n, n_terms)`` for each row's array of terms, without a shuffle.
 
     In the sorted array equal terms form a run, and a run's length is the distance between its end
-    and the end of the run before.
+    and the end of the run before. The arrays are materialized, at half the size of the flat rows.
     """
-    ordered = F.col("ordered")
-    run_ends = F.array_compact(
-        F.transform(ordered, lambda term, i: F.when(~term.eqNullSafe(F.get(ordered, i + 1)), i))
-    )
-    end, earlier_end = F.col("end"), F.get("ends", F.col("run") - 1)
-    return (
-        rows.select(key, F.sort_array(terms).alias("ordered"))
-        .withColumn("ends", run_ends)
-        .select("*", F.posexplode_outer("ends").alias("run", "end"))
-        .where(end.isNotNull())
-        .select(
-            key,
-            ordered[end].alias("term"),
-            (end - F.coalesce(earlier_end, F.lit(-1))).cast("long").alias("n"),
-            F.array_size(ordered).cast("long").alias("n_terms"),
+    run_ends = "transform(ordered, (term, i) -> if(term <=> get(ordered, i + 1), NULL, i))"
+    runs = materialize(
+        rows.select(key, F.sort_array(terms).alias("ordered")).withColumn(
+            "ends", F.array_compact(F.expr(run_ends))
         )
     )
+    return runs.selectExpr("*", "posexplode(ends) AS (run, run_end)").selectExpr(
+        key,
+        "ordered[run_end] AS term",
+        "bigint(run_end - coalesce(get(ends, run - 1), -1)) AS n",
+        "bigint(array_size(ordered)) AS n_terms",
+    )
 
 
 def merge_forms(counts: DataFrame, key: str, stem: Column) -> DataFrame:
     """Add up each key's counts by ``stem``, which becomes the ``term``."""
     merged = counts.groupBy(key, stem.alias("term"), "n_terms").agg(F.sum("n").alias("n"))
-    return merged.select(key, "term", "n", "n_terms")
+    return materialize(merged.select(key, "term", "n", "n_terms"))
 
 
 def _count_gathered(texts: DataFrame, terms: Column) -> DataFrame:

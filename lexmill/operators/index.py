@@ -48,14 +48,11 @@ def document_statistics(postings: DataFrame, doc_ids: DataFrame) -> DataFrame:
 
 
 class SearchIndex:
-    """The tables of an index. Each is computed once, when it is first needed.
+    """The tables of an index. Each is computed once, when it is first needed."""
 
-    The corpus's counts are read several times, so they are checkpointed unless they are ``stored``.
-    """
-
-    def __init__(self, corpus: Corpus, stored: bool = False):
+    def __init__(self, corpus: Corpus):
         self.corpus = corpus
-        self.counts = corpus.counts if stored else materialize(corpus.counts)
+        self.counts = corpus.counts
 
     @cached_property
     def terms(self) -> DataFrame:
@@ -118,4 +115,4 @@ class StoredIndex(SearchIndex):
         self.terms = store.read("terms")
         self.documents = store.read("documents")
         doc_ids, counts = self.documents.select("doc_id"), self.postings.select(*COUNT_COLUMNS)
-        super().__init__(Corpus(doc_ids, counts, store.facts["n_documents"]), stored=True)
+        super().__init__(Corpus(doc_ids, counts, store.facts["n_documents"]))

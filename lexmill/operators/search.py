@@ -197,9 +197,9 @@ class QueryBatch:
     def _counts(self) -> DataFrame:
         queries = self._queries.withColumn("query", F.struct("query_id", "mode"))
         counts = count_within_rows(queries, "query", F.col("terms"))
-        if self._stemmer is not None:
-            counts = merge_forms(counts, "query", self._stemmer(F.col("term")))
-        return materialize(counts)
+        if self._stemmer is None:
+            return counts
+        return merge_forms(counts, "query", self._stemmer(F.col("term")))
 
     @cached_property
     def _pushed_terms(self) -> list[str] | None:

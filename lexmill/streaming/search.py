@@ -51,7 +51,7 @@ class PlotIndexer(StreamJob):
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         corpus = Corpus.from_texts(movies.plot_texts(batch), self.stop_words)
-        counts = materialize(corpus.counts.drop("n_terms"))
+        counts = corpus.counts.drop("n_terms")
         new_movies, marked = corpus.doc_ids, counts.withColumn("known", F.lit(None))
         if not self.store.is_empty:
             stored_movies = self.store.read("movies")

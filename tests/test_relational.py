@@ -1,13 +1,13 @@
 """Skew-safe joins and distributed ranking: their results, and how they spread the work."""
 
 import random
-from itertools import accumulate
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from lexmill.relational import ranking
-from lexmill.relational.joins import BROADCAST_BYTES, fits_broadcast, lookup, sized
+from lexmill.relational import pairs, ranking
+from lexmill.relational.joins import BROADCAST_BYTES, fits_broadcast, lookup, narrowed, sized
 from tests.support import plan_of, rows_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -45,6 +45,24 @@ def test_only_a_measured_table_is_broadcast(spark):
         assert "Broadcast" not in plan_of(spark.range(5).join(sized(table), "id"))
 
 
+def test_a_table_is_narrowed_only_by_keys_that_fit(spark):
+    with settings(spark, {BROADCAST_BYTES: 1000}):
+        assert narrowed(spark.range(500), spark.range(3), "id").count() == 3
+        assert narrowed(spark.range(500), spark.range(300), "id").count() == 500
+
+
+def test_exactly_the_pairs_with_a_large_enough_product(spark, monkeypatch):
+    monkeypatch.setattr(pairs, "SHARD_ROWS", 5)
+    chance = random.Random(0)
+    values = [1.0, 0.1, *(chance.random() ** 2 for _ in range(400))]
+    rows = [(max(member // 10 - 25, 0), member, value) for member, value in enumerate(values)]
+    table = spark.createDataFrame(rows, "group long, member long, value double")
+    found, _ = pairs.pairs_with_product(table, "group", "member", "value", 0.1)
+    assert sorted(sorted(pair) for pair in found.select("member", "other_member").collect()) == [
+        [a[1], b[1]] for a, b in combinations(rows, 2) if a[0] == b[0] and a[2] * b[2] >= 0.1
+    ]
+
+
 def test_running_totals_cross_partitions(spark):
     amounts = random.Random(0).choices(range(5), k=3000)
     rows = spark.createDataFrame(list(enumerate(amounts)), "key long, amount long")
