@@ -7,7 +7,7 @@ import inspect
 import json
 from collections.abc import Sequence
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from lexmill.plans.catalog import JOBS
 from lexmill.session import build_session
@@ -29,7 +29,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     spark = SparkSession.getActiveSession() or build_session(f"lexmill {name}")
     result = JOBS[name](spark, {**_tables_in(spark, folder), **dict(named)}, **options)
     if save is None:
-        result.show(show, truncate=60)
+        _in_rank_order(result).show(show, truncate=60)
     else:
         result.write.save(save, file_format, header=True, escape='"')
 
@@ -70,6 +70,15 @@ def _add_option(command: argparse.ArgumentParser, name: str, default: object) ->
         command.add_argument(flag, type=kind, default=default, help=f"default: {default}")
 
 
+def _in_rank_order(result: DataFrame) -> DataFrame:
+    """Sort a ranking for display. A top-k list, whose rank is an int, follows its group columns."""
+    rank_type = dict(result.dtypes).get("rank")
+    if rank_type is None:
+        return result
+    groups = result.columns[: result.columns.index("rank")] if rank_type == "int" else []
+    return result.orderBy(*groups, "rank")
+
+
 def _named_input(argument: str) -> tuple[str, str]:
     table, _, path = argument.partition("=")
     if table not in tables.SCHEMAS or not path:

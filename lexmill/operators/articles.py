@@ -6,7 +6,7 @@ The input is the deliveries of :mod:`lexmill.sources.feed`.
 from __future__ import annotations
 
 import math
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -29,7 +29,7 @@ _VERSION = ["fetched_at", "page_id", "pos"]
 
 
 def latest_versions(deliveries: DataFrame) -> DataFrame:
-    """The last delivery of every article."""
+    """The last delivery of every article. Copies of a page need not be removed first."""
     newest_first = [F.col(name).desc() for name in _VERSION]
     return top_per_group(deliveries, "article_id", newest_first, 1).drop("rank")
 
@@ -39,31 +39,44 @@ def in_language(articles: DataFrame, language: str) -> DataFrame:
     return articles.where(F.col("lang") == language)
 
 
-def mentions_keyword(keyword: str, stop_words: Collection[str]) -> Column:
-    """Whether the keyword, cleaned like any text, is one of the terms of ``text``."""
-    return F.array_contains(search_terms("text", stop_words), _as_term(keyword))
+def mentions_keyword(text: Column | str, keyword: str, stop_words: Collection[str]) -> Column:
+    """Whether the keyword, cleaned like any text, is one of the text's terms."""
+    return F.array_contains(search_terms(text, stop_words), _as_term(keyword))
 
 
 def filter_articles(
     articles: DataFrame, keyword: str, language: str, stop_words: Collection[str]
 ) -> DataFrame:
     """The articles in a language that mention a keyword. Works on batches and streams."""
-    return in_language(articles, language).where(mentions_keyword(keyword, stop_words))
+    return in_language(articles, language).where(mentions_keyword("text", keyword, stop_words))
 
 
-def score_keyword(articles: DataFrame, keyword: str, stop_words: Collection[str]) -> DataFrame:
-    """The articles that mention the keyword, with its TF-IDF weight among them as ``score``."""
+def score_keyword(
+    deliveries: DataFrame,
+    keyword: str,
+    language: str,
+    stop_words: Collection[str],
+    fields: Sequence[str] = tuple(feed.ARTICLE_FIELDS),
+) -> DataFrame:
+    """``article_id``, ``score`` and the ``fields`` of the current articles that hold the keyword.
+
+    The score is the keyword's TF-IDF weight among the current articles of the language. Deliveries
+    are matched before the latest is chosen, so only the fields of matching ones are shuffled.
+    """
+    is_kept, matches = F.col("lang") == language, F.col("tf") > 0
     n_terms = F.array_size("terms")
     n_hits = n_terms - F.array_size(F.array_remove("terms", _as_term(keyword)))
-    matches = F.col("tf") > 0
-    counted = materialize(
-        articles.withColumn("terms", search_terms("text", stop_words))
+    measured = (
+        deliveries.withColumn("terms", F.when(is_kept, search_terms("text", stop_words)))
         .withColumn("tf", F.try_divide(n_hits, n_terms))
-        .select("tf", F.when(matches, F.struct(*articles.columns)).alias("article"))
+        .withColumn("fields", F.when(matches, F.struct(*fields)))
     )
-    n_articles, n_matching = counted.agg(F.count("*"), F.count_if(matches)).first()
-    idf = math.log(n_articles / n_matching) if n_matching else 0.0
-    return counted.where(matches).select("article.*", (F.col("tf") * idf).alias("score"))
+    current = materialize(
+        latest_versions(measured).where(is_kept).select("article_id", "tf", "fields")
+    )
+    n_articles, n_matching = current.agg(F.count("*"), F.count_if(matches)).first()
+    score = F.col("tf") * (math.log(n_articles / n_matching) if n_matching else 0.0)
+    return current.where(matches).select("article_id", score.alias("score"), "fields.*")
 
 
 def paginate(matches: DataFrame, page_size: int) -> DataFrame:
@@ -80,17 +93,20 @@ def result_page(matches: DataFrame, page: int, page_size: int) -> DataFrame:
     return leading.where(F.col("rank") > (page - 1) * page_size).withColumn("page", F.lit(page))
 
 
-def trending_terms(articles: DataFrame, stop_words: Collection[str], k: int) -> DataFrame:
+def trending_terms(
+    deliveries: DataFrame, language: str, stop_words: Collection[str], k: int
+) -> DataFrame:
     """``(day, rank, term, n_articles, n_before)``: each day's ``k`` terms that gained most.
 
-    Every daily count is entered twice, for its own day and as the next day's ``n_before``, which
-    needs neither a self-join nor a window over a term.
+    Only the current articles of the language count. Every daily count is entered twice, for its
+    own day and as the next day's ``n_before``, which needs no self-join and no window over a term.
     """
     day, n, none = F.col("day"), F.col("n"), F.lit(0).cast("long")
     entries = F.stack(F.lit(2), day, n, none, F.date_add(day, 1), none, n)
     terms = F.array_distinct(search_terms("text", stop_words))
+    counts = (F.col("lang") == language) & F.col("published_at").isNotNull()
     rising = (
-        articles.where(F.col("published_at").isNotNull())
+        latest_versions(deliveries.withColumn("text", F.when(counts, F.col("text"))))
         .select(utc_date("published_at").alias("day"), F.explode(terms).alias("term"))
         .groupBy("day", "term")
         .agg(F.count("*").alias("n"))

@@ -61,7 +61,7 @@ def check_emails(emails: DataFrame) -> DataFrame:
 
 
 def _check_lines(lines: DataFrame, per_movie: DataFrame, **problems: Column) -> DataFrame:
-    """Judge each line before the join, so that its text is never shuffled."""
+    """Test for blanks before the join, so that the text is never shuffled."""
     lines = lines.withColumns({"is_blank": is_blank("line"), "movie_id": or_empty("movie_id")})
     return _outcomes(
         lookup(lines, per_movie, "movie_id", "left"),

@@ -27,11 +27,12 @@ def write_snapshot(
 ) -> DataFrame:
     """Replace the stored snapshot by one page of the most relevant articles, and return it."""
     job = Job(spark, data, output)
-    pages = _parse_and_set_aside(job, job.spread_table("feed_pages"))
-    matches = articles.score_keyword(_current(pages, language), keyword, job.stop_words)
-    snapshot = articles.result_page(matches, page, page_size).select(
-        "rank", "article_id", "score", "source", "title", "published_at", "text"
-    )
+    pages = feed.parse_pages(job.spread_table("feed_pages"))
+    job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(pages)))
+    fields = ["source", "title", "published_at", "text"]
+    deliveries = feed.deliveries(pages)
+    matches = articles.score_keyword(deliveries, keyword, language, job.stop_words, fields)
+    snapshot = articles.result_page(matches, page, page_size).select("rank", *matches.columns)
     store = job.store("snapshot")
     store.replace(articles=snapshot)
     return store.read("articles")
@@ -48,9 +49,8 @@ def page_articles(
 ) -> DataFrame:
     """Lay out the articles on a keyword as result pages: all of them, or only ``page``."""
     job = Job(spark, data)
-    current = _current(feed.parse_pages(job.spread_table("feed_pages")), language)
-    matches = articles.score_keyword(current, keyword, job.stop_words)
-    matches = matches.select("article_id", "score", "title")
+    deliveries = feed.deliveries(feed.parse_pages(job.spread_table("feed_pages")))
+    matches = articles.score_keyword(deliveries, keyword, language, job.stop_words, ["title"])
     if page is None:
         paged = articles.paginate(matches, page_size)
     else:
@@ -63,7 +63,9 @@ def page_articles(
 def read_articles(spark: SparkSession, data: Data, *, output: Output = None) -> DataFrame:
     """One row per delivered article. Bad pages and articles without an id are set aside."""
     job = Job(spark, data, output)
-    pages = _parse_and_set_aside(job, feed.distinct_pages(job.table("feed_pages")))
+    pages = feed.parse_pages(feed.distinct_pages(job.table("feed_pages")))
+    pages = materialize(feed.without_good_bodies(pages))
+    job.set_aside("feed_pages", feed.bad_pages(pages))
     job.set_aside("articles", feed.articles_without_id(pages))
     return feed.deliveries(pages)
 
@@ -90,16 +92,5 @@ def trending_terms(
 ) -> DataFrame:
     """Each day's ``k`` terms whose number of articles rose most over the day before."""
     job = Job(spark, data)
-    current = _current(feed.parse_pages(job.spread_table("feed_pages")), language)
-    return articles.trending_terms(current, job.stop_words, k)
-
-
-def _parse_and_set_aside(job: Job, pages: DataFrame) -> DataFrame:
-    parsed = materialize(feed.without_good_bodies(feed.parse_pages(pages)))
-    job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(parsed)))
-    return parsed
-
-
-def _current(parsed_pages: DataFrame, language: str) -> DataFrame:
-    """Copies of a page give the same latest versions, so they need not be removed first."""
-    return articles.in_language(articles.latest_versions(feed.deliveries(parsed_pages)), language)
+    deliveries = feed.deliveries(feed.parse_pages(job.spread_table("feed_pages")))
+    return articles.trending_terms(deliveries, language, job.stop_words, k)

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexmill.storage.scratch import materialize, shared_folder
+from lexmill.storage.scratch import is_single_machine, materialize, shared_folder
 from lexmill.storage.store import Merge, TableStore
 
 # Late input always counts, so the keys seen so far cannot expire. Unless the session says
@@ -75,7 +75,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
+        settings = dict(STATE_SETTINGS)
+        if is_single_machine(self.spark):
+            # State partitions are never coalesced, and each of them is committed in every batch.
+            cores = self.spark.sparkContext.defaultParallelism
+            settings["spark.sql.shuffle.partitions"] = str(cores)
+        with _STARTING, _defaults(stream.sparkSession, settings):
             return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
@@ -84,12 +89,12 @@ class StreamJob(ABC):
         return self.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        if not 0 <= self.store.next_batch - batch_id <= 1:
+            raise RuntimeError(f"The checkpoint in {self.folder} does not belong to its tables.")
         # A replayed batch is computed as well, because only that brings Spark's state up to date.
         batch = materialize(batch)
-        if batch_id >= self.store.next_batch:
+        if batch_id == self.store.next_batch:
             self.store.append(batch_id, self.changes(batch))
-        elif batch_id < self.store.next_batch - 1:
-            raise RuntimeError(f"The checkpoint in {self.folder} is older than its tables.")
         self.publish()
 
 

@@ -10,7 +10,7 @@ from collections.abc import Collection
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
@@ -35,12 +35,12 @@ class NewsStream(StreamJob):
     stop_words: Collection[str]
     language: str = LANGUAGE
 
-    def _deliveries(self, parsed_pages: DataFrame) -> DataFrame:
-        return articles.in_language(feed.deliveries(parsed_pages), self.language)
+    def _deliveries(self, pages: DataFrame) -> DataFrame:
+        return articles.in_language(feed.deliveries(feed.parse_pages(pages)), self.language)
 
     def _new_texts(self, pages: DataFrame) -> DataFrame:
         """Each distinct text of each article, once. The state holds digests, not texts."""
-        texts = self._deliveries(feed.parse_pages(pages)).where(F.col("text").isNotNull())
+        texts = self._deliveries(pages).where(F.col("text").isNotNull())
         digests = texts.select("article_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
         return first_arrivals(digests, ["article_id", "digest"]).select("text")
 
@@ -52,13 +52,18 @@ class ArticleIngest(NewsStream):
     keyword: str = KEYWORD
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return feed.without_good_bodies(_new_pages(stream))
+        """Blank all other articles first, so that their texts are never shuffled."""
+
+        def if_wanted(article: Column) -> Column:
+            on_keyword = articles.mentions_keyword(article.text, self.keyword, self.stop_words)
+            return F.when((article.lang == self.language) & on_keyword, article)
+
+        pages = feed.without_good_bodies(feed.parse_pages(stream))
+        pages = pages.withColumn("articles", F.transform("articles", if_wanted))
+        return first_arrivals(pages, ["page_id"])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        kept = articles.filter_articles(
-            feed.deliveries(batch), self.keyword, self.language, self.stop_words
-        )
-        return {"articles": kept, "bad_pages": feed.bad_pages(batch)}
+        return {"articles": feed.deliveries(batch), "bad_pages": feed.bad_pages(batch)}
 
     def result(self) -> DataFrame:
         return self.store.read("articles")
@@ -126,7 +131,7 @@ class DailyTermCounts(NewsStream):
         delay = F.unix_micros("fetched_at") - F.unix_micros("published_at")
         on_time = delay.between(0, self.max_delay_hours * HOUR_MICROS).eqNullSafe(True)
         terms = F.when(on_time, F.array_distinct(search_terms("text", self.stop_words)))
-        rows = self._deliveries(feed.parse_pages(stream)).select(
+        rows = self._deliveries(stream).select(
             "article_id",
             utc_date("published_at").alias("day"),
             F.explode_outer(terms).alias("term"),
@@ -156,11 +161,14 @@ class KeywordVolume(NewsStream):
     merges = {"windows": summed_by("window_start", "source")}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return self._deliveries(_new_pages(stream)).select(
+        sightings = self._deliveries(stream).select(
+            "page_id",
+            "pos",
             "fetched_at",
             or_empty("source").alias("source"),
-            articles.mentions_keyword(self.keyword, self.stop_words).alias("matches"),
+            articles.mentions_keyword("text", self.keyword, self.stop_words).alias("matches"),
         )
+        return first_arrivals(sightings, ["page_id", "pos"])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         windows = (
@@ -205,8 +213,7 @@ class SearchAlerts(NewsStream):
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         terms = F.array_distinct(search_terms("text", self.stop_words))
-        deliveries = self._deliveries(feed.parse_pages(stream))
-        return deliveries.select("article_id", "fetched_at", terms.alias("terms"))
+        return self._deliveries(stream).select("article_id", "fetched_at", terms.alias("terms"))
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
         matches = (
@@ -250,7 +257,3 @@ class FeedHealth(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.read("hours")
-
-
-def _new_pages(pages: DataFrame) -> DataFrame:
-    return feed.parse_pages(first_arrivals(pages, ["page_id"]))

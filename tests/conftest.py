@@ -13,11 +13,11 @@ from tests import awkward
 
 @pytest.fixture(scope="session")
 def spark():
-    """A session far from UTC, so that any dependence on the time zone shows."""
+    """A session that retries tasks and is far from UTC, so that dependence on the zone shows."""
     session = build_session(
         "lexmill-tests",
         {
-            "spark.master": "local[*]",
+            "spark.master": "local[*,2]",
             "spark.driver.memory": "6g",
             "spark.driver.extraJavaOptions": "-XX:+UseTransparentHugePages",
             "spark.sql.shuffle.partitions": "8",

@@ -36,6 +36,12 @@ def test_a_result_is_shown_by_default(spark, small, capsys):
     assert capsys.readouterr().out.count(" test|") == 3
 
 
+def test_a_ranking_is_shown_in_order(spark, small, capsys):
+    cli.main(["movie_keywords", "--data", small, "--k", "3", "--show", "6"])
+    rows = [line.split("|") for line in capsys.readouterr().out.splitlines() if "|" in line]
+    assert [int(row[2]) for row in rows[1:]] == [1, 2, 3, 1, 2, 3]
+
+
 @pytest.mark.parametrize("arguments", [[], ["--input", "unknown=path"]])
 def test_inputs_must_be_named(arguments):
     with pytest.raises(SystemExit, match="2"):

@@ -94,7 +94,7 @@ def test_a_stream_keeps_running_under_a_trigger(spark, awkward_data, tmp_path):
 def test_tables_without_their_checkpoint_are_refused(spark, awkward_data, tmp_path):
     streams.stream_feed_health(spark, awkward_data, output=tmp_path / "first")
     shutil.copytree(tmp_path / "first/feed_health/tables", tmp_path / "second/feed_health/tables")
-    with pytest.raises(StreamingQueryException, match="older than its tables"):
+    with pytest.raises(StreamingQueryException, match="does not belong to its tables"):
         streams.stream_feed_health(spark, awkward_data, output=tmp_path / "second")
 
 
