@@ -123,20 +123,21 @@ def count_within_rows(rows: DataFrame, key: str, terms: Column) -> DataFrame:
     """``(key, term, n, n_terms)`` for each row's array of terms, without a shuffle.
 
     In the sorted array equal terms form a run, and a run's length is the distance between its end
-    and the end of the run before. The arrays are materialized, at half the size of the flat rows.
+    and the end of the run before. The counts are materialized as arrays, at a third of the size of
+    the flat rows.
     """
-    run_ends = "transform(ordered, (term, i) -> if(term <=> get(ordered, i + 1), NULL, i))"
-    runs = materialize(
-        rows.select(key, F.sort_array(terms).alias("ordered")).withColumn(
-            "ends", F.array_compact(F.expr(run_ends))
+    end_or_null = "(term, i) -> if(term <=> get(ordered, i + 1), NULL, i)"
+    bags = materialize(
+        rows.select(key, F.sort_array(terms).alias("ordered"))
+        .withColumn("ends", F.expr(f"array_compact(transform(ordered, {end_or_null}))"))
+        .selectExpr(
+            key,
+            "transform(ends, last -> ordered[last]) AS term",
+            "transform(ends, (last, run) -> bigint(last - coalesce(get(ends, run - 1), -1))) AS n",
+            "bigint(array_size(ordered)) AS n_terms",
         )
     )
-    return runs.selectExpr("*", "posexplode(ends) AS (run, run_end)").selectExpr(
-        key,
-        "ordered[run_end] AS term",
-        "bigint(run_end - coalesce(get(ends, run - 1), -1)) AS n",
-        "bigint(array_size(ordered)) AS n_terms",
-    )
+    return bags.select(key, F.inline(F.arrays_zip("term", "n")), "n_terms")
 
 
 def merge_forms(counts: DataFrame, key: str, stem: Column) -> DataFrame:

@@ -153,9 +153,9 @@ class QueryBatch:
             .select("query_id", "doc_id")
             .distinct()
         )
+        wanted = materialize(lookup(candidates, asked, "query_id"))
         return (
-            candidates.join(sized(asked), "query_id")
-            .join(sized(postings), ["doc_id", "term"])
+            postings.join(sized(wanted), ["doc_id", "term"])
             .groupBy("query_id", "doc_id")
             .agg(stable_sum(F.col("share") * F.col("unit")).alias("score"))
         )

@@ -93,7 +93,9 @@ def stems(occurrences: str) -> str:
         "CASE WHEN regexp_matches(w, '[aeiouy].*[yY]$') THEN w[:-2] || 'i' ELSE w END AS w",
         _suffix_step(STEP_2, f"{_measure('base')} > 0"),
         _suffix_step(STEP_3, f"{_measure('base')} > 0"),
-        _suffix_step(step_4, f"{_measure('base')} > 1 AND (tail <> 'ion' OR base ~ '.*[st]')"),
+        _suffix_step(
+            step_4, f"{_measure('base')} > 1 AND (tail <> 'ion' OR base[-1] IN ('s', 't'))"
+        ),
         f"""{_measure("w[:-2]")} AS m,
             CASE WHEN w LIKE '%e' AND (m > 1 OR m = 1 AND NOT {ends_short("w[:-2]")}) THEN w[:-2]
                  ELSE w END AS w""",

@@ -45,6 +45,7 @@ WORDS = (
 NAMES = "Mara Tobin Velden Émile Ωmega Storm MARA Mara's The X Jo".split()
 SPACES = [" "] * 12 + ["  ", "\t", "\xa0", "\u2003", "\x1c", "\x85", ", ", " 🙂 ", "\u200b"]
 ODD_TEXTS = [None, "", " ", "\xa0\t", "???", "the of and", "橋灯 雲", '"quoted", back\\slash\\']
+CAMPAIGN = "Win cash now, cash offer!"
 BROKEN_BODIES = [
     None,
     "",
@@ -180,7 +181,7 @@ def _edits(chance: random.Random) -> list[tuple]:
 def _emails(chance: random.Random) -> list[tuple]:
     labels = ["Spam", "Ham", "ham", "SPAM", "Ham", None, " spam", "", "unsure"]
     messages = [(chance.choice(labels), _text(chance, 14, "\n", "\r\n")) for _ in range(200)]
-    messages += [("Spam", "Win cash now, cash offer!")] * 100
+    messages += [("Spam", CAMPAIGN)] * 100
     return [(i * 7 - 50, *message) for i, message in enumerate(messages)]
 
 

@@ -6,6 +6,7 @@ import pytest
 
 from lexmill.operators import names, tagger
 from lexmill.plans import books, books_sql, common_sql
+from lexmill.plans.job import Job
 from tests.support import inputs, rows_of, run_sql
 
 BOOK = """Sample Archive Header
@@ -106,6 +107,27 @@ def test_the_tagger_finds_the_names_that_the_rule_finds(spark, medium):
     assert all(leading[row.term] / 2 <= row.n <= leading[row.term] for row in top)
 
 
+def test_tagged_mentions_of_odd_lines_are_saved_and_counted(spark, awkward_data, tmp_path):
+    top = books.tagger_proper_nouns(spark, awkward_data, output=tmp_path, k=3)
+    saved = Job(spark, {}, tmp_path).store("tagged_mentions").read("mentions").collect()
+    counts = Counter(row.term for row in saved)
+    leaders = sorted(counts, key=lambda term: (-counts[term], term))[:3]
+    assert rows_of(top) == [(rank, term, counts[term]) for rank, term in enumerate(leaders, 1)]
+    by_rule = rows_of(run_sql(books_sql.MENTIONS, awkward_data))
+    assert {row for row in by_rule if row[3] == "Tobin"} <= set(saved)
+
+
+def test_every_run_of_names_in_odd_lines_becomes_one_typed_entity(spark, awkward_data):
+    entities = books.typed_named_entities(spark, awkward_data).collect()
+    full_names = rows_of(run_sql(books_sql.FULL_NAMES, awkward_data))
+    assert sorted((e.entity, e.n, e.n_books) for e in entities if " " in e.entity) == sorted(
+        (name, n, n_books) for name, _, n, n_books in full_names
+    )
+    n_words = sum(entity.n * len(entity.entity.split()) for entity in entities)
+    assert n_words == len(run_sql(books_sql.MENTIONS, awkward_data))
+    assert {entity.entity_type for entity in entities} <= {"person", "place", "organization"}
+
+
 def test_entities_are_typed_by_head_words_and_by_context(spark):
     lines = ["we rode with Captain Reed past Velden Bank", "and Quill left"]
     for _ in range(12):

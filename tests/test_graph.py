@@ -27,9 +27,11 @@ def assert_page_rank(ranks, edges, tolerance):
     assert scores == pytest.approx(exact, rel=tolerance)
 
 
-def test_name_centrality_is_within_one_percent(spark, medium):
-    edges = rows_of(run_sql(books_sql.NAME_PAIRS, medium))
-    assert_page_rank(books.name_centrality(spark, medium), edges, 0.01)
+@pytest.mark.parametrize("tables", ["medium", "awkward_data"])
+def test_name_centrality_is_within_one_percent(spark, request, tables):
+    folder = request.getfixturevalue(tables)
+    edges = rows_of(run_sql(books_sql.NAME_PAIRS, folder))
+    assert_page_rank(books.name_centrality(spark, folder), edges, 0.01)
 
 
 def test_page_rank_on_a_star_a_chain_and_a_heavy_pair_beyond_the_broadcast_budget(spark):

@@ -105,6 +105,16 @@ def test_the_linear_model_rivals_naive_bayes_on_held_out_mail(spark, large):
     assert sum(row.label == row.prediction for row in rows) / len(rows) > bayes["accuracy"] - 0.02
 
 
+def test_the_linear_model_catches_a_held_out_campaign_among_odd_mail(spark, awkward_data):
+    rows = mail.linear_spam_classifier(spark, awkward_data).collect()
+    scored = {row.email_id: row for row in rows}
+    sides = rows_of(run_sql(mail_sql.SPLIT, awkward_data))
+    assert set(scored) == {row[0] for row in sides if row[3] == "test"}
+    campaign = {email[0] for email in awkward.tables()["emails"] if email[2] == awkward.CAMPAIGN}
+    (probability,) = {scored[email_id].spam_probability for email_id in campaign & set(scored)}
+    assert probability > 0.9
+
+
 def test_the_linear_model_ignores_word_order_and_scores_empty_mail(spark):
     model = LinearModel.fit(documents(spark, TRAINING))
     messages = [("ham", "cash offer cash"), ("spam", "offers cash cash"), ("ham", None)]
