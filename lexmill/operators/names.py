@@ -93,9 +93,11 @@ def proper_nouns(counts: DataFrame, stop_words: Collection[str]) -> DataFrame:
 
 def find_mentions(body: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """The rows of :func:`positioned_tokens` that are proper nouns."""
-    spellings = materialize(judge_spellings(count_spellings(body), stop_words))
+    spellings = judge_spellings(count_spellings(body), stop_words)
+    spellings = materialize(spellings.where(_may_be_name()))
     names = spellings.where("is_proper").select("term")
-    return lookup(positioned_tokens(body), names, "term", "semi", traffic=spellings)
+    candidates = positioned_tokens(body).where(_may_be_name())
+    return lookup(candidates, names, "term", "semi", traffic=spellings)
 
 
 def top_terms(counts: DataFrame, k: int) -> DataFrame:
@@ -106,13 +108,12 @@ def top_terms(counts: DataFrame, k: int) -> DataFrame:
 def names_by_book(body: DataFrame, stop_words: Collection[str]) -> DataFrame:
     """``(book_id, term, n, first_line, last_line)`` for every proper noun of every book.
 
-    One pass over the text serves both the counts and the rule. Tokens that open with a lowercase
-    ASCII letter only matter to the rule, so they are counted without their book.
+    One pass over the text serves both the counts and the rule. Tokens that cannot be names only
+    matter to the rule, so they are counted without their book.
     """
-    may_be_name = ~F.ascii("term").between(ord("a"), ord("z"))
     counts = materialize(
         body.select(*LINE, F.explode(entity_tokens("text")).alias("term"))
-        .groupBy(F.when(may_be_name, F.col("book_id")).alias("book_id"), "term")
+        .groupBy(F.when(_may_be_name(), F.col("book_id")).alias("book_id"), "term")
         .agg(
             F.count("*").alias("n"),
             F.min("line_no").alias("first_line"),
@@ -170,6 +171,11 @@ def joint_mentions(mentions: DataFrame) -> DataFrame:
     return pairs.groupBy("term_a", "term_b").agg(F.sum("copies").alias("n_lines"))
 
 
+def _may_be_name() -> Column:
+    """A cheap test that rules out most tokens: those that open with a lowercase ASCII letter."""
+    return F.expr("term < 'a' OR term >= '{'")
+
+
 def _line_pairs(mentions: DataFrame) -> DataFrame:
     """``(book_id, term_a, term_b, copies)``: exactly the pairs that the result has to count.
 
