@@ -10,13 +10,11 @@ from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
 from lexmill.functions.text import remove_stop_words, search_terms, search_tokens
+from lexmill.limits import GIANT_DOCUMENT_BYTES
 from lexmill.operators.stems import Stemmer
 from lexmill.relational.joins import Lookup, lookup
 from lexmill.storage.scratch import materialize
 
-GIANT_DOCUMENT_BYTES = "spark.lexmill.giantDocumentBytes"
-DEFAULT_GIANT_DOCUMENT_BYTES = 2**20
-
 COUNT_COLUMNS = ["doc_id", "term", "n", "n_terms"]
 
 _BYTES_PER_ROW = 32
@@ -43,8 +41,7 @@ class Corpus:
         its counts lie together and are never shuffled. A giant one is never gathered: its rows
         are counted where they lie and its counts are merged term by term.
         """
-        conf = texts.sparkSession.conf
-        giant_bytes = int(conf.get(GIANT_DOCUMENT_BYTES, str(DEFAULT_GIANT_DOCUMENT_BYTES)))
+        giant_bytes = GIANT_DOCUMENT_BYTES.value(texts.sparkSession)
         n_bytes = total(F.octet_length("text")) + _BYTES_PER_ROW * F.count("*")
         documents = materialize(
             texts.groupBy("doc_id").agg(

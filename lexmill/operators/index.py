@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
+from lexmill.limits import TERM_RANGE_DOCUMENTS
 from lexmill.operators.corpus import COUNT_COLUMNS, Corpus
 from lexmill.relational.joins import fits_broadcast, lookup, narrowed, shuffled
 from lexmill.storage.scratch import materialize
@@ -92,11 +93,18 @@ class SearchIndex:
     def save(self, store: TableStore, **other_tables: DataFrame) -> StoredIndex:
         """Replace the stored index in one commit, and return the stored copy.
 
-        Each file of postings is sorted by term, so a search reads only the pages of its terms.
+        Every file is sorted by term, so a search reads only the pages of its terms. A large index
+        is also cut into ranges of terms: for one more shuffle, searches can skip whole files.
         """
+        is_large = self.corpus.size >= TERM_RANGE_DOCUMENTS.value(store.spark)
         with store.replacing(n_documents=self.corpus.size) as write:
-            write("terms", self.terms)
-            postings = write("postings", self.postings.sortWithinPartitions("term"))
+            write("terms", self.terms.sortWithinPartitions("term"))
+            if is_large:
+                postings = materialize(self.postings)
+                by_term = postings.repartitionByRange("term", "doc_id")
+                write("postings", by_term.sortWithinPartitions("term"))
+            else:
+                postings = write("postings", self.postings.sortWithinPartitions("term"))
             write("documents", document_statistics(postings, self.corpus.doc_ids))
             for name, rows in other_tables.items():
                 write(name, rows)

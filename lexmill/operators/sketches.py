@@ -35,6 +35,7 @@ def frequent_terms(occurrences: DataFrame, min_share: float) -> DataFrame:
         occurrences.withColumn("group", F.spark_partition_id() % _MERGE_GROUPS)
         .groupBy("group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
+        # Grouping by a constant gives no row for an empty corpus, which has no sketch to read.
         .groupBy(F.lit(True))
         .agg(merged.alias("sketch"), F.sum("total").alias("total"))
         .select(F.inline(F.call_function("approx_top_k_estimate", "sketch", reported)), "total")

@@ -37,6 +37,10 @@ class Trial:
     stemmed: bool = True
     ignored_words: Collection[str] = ()
 
+    def __post_init__(self) -> None:
+        if self.alpha <= 0:
+            raise ValueError(f"alpha must be positive, not {self.alpha}")
+
 
 def run_trials(documents: DataFrame, trials: Sequence[Trial]) -> DataFrame:
     """Per trial: ``trial, n_train, n_test, vocab_size``, the four outcomes and the four ratios."""

@@ -55,8 +55,8 @@ class Job:
         return self._tables[name]
 
     def spread_table(self, name: str) -> DataFrame:
-        """An input table for costly work per row. A caller's DataFrame keeps its partitions."""
-        if isinstance(tables.locate(self.data, name), DataFrame):
+        """An input table for costly work per row, dealt out if it is a small Parquet table."""
+        if not tables.is_parquet(tables.locate(self.data, name)):
             return self.table(name)
         return spread(self.table(name), *tables.KEYS.get(name, []))
 

@@ -10,28 +10,22 @@ from __future__ import annotations
 import copy
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, StringType
 
 from lexmill.functions.numeric import total
+from lexmill.limits import BROADCAST_BYTES
 from lexmill.storage.scratch import materialize
 
-BROADCAST_BYTES = "spark.lexmill.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 2**20
-
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
 
 
-def broadcast_budget(spark: SparkSession) -> int:
-    """The most bytes that one broadcast may hold."""
-    return int(spark.conf.get(BROADCAST_BYTES, str(DEFAULT_BROADCAST_BYTES)))
-
-
 def fits_broadcast(table: DataFrame) -> bool:
     """Measure a table against the broadcast budget."""
-    return table.agg(total(_row_bytes(table))).first()[0] <= broadcast_budget(table.sparkSession)
+    n_bytes = table.agg(total(_row_bytes(table))).first()[0]
+    return n_bytes <= BROADCAST_BYTES.value(table.sparkSession)
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -100,7 +94,7 @@ class Lookup:
             .agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
         )
         n_rows = max(keys.agg(total("n")).first()[0], 1)
-        allowance = F.col("n") / n_rows * broadcast_budget(table.sparkSession)
+        allowance = F.col("n") / n_rows * BROADCAST_BYTES.value(table.sparkSession)
         return materialize(keys.where(F.col("bytes") <= allowance).select(*on))
 
 

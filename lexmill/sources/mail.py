@@ -30,8 +30,8 @@ def read_mail_csv(spark: SparkSession, path: str) -> DataFrame:
     """``(email_id, label, text)`` from CSV files whose fields are label, text and id, by position.
 
     Empty fields become null. A record without an id gets its position among all records, with the
-    files in name order, so equal messages stay apart. Multi-line CSV cannot be split: spread a
-    large mailbox over many files.
+    files in name order and counting on from the highest given id, so equal messages stay apart.
+    Multi-line CSV cannot be split: spread a large mailbox over many files.
     """
     records = materialize(
         spark.read.csv(path, schema=CSV_SCHEMA, **CSV_OPTIONS).select(

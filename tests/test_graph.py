@@ -5,9 +5,9 @@ import random
 import numpy as np
 import pytest
 
+from lexmill.limits import BROADCAST_BYTES
 from lexmill.operators import graph
 from lexmill.plans import books, books_sql
-from lexmill.relational.joins import BROADCAST_BYTES
 from tests.support import assert_rows, rows_of, run_sql, settings
 
 EDGES = "a string, b string, weight long"
@@ -37,7 +37,7 @@ def test_name_centrality_is_within_one_percent(spark, request, tables):
 def test_page_rank_on_a_star_a_chain_and_a_heavy_pair_beyond_the_broadcast_budget(spark):
     edges = [("hub", f"leaf{i}", 1 + i % 3) for i in range(300)] + [("x", "y", 10**6)]
     edges += [(f"link{i}", f"link{i + 1}", 2 ** (i % 9)) for i in range(40)]
-    with settings(spark, {BROADCAST_BYTES: 1000}):
+    with settings(spark, {BROADCAST_BYTES.key: 1000}):
         ranks = graph.page_rank(spark.createDataFrame(edges, EDGES))
         assert_page_rank(ranks, edges, graph.TOLERANCE)
 

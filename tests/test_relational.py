@@ -6,8 +6,9 @@ from itertools import accumulate, combinations
 import pytest
 from pyspark.sql import functions as F
 
+from lexmill.limits import BROADCAST_BYTES
 from lexmill.relational import pairs, ranking
-from lexmill.relational.joins import BROADCAST_BYTES, fits_broadcast, lookup, narrowed, sized
+from lexmill.relational.joins import fits_broadcast, lookup, narrowed, sized
 from tests.support import plan_of, rows_of, settings
 
 NO_COALESCING = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -25,13 +26,13 @@ def skewed(spark):
 @pytest.mark.parametrize("budget", [0, 2000, 10**9])
 def test_a_lookup_equals_a_plain_join(spark, skewed, how, budget):
     rows, table = skewed
-    with settings(spark, {BROADCAST_BYTES: budget}):
+    with settings(spark, {BROADCAST_BYTES.key: budget}):
         assert rows_of(lookup(rows, table, "key", how)) == rows_of(rows.join(table, "key", how))
 
 
 def test_hot_keys_stay_spread_when_the_table_is_too_large_to_broadcast(spark, skewed):
     rows, table = skewed
-    with settings(spark, {BROADCAST_BYTES: 2000, **NO_COALESCING}):
+    with settings(spark, {BROADCAST_BYTES.key: 2000, **NO_COALESCING}):
         joined = lookup(rows, table, "key", "left")
         loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
     assert max(loads) < sum(loads) / 8
@@ -39,14 +40,14 @@ def test_hot_keys_stay_spread_when_the_table_is_too_large_to_broadcast(spark, sk
 
 def test_only_a_measured_table_is_broadcast(spark):
     table = spark.range(10).withColumn("words", F.array_repeat(F.lit("x" * 100), 100))
-    with settings(spark, {BROADCAST_BYTES: 50_000}):
+    with settings(spark, {BROADCAST_BYTES.key: 50_000}):
         assert fits_broadcast(table.select("id"))
         assert "Broadcast" in plan_of(spark.range(5).join(sized(table.select("id")), "id"))
         assert "Broadcast" not in plan_of(spark.range(5).join(sized(table), "id"))
 
 
 def test_a_table_is_narrowed_only_by_keys_that_fit(spark):
-    with settings(spark, {BROADCAST_BYTES: 1000}):
+    with settings(spark, {BROADCAST_BYTES.key: 1000}):
         assert narrowed(spark.range(500), spark.range(3), "id").count() == 3
         assert narrowed(spark.range(500), spark.range(300), "id").count() == 500
 

@@ -2,14 +2,25 @@
 
 import math
 from datetime import datetime, timezone
+from itertools import pairwise
 
 import pytest
+from pyspark.sql import functions as F
 
+from lexmill.limits import TERM_RANGE_DOCUMENTS
 from lexmill.operators import index_edits
 from lexmill.operators.search import QueryBatch
 from lexmill.plans import search, search_sql
 from lexmill.plans.job import INDEX, Job
-from tests.support import assert_matches_sql, assert_rows, inputs, plan_of, rows_of, run_sql
+from tests.support import (
+    assert_matches_sql,
+    assert_rows,
+    inputs,
+    plan_of,
+    rows_of,
+    run_sql,
+    settings,
+)
 
 PLOTS = [
     "1\tWar and love, war!",
@@ -88,6 +99,16 @@ def test_query_terms_reach_the_scan_of_a_stored_index(spark, tmp_path):
     assert "In(term, [love,war])" in plan
 
 
+def test_a_large_index_keeps_each_range_of_terms_in_its_own_files(spark, small, tmp_path):
+    as_if_large = {TERM_RANGE_DOCUMENTS.key: 1, "spark.sql.adaptive.enabled": "false"}
+    with settings(spark, as_if_large):
+        postings = search.build_search_index(spark, small, output=tmp_path)
+    by_file = postings.withColumn("file", F.input_file_name()).groupBy("file")
+    ranges = sorted(by_file.agg(F.min("term"), F.max("term")).drop("file").collect())
+    assert len(ranges) > 1
+    assert all(earlier[1] <= later[0] for earlier, later in pairwise(ranges))
+
+
 def test_a_batch_with_too_many_terms_to_push_down(spark, awkward_data, monkeypatch):
     monkeypatch.setattr("lexmill.operators.search.MAX_PUSHED_TERMS", 2)
     hits = search.search_movies(spark, awkward_data)
