@@ -18,7 +18,7 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from lexmill.functions.numeric import best_first, millionths, stable_sum, total
+from lexmill.functions.numeric import best_first, stable_sum, total
 from lexmill.functions.stemming import porter_stem
 from lexmill.operators import stems
 from lexmill.operators.stems import NO_WORD, Stemmer
@@ -27,7 +27,8 @@ from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 
-# Scoring keeps one running sum per class, so the classes are collected and their number checked.
+# Scoring every class keeps one running sum for each, so their number is checked. Finding only the
+# best class has no such limit.
 MAX_CLASSES = 1_000
 
 
@@ -119,7 +120,7 @@ class NaiveBayes:
         """The rows of ``classes`` by label."""
         rows = self.classes.take(MAX_CLASSES + 1)
         if len(rows) > MAX_CLASSES:
-            raise ValueError(f"A model may have at most {MAX_CLASSES} classes.")
+            raise ValueError(f"Beyond {MAX_CLASSES} classes, a model can only give the best class.")
         return {row.label: row for row in sorted(rows)}
 
     def with_counts(self, terms: DataFrame) -> DataFrame:
@@ -180,6 +181,30 @@ class NaiveBayes:
             F.map_from_arrays(F.lit(list(names)), F.array(*scores)).alias("scores"),
         )
 
+    def best_class(self, documents: DataFrame, key: str) -> DataFrame:
+        """``(key, predicted, score)`` for any number of classes. The lowest label wins a tie.
+
+        The ``words`` are taken as terms, and a document may span several rows. A class is only
+        scored if it shares a term with the document or could win without one.
+        """
+        unseen = F.zeroifnull(-F.log(F.col("n_terms") + F.col("vocab_size"))).alias("unseen")
+        predicted = F.col("label").alias("predicted")
+        classes = materialize(self.classes.select(predicted, "log_prior", unseen))
+        lengths = documents.groupBy(key).agg(F.sum(F.array_size("words")).alias("length"))
+        gains = self.counts.select("term", predicted, F.log1p("n").alias("gain"))
+        sharing = (
+            lookup(documents.select(key, F.explode("words").alias("term")), gains, "term")
+            .groupBy(key, "predicted")
+            .agg(stable_sum(F.col("gain")).alias("gain"))
+            .join(shuffled(lengths), key)
+        )
+        others = lengths.withColumns({"gain": F.lit(0.0), "contenders": _contenders(classes)})
+        others = others.withColumn("predicted", F.explode("contenders")).drop("contenders")
+        scored = lookup(sharing.unionByName(others), classes, "predicted").selectExpr(
+            key, "predicted", "log_prior + length * unseen + gain AS score"
+        )
+        return top_per_group(scored, key, best_first("score", "predicted"), 1).drop("rank")
+
     def indicator_terms(self, first: str, second: str, k: int) -> DataFrame:
         """``(label, rank, term, log_ratio, n, n_other)``: what best tells two classes apart."""
         comparable = first in self.class_rows and second in self.class_rows
@@ -214,11 +239,16 @@ class NaiveBayes:
         return counts.groupBy("term").agg(F.lit(True).alias("known"), *sums)
 
 
-def best_class(scored: DataFrame) -> DataFrame:
-    """Replace ``scores`` by the ``predicted`` label and its ``score``. The lowest wins a tie."""
-    entries = F.transform(
-        F.map_entries("scores"),
-        lambda entry: F.struct((-millionths(entry.value)).alias("order"), entry.alias("entry")),
+def _contenders(classes: DataFrame) -> Column:
+    """The classes that can win a document with which they share no term, as an array.
+
+    Among classes with the same prior, that is the one that is kindest to unseen terms, with its
+    near ties, and the lowest label, which wins an empty document.
+    """
+    peers = classes.groupBy("log_prior").agg(
+        F.max("unseen").alias("kindest"), F.min("predicted").alias("lowest")
     )
-    best = F.array_min(entries).entry
-    return scored.withColumns({"predicted": best.key, "score": best.value}).drop("scores")
+    can_win = F.expr("predicted = lowest OR unseen >= kindest - 1e-6")
+    contenders = classes.join(shuffled(peers), "log_prior").where(can_win)
+    distinct = contenders.groupBy("log_prior", "unseen").agg(F.min("predicted").alias("predicted"))
+    return distinct.agg(F.collect_list("predicted")).scalar()
