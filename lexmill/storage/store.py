@@ -58,7 +58,7 @@ class TableStore:
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._merges = dict(merges or {})
-        self._live = self._load_live_commits()
+        self._live = [self._with_manifest(commit) for commit in _cover(self._list_commits())]
 
     @property
     def is_empty(self) -> bool:
@@ -89,9 +89,19 @@ class TableStore:
         return self._scan(table, self._live)
 
     def folders(self, table: str) -> list[str]:
-        """The folders that make up a table now. Its other folders are superseded or unfinished."""
+        """The folders that make up a table now."""
         return [self._folder(table, commit) for commit in self._live]
 
+    def superseded_folders(self) -> list[str]:
+        """The folders that no new reader will open, for a retention job to clear.
+
+        A folder without a manifest is never listed, because a writer may still be filling it.
+        """
+        commits = self._list_commits()
+        live = {commit.name for commit in _cover(commits)}
+        stale = [self._with_manifest(commit) for commit in commits if commit.name not in live]
+        return [self._folder(table, commit) for commit in stale for table in commit.schemas]
+
     def replace(self, **tables: DataFrame) -> None:
         """Make these tables the store's whole content."""
         with self.replacing() as write:
@@ -145,20 +155,14 @@ class TableStore:
         files.publish_text(self.spark, self._manifest_path(commit.name), manifest)
         self._live = [earlier for earlier in self._live if earlier.last < first] + [commit]
 
-    def _load_live_commits(self) -> list[_Commit]:
-        """Cover every batch once, from the newest back, with the widest commits there are."""
+    def _list_commits(self) -> list[_Commit]:
         names = files.list_names(self.spark, f"{self.folder}/_commits")
-        found = [
-            (int(match["last"]), -int(match["first"]), match["name"])
-            for match in map(_MANIFEST_NAME.fullmatch, names)
-            if match
-        ]
-        live: list[_Commit] = []
-        for last, negated_first, name in sorted(found, reverse=True):
-            if not live or last < live[0].first:
-                manifest = json.loads(files.read_text(self.spark, self._manifest_path(name)))
-                live.insert(0, _Commit(name, -negated_first, last, **manifest))
-        return live
+        matches = filter(None, map(_MANIFEST_NAME.fullmatch, names))
+        return [_Commit(m["name"], int(m["first"]), int(m["last"])) for m in matches]
+
+    def _with_manifest(self, commit: _Commit) -> _Commit:
+        manifest = files.read_text(self.spark, self._manifest_path(commit.name))
+        return _Commit(commit.name, commit.first, commit.last, **json.loads(manifest))
 
     def _merged(self, table: str, commits: list[_Commit]) -> DataFrame:
         rows = self._scan(table, commits)
@@ -186,3 +190,12 @@ def summed_by(*keys: str) -> Merge:
         return rows.groupBy(*keys).agg(*sums)
 
     return merge
+
+
+def _cover(commits: list[_Commit]) -> list[_Commit]:
+    """Cover every batch once, from the newest back, with the widest commits there are."""
+    live: list[_Commit] = []
+    for commit in sorted(commits, key=lambda c: (c.last, -c.first, c.name), reverse=True):
+        if not live or commit.last < live[0].first:
+            live.insert(0, commit)
+    return live

@@ -40,6 +40,16 @@ def test_an_unfinished_commit_is_never_read(spark, tmp_path):
     assert (reopened.facts, rows_of(reopened.read("numbers"))) == ({"edition": 1}, [(0,)])
 
 
+def test_only_replaced_folders_are_listed_as_superseded(spark, tmp_path):
+    writer = TableStore(spark, tmp_path)
+    writer.replace(numbers=spark.range(1))
+    retention, first = TableStore(spark, tmp_path), writer.folders("numbers")
+    with writer.replacing() as write:
+        write("numbers", spark.range(2))
+        assert retention.superseded_folders() == []
+    assert retention.superseded_folders() == first
+
+
 def test_batches_count_once_and_are_compacted(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(store, "COMPACT_EVERY", 3)
     merges = {"sums": summed_by("key")}
