@@ -16,10 +16,13 @@ from pyspark.sql.types import ArrayType, AtomicType, BinaryType, NumericType, St
 
 from lexmill.functions.numeric import total
 from lexmill.limits import BROADCAST_BYTES
+from lexmill.relational.partitions import shuffle_partitions
 from lexmill.storage.scratch import materialize
 
 _WORD_BYTES = 8
 _ROW_OVERHEAD_BYTES = 24
+# Salts land on tasks by their hash, so it takes several for each task to load them evenly.
+_SALTS_PER_TASK = 8
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -52,10 +55,12 @@ class Lookup:
 
     A table that fits the budget is broadcast. Of a larger one, only the hot keys are: those whose
     share of the rows is at least their share of the budget. Shares add up to one, so the hot part
-    always fits. Its rows are joined where they lie, and only the long tail is shuffled.
+    always fits. Its rows are joined where they lie, and only the long tail is shuffled. A key that
+    is heavy on both sides is salted: its rows are dealt over many tasks, and each of those gets a
+    copy of the key's part of the table.
 
-    ``traffic`` has the key columns and ``n``, the number of rows to expect for each key. It is only
-    read if the table is too large; without it, the rows are counted in an extra pass.
+    ``traffic`` has one row per key, with the key columns and ``n``, the number of rows to expect.
+    It is only read if the table is too large; without it, the rows are counted in an extra pass.
     """
 
     def __init__(self, table: DataFrame, on: str | Sequence[str], traffic: DataFrame | None = None):
@@ -75,27 +80,47 @@ class Lookup:
         on, table = self._on, self._table
         if self.fits:
             return rows.join(F.broadcast(table), on, how)
-        hot_keys = self._hot_keys
-        if hot_keys is None:
-            hot_keys = self._find_hot_keys(rows.groupBy(*on).agg(F.count("*").alias("n")))
-        hot_keys = F.broadcast(hot_keys)
-        hot_table = F.broadcast(table.join(hot_keys, on, "semi"))
-        hot = rows.join(hot_keys, on, "semi").join(hot_table, on, how)
-        cold = rows.join(hot_keys, on, "anti").join(shuffled(table), on, how)
-        return hot.unionByName(cold)
-
-    def _find_hot_keys(self, traffic: DataFrame) -> DataFrame:
+        light, heavy = self._hot_keys or self._find_hot_keys(
+            materialize(rows.groupBy(*on).agg(F.count("*").alias("n")))
+        )
+        hot = rows.join(light, on, "semi").join(F.broadcast(table.join(light, on, "semi")), on, how)
+        rest = rows.join(light, on, "anti")
+        if heavy is None:
+            return hot.unionByName(rest.join(shuffled(table), on, how))
+
+        salts = F.coalesce("_salts", F.lit(1))
+        hashable = [f"`{name}`" for name, kind in rows.dtypes if "map<" not in kind]
+        rest = rest.join(heavy, on, "left").withColumn("_salt", F.pmod(F.hash(*hashable), salts))
+        copies = table.join(heavy, on, "left")
+        copies = copies.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        salted = rest.drop("_salts").join(shuffled(copies.drop("_salts")), [*on, "_salt"], how)
+        return hot.unionByName(salted.drop("_salt"))
+
+    def _find_hot_keys(self, traffic: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The hot keys to broadcast, and those to salt with their ``_salts``, if there are any."""
         on, table = self._on, self._table
-        demand = traffic.select(*on, "n", _row_bytes(traffic.select(*on)).alias("bytes"))
-        supply = table.select(*on, F.lit(0).alias("n"), _row_bytes(table).alias("bytes"))
-        keys = materialize(
-            demand.unionByName(supply)
-            .groupBy(*on)
-            .agg(F.sum("n").alias("n"), F.sum("bytes").alias("bytes"))
+        spark = table.sparkSession
+        tasks = shuffle_partitions(spark)
+        n_rows = max(traffic.agg(total("n")).first()[0], 1)
+        share, key_bytes = F.col("n") / n_rows, _row_bytes(traffic.select(*on))
+        allowance = share * BROADCAST_BYTES.value(spark)
+        busy = traffic.where((key_bytes <= allowance) | (share * _SALTS_PER_TASK * tasks >= 1))
+        demand = busy.select(*on, "n", F.lit(0).alias("_rows"), key_bytes.alias("_bytes"))
+        supply = table.join(F.broadcast(busy.select(*on)), on, "semi").select(
+            *on, F.lit(0).alias("n"), F.lit(1).alias("_rows"), _row_bytes(table).alias("_bytes")
         )
-        n_rows = max(keys.agg(total("n")).first()[0], 1)
-        allowance = F.col("n") / n_rows * BROADCAST_BYTES.value(table.sparkSession)
-        return materialize(keys.where(F.col("bytes") <= allowance).select(*on))
+        sums = [F.sum(name).alias(name) for name in ("n", "_rows", "_bytes")]
+        keys = materialize(demand.unionByName(supply).groupBy(*on).agg(*sums))
+
+        is_light = F.col("_bytes") <= allowance
+        light = F.broadcast(keys.where(is_light).select(*on))
+        output = F.col("n").cast("double") * F.greatest("_rows", F.lit(1))
+        heavy_output = keys.where(~is_light).agg(total(output)).first()[0]
+        if not heavy_output:
+            return light, None
+        load = F.greatest(share, output / max(heavy_output, n_rows))
+        salts = F.least(F.ceil(load * _SALTS_PER_TASK * tasks), "n").cast("int")
+        return light, F.broadcast(keys.where(~is_light).select(*on, salts.alias("_salts")))
 
 
 def lookup(

@@ -38,6 +38,17 @@ def test_hot_keys_stay_spread_when_the_table_is_too_large_to_broadcast(spark, sk
     assert max(loads) < sum(loads) / 8
 
 
+def test_a_key_that_is_heavy_on_both_sides_is_split(spark):
+    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
+    rows = spark.range(0, 3000, 1, 8).select("id", key)
+    table = spark.range(900).select(key, F.col("id").alias("value"))
+    with settings(spark, {BROADCAST_BYTES.key: 2000, **NO_COALESCING}):
+        joined = lookup(rows, table, "key")
+        loads = [row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(loads) == 1000 * 300 + 600
+    assert max(loads) < sum(loads) / 4
+
+
 def test_only_a_measured_table_is_broadcast(spark):
     table = spark.range(10).withColumn("words", F.array_repeat(F.lit("x" * 100), 100))
     with settings(spark, {BROADCAST_BYTES.key: 50_000}):
