@@ -5,14 +5,19 @@ Everything goes to the shared folder that the session names in ``spark.checkpoin
 
 from __future__ import annotations
 
+import itertools
 import re
 import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lexmill.storage import files
+
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks run inside the application's own process."""
@@ -47,12 +52,43 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def materialize_as_table(rows: DataFrame) -> DataFrame:
-    """Like :func:`materialize`, but through a Parquet table.
+    """Like :func:`materialize`, but through a Parquet table that lasts until the application ends.
 
-    A checkpoint inherits the size estimate of its plan, and in a loop of self-joins the estimates
-    multiply until planning stalls. A table starts afresh from its file sizes.
+    A table is compressed, its readers can skip columns and rows, and its size estimate starts
+    afresh, whereas in a loop of checkpointed self-joins estimates multiply until planning stalls.
     """
-    spark = rows.sparkSession
-    folder = scratch_folder(spark)
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return Scratch(rows.sparkSession).table(rows)
+
+
+class Scratch:
+    """A new folder for intermediate tables.
+
+    Used in a ``with`` block, it is removed at the end of the block, by when everything that is
+    derived from its tables must be materialized elsewhere. Otherwise it goes with the application.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._folder = scratch_folder(spark)
+        self._numbers = itertools.count()
+        self._file_system, self._location = files.locate(spark, self._folder)
+        self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
+
+    def __enter__(self) -> Scratch:
+        return self
+
+    def __exit__(self, *_) -> None:
+        self._file_system.delete(self._location, True)
+        self._file_system.cancelDeleteOnExit(self._location)
+
+    def table(self, rows: DataFrame) -> DataFrame:
+        """Compute the rows now, store them, and let Spark drop the shuffles that made them."""
+        path, conf = f"{self._folder}/{next(self._numbers)}", rows.sparkSession.conf
+        before = conf.get(_DROP_SHUFFLES)
+        conf.set(_DROP_SHUFFLES, "true")
+        try:
+            rows.write.parquet(path, compression="zstd")
+        finally:
+            conf.set(_DROP_SHUFFLES, before)
+        return self._spark.read.schema(rows.schema).parquet(path)
