@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 
@@ -18,7 +19,9 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
 _REMEMBERED_WORDS = 2**20
-_WORDS_PER_CALL = 512
+_WORDS_PER_RUN = 256
+_TAIL_MARKS = "!#$%&*,.:;?"
+_PROBE = f" It's 12 O'Clock,\tÉlan.\r\nSay  so{_TAIL_MARKS} (twice) 3.5 a.b '橋灯' I\n"
 
 
 def token_pieces(
@@ -64,41 +67,93 @@ def token_pieces(
 
 
 class _Encoder:
-    """A tokenizer that encodes each distinct word once, if it drops the space between them."""
+    """Encodes each distinct word only once, if that gives the tokenizer's own ids on a probe.
+
+    It does for tokenizers that lower the case, drop white space and mark the ends of words. Any
+    other tokenizer gets the whole texts.
+    """
 
     def __init__(self, definition: str):
-        self._tokenizer = tokenizers.Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
+        self._tokenizer = tokenizer = tokenizers.Tokenizer.from_str(definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
         self._known: dict[str, bytes] = {}
-        words = ["A", "b,", "'s", "12", "c"]
-        spaced, *alone = self._ids_of([" {} {}\t{}\r\n{}  {}\n".format(*words), *words])
-        self._is_wordwise = spaced == list(chain(*alone))
+        mark = getattr(tokenizer.model, "end_of_word_suffix", None)
+        vocabulary = tokenizer.get_vocab() if mark else {}
+        self._ends_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith(mark)]] = True
+        probe = pa.array([_PROBE])
+        self._is_wordwise = bool(mark) and self._by_words(probe).equals(self._whole(probe))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and the offsets between them."""
-        if not self._is_wordwise:
-            lists = self._ids_of(texts.fill_null("").to_pylist())
-            return np.fromiter(chain(*lists), ID_TYPE), offsets_of(list(map(len, lists)))
-        words = Words.of(texts)
-        data, offsets = flat_bytes(self._encode_words(words.distinct).take(words.codes))
-        return data.view(ID_TYPE), offsets[words.offsets] // ID_TYPE.itemsize
+        return _flat_ids(self._by_words(texts) if self._is_wordwise else self._whole(texts))
 
-    def _ids_of(self, texts: list[str]) -> list[list[int]]:
-        return [self._tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    def _whole(self, texts: pa.Array) -> pa.Array:
+        lists = [
+            self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
+            for text in texts.fill_null("").to_pylist()
+        ]
+        return _as_binary(np.fromiter(chain(*lists), ID_TYPE), offsets_of(list(map(len, lists))))
 
-    def _encode_words(self, distinct: pa.Array) -> pa.Array:
-        known, words = self._known, distinct.to_numpy(zero_copy_only=False).tolist()
+    def _by_words(self, texts: pa.Array) -> pa.Array:
+        words = Words.of(texts)
+        halves = _stems_and_tails(words.distinct).dictionary_encode()
+        pairs = np.arange(0, len(halves) + 1, 2)
+        of_words = _joined(self._remembered(halves.dictionary).take(halves.indices), pairs)
+        return _joined(of_words.take(words.codes), words.offsets)
+
+    def _remembered(self, distinct: pa.Array) -> pa.Array:
+        known, words = self._known, _objects(distinct)
         if len(known) > _REMEMBERED_WORDS:
             known.clear()
-        new = [word for word in words if word not in known]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            part = new[first : first + _WORDS_PER_CALL]
-            found = self._tokenizer.encode(part, is_pretokenized=True, add_special_tokens=False)
-            offsets = np.searchsorted(found.word_ids, np.arange(len(part) + 1))
-            encoded = _as_binary(np.array(found.ids, ID_TYPE), offsets)
-            known.update(zip(part, encoded.to_numpy(zero_copy_only=False)))
-        return pa.array([known[word] for word in words], pa.large_binary())
+        found = np.fromiter(map(known.get, words), object, len(words))
+        is_new, is_plain = np.equal(found, None), _objects(pc.utf8_is_alpha(distinct))
+        for chosen, encode in ((is_new & is_plain, self._plain), (is_new & ~is_plain, self._whole)):
+            found[chosen] = _objects(encode(distinct.filter(chosen)))
+        known.update(zip(words[is_new], found[is_new]))
+        return pa.array(found, pa.binary())
+
+    def _plain(self, words: pa.Array) -> pa.Array:
+        """Words of letters are encoded in runs, and told apart again by their end marks."""
+        parts = [pa.array([], pa.binary())]
+        for first in range(0, len(words), _WORDS_PER_RUN):
+            run = words.slice(first, _WORDS_PER_RUN)
+            ids, _ = _flat_ids(self._whole(pa.array([" ".join(_objects(run))])))
+            encoded = _as_binary(ids, np.flatnonzero(np.append(True, self._ends_word[ids])))
+            parts.append(encoded if len(encoded) == len(run) else self._whole(run))
+        return pa.concat_arrays(parts)
+
+
+def _stems_and_tails(words: pa.Array) -> pa.Array:
+    """Two strings for each word: itself in lower case, and any punctuation after its last letter.
+
+    Only ASCII is touched, and the case only of stems that are all letters.
+    """
+    data, offsets = flat_bytes(words)
+    cuts = offsets[:-1] + pc.binary_length(pc.ascii_rtrim(words, _TAIL_MARKS)).to_numpy()
+    last = np.append(data, np.uint8(0))[cuts - 1] | 0x20
+    after_letter = (cuts > offsets[:-1]) & (last >= ord("a")) & (last <= ord("z"))
+    bounds = np.repeat(offsets, 2)[1:]
+    bounds[1::2] = np.where(after_letter, cuts, offsets[1:])
+    buffers = [None, pa.py_buffer(bounds), pa.py_buffer(data)]
+    halves = pa.Array.from_buffers(pa.large_string(), 2 * len(words), buffers)
+    return pc.if_else(pc.utf8_is_alpha(halves), pc.ascii_lower(halves), halves)
+
+
+def _objects(values: pa.Array) -> np.ndarray:
+    return values.to_numpy(zero_copy_only=False)
+
+
+def _joined(encoded: pa.Array, bounds: np.ndarray) -> pa.Array:
+    """Join the runs of encoded strings that lie between ``bounds``."""
+    ids, offsets = _flat_ids(encoded)
+    return _as_binary(ids, offsets[bounds])
+
+
+def _flat_ids(encoded: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    data, offsets = flat_bytes(encoded)
+    return data.view(ID_TYPE), offsets // ID_TYPE.itemsize
 
 
 def _as_binary(ids: np.ndarray, offsets: np.ndarray) -> pa.Array:
