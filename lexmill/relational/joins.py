@@ -20,15 +20,15 @@ from lexmill.relational.partitions import shuffle_partitions
 from lexmill.storage.scratch import materialize
 
 _WORD_BYTES = 8
-_ROW_OVERHEAD_BYTES = 24
+_ROW_OVERHEAD_BYTES = 64
 # Salts land on tasks by their hash, so it takes several for each task to load them evenly.
 _SALTS_PER_TASK = 8
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Measure a table against the broadcast budget."""
+def fits_broadcast(table: DataFrame, budget_share: float = 1.0) -> bool:
+    """Measure a table against the broadcast budget, or against a share of it."""
     n_bytes = table.agg(total(_row_bytes(table))).first()[0]
-    return n_bytes <= BROADCAST_BYTES.value(table.sparkSession)
+    return n_bytes <= budget_share * BROADCAST_BYTES.value(table.sparkSession)
 
 
 def sized(table: DataFrame) -> DataFrame:
@@ -61,12 +61,21 @@ class Lookup:
 
     ``traffic`` has one row per key, with the key columns and ``n``, the number of rows to expect.
     It is only read if the table is too large; without it, the rows are counted in an extra pass.
+    Where most keys meet only a row or two, a large broadcast saves little; a ``budget_share`` below
+    1 then keeps it small.
     """
 
-    def __init__(self, table: DataFrame, on: str | Sequence[str], traffic: DataFrame | None = None):
+    def __init__(
+        self,
+        table: DataFrame,
+        on: str | Sequence[str],
+        traffic: DataFrame | None = None,
+        budget_share: float = 1.0,
+    ):
         self._table = table
         self._on = [on] if isinstance(on, str) else list(on)
-        self.fits = fits_broadcast(table)
+        self._budget = budget_share * BROADCAST_BYTES.value(table.sparkSession)
+        self.fits = fits_broadcast(table, budget_share)
         self._hot_keys = None if self.fits or traffic is None else self._find_hot_keys(traffic)
 
     def with_values(self, table: DataFrame) -> Lookup:
@@ -99,11 +108,10 @@ class Lookup:
     def _find_hot_keys(self, traffic: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The hot keys to broadcast, and those to salt with their ``_salts``, if there are any."""
         on, table = self._on, self._table
-        spark = table.sparkSession
-        tasks = shuffle_partitions(spark)
+        tasks = shuffle_partitions(table.sparkSession)
         n_rows = max(traffic.agg(total("n")).first()[0], 1)
         share, key_bytes = F.col("n") / n_rows, _row_bytes(traffic.select(*on))
-        allowance = share * BROADCAST_BYTES.value(spark)
+        allowance = share * self._budget
         busy = traffic.where((key_bytes <= allowance) | (share * _SALTS_PER_TASK * tasks >= 1))
         demand = busy.select(*on, "n", F.lit(0).alias("_rows"), key_bytes.alias("_bytes"))
         supply = table.join(F.broadcast(busy.select(*on)), on, "semi").select(
