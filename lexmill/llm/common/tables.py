@@ -31,6 +31,14 @@ def one_per_id(docs: DataFrame, *order: str) -> DataFrame:
     return ids.join(docs, "anti").unionByName(chosen).select(*column_names(docs))
 
 
+def join_digests(rows: DataFrame, digests: DataFrame, on: str) -> DataFrame:
+    """Join rows to a stored table of their digests, which has the number of rows of each as ``n``.
+
+    Nearly all digests are rare, so only the few that many documents share are worth a broadcast.
+    """
+    return Lookup(digests, on, traffic=digests, budget_share=1 / 16).join(rows)
+
+
 def column_names(rows: DataFrame) -> list[str]:
     """The names of all columns, quoted so that any name can be selected."""
     return ["`" + name.replace("`", "``") + "`" for name in rows.columns]

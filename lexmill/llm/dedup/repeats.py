@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.llm.common.spans import replace_spans
-from lexmill.llm.common.tables import column_names, one_per_id
+from lexmill.llm.common.tables import column_names, join_digests, one_per_id
 from lexmill.llm.common.words import (
     RunHasher,
     Words,
@@ -31,7 +31,7 @@ from lexmill.llm.common.words import (
     segments,
     text_slices,
 )
-from lexmill.relational.joins import lookup, sized
+from lexmill.relational.joins import sized
 from lexmill.storage.scratch import Scratch, materialize_as_table
 
 LINES = r"\n"
@@ -125,7 +125,7 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
             .agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
             .where("n > 1")
         )
-        later = lookup(found, repeated.drop("n"), "digest", traffic=repeated)
+        later = join_digests(found, repeated, "digest")
         return materialize_as_table(_merged(later.where(place != F.col("earliest"))))
 
 
