@@ -39,21 +39,23 @@ _RATE = 0.01
 class Vocabulary:
     """Gives every word, seen or not, a cell of the network and a share of that cell.
 
-    The commonest words have cells of their own. All others share cells by their first and last
-    bytes, which tell of case, language and punctuation. A listed word has its exact share, and any
-    other the mean log share of the unlisted words of its cell.
+    The commonest words have cells of their own. All others are sorted by their shape, which tells
+    of punctuation, case and language, and cut at ``shape_bounds`` into cells of equal frequency. A
+    listed word has its exact share, and any other the mean log share of its cell's unlisted words.
     """
 
     hashes: np.ndarray
     cells: np.ndarray
     log_shares: np.ndarray
+    shape_bounds: np.ndarray
     unlisted_log_shares: np.ndarray
     cell_counts: np.ndarray
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """The cell and the log share of every token, and the number of tokens of each text."""
         words = Words.of(texts)
-        hashes, cells = hash_strings(words.distinct), _shared_cells(words.distinct)
+        hashes = hash_strings(words.distinct)
+        cells = _shared_cells(_shapes(words.distinct), self.shape_bounds)
         log_shares = self.unlisted_log_shares[cells]
         places = np.searchsorted(self.hashes, hashes)
         listed = np.flatnonzero(places < len(self.hashes))
@@ -131,35 +133,49 @@ class MaskedLanguageModel:
         )
 
 
-def _shared_cells(words: pa.Array) -> np.ndarray:
+def _shapes(words: pa.Array) -> np.ndarray:
+    """One of fewer than a million numbers, from a word's last, first and second byte."""
     data, offsets = flat_bytes(words)
     data = np.append(data, 0).astype(np.int64)
     starts, lasts = offsets[:-1], offsets[1:] - 1
-    shape = (data[starts] * 257 + data[np.minimum(starts + 1, lasts)]) * 263 + data[lasts]
-    return _OWN_CELLS + (shape * 40503 >> 16) % (CELLS - _OWN_CELLS)
+    return (data[lasts] * 256 + data[starts]) * 13 + data[np.minimum(starts + 1, lasts)] % 13
+
+
+def _shared_cells(shapes: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    return _OWN_CELLS + np.searchsorted(bounds, shapes)
+
+
+def _shape_bounds(shapes: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The shapes at which to cut so that each shared cell gets equally many tokens."""
+    so_far = np.cumsum(np.bincount(shapes, n, 1))
+    return np.searchsorted(so_far, np.linspace(0, so_far[-1], CELLS - _OWN_CELLS + 1)[1:-1])
 
 
 def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in text_slices(batches):
         words = Words.of(batch["text"])
-        hashes, cells = hash_strings(words.distinct), _shared_cells(words.distinct)
+        hashes, shapes = hash_strings(words.distinct), _shapes(words.distinct)
         n = np.bincount(words.codes, minlength=len(hashes))
-        yield pa.record_batch({"hash": hashes, "cell": cells, "n": n}).filter(n > 0)
+        yield pa.record_batch({"hash": hashes, "shape": shapes, "n": n}).filter(n > 0)
 
 
 def _count_vocabulary(texts: DataFrame, listed_words: int) -> Vocabulary:
     with Scratch(texts.sparkSession) as scratch:
         counts = scratch.table(
-            texts.mapInArrow(_word_counts, "hash long, cell long, n long")
-            .groupBy("hash", "cell")
+            texts.mapInArrow(_word_counts, "hash long, shape long, n long")
+            .groupBy("hash", "shape")
             .agg(F.sum("n").alias("n"))
         )
         listed = counts.orderBy(F.desc("n"), "hash").limit(listed_words).toArrow()
-        by_cell = counts.groupBy("cell").agg(F.sum("n"), F.sum(F.col("n") * F.log("n"))).toArrow()
+        by_shape = counts.groupBy("shape").agg(F.sum("n"), F.sum(F.col("n") * F.log("n"))).toArrow()
 
     listed = listed.sort_by([("n", "descending"), ("hash", "ascending")])
-    hashes, shared_cells, n = (column.to_numpy() for column in listed.columns)
-    filled, all_tokens, all_logs = (column.to_numpy() for column in by_cell.columns)
+    hashes, shapes, n = (column.to_numpy() for column in listed.columns)
+    all_shapes, all_tokens, all_logs = (column.to_numpy() for column in by_shape.columns)
+    bounds = _shape_bounds(
+        np.append(all_shapes, shapes[:_OWN_CELLS]), np.append(all_tokens, -n[:_OWN_CELLS])
+    )
+    filled, shared_cells = _shared_cells(all_shapes, bounds), _shared_cells(shapes, bounds)
     unlisted = np.bincount(filled, all_tokens, CELLS) - np.bincount(shared_cells, n, CELLS)
     logs = np.bincount(filled, all_logs, CELLS) - np.bincount(shared_cells, n * np.log(n), CELLS)
 
@@ -172,6 +188,7 @@ def _count_vocabulary(texts: DataFrame, listed_words: int) -> Vocabulary:
         hashes[order],
         cells[order],
         (np.log(n) - log_totals[cells])[order],
+        bounds,
         np.where(unlisted > 0, logs / np.maximum(unlisted, 1), 0) - log_totals,
         cell_counts,
     )
