@@ -1,83 +1,93 @@
-"""Grouping documents by spherical k-means over their TF-IDF vectors."""
+"""Grouping documents by spherical k-means over their whole TF-IDF vectors.
+
+The centres are a table with one row per term that is joined to the postings, so every weight takes
+part however large the vocabulary is. A document moves to where it adds most to the summed cosines
+(Dhillon et al., 2002). Its plain cosine would not do: its own rare terms would hold it in place.
+"""
 
 from __future__ import annotations
 
-from pyspark.ml.clustering import KMeans
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.numeric import total
 from lexmill.functions.splits import SEED
-from lexmill.operators.features import commonest_terms, sparse_vectors
 from lexmill.operators.index import SearchIndex
-from lexmill.relational.joins import lookup, shuffled, sized
-from lexmill.storage.scratch import materialize
+from lexmill.relational.joins import Lookup, lookup
+from lexmill.storage.scratch import Scratch, materialize
 
 CLUSTERS = 12
-ITERATIONS = 20
-MAX_FEATURES = 8192
+ITERATIONS = 15
+
+# If all documents moved at once, two that belong together could swap places for ever.
+_MOVING_PERCENT = 80
 
 
 def cluster_documents(
-    index: SearchIndex,
-    k: int = CLUSTERS,
-    iterations: int = ITERATIONS,
-    max_features: int = MAX_FEATURES,
-    seed: int = SEED,
+    index: SearchIndex, k: int = CLUSTERS, iterations: int = ITERATIONS, seed: int = SEED
 ) -> DataFrame:
     """``(doc_id, cluster_id, similarity)`` for every document with a positive weight.
 
-    The centres are learned over the commonest terms, and a document without any of those joins
-    cluster 0. ``similarity`` is the cosine to the cluster's mean unit vector, over all terms.
+    ``similarity`` is the cosine to the cluster's mean unit vector. Everything random depends on a
+    document's vector alone, so equal vectors share a cluster.
     """
-    weights = materialize(index.postings.where("weight > 0").select("doc_id", "term", "weight"))
-    documents = weights.groupBy("doc_id").agg(
-        F.sqrt(F.sum(F.col("weight") * F.col("weight"))).alias("norm"), F.count("*").alias("n")
-    )
-    features = commonest_terms(index.terms.where("idf > 0"), max_features).select("term", "feature")
-    assigned = _assign(weights, features, k, iterations, seed)
-    members = materialize(
-        documents.join(shuffled(assigned), "doc_id", "left").fillna({"cluster_id": 0})
-    )
-    units = lookup(weights, members.drop("n"), "doc_id", traffic=members).select(
-        "doc_id", "cluster_id", "term", (F.col("weight") / F.col("norm")).alias("unit")
-    )
-    return _similarity_to_mean(materialize(units))
+    if k < 1:
+        raise ValueError(f"k must be at least 1, not {k}")
+    with Scratch(index.counts.sparkSession) as scratch:
+        members = _k_means(_unit_weights(index), k, iterations, seed, scratch)
+        return materialize(members.select("doc_id", "cluster_id", "similarity"))
 
 
-def _assign(
-    weights: DataFrame, features: DataFrame, k: int, iterations: int, seed: int
-) -> DataFrame:
-    n_features = features.count()
-    if not n_features:
-        return weights.select("doc_id", F.lit(0).alias("cluster_id"))
-    rows = weights.join(sized(features), "term")
-    vectors = sparse_vectors(rows, ["doc_id"], F.col("weight"), n_features)
-    # Nearly all texts are far apart, so seeding by distance would only favour outliers.
-    k_means = KMeans(
-        k=k,
-        maxIter=iterations,
-        seed=seed,
-        initMode="random",
-        distanceMeasure="cosine",
-        weightCol="count",
-        predictionCol="cluster_id",
+def _k_means(units: DataFrame, k: int, iterations: int, seed: int, scratch: Scratch) -> DataFrame:
+    n = F.count("*").alias("n")
+    lot = F.bit_xor(F.xxhash64(F.lit(seed), "term", F.round("unit", 9))).alias("lot")
+    members = scratch.table(
+        units.groupBy("doc_id").agg(lot, n).withColumn("cluster_id", F.expr(f"int(pmod(lot, {k}))"))
     )
-    # Copies train as one weighted vector, or a large group of them would supply most of the seeds.
-    model = k_means.fit(materialize(vectors.groupBy("features").count()))
-    return model.transform(vectors).drop("features")
+    state = ["doc_id", "lot", "cluster_id"]
+    by_document, by_term = Lookup(members.select(*state), "doc_id", traffic=members), None
 
+    sums = _for_each_cluster("sum(if(cluster_id = {0}, unit, 0))", k).alias("sums")
+    dots = _for_each_cluster("sum(unit * sums[{0}])", k).alias("dots")
+    for iteration in range(iterations + 1):
+        placed = by_document.with_values(members.select(*state)).join(units)
+        centres = scratch.table(placed.groupBy("term").agg(sums, n))
+        by_term = by_term or Lookup(centres, "term", traffic=centres)
+        lengths = centres.agg(*[F.sqrt(total(F.col("sums")[i] ** 2)) for i in range(k)]).first()
+        measured = by_term.with_values(centres).join(placed).groupBy(*state).agg(dots)
+        judged = scratch.table(_judged(measured, F.lit(list(lengths))))
+        if judged.where("best != cluster_id").isEmpty():
+            break
+        moves = F.pmod(F.xxhash64("lot", F.lit(iteration)), F.lit(100)) < _MOVING_PERCENT
+        moved = F.when(moves, F.col("best")).otherwise(F.col("cluster_id"))
+        members = judged.withColumn("cluster_id", moved)
+    return judged
 
-def _similarity_to_mean(units: DataFrame) -> DataFrame:
-    cell, summed = ["cluster_id", "term"], F.col("summed")
-    sums = materialize(
-        units.groupBy(*cell).agg(F.sum("unit").alias("summed"), F.count("*").alias("n"))
-    )
-    lengths = sums.groupBy("cluster_id").agg(F.sqrt(F.sum(summed * summed)).alias("length"))
-    # Where a term has one holder in a cluster, as most have, the sum is that holder's own weight.
-    return (
-        lookup(units, sums.where("n > 1").drop("n"), cell, "left", traffic=sums.where("n > 1"))
-        .groupBy("doc_id", "cluster_id")
-        .agg(F.sum(F.col("unit") * F.coalesce(summed, "unit")).alias("dot"))
-        .join(F.broadcast(lengths), "cluster_id")
-        .select("doc_id", "cluster_id", (F.col("dot") / F.col("length")).alias("similarity"))
-    )
+
+def _unit_weights(index: SearchIndex) -> DataFrame:
+    norms = index.documents.selectExpr("doc_id", "norm", "n_distinct AS n")
+    weights = lookup(index.postings.where("weight > 0"), norms.drop("n"), "doc_id", traffic=norms)
+    return materialize(weights.selectExpr("doc_id", "term", "weight / norm AS unit"))
+
+
+def _for_each_cluster(aggregate: str, k: int) -> Column:
+    return F.expr(f"array({', '.join(map(aggregate.format, range(k)))})")
+
+
+def _judged(members: DataFrame, lengths: Column) -> DataFrame:
+    """Replace ``dots`` by the ``similarity`` to the own cluster and the ``best`` one to be in.
+
+    A cluster's cosines add up to the length of its summed vectors, so a document is worth as much
+    to a cluster as it lengthens that sum.
+    """
+    own = F.col("cluster_id")
+
+    def worth(dot: Column, cluster: Column) -> Column:
+        length, sign = lengths[cluster], F.when(cluster == own, -1).otherwise(1)
+        changed = F.sqrt(F.greatest(length * length + 2 * sign * dot + 1, F.lit(0.0)))
+        gain = F.round(sign * (changed - length), 6)
+        return F.struct(gain, cluster == own, F.xxhash64("lot", cluster), cluster.alias("cluster"))
+
+    best = F.array_max(F.transform("dots", worth))["cluster"]
+    similarity = F.col("dots")[own] / lengths[own]
+    return members.withColumns({"similarity": similarity, "best": best}).drop("dots")

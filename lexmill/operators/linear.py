@@ -1,28 +1,34 @@
-"""A logistic spam model over TF-IDF weights, trained by MLlib and stored and applied as a table."""
+"""A logistic spam model over TF-IDF weights, trained by MLlib and stored and applied as a table.
+
+MLlib holds a number per feature in every process, so stems are hashed into a fixed number of
+features (Weinberger et al., 2009). Every stem counts, however rare it is.
+"""
 
 from __future__ import annotations
 
 import math
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import Normalizer
+from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexmill.functions.numeric import sigmoid, stable_sum
 from lexmill.operators import stems
 from lexmill.operators.bayes import count_classes
-from lexmill.operators.features import commonest_terms, sparse_vectors
 from lexmill.operators.index import document_frequency
 from lexmill.operators.stems import NO_WORD
 from lexmill.relational.joins import lookup, shuffled
+from lexmill.relational.partitions import spread
 from lexmill.sources.mail import HAM, SPAM
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 
-MAX_FEATURES = 2**17
+N_FEATURES = 2**18
 ITERATIONS = 20
 
 # The L2 penalty, as the precision of a Gaussian prior on each coefficient.
@@ -43,33 +49,31 @@ class LinearModel:
     def fit(
         cls,
         documents: DataFrame,
-        max_features: int = MAX_FEATURES,
+        n_features: int = N_FEATURES,
         penalty: float = PENALTY,
         iterations: int = ITERATIONS,
     ) -> LinearModel:
-        """Train on ``(email_id, label, words)``, with the commonest stems that emails share."""
+        """Train on ``(email_id, label, words)``, with all stems hashed into ``n_features``."""
         sizes = dict(count_classes(documents).collect())
         n_docs = sum(sizes.values())
         counts = materialize(stems.stem_counts(documents).where(F.col("term") != NO_WORD))
-        terms = commonest_terms(document_frequency(counts).where("df > 1"), max_features).select(
-            "term", "feature", (1 + F.log(n_docs / F.col("df"))).alias("idf")
+        terms = materialize(
+            document_frequency(counts).select(
+                "term",
+                F.pmod(F.hash("term"), F.lit(n_features)).alias("feature"),
+                (1 + F.log(n_docs / F.col("df"))).alias("idf"),
+            )
         )
-        n_features = terms.count()
-        if len(sizes) < 2 or not n_features:
+        if len(sizes) < 2 or terms.isEmpty():
             intercept = math.log(sizes[SPAM] / sizes[HAM]) if len(sizes) == 2 else None
             return cls(terms.select("term", "idf", F.lit(0.0).alias("coefficient")), intercept)
 
-        vectors = sparse_vectors(
-            lookup(counts, terms, "term"), ["email_id", "label"], _weight(), n_features
-        )
-        examples = Normalizer(inputCol="features", outputCol="unit").transform(vectors)
-        examples = examples.select("unit", (F.col("label") == SPAM).cast("double").alias("label"))
+        examples = _examples(lookup(counts, terms, "term"), n_features)
         fitted = LogisticRegression(
             featuresCol="unit", regParam=penalty / n_docs, maxIter=iterations, standardization=False
         ).fit(examples)
-        coefficients = documents.sparkSession.createDataFrame(
-            pa.table({"feature": range(n_features), "coefficient": fitted.coefficients.toArray()})
-        )
+        learned = {"feature": np.arange(n_features), "coefficient": fitted.coefficients.toArray()}
+        coefficients = documents.sparkSession.createDataFrame(pa.table(learned))
         return cls(terms.join(shuffled(coefficients), "feature").drop("feature"), fitted.intercept)
 
     @classmethod
@@ -101,3 +105,27 @@ class LinearModel:
 
 def _weight() -> Column:
     return (1 + F.log("n")) * F.col("idf")
+
+
+def _examples(counts: DataFrame, n_features: int) -> DataFrame:
+    """``(unit, label)``: each email's sparse vector, and 1 for spam or 0 for ham."""
+    entries = materialize(
+        counts.groupBy("email_id", "label", "feature")
+        .agg(F.sum(_weight()).alias("value"), F.sum(_weight() ** 2).alias("square"))
+        .groupBy("email_id", "label")
+        .agg(
+            F.sort_array(F.collect_list(F.struct("feature", "value"))).alias("entries"),
+            F.sqrt(F.sum("square")).alias("norm"),
+        )
+    )
+    layout = F.struct(
+        F.lit(0).alias("type"),
+        F.lit(n_features).alias("size"),
+        F.col("entries.feature").alias("indices"),
+        F.transform("entries.value", lambda value: value / F.col("norm")).alias("values"),
+    )
+    # Spark has no function that makes a sparse vector, but its JSON reader can, inside the JVM.
+    encoded = F.to_json(F.struct(layout.alias("unit")))
+    unit = F.from_json(encoded, StructType().add("unit", VectorUDT()))["unit"].alias("unit")
+    label = (F.col("label") == SPAM).cast("double").alias("label")
+    return materialize(spread(entries, "email_id").select(unit, label))

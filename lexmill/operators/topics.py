@@ -1,78 +1,111 @@
-"""Topics of a corpus by latent Dirichlet allocation."""
+"""Topics of a corpus by latent Dirichlet allocation, fitted by expectation maximization.
+
+The model is two tables of expected counts by topic, one with a row per term and one with a row per
+document (Asuncion et al., 2009). An iteration joins both to the postings and sums them up anew, so
+all terms and all documents train at every size. It starts from the clusters of the documents, which
+saves the many iterations that a random start needs to break its symmetry.
+"""
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.ml.clustering import LDA
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.numeric import best_first, total
 from lexmill.functions.splits import SEED
-from lexmill.operators.features import commonest_terms, sparse_vectors
+from lexmill.operators.clustering import cluster_documents
 from lexmill.operators.index import SearchIndex
-from lexmill.relational.joins import shuffled, sized
+from lexmill.relational.joins import Lookup, shuffled
+from lexmill.relational.ranking import top_per_group
+from lexmill.storage.scratch import Scratch, materialize, materialize_as_table
 
 TOPICS = 12
 LEADING_TERMS = 10
-ITERATIONS = 20
-MAX_FEATURES = 8192
+ITERATIONS = 8
 
-_DOCUMENT_CONCENTRATION = 0.5
-_MIN_BATCH_DOCUMENTS = 2_500
+# The counts that the priors add to every topic of a document, and to every term of a topic.
+_DOCUMENT_PRIOR = 0.5
+_TERM_PRIOR = 0.01
 
 # How far a term's overall frequency counts against it when a topic's leading terms are chosen
 # (Sievert and Shirley, "LDAvis", 2014). At 0, the commonest words would lead every topic.
 _COMMONNESS_PENALTY = 0.4
 
+_SUMS = {"term": "by_term", "doc_id": "by_document"}
+
 
 def topic_mixtures(
     index: SearchIndex,
     k: int = TOPICS,
     n_leading: int = LEADING_TERMS,
     iterations: int = ITERATIONS,
-    max_features: int = MAX_FEATURES,
     seed: int = SEED,
 ) -> DataFrame:
     """``(doc_id, topic_id, share, leading_terms)`` for every document and topic.
 
-    Topics are learned by online variational Bayes over the commonest terms, in mini-batches that
-    add up to at least the size of the corpus. A document's shares sum to 1; without any of those
-    terms, they are equal.
+    A document's shares sum to 1. One without any term has only the prior, and so equal shares.
     """
-    features = commonest_terms(index.terms, max_features).select("feature", "term")
-    vocabulary = [row.term for row in sorted(features.collect())]
-    documents, mixture = index.corpus.doc_ids, F.array_repeat(F.lit(1 / k), k)
-    leading: list[list[str]] = [[]] * k
-    if vocabulary:
-        rows = index.counts.join(sized(features), "term")
-        vectors = sparse_vectors(rows, ["doc_id"], F.col("n"), len(vocabulary))
-        model = _estimator(k, iterations, seed, index.corpus.size).fit(vectors)
-        leading = _leading_terms(model.topicsMatrix().toArray(), vocabulary, n_leading)
-        inferred = model.transform(vectors).select(
-            "doc_id", vector_to_array("topicDistribution").alias("inferred")
-        )
-        documents = documents.join(shuffled(inferred), "doc_id", "left")
-        mixture = F.coalesce("inferred", mixture)
-    shares = documents.select("doc_id", F.posexplode(mixture).alias("topic_id", "share"))
-    by_topic = F.lit(leading).cast("array<array<string>>")
-    return shares.withColumn("leading_terms", by_topic[F.col("topic_id")])
-
-
-def _estimator(k: int, iterations: int, seed: int, n_documents: int) -> LDA:
-    batch_share = max(1 / iterations, _MIN_BATCH_DOCUMENTS / n_documents)
-    return LDA(
-        k=k,
-        maxIter=iterations,
-        seed=seed,
-        subsamplingRate=min(batch_share, 1.0),
-        learningOffset=1.0,
-        docConcentration=[_DOCUMENT_CONCENTRATION],
-        optimizeDocConcentration=False,
+    with Scratch(index.counts.sparkSession) as scratch:
+        terms, documents = _fit(index, k, iterations, seed, scratch)
+        leading = materialize(_leading_terms(terms, n_leading))
+        documents = materialize_as_table(documents)
+
+    counts = F.coalesce("by_document", F.array_repeat(F.lit(0.0), k))
+    share = (F.col("count") + _DOCUMENT_PRIOR) / (F.col("n_terms") + k * _DOCUMENT_PRIOR)
+    return (
+        index.documents.join(shuffled(documents), "doc_id", "left")
+        .select("doc_id", "n_terms", F.posexplode(counts).alias("topic_id", "count"))
+        .join(F.broadcast(leading), "topic_id", "left")
+        .withColumns({"share": share, "leading_terms": F.coalesce("leading_terms", F.array())})
+        .select("doc_id", "topic_id", "share", "leading_terms")
+    )
+
+
+def _fit(
+    index: SearchIndex, k: int, iterations: int, seed: int, scratch: Scratch
+) -> tuple[DataFrame, DataFrame]:
+    """``(term, by_term)`` and ``(doc_id, by_document)``: the expected counts in each topic."""
+    in_cluster = ", ".join(f"if(cluster_id = {i}, double(n_terms), 0)" for i in range(k))
+    clusters = shuffled(cluster_documents(index, k, seed=seed))
+    clustered = index.documents.join(clusters, "doc_id", "left")
+    documents = scratch.table(clustered.selectExpr("doc_id", f"array({in_cluster}) AS by_document"))
+    sizes = index.documents.selectExpr("doc_id", "n_distinct AS n")
+    with_document = Lookup(documents, "doc_id", traffic=sizes)
+    in_document = [f"(by_document[{i}] + {_DOCUMENT_PRIOR}D)" for i in range(k)]
+    terms = scratch.table(_shared_out(with_document.join(index.counts), in_document, "term"))
+    with_term = Lookup(terms, "term", traffic=index.terms.selectExpr("term", "df AS n"))
+
+    for _ in range(iterations):
+        totals = terms.agg(*[total(F.col("by_term")[i] + _TERM_PRIOR) for i in range(k)]).first()
+        odds = [
+            f"{in_document[i]} * (by_term[{i}] + {_TERM_PRIOR}D) / {totals[i]}D" for i in range(k)
+        ]
+        postings = with_document.with_values(documents).join(index.counts)
+        postings = with_term.with_values(terms).join(postings)
+        terms, documents = (scratch.table(_shared_out(postings, odds, key)) for key in _SUMS)
+    return terms, documents
+
+
+def _shared_out(postings: DataFrame, odds: list[str], key: str) -> DataFrame:
+    """Share every count out among the topics by their ``odds``, and sum the shares by ``key``."""
+    names = [f"odds_{i}" for i in range(len(odds))]
+    sums = ", ".join(f"sum({name} * scale)" for name in names)
+    return (
+        postings.selectExpr(key, "n", *[f"{one} AS {name}" for one, name in zip(odds, names)])
+        .withColumn("scale", F.expr(f"n / ({' + '.join(names)})"))
+        .groupBy(key)
+        .agg(F.expr(f"array({sums})").alias(_SUMS[key]))
     )
 
 
-def _leading_terms(counts: np.ndarray, vocabulary: list[str], n: int) -> list[list[str]]:
-    """Each topic's ``n`` most relevant terms, from the expected counts by term and topic."""
-    relevance = np.log(counts) - _COMMONNESS_PENALTY * np.log(counts.sum(axis=1, keepdims=True))
-    return [[vocabulary[i] for i in best] for best in np.argsort(-relevance, axis=0)[:n].T]
+def _leading_terms(terms: DataFrame, n: int) -> DataFrame:
+    """``(topic_id, leading_terms)``: each topic's ``n`` most relevant terms, in order."""
+    overall = F.aggregate("by_term", F.lit(0.0), lambda a, b: a + b).alias("overall")
+    relevance = F.log(F.col("count") + _TERM_PRIOR) - _COMMONNESS_PENALTY * F.log("overall")
+    counts = terms.select("term", "by_term", overall).select(
+        "term", "overall", F.posexplode("by_term").alias("topic_id", "count")
+    )
+    ranked = counts.withColumn("relevance", relevance)
+    best = top_per_group(ranked, "topic_id", best_first("relevance", "term"), n)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"]
+    return best.groupBy("topic_id").agg(in_order.alias("leading_terms"))

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.metrics import OUTCOMES
 from lexmill.functions.splits import BUCKETS, SEED, TRAIN_PERCENT, bucket, is_training
 from lexmill.operators import spam, stems, studies
-from lexmill.operators.linear import LinearModel
+from lexmill.operators.linear import N_FEATURES, LinearModel
 from lexmill.operators.studies import Trial
 from lexmill.plans.job import TOP_K, Data, Job, Output
 from lexmill.sources import mail
@@ -56,7 +56,7 @@ def nb_fit(
 def nb_predict(spark: SparkSession, data: Data, *, output: Output = None) -> DataFrame:
     """Score and store every email with the stored model, which is trained only if there is none."""
     job = Job(spark, data, output)
-    documents = job.mail_words(job.spread_table("emails").drop("label"))
+    documents = materialize(job.mail_words(job.spread_table("emails").drop("label")))
     store = job.store("predictions")
     store.replace(predictions=spam.predict(job.stored_spam_model(), documents))
     return store.read("predictions")
@@ -232,12 +232,13 @@ def linear_spam_classifier(
     data: Data,
     *,
     output: Output = None,
+    n_features: int = N_FEATURES,
     train_percent: int = TRAIN_PERCENT,
     seed: int = SEED,
 ) -> DataFrame:
     """Store a logistic model over TF-IDF weights, and score the held-out mail with it."""
     job = Job(spark, data, output)
-    model = LinearModel.fit(job.training_mail(train_percent, seed))
+    model = LinearModel.fit(job.training_mail(train_percent, seed), n_features)
     stored = model.save(job.store("linear_spam_model"))
     return stored.predict(job.held_out_mail(train_percent, seed))
 

@@ -123,6 +123,13 @@ def test_the_linear_model_ignores_word_order_and_scores_empty_mail(spark):
     assert empty.spam_probability == pytest.approx(1 / (1 + math.exp(-model.intercept)))
 
 
+def test_the_linear_model_learns_from_stems_that_only_one_email_holds(spark):
+    training = [(("spam", "ham")[i % 2], f"hello there rare{i}") for i in range(20)]
+    model = LinearModel.fit(documents(spark, training))
+    messages = [(label, text.split()[-1]) for label, text in training]
+    assert all(r.prediction == r.label for r in model.predict(documents(spark, messages)).collect())
+
+
 def test_the_linear_model_needs_both_classes(spark, only_spam_trains, empty_data):
     assert mail.linear_spam_classifier(spark, only_spam_trains).collect() == []
     assert mail.linear_spam_classifier(spark, empty_data).collect() == []
