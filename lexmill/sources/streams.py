@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
 from lexmill.sources import feed, tables
+from lexmill.storage import files
 from lexmill.storage.store import TableStore
 
 BATCHES = 3
@@ -19,22 +20,32 @@ def load_stream(
 ) -> DataFrame:
     """One input table as a stream that brings its present rows in about ``batches`` batches.
 
-    A streaming DataFrame is taken as it is. A folder of saved responses, or a Parquet folder with
-    enough files, is followed in place, so a later run picks up the files that were added since.
-    Any other source is copied once into ``inbox`` as several files, and that copy is replayed.
+    A streaming DataFrame is taken as it is. A Parquet folder or a folder of saved responses is
+    followed in place, however many files it has, so a later run picks up those added since.
+
+    Any other source is copied once into ``inbox`` as several files, and that copy is replayed. Its
+    rows are numbered as a whole, so if its files have grown since, resuming raises an error.
     """
     if batches < 1:
         raise ValueError(f"batches must be at least 1, not {batches}")
+    source = tables.locate(data, table)
+    is_path = isinstance(source, str)
     if inbox.is_empty:
-        source, rows = tables.locate(data, table), tables.load(spark, data, table)
+        rows = tables.load(spark, data, table)
         if rows.isStreaming:
             return rows
-        if tables.is_parquet(source):
-            if len(rows.inputFiles()) >= max(batches, 2):
+        if is_path and files.is_folder(spark, source):
+            if tables.is_parquet(source):
                 return _reader(rows, batches).schema(rows.schema).parquet(source)
-        elif table == "feed_pages" and isinstance(source, str):
-            return feed.stream_responses(_reader(rows, batches), source)
-        inbox.replace(rows=rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
+            if table == "feed_pages":
+                return feed.stream_responses(_reader(rows, batches), source)
+        with inbox.replacing(extent=files.extent(spark, source) if is_path else None) as write:
+            write("rows", rows.repartition(batches * max(rows.rdd.getNumPartitions(), 1)))
+    elif is_path and inbox.facts.get("extent") != files.extent(spark, source):
+        raise ValueError(
+            f"{source} has changed since this stream copied it. Only a Parquet folder or a folder"
+            " of saved responses can grow; start any other input again with a new output."
+        )
     rows, (folder,) = inbox.read("rows"), inbox.folders("rows")
     return _reader(rows, batches).schema(rows.schema).parquet(folder)
 

@@ -11,6 +11,20 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether there is a folder at the path."""
+    file_system, location = locate(spark, path)
+    return file_system.isDirectory(location)
+
+
+def extent(spark: SparkSession, pattern: str) -> list[int]:
+    """The number of files at or under a path or glob, and their bytes."""
+    file_system, location = locate(spark, pattern)
+    matches = file_system.globStatus(location) or []
+    summaries = [file_system.getContentSummary(status.getPath()) for status in matches]
+    return [sum(s.getFileCount() for s in summaries), sum(s.getLength() for s in summaries)]
+
+
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The names inside a folder, or none if it does not exist."""
     file_system, location = locate(spark, folder)

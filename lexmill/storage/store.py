@@ -17,7 +17,7 @@ from dataclasses import dataclass, field
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -28,6 +28,10 @@ Write = Callable[[str, DataFrame], DataFrame]
 
 COMPACT_EVERY = 16
 
+# A keyed table has this many buckets for each batch that a commit covers, up to the limit.
+BUCKETS_PER_BATCH = 16
+_MAX_BUCKETS = 2**16
+
 _MANIFEST_NAME = re.compile(r"(?P<name>(?P<first>\d+)-(?P<last>\d+)-\w+)\.json")
 
 
@@ -45,6 +49,10 @@ class _Commit:
     facts: dict[str, Any] = field(default_factory=dict)
     schemas: dict[str, dict] = field(default_factory=dict)
 
+    @property
+    def n_buckets(self) -> int:
+        return min(BUCKETS_PER_BATCH << (self.last - self.first).bit_length(), _MAX_BUCKETS)
+
 
 class TableStore:
     """A folder of named tables with one writer at a time.
@@ -52,12 +60,22 @@ class TableStore:
     Either :meth:`replace` the whole content, or :meth:`append` numbered batches. ``merges`` says
     how the rows of several batches combine, by table. A merge must keep the table's columns and be
     associative, like a sum or a maximum. A table without one is the plain union of its batches.
+
+    ``keys`` names a column by table. Such a table is stored in hash buckets of it, for
+    :meth:`read_for`.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, merges: Mapping[str, Merge] | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        folder: str,
+        merges: Mapping[str, Merge] | None = None,
+        keys: Mapping[str, str] | None = None,
+    ):
         self.spark = spark
         self.folder = str(folder).rstrip("/")
         self._merges = dict(merges or {})
+        self._keys = dict(keys or {})
         self._live = [self._with_manifest(commit) for commit in _cover(self._list_commits())]
 
     @property
@@ -73,7 +91,7 @@ class TableStore:
     @property
     def facts(self) -> dict[str, Any]:
         """The small values that were stored with the current content."""
-        return self._live[0].facts if self._live else {}
+        return self._live[-1].facts if self._live else {}
 
     @property
     def tables(self) -> list[str]:
@@ -84,9 +102,20 @@ class TableStore:
         """The current content of a table."""
         return self._merged(table, self._live)
 
-    def read_unmerged(self, table: str) -> DataFrame:
-        """A table's rows as the batches left them, for a caller who filters before merging."""
-        return self._scan(table, self._live)
+    def read_latest(self, table: str) -> DataFrame:
+        """A table that every commit writes whole."""
+        return self._scan(table, self._live[-1:])
+
+    def read_for(self, table: str, wanted: DataFrame) -> DataFrame:
+        """The unmerged rows of a keyed table's buckets that hold a key of ``wanted``."""
+        touched = wanted.select(self._bucket(table, _MAX_BUCKETS)).distinct().collect()
+        folders = []
+        for commit in self._live:
+            folder = self._folder(table, commit)
+            names = {f"bucket={row.bucket % commit.n_buckets}" for row in touched}
+            present = names.intersection(files.list_names(self.spark, folder)) if names else ()
+            folders += [f"{folder}/{name}" for name in sorted(present)]
+        return self._scan(table, self._live, folders)
 
     def folders(self, table: str) -> list[str]:
         """The folders that make up a table now."""
@@ -114,6 +143,10 @@ class TableStore:
         """
         return self._committing(0, self.next_batch, facts)
 
+    def appending(self, **facts: Any) -> AbstractContextManager[Write]:
+        """Like :meth:`replacing`, but the tables are added as the next batch, never compacted."""
+        return self._committing(self.next_batch, self.next_batch, facts)
+
     def append(self, batch: int, tables: Mapping[str, DataFrame]) -> None:
         """Add one batch to the tables. A batch number that is already committed is ignored."""
         if batch < self.next_batch:
@@ -146,7 +179,11 @@ class TableStore:
         commit = _Commit(f"{first:08d}-{last:08d}-{uuid.uuid4().hex[:12]}", first, last, facts)
 
         def write(table: str, rows: DataFrame) -> DataFrame:
-            rows.write.parquet(self._folder(table, commit))
+            writer = rows.write
+            if table in self._keys:
+                bucketed = rows.select("*", self._bucket(table, commit.n_buckets))
+                writer = bucketed.hint("rebalance", "bucket").write.partitionBy("bucket")
+            writer.parquet(self._folder(table, commit))
             commit.schemas[table] = rows.schema.jsonValue()
             return self._scan(table, [commit])
 
@@ -168,12 +205,18 @@ class TableStore:
         rows = self._scan(table, commits)
         return self._merges[table](rows) if table in self._merges else rows
 
-    def _scan(self, table: str, commits: list[_Commit]) -> DataFrame:
+    def _scan(
+        self, table: str, commits: list[_Commit], folders: list[str] | None = None
+    ) -> DataFrame:
         if not commits:
             raise EmptyStoreError(f"Nothing has been committed to {self.folder} yet.")
         schema = StructType.fromJson(commits[-1].schemas[table])
-        folders = [self._folder(table, commit) for commit in commits]
-        return self.spark.read.schema(schema).parquet(*folders)
+        if folders is None:
+            folders = [self._folder(table, commit) for commit in commits if table in commit.schemas]
+        return self.spark.read.schema(schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _bucket(self, table: str, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(self._keys[table]), F.lit(n_buckets)).alias("bucket")
 
     def _folder(self, table: str, commit: _Commit) -> str:
         return f"{self.folder}/{table}/{commit.name}"

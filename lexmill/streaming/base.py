@@ -7,7 +7,7 @@ import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import cached_property
 from typing import Any, ClassVar
 
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from lexmill.storage.scratch import is_single_machine, materialize, shared_folder
+from lexmill.storage.scratch import materialize, scratch_folder, shared_folder
 from lexmill.storage.store import Merge, TableStore
 
 # Late input always counts, so the keys seen so far cannot expire. Unless the session says
@@ -45,11 +45,12 @@ class StreamJob(ABC):
     folder: str | os.PathLike
 
     merges: ClassVar[Mapping[str, Merge]] = {}
+    keys: ClassVar[Mapping[str, str]] = {}
 
     @cached_property
     def store(self) -> TableStore:
         """The job's tables."""
-        return TableStore(self.spark, f"{self.folder}/tables", self.merges)
+        return TableStore(self.spark, f"{self.folder}/tables", self.merges, self.keys)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         """The streaming part of the work, which may keep state."""
@@ -75,18 +76,18 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.folder}/checkpoint")
             .trigger(**(trigger or {"availableNow": True}))
         )
-        settings = dict(STATE_SETTINGS)
-        if is_single_machine(self.spark):
-            # State partitions are never coalesced, and each of them is committed in every batch.
-            cores = self.spark.sparkContext.defaultParallelism
-            settings["spark.sql.shuffle.partitions"] = str(cores)
-        with _STARTING, _defaults(stream.sparkSession, settings):
+        with _STARTING, _defaults(stream.sparkSession, STATE_SETTINGS):
             return writer.start()
 
     def run(self, stream: DataFrame) -> DataFrame:
         """Catch up with the input and return the :meth:`result`."""
         self.start(stream).awaitTermination()
-        return self.result()
+        if not self.store.is_empty:
+            return self.result()
+        # Nothing has arrived yet. An empty batch into a store of its own gives the right columns.
+        blank = replace(self, folder=scratch_folder(self.spark))
+        blank._apply(self.spark.createDataFrame([], self.prepare(stream).schema), 0)
+        return blank.result()
 
     def _apply(self, batch: DataFrame, batch_id: int) -> None:
         if not 0 <= self.store.next_batch - batch_id <= 1:

@@ -18,7 +18,7 @@ from lexmill.functions.text import or_empty, search_terms
 from lexmill.functions.times import HOUR_MICROS, utc_date, utc_hour
 from lexmill.operators import articles, names
 from lexmill.operators.articles import KEYWORD, LANGUAGE
-from lexmill.relational.joins import Lookup
+from lexmill.relational.joins import Lookup, lookup, shuffled, sized
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore, summed_by
@@ -27,6 +27,8 @@ from lexmill.streaming.base import StreamJob, first_arrivals
 MAX_DELAY_HOURS = 48
 WINDOW_HOURS = 6
 
+_ARTICLE_DAY = ["article_id", "day"]
+
 
 @dataclass(kw_only=True)
 class NewsStream(StreamJob):
@@ -41,7 +43,7 @@ class NewsStream(StreamJob):
     def _new_texts(self, pages: DataFrame) -> DataFrame:
         """Each distinct text of each article, once. The state holds digests, not texts."""
         texts = self._deliveries(pages).where(F.col("text").isNotNull())
-        digests = texts.select("article_id", F.unhex(F.sha2("text", 256)).alias("digest"), "text")
+        digests = texts.select("article_id", _digest().alias("digest"), "text")
         return first_arrivals(digests, ["article_id", "digest"]).select("text")
 
 
@@ -89,12 +91,14 @@ class TermCounts(NewsStream):
 class TopNames(NewsStream):
     """Keeps the ``k`` most frequent proper nouns over all distinct article texts.
 
-    All spellings are counted, because later texts can make or unmake a proper noun.
+    All spellings are counted, because later texts can make or unmake a proper noun. A batch judges
+    only the words that it holds, and stores by how much that changes the counts of ``proper`` ones.
     """
 
     k: int
 
-    merges = {"spellings": summed_by("term")}
+    merges = {"spellings": summed_by("word", "term"), "proper": summed_by("term")}
+    keys = {"spellings": "word"}
 
     @cached_property
     def _top(self) -> TableStore:
@@ -104,10 +108,18 @@ class TopNames(NewsStream):
         return self._new_texts(stream)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        return {"spellings": names.count_spellings(batch)}
+        added = materialize(names.count_spellings(batch).select(F.lower("term").alias("word"), "*"))
+        earlier, merged = added.limit(0), self.merges["spellings"]
+        if not self.store.is_empty:
+            stored = self.store.read_for("spellings", added)
+            earlier = materialize(merged(stored.join(sized(added.select("word")), "word", "semi")))
+        before = names.proper_nouns(earlier, self.stop_words).withColumn("n", -F.col("n"))
+        after = names.proper_nouns(merged(earlier.unionByName(added)), self.stop_words)
+        changed = self.merges["proper"](after.unionByName(before)).where("n != 0")
+        return {"spellings": added, "proper": changed}
 
     def publish(self) -> None:
-        proper = names.proper_nouns(self.store.read("spellings"), self.stop_words)
+        proper = self.store.read("proper").where("n > 0")
         self._top.replace(names=names.top_terms(proper, self.k))
 
     def result(self) -> DataFrame:
@@ -120,31 +132,49 @@ class DailyTermCounts(NewsStream):
 
     A delivery counts if it was fetched at most ``max_delay_hours`` after its publication and not
     before it. All others go to the ``not_on_time`` table.
+
+    The state has a key for each distinct text, and one that marks its article as seen on that day.
+    Only for a revised article are the terms that it has already been ``counted`` for looked up.
     """
 
     max_delay_hours: int = MAX_DELAY_HOURS
 
     merges = {"counts": summed_by("day", "term")}
+    keys = {"counted": "article_id"}
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """One stream of two kinds of row: an article's term on a day, or a ``stray`` delivery."""
+        """One stream of three kinds of row: a text, a ``stray`` delivery, or an article's mark."""
         delay = F.unix_micros("fetched_at") - F.unix_micros("published_at")
         on_time = delay.between(0, self.max_delay_hours * HOUR_MICROS).eqNullSafe(True)
-        terms = F.when(on_time, F.array_distinct(search_terms("text", self.stop_words)))
-        rows = self._deliveries(stream).select(
+        kinds = F.when(on_time, F.lit(["text", "mark"])).otherwise(F.lit(["stray"]))
+        is_text = F.col("kind") == "text"
+        rows = self._deliveries(stream).withColumn("kind", F.explode(kinds))
+        rows = rows.select(
+            "kind",
             "article_id",
             utc_date("published_at").alias("day"),
-            F.explode_outer(terms).alias("term"),
+            F.when(is_text, _digest()).alias("digest"),
+            F.when(is_text, F.col("text")).alias("text"),
             F.when(~on_time, F.concat_ws("/", "page_id", "pos")).alias("stray_id"),
             F.when(~on_time, F.struct(*feed.DELIVERY_COLUMNS)).alias("stray"),
         )
-        return first_arrivals(rows, ["article_id", "day", "term", "stray_id"])
+        return first_arrivals(rows, ["kind", *_ARTICLE_DAY, "digest", "stray_id"])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        counts = batch.where(F.col("term").isNotNull()).groupBy("day", "term").count()
+        texts = batch.where("kind = 'text'")
+        terms = F.explode(F.array_distinct(search_terms("text", self.stop_words))).alias("term")
+        new = texts.select(*_ARTICLE_DAY, terms).distinct()
+        if not self.store.is_empty:
+            marks = batch.where("kind = 'mark'").select(*_ARTICLE_DAY)
+            seen = texts.select(*_ARTICLE_DAY).distinct()
+            revised = materialize(seen.join(shuffled(marks), _ARTICLE_DAY, "anti"))
+            counted = lookup(self.store.read_for("counted", revised), revised, _ARTICLE_DAY, "semi")
+            new = new.join(shuffled(counted), new.columns, "anti")
+        new = materialize(new)
         return {
-            "counts": counts.withColumnRenamed("count", "n_articles"),
-            "not_on_time": batch.where(F.col("stray_id").isNotNull()).select("stray.*"),
+            "counts": new.groupBy("day", "term").agg(F.count("*").alias("n_articles")),
+            "counted": new,
+            "not_on_time": batch.where("kind = 'stray'").select("stray.*"),
         }
 
     def result(self) -> DataFrame:
@@ -257,3 +287,7 @@ class FeedHealth(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.read("hours")
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2("text", 256))

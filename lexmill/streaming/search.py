@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from lexmill.operators.corpus import Corpus
 from lexmill.operators.index import SearchIndex, with_idf
 from lexmill.operators.search import answer_queries
-from lexmill.relational.joins import lookup, sized
+from lexmill.relational.joins import lookup, shuffled, sized
 from lexmill.sources import movies
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import summed_by
-from lexmill.streaming.base import StreamJob
+from lexmill.streaming.base import StreamJob, first_arrivals
 
 
 @dataclass(kw_only=True)
@@ -38,7 +38,8 @@ class QueryAnswers(StreamJob):
 class PlotIndexer(StreamJob):
     """Keeps term counts per movie, term statistics and the movie count as plot lines arrive.
 
-    Earlier counts are only consulted for movies that a batch continues.
+    The stream's state knows which movies are new. Earlier counts are only consulted for the others,
+    and only in their buckets.
     """
 
     stop_words: Collection[str]
@@ -48,15 +49,21 @@ class PlotIndexer(StreamJob):
         "terms": summed_by("term"),
         "corpus": summed_by(),
     }
+    keys = {"counts": "doc_id"}
+
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """One stream of two kinds of row: a line, or the ``doc_id`` of a movie not seen before."""
+        new_movies = first_arrivals(movies.plot_texts(stream).select("doc_id"), ["doc_id"])
+        return stream.unionByName(new_movies, allowMissingColumns=True)
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        corpus = Corpus.from_texts(movies.plot_texts(batch), self.stop_words)
+        lines = batch.where("doc_id IS NULL").drop("doc_id")
+        new_movies = batch.where("doc_id IS NOT NULL").select("doc_id")
+        corpus = Corpus.from_texts(movies.plot_texts(lines), self.stop_words)
         counts = corpus.counts.drop("n_terms")
-        new_movies, marked = corpus.doc_ids, counts.withColumn("known", F.lit(None))
+        marked = counts.withColumn("known", F.lit(None))
         if not self.store.is_empty:
-            stored_movies = self.store.read("movies")
-            continued = materialize(stored_movies.join(sized(corpus.doc_ids), "doc_id", "semi"))
-            new_movies = new_movies.join(sized(continued), "doc_id", "anti")
+            continued = materialize(corpus.doc_ids.join(shuffled(new_movies), "doc_id", "anti"))
             marked = counts.join(sized(self._postings_of(continued)), ["doc_id", "term"], "left")
         terms = marked.groupBy("term").agg(
             F.sum("n").alias("n"), F.count_if(F.isnull("known")).alias("df")
@@ -66,7 +73,7 @@ class PlotIndexer(StreamJob):
             "terms": terms,
             "movies": new_movies,
             "corpus": new_movies.agg(F.count("*").alias("n_movies")),
-            "rejected_lines": movies.rejected(movies.parse_plot_lines(batch)),
+            "rejected_lines": movies.rejected(movies.parse_plot_lines(lines)),
         }
 
     def result(self) -> DataFrame:
@@ -74,6 +81,6 @@ class PlotIndexer(StreamJob):
         return with_idf(self.store.read("terms"), self.store.read("corpus").scalar())
 
     def _postings_of(self, doc_ids: DataFrame) -> DataFrame:
-        postings = self.store.read_unmerged("counts").select("doc_id", "term")
+        postings = self.store.read_for("counts", doc_ids).select("doc_id", "term")
         earlier = lookup(postings, doc_ids, "doc_id", "semi").distinct()
         return materialize(earlier.withColumn("known", F.lit(True)))

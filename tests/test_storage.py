@@ -5,7 +5,7 @@ from unittest.mock import Mock
 
 import pytest
 
-from lexmill.storage import scratch, store
+from lexmill.storage import files, scratch, store
 from lexmill.storage.store import EmptyStoreError, TableStore, summed_by
 from tests.support import rows_of, settings
 
@@ -64,6 +64,25 @@ def test_batches_count_once_and_are_compacted(spark, tmp_path, monkeypatch):
     assert len(reopened.folders("log")) == 3
 
 
+def test_a_keyed_table_is_read_only_in_the_buckets_that_are_wanted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store, "COMPACT_EVERY", 2)
+    keyed = TableStore(spark, tmp_path, keys={"rows": "id"})
+    for batch in range(3):
+        keyed.append(batch, {"rows": spark.range(400)})
+    found = rows_of(keyed.read_for("rows", spark.range(7, 8)))
+    assert found.count((7,)) == 3
+    assert len(found) < keyed.read("rows").count() / 10 == 120
+    assert keyed.read_for("rows", spark.range(0)).collect() == []
+
+
+def test_a_scratch_folder_goes_at_the_end_of_its_block_and_nothing_else(spark):
+    lasting = scratch.materialize_as_table(spark.range(2))
+    with scratch.Scratch(spark) as folder:
+        (path,) = folder.table(spark.range(3, numPartitions=1)).inputFiles()
+    assert not files.exists(spark, path)
+    assert lasting.count() == 2
+
+
 def test_scratch_tables_go_where_the_session_says(spark, tmp_path):
     scratch.shared_folder(spark)
     with settings(spark, {"spark.sql.legacy.setCommandRejectsSparkCoreConfs": "false"}):

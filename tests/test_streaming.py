@@ -2,8 +2,10 @@
 
 import os
 import shutil
+from concurrent.futures import ThreadPoolExecutor
 from itertools import count
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -30,6 +32,13 @@ STREAMS = {
     streams.stream_nb_update: streams_sql.MODEL_OF_ALL_MAIL,
 }
 
+STREAMED_TABLES = {
+    streams.stream_search: "search_queries",
+    streams.stream_index_plots: "plot_lines",
+    streams.stream_spam_filter: "emails",
+    streams.stream_nb_update: "emails",
+}
+
 
 @pytest.mark.parametrize("job", STREAMS)
 def test_stops_just_before_and_just_after_a_commit(spark, awkward_data, tmp_path, monkeypatch, job):
@@ -50,6 +59,47 @@ def test_stops_just_before_and_just_after_a_commit(spark, awkward_data, tmp_path
     assert next(commits) == 5
 
 
+@pytest.fixture(scope="module")
+def grown(spark, awkward_data, tmp_path_factory):
+    """Every job's result after its folder started with 0, 1 or 2 files, grew, and was resumed."""
+
+    def grow(job, n_first, root):
+        table = STREAMED_TABLES.get(job, "feed_pages")
+        data = {name: f"{awkward_data}/{name}.parquet" for name in awkward.SCHEMAS}
+        rows, data[table] = pq.read_table(data[table]), root / f"{table}.parquet"
+        data[table].mkdir()
+        if job is streams.stream_spam_filter:
+            Job(spark, awkward_data, root / "out").stored_spam_model()
+        for arrivals in (range(n_first), range(n_first, 4)):
+            for part in arrivals:
+                pq.write_table(rows[part::4], data[table] / f"{part}.parquet")
+            result = job(spark, data, output=root / "out").toArrow()
+            assert arrivals or len(result) == 0
+        return result
+
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            job: pool.submit(grow, job, number % 3, tmp_path_factory.mktemp("growing"))
+            for number, job in enumerate(STREAMS)
+        }
+
+
+@pytest.mark.parametrize("job", STREAMS)
+def test_a_folder_that_starts_nearly_empty_and_grows_equals_a_fresh_run(grown, awkward_data, job):
+    assert_matches_sql(grown[job].result(), STREAMS[job], awkward_data)
+
+
+def test_a_folder_of_raw_files_that_has_grown_is_refused(spark, tmp_path):
+    (tmp_path / "mail").mkdir()
+    data = {"emails": tmp_path / "mail"}
+    (tmp_path / "mail/a.csv").write_text("label,text\nSpam,cash\n")
+    for _ in range(2):
+        assert streams.stream_nb_update(spark, data, output=tmp_path / "out").count() == 1
+    (tmp_path / "mail/b.csv").write_text("label,text\nHam,lunch\n")
+    with pytest.raises(ValueError, match="has changed"):
+        streams.stream_nb_update(spark, data, output=tmp_path / "out")
+
+
 def test_a_live_folder_is_followed_across_runs(spark, awkward_data, tmp_path):
     pages, landing = Job(spark, awkward_data).table("feed_pages"), str(tmp_path / "feed.parquet")
     data = {"feed_pages": landing, "stop_words": f"{awkward_data}/stop_words.parquet"}
