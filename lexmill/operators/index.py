@@ -16,7 +16,10 @@ from lexmill.limits import TERM_RANGE_DOCUMENTS
 from lexmill.operators.corpus import COUNT_COLUMNS, Corpus
 from lexmill.relational.joins import fits_broadcast, lookup, narrowed, shuffled
 from lexmill.storage.scratch import materialize
-from lexmill.storage.store import TableStore
+from lexmill.storage.store import TableStore, summed_by
+
+# The table of edited documents, which an index has from its first edit on.
+VERSIONS = "versions"
 
 
 def term_frequency() -> Column:
@@ -116,11 +119,33 @@ class SearchIndex:
 
 
 class StoredIndex(SearchIndex):
-    """An index whose tables are all read from a store."""
+    """An index whose tables are all read from a store.
+
+    Edits are stored as changes, each batch under the number of its ``edition``. Postings from
+    before a document's latest edition are skipped, and weights are then derived on reading.
+    """
 
     def __init__(self, store: TableStore):
-        self.postings = store.read("postings")
-        self.terms = store.read("terms")
-        self.documents = store.read("documents")
-        doc_ids, counts = self.documents.select("doc_id"), self.postings.select(*COUNT_COLUMNS)
-        super().__init__(Corpus(doc_ids, counts, store.facts["n_documents"]))
+        self.documents = store.read_latest("documents")
+        postings, terms = store.read("postings"), store.read("terms")
+        n_documents = store.facts["n_documents"]
+        if "edition" in postings.columns:
+            editions = store.read(VERSIONS).groupBy("doc_id").agg(F.max("edition").alias("latest"))
+            editions = materialize(editions.where("latest IS NOT NULL"))
+            postings = lookup(postings, editions, "doc_id", "left", self.postings_per_document)
+            postings = postings.where("edition <=> latest")
+            self.terms = summed_terms(terms, n_documents)
+        else:
+            self.postings, self.terms = postings, terms
+        counts = postings.select(*COUNT_COLUMNS)
+        super().__init__(Corpus(self.documents.select("doc_id"), counts, n_documents))
+
+    @property
+    def postings_per_document(self) -> DataFrame:
+        """``(doc_id, n)``, the traffic of a join of the postings on their document."""
+        return self.documents.select("doc_id", F.col("n_distinct").alias("n"))
+
+
+def summed_terms(changes: DataFrame, n_documents: int) -> DataFrame:
+    """``(term, df, idf)`` from rows of ``(term, df)`` that may be negative."""
+    return with_idf(summed_by("term")(changes.select("term", "df")).where("df > 0"), n_documents)

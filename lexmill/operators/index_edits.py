@@ -7,22 +7,28 @@ edit of every document, deletes included, so edits may come in any order and any
 from __future__ import annotations
 
 from collections.abc import Collection
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.operators.corpus import Corpus
-from lexmill.operators.index import SearchIndex, StoredIndex
+from lexmill.functions.text import search_terms
+from lexmill.operators.corpus import Corpus, count_within_rows
+from lexmill.operators.index import (
+    VERSIONS,
+    SearchIndex,
+    StoredIndex,
+    document_statistics,
+    summed_terms,
+)
 from lexmill.relational.joins import Lookup, shuffled
 from lexmill.relational.ranking import top_per_group
 from lexmill.storage.scratch import materialize
-from lexmill.storage.store import TableStore
+from lexmill.storage.store import COMPACT_EVERY, TableStore, summed_by
 
 PUT = "put"
 DELETE = "delete"
 
-_VERSIONS = "versions"
-
 
 def is_valid_edit(doc_id: str = "doc_id") -> Column:
     """Whether an edit names a document and a known kind. Never null."""
@@ -32,28 +38,40 @@ def is_valid_edit(doc_id: str = "doc_id") -> Column:
 def apply_edits(store: TableStore, edits: DataFrame, stop_words: Collection[str]) -> StoredIndex:
     """Bring the stored index up to date with a batch of edits, in one commit.
 
-    Only the new texts are tokenized. All other counts come from the store and get new weights,
-    since every weight depends on the number of documents. A batch without news writes nothing.
+    Only the new texts are tokenized, and only their postings are written. Document frequencies and
+    the number of documents change by difference. The norms depend on both, and take one scan of the
+    postings. A batch without news writes nothing. When batches have piled up, the index is written
+    afresh, without the postings that they made obsolete.
     """
-    index = StoredIndex(store)
-    latest = _latest_per_document(edits)
-    known = store.read(_VERSIONS) if _VERSIONS in store.tables else _versions(latest).limit(0)
+    index, news = StoredIndex(store), _latest_per_document(edits)
+    known = store.read(VERSIONS) if VERSIONS in store.tables else news.limit(0)
+    applied = _newest_versions(known).withColumnRenamed("version", "applied")
     news = materialize(
-        latest.join(shuffled(known.withColumnRenamed("version", "applied")), "doc_id", "left")
-        .where(F.col("applied").isNull() | (F.col("version") > F.col("applied")))
-        .drop("applied")
+        news.join(shuffled(applied), "doc_id", "left").where("applied IS NULL OR version > applied")
     )
     if news.isEmpty():
         return index
 
-    traffic = index.documents.select("doc_id", F.col("n_distinct").alias("n"))
-    touched = Lookup(news.select("doc_id"), "doc_id", traffic)
-    added = Corpus.from_texts(news.where(F.col("kind") == PUT), stop_words)
-    doc_ids = materialize(touched.join(index.corpus.doc_ids, "anti").unionByName(added.doc_ids))
-    counts = touched.join(index.counts, "anti").unionByName(added.counts)
-    versions = touched.join(known, "anti").unionByName(_versions(news))
-    refreshed = SearchIndex(Corpus(doc_ids, counts, doc_ids.count()))
-    return refreshed.save(store, **{_VERSIONS: versions})
+    touched = Lookup(news.select("doc_id"), "doc_id", index.postings_per_document)
+    puts = news.where(F.col("kind") == PUT)
+    added = count_within_rows(puts, "doc_id", search_terms("text", stop_words))
+    doc_ids = touched.join(index.corpus.doc_ids, "anti").unionByName(puts.select("doc_id"))
+    counts = touched.join(index.counts, "anti").unionByName(added)
+    refreshed = SearchIndex(Corpus(doc_ids, counts, n_documents := doc_ids.count()))
+    if len(store.folders("postings")) >= COMPACT_EVERY:
+        versions = _newest_versions(known, news).withColumn("edition", F.lit(None).cast("int"))
+        return refreshed.save(store, **{VERSIONS: versions})
+
+    gone = touched.join(index.counts, "semi").selectExpr("term", "-1L AS df")
+    changes = summed_by("term")(added.selectExpr("term", "1L AS df").unionByName(gone))
+    edition = F.lit(store.next_batch)
+    with store.appending(n_documents=n_documents) as write:
+        write("postings", added.withColumn("edition", edition).sortWithinPartitions("term"))
+        write(VERSIONS, news.select("doc_id", "version", edition.alias("edition")))
+        changes = write("terms", changes.where("df != 0")).unionByName(index.terms.drop("idf"))
+        refreshed.terms = materialize(summed_terms(changes, n_documents))
+        write("documents", document_statistics(refreshed.postings, doc_ids))
+    return StoredIndex(store)
 
 
 def _latest_per_document(edits: DataFrame) -> DataFrame:
@@ -63,5 +81,6 @@ def _latest_per_document(edits: DataFrame) -> DataFrame:
     )
 
 
-def _versions(edits: DataFrame) -> DataFrame:
-    return edits.select("doc_id", "version")
+def _newest_versions(*tables: DataFrame) -> DataFrame:
+    versions = reduce(DataFrame.union, [table.select("doc_id", "version") for table in tables])
+    return versions.groupBy("doc_id").agg(F.max("version").alias("version"))

@@ -150,6 +150,23 @@ def test_edits_apply_in_any_order_and_only_once(spark, tmp_path):
     )
 
 
+def test_an_edit_writes_only_its_own_postings_until_batches_pile_up(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(index_edits, "COMPACT_EVERY", 3)
+    plots, written = dict(plot.split("\t") for plot in PLOTS), []
+    puts = [("2", "sea"), ("2", "war"), ("6", "sea"), ("1", "sun")]
+    for day, (movie, text) in enumerate(puts, 1):
+        edit = (day, datetime(2025, 3, day, tzinfo=timezone.utc), movie, "put", text)
+        data = catalogue(spark, plot_edits=[edit])
+        refreshed = search.refresh_search_index(spark, data, output=tmp_path, batches=1)
+        plots[movie] = text
+        rebuilt = Job(spark, catalogue(spark, list(map("\t".join, plots.items())))).plot_index()
+        assert_rows(refreshed, rows_of(rebuilt.postings.drop("n_terms")))
+        job = Job(spark, {}, tmp_path)
+        assert_rows(job.stored_plot_index().documents, rows_of(rebuilt.documents))
+        written.append(job.store(INDEX).read_latest("postings").count())
+    assert written == [1, 1, 9, 1]
+
+
 def test_greed_below_one_is_refused(spark):
     with pytest.raises(ValueError):
         search.approx_search(spark, catalogue(spark), greed=0.5)
