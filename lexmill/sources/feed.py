@@ -24,11 +24,10 @@ DELIVERY_COLUMNS = ["page_id", "pos", "fetched_at", "article_id", *ARTICLE_FIELD
 
 _FILE_SCHEMA = "path string, modificationTime timestamp_ltz, length bigint, content binary"
 
-# Spark's JSON parser stops after the first value and ignores whatever follows. Inside an envelope,
-# the closing marker is only reached if the body is exactly one value.
-_ENVELOPE_START = '{"values":['
-_ENVELOPE_END = '],"closed":true}'
-_ENVELOPE_SCHEMA = f"values array<{RESPONSE_SCHEMA}>, closed boolean, misfit string"
+# Spark's JSON parser stops after the first value and ignores whatever follows. So a body is parsed
+# between two seals, which only end up next to it if it is exactly one value. A seal holds the hash
+# of the body, which therefore cannot bring seals of its own.
+_ENVELOPE_SCHEMA = f"values array<{RESPONSE_SCHEMA}>, misfit string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -39,8 +38,8 @@ _STRICT_JSON = {
 def read_responses(spark: SparkSession, folder: str) -> DataFrame:
     """Pages from a folder with one response per file.
 
-    The id is the file's name if that is a number, else a hash of its path. The time of the fetch
-    is the file's modification time.
+    A file named like ``17.json`` has that number as its id, and any other a hash of its path. The
+    time of the fetch is the file's modification time.
     """
     return _as_pages(spark.read.format("binaryFile").load(folder))
 
@@ -60,14 +59,19 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 
     The last three are null on an unreadable page. Works on batches and streams.
     """
-    wrapped = F.concat(F.lit(_ENVELOPE_START), "body", F.lit(_ENVELOPE_END))
+    digest = F.xxhash64("body")
+    seal = F.concat(F.lit('{"totalResults":'), digest, F.lit("}"))
+    sealed = F.concat(F.lit('{"values":['), seal, F.lit(","), "body", F.lit(","), seal, F.lit("]}"))
     # Going through a generator keeps later filters from parsing the body again.
     parsed = pages.select(
-        "*", F.inline(F.array(F.from_json(wrapped, _ENVELOPE_SCHEMA, _STRICT_JSON)))
+        "*",
+        digest.alias("digest"),
+        F.inline(F.array(F.from_json(sealed, _ENVELOPE_SCHEMA, _STRICT_JSON))),
     )
-    response = F.get("values", 0)
+    opening, response, closing = (F.get("values", place) for place in range(3))
+    intact = (opening.totalResults == F.col("digest")) & (closing.totalResults == F.col("digest"))
     well_formed = F.col("misfit").isNull() | F.try_parse_json("body").isNotNull()
-    complete = F.col("closed") & (F.array_size("values") == 1) & response.isNotNull()
+    complete = intact & (F.array_size("values") == 3) & response.isNotNull()
     readable = (complete & well_formed).eqNullSafe(True)
     has_articles = response["status"].eqNullSafe("ok") & response["articles"].isNotNull()
     return parsed.select(
@@ -122,7 +126,7 @@ def page_summary(parsed_pages: DataFrame) -> DataFrame:
 
 
 def _as_pages(files: DataFrame) -> DataFrame:
-    number = F.substring_index(F.substring_index("path", "/", -1), ".", 1).try_cast("long")
+    number = F.regexp_extract("path", r"/(0|-?[1-9][0-9]*)\.json$", 1).try_cast("long")
     return files.select(
         F.coalesce(number, F.xxhash64("path")).alias("page_id"),
         F.col("modificationTime").alias("fetched_at"),

@@ -31,13 +31,14 @@ def read_mail_csv(spark: SparkSession, path: str) -> DataFrame:
 
     Empty fields become null. A record without an id gets its position among all records, with the
     files in name order and counting on from the highest given id, so equal messages stay apart.
+    Records end in LF or CRLF, so a CR at the very end of one is never part of its last field.
     Multi-line CSV cannot be split: spread a large mailbox over many files.
     """
     records = materialize(
         spark.read.csv(path, schema=CSV_SCHEMA, **CSV_OPTIONS).select(
             F.col("email_id").try_cast("long").alias("email_id"),
-            "label",
-            "text",
+            _without_line_end("label", "text", "email_id"),
+            _without_line_end("text", "email_id"),
             F.col("_metadata.file_path").alias("file"),
             F.monotonically_increasing_id().alias("serial"),
         )
@@ -66,6 +67,12 @@ def unlabeled(emails: DataFrame) -> DataFrame:
     return emails.where(class_label().isNull())
 
 
+def _without_line_end(field: str, *later_fields: str) -> Column:
+    is_last = F.coalesce(*later_fields).isNull()
+    stripped = F.nullif(F.regexp_replace(field, r"\r\z", ""), F.lit(""))
+    return F.when(is_last, stripped).otherwise(F.col(field)).alias(field)
+
+
 def _with_position(records: DataFrame) -> DataFrame:
     files = records.groupBy("file").agg(
         F.count("*").alias("n"), F.max("serial").alias("last_serial")

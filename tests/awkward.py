@@ -63,6 +63,8 @@ BROKEN_BODIES = [
     '{"status":"ok","articles":[]}{"status":"ok"}',
     '{"status":"ok","articles":[]},{"status":"ok"}',
     '[{"status":"ok","articles":[{"article_id":1}]}]',
+    '{"status":"ok","articles":[{"article_id":1}]}],"x":[1',
+    '{}],"values":[{},{"status":"ok","articles":[{"article_id":1}]}',
     "{'status':'ok','articles':[{'article_id':1}]}",
     '{"status":"ok","articles":[{"article_id":1,"text":"raw\ttab"}]}',
     ' \n{"status":"ok","articles":[null,{},{"article_id":9007199254740993}]}\n',
