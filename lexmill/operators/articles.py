@@ -14,10 +14,13 @@ from pyspark.sql import functions as F
 from lexmill.functions.numeric import best_first
 from lexmill.functions.text import search_terms, search_text
 from lexmill.functions.times import utc_date
-from lexmill.relational.joins import narrowed, shuffled
-from lexmill.relational.ranking import top_overall, top_per_group, with_rank
+from lexmill.operators.corpus import Corpus, count_within_rows
+from lexmill.operators.index import SearchIndex
+from lexmill.operators.search import QueryBatch, route_queries
+from lexmill.relational.joins import lookup, narrowed, shuffled
+from lexmill.relational.ranking import top_overall, top_per_group, with_rank, with_rank_per_group
 from lexmill.sources import feed
-from lexmill.storage.scratch import materialize
+from lexmill.storage.scratch import materialize, materialize_as_table
 from lexmill.storage.store import TableStore
 
 # The default search: the first hundred English articles on one keyword.
@@ -51,6 +54,17 @@ def filter_articles(
     return in_language(articles, language).where(mentions_keyword("text", keyword, stop_words))
 
 
+def with_only_matching_texts(parsed_pages: DataFrame, keyword: str, language: str) -> DataFrame:
+    """Blank the texts that cannot hold the keyword, and the good bodies, before a checkpoint."""
+
+    def reduced(article: Column) -> Column:
+        matches = (article.lang == language) & search_text(article.text).contains(_as_term(keyword))
+        return article.withField("text", F.when(matches, article.text))
+
+    pages = feed.without_good_bodies(parsed_pages)
+    return pages.withColumn("articles", F.transform("articles", reduced))
+
+
 def score_keyword(
     deliveries: DataFrame,
     keyword: str,
@@ -93,6 +107,45 @@ def result_page(matches: DataFrame, page: int, page_size: int) -> DataFrame:
     return leading.where(F.col("rank") > (page - 1) * page_size).withColumn("page", F.lit(page))
 
 
+def search_articles(
+    deliveries: DataFrame,
+    queries: DataFrame,
+    language: str,
+    stop_words: Collection[str],
+    page: int | None,
+    page_size: int,
+) -> DataFrame:
+    """``(query_id, mode, article_id, page, rank, score, title)`` for queries as they were typed.
+
+    The current articles of the language are searched like any corpus: by the weight of a single
+    word, or by cosine. All matches are laid out, unless only one ``page`` is asked for.
+    """
+    _check_page(1 if page is None else page, page_size)
+    is_kept = F.col("lang") == language
+    current = latest_versions(deliveries.withColumn("text", F.when(is_kept, F.col("text"))))
+    current = current.where(is_kept).selectExpr("article_id AS doc_id", "title", "text")
+    current = materialize_as_table(current)
+    counts = count_within_rows(current, "doc_id", search_terms("text", stop_words))
+    index = SearchIndex(Corpus(current.select("doc_id"), counts, current.count()))
+    scores = QueryBatch(index, route_queries(queries, stop_words)).routed_scores()
+
+    order = best_first("score", "doc_id")
+    if page is None:
+        ranked = with_rank_per_group(materialize(scores), "query_id", order)
+    else:
+        ranked = top_per_group(scores, "query_id", order, page * page_size)
+        ranked = materialize(ranked.where(F.col("rank") > (page - 1) * page_size))
+    return lookup(ranked, current.select("doc_id", "title"), "doc_id").select(
+        "query_id",
+        "mode",
+        F.col("doc_id").alias("article_id"),
+        F.ceil(F.col("rank") / page_size).alias("page"),
+        F.col("rank").cast("long"),
+        "score",
+        "title",
+    )
+
+
 def trending_terms(
     deliveries: DataFrame, language: str, stop_words: Collection[str], k: int
 ) -> DataFrame:

@@ -28,6 +28,7 @@ def write_snapshot(
     """Replace the stored snapshot by one page of the most relevant articles, and return it."""
     job = Job(spark, data, output)
     pages = feed.parse_pages(job.spread_table("feed_pages"))
+    pages = materialize(articles.with_only_matching_texts(pages, keyword, language))
     job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(pages)))
     fields = ["source", "title", "published_at", "text"]
     deliveries = feed.deliveries(pages)
@@ -60,6 +61,32 @@ def page_articles(
     )
 
 
+def search_news(
+    spark: SparkSession,
+    data: Data,
+    *,
+    output: Output = None,
+    query: str = "",
+    language: str = LANGUAGE,
+    page: int | None = None,
+    page_size: int = PAGE_SIZE,
+) -> DataFrame:
+    """Search the archive with free text, and lay out each query's matches as result pages.
+
+    The queries are ``search_queries``, or only ``query``, which gets the id 1. All pages are
+    returned, or only ``page``. Bad pages of the feed are set aside.
+    """
+    job = Job(spark, data, output)
+    pages = materialize(feed.without_good_bodies(feed.parse_pages(job.spread_table("feed_pages"))))
+    job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(pages)))
+    if query:
+        queries = spark.range(1, 2).toDF("query_id").withColumn("query", F.lit(query))
+    else:
+        queries = job.table("search_queries")
+    deliveries = feed.deliveries(pages)
+    return articles.search_articles(deliveries, queries, language, job.stop_words, page, page_size)
+
+
 def read_articles(spark: SparkSession, data: Data, *, output: Output = None) -> DataFrame:
     """One row per delivered article. Bad pages and articles without an id are set aside."""
     job = Job(spark, data, output)

@@ -1,6 +1,8 @@
 """The exact results of :mod:`lexmill.plans.news`, in DuckDB's SQL."""
 
 from lexmill.plans.common_sql import rank, statement, term_rows
+from lexmill.plans.movies_sql import OCCURRENCES, WEIGHTS
+from lexmill.plans.search_sql import QUERIES, QUERY_COSINES, QUERY_TERMS, ROUTED_SCORES
 
 DELIVERIES = r"""responses AS MATERIALIZED (
     SELECT DISTINCT page_id, fetched_at,
@@ -56,6 +58,21 @@ RESULT_PAGES = statement(
     "SELECT article_id, (rank + 99) // 100 AS page, rank, score, title FROM matches",
 )
 
+SEARCH_PAGES = statement(
+    DELIVERIES,
+    _LATEST,
+    "movies AS (SELECT article_id AS movie_id, title, text FROM latest WHERE lang = 'en')",
+    OCCURRENCES,
+    WEIGHTS,
+    QUERIES,
+    QUERY_TERMS,
+    QUERY_COSINES,
+    ROUTED_SCORES,
+    """SELECT query_id, mode, movie_id AS article_id, (rank::BIGINT + 99) // 100 AS page,
+       rank::BIGINT AS rank, score, title
+FROM routed JOIN movies USING (movie_id)""",
+)
+
 ALL_DELIVERIES = statement(DELIVERIES, "FROM deliveries")
 
 PAGE_SUMMARY = statement(

@@ -11,7 +11,7 @@ QUERIES = f"""queries AS (
 
 QUERY_TERMS = f"query_terms AS ({term_rows('queries', 'query_id')})"
 
-_COSINES = """query_counts AS (
+QUERY_COSINES = """query_counts AS (
     SELECT query_id, term, count(*) / sum(count(*)) OVER (PARTITION BY query_id) AS tf
     FROM query_terms GROUP BY query_id, term),
 vectors AS (
@@ -25,20 +25,22 @@ cosines AS (
     SELECT query_id, movie_id, n_shared, dot, dot / (norm * query_norm) AS score
     FROM dots JOIN norms USING (movie_id) WHERE norm * query_norm > 0)"""
 
-SCORING = (*INDEX, QUERIES, QUERY_TERMS, _COSINES)
+SCORING = (*INDEX, QUERIES, QUERY_TERMS, QUERY_COSINES)
 
 _RANK = rank("query_id", "round(score, 6) DESC, movie_id")
 
 _BEST = f"SELECT query_id, {_RANK}, movie_id, score FROM cosines QUALIFY rank <= 10"
 
-HITS = f"""lookups AS (
+ROUTED_SCORES = f"""lookups AS (
     SELECT query_id, min(term) AS term FROM query_terms GROUP BY query_id HAVING count(*) = 1),
-hits AS (
+routed AS (
     SELECT query_id, mode, {_RANK}, movie_id, score
     FROM (SELECT query_id, 'cosine' AS mode, movie_id, score FROM cosines
           UNION ALL SELECT query_id, 'term', movie_id, weight
           FROM lookups JOIN postings USING (term))
-    JOIN queries USING (query_id, mode) QUALIFY rank <= 10)"""
+    JOIN queries USING (query_id, mode))"""
+
+HITS = f"{ROUTED_SCORES},\nhits AS (FROM routed WHERE rank <= 10)"
 
 TITLE = f"coalesce(title, '{MISSING_TITLE}' || movie_id) AS title"
 
@@ -78,7 +80,7 @@ STEMMED_HITS = statement(
     "occurrences AS (SELECT movie_id, stem AS term FROM plot_words JOIN stems USING (term))",
     "query_terms AS (SELECT query_id, stem AS term FROM query_words JOIN stems USING (term))",
     WEIGHTS,
-    _COSINES,
+    QUERY_COSINES,
     _BEST,
 )
 
@@ -89,7 +91,7 @@ BOOK_HITS = statement(
     WEIGHTS,
     QUERIES,
     QUERY_TERMS,
-    _COSINES,
+    QUERY_COSINES,
     f"SELECT query_id, rank, movie_id AS book_id, score FROM ({_BEST})",
 )
 

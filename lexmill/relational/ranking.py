@@ -8,6 +8,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lexmill.relational.joins import lookup
 from lexmill.storage.scratch import materialize
 
 # Up to this k, every partition's best k rows are few enough to meet in one task.
@@ -45,6 +46,15 @@ def with_rank(rows: DataFrame, order: Sequence[Column], name: str = "rank") -> D
     return with_running_total(rows, order, F.lit(1), name)
 
 
+def with_rank_per_group(rows: DataFrame, group: str, order: Sequence[Column]) -> DataFrame:
+    """Number all rows of each group from 1 as ``rank``, however large a group is."""
+    ranked = materialize(with_rank(rows, [F.col(group), *order]))
+    groups = materialize(ranked.groupBy(group).agg(F.min("rank"), F.count("*")))
+    groups = groups.toDF(group, "_first", "n")
+    ranked = lookup(ranked, groups.drop("n"), group, traffic=groups)
+    return ranked.withColumn("rank", F.col("rank") - F.col("_first") + 1).drop("_first")
+
+
 def with_running_total(
     rows: DataFrame, order: Sequence[Column], amount: Column, name: str
 ) -> DataFrame:

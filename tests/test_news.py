@@ -7,7 +7,7 @@ from lexmill.operators.articles import ArticleTable
 from lexmill.plans import news, news_sql
 from lexmill.plans.job import Job
 from tests import awkward
-from tests.support import assert_matches_sql, rows_of
+from tests.support import assert_matches_sql, assert_rows, rows_of
 
 
 def test_any_one_page_equals_its_part_of_all_pages(spark, awkward_data):
@@ -18,6 +18,14 @@ def test_any_one_page_equals_its_part_of_all_pages(spark, awkward_data):
     assert sorted(row[2] for row in third) == list(range(15, 22))
 
 
+def test_a_free_text_search_of_one_word_agrees_with_the_keyword_pages(spark, awkward_data):
+    layout = {"language": "en", "page": 2, "page_size": 7}
+    found = news.search_news(spark, awkward_data, query=" Storm!", **layout)
+    pages = rows_of(news.page_articles(spark, awkward_data, keyword="storm", **layout))
+    assert len(pages) == 7
+    assert_rows(found, [(1, "term", *row) for row in pages])
+
+
 def test_a_snapshot_replaces_the_one_before(spark, awkward_data, tmp_path):
     job = Job(spark, awkward_data, tmp_path)
     french = news.write_snapshot(spark, awkward_data, output=tmp_path, language="fr", page_size=2)
