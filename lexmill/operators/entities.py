@@ -1,114 +1,120 @@
-"""Typing names as person, place or organization from the words around them.
+"""Typing names as person, place or organization, from cues that are learned from the corpus.
 
-No labeled data is needed. A title or head word inside a name settles its type. Otherwise, all of a
-name's mentions are pooled, and it takes the type whose cue words stand next to it significantly
-more often than next to names in general. Without such evidence it is a person, as most names are.
+Some names have a known type: a list gives it, or a title or head word inside the name does. A *cue*
+is a word next to a name, or a part of the name, that goes with the known types too unevenly to be
+chance. All other names are typed by Naive Bayes over their cues.
 """
 
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.numeric import total
-from lexmill.storage.scratch import materialize
-
-
-@dataclass(frozen=True)
-class EntityType:
-    """A type's share of all names, and its English cue words inside, before and after a name."""
-
-    name: str
-    prior: float
-    inside: str
-    before: str
-    after: str
-
-
-ENTITY_TYPES = (
-    EntityType(
-        "organization",
-        prior=0.1,
-        inside="academy agency association bank club college committee company corporation council"
-        " department foundation guild inc institute league ltd ministry party press society union"
-        " university",
-        before="the joined founded",
-        after="which its itself announced members",
-    ),
-    EntityType(
-        "place",
-        prior=0.2,
-        inside="avenue bay bridge castle city county forest harbour hill island lake lane mount"
-        " mountain park port river road sea square street town valley village",
-        before="in at into from through near towards across reached visited",
-        after="where there here",
-    ),
-    EntityType(
-        "person",
-        prior=0.7,
-        inside="aunt captain colonel doctor dr king lady lord madame miss mr mrs ms prince princess"
-        " professor queen sir uncle",
-        before="said asked cried replied told dear with",
-        after="said asked cried replied thought smiled who himself herself",
-    ),
-)
-DEFAULT_TYPE = "person"
-
-# How many times more often than average a name stands next to the cues of its own type.
-CUE_LIFT = 3.0
-
-
-def type_entities(runs: DataFrame) -> DataFrame:
-    """``(entity, entity_type, evidence, confidence, n, n_books)`` for every name.
-
-    ``runs`` comes from :func:`lexmill.operators.names.name_runs`. ``evidence`` says what decided:
-    the ``name`` itself, its ``context``, or the ``default`` for want of any cue.
+from lexmill.functions.numeric import stable_sum, total
+from lexmill.functions.text import strip
+from lexmill.relational.joins import lookup, shuffled
+from lexmill.storage.scratch import materialize, materialize_as_table
+
+# English titles and head words that settle the type of a name.
+HEAD_WORDS = {
+    "organization": "academy agency association bank club college committee company corporation"
+    " council department foundation guild inc institute league ltd ministry party press society"
+    " union university",
+    "place": "avenue bay bridge castle city county forest harbour hill island lake lane mount"
+    " mountain park port river road sea square street town valley village",
+    "person": "aunt captain colonel doctor dr king lady lord madame miss mr mrs ms prince princess"
+    " professor queen sir uncle",
+}
+TYPES = list(HEAD_WORDS)
+
+# The chi-square, at two degrees of freedom, that one word in twenty reaches by chance.
+_SIGNIFICANT = 6.0
+# A cue's counts are blended with those of so many average names.
+_SMOOTHING = 3.0
+
+
+def listed_types(entries: DataFrame) -> DataFrame:
+    """``(name, listed)`` from a hand-kept list of ``(name, label)``: each name's commonest type."""
+    entries = entries.select(strip("name").alias("name"), F.lower(strip("label")).alias("label"))
+    usable = entries.where(F.col("name").isNotNull() & F.col("label").isin(TYPES))
+    return usable.groupBy("name").agg(F.mode("label", deterministic=True).alias("listed"))
+
+
+def type_names(runs: DataFrame, listed: DataFrame | None = None) -> DataFrame:
+    """``(entity, entity_type, evidence, confidence)`` for every name.
+
+    ``runs`` comes from :func:`lexmill.operators.names.name_runs`, with the ``shelf`` of each book;
+    every shelf has its own cues. ``evidence`` says what decided: the ``list``, a head word in the
+    ``name``, its ``context``, or by ``default`` the commonest type, for want of any cue.
     """
-    kinds = [kind.name for kind in ENTITY_TYPES]
-    entities = materialize(
-        runs.groupBy("name", "book_id")
-        .agg(
-            F.count("*").alias("n"),
-            *[F.count_if(_has_context_cue(kind)).alias(kind.name) for kind in ENTITY_TYPES],
-        )
-        .groupBy("name")
-        .agg(F.count("*").alias("n_books"), *[F.sum(name).alias(name) for name in ["n", *kinds]])
-    )
-    totals = entities.agg(*[total(name).alias(name) for name in ["n", *kinds]]).first()
-    verdicts = F.array(
-        *[_verdict(kind, totals[kind.name] / max(totals.n, 1)) for kind in ENTITY_TYPES]
-    )
-    best = F.array_max("verdicts")
-    odds_against = sum(F.exp(F.col("verdicts")[i].score - best.score) for i in range(len(kinds)))
-    named = F.coalesce(*[F.when(_has_head_word(kind), kind.name) for kind in ENTITY_TYPES])
-    is_named = F.col("named").isNotNull()
-    return entities.withColumns({"verdicts": verdicts, "named": named}).select(
+    traits = materialize_as_table(runs.select("name", F.explode(_traits()).alias("cue")).distinct())
+    names = traits.groupBy("name").agg(F.count("*").alias("n"))
+    if listed is None:
+        names = names.withColumn("listed", F.lit(None).cast("string"))
+    else:
+        names = names.join(shuffled(listed), "name", "left")
+    by_head_word = [F.when(_has_head_word(kind), kind) for kind in TYPES]
+    names = materialize(names.withColumn("known", F.coalesce("listed", *by_head_word)))
+
+    known = names.where("known IS NOT NULL").select("name", "known")
+    cues = _learn_cues(lookup(traits, known, "name", traffic=names))
+    sums = [stable_sum(F.col(kind)).alias(kind) for kind in TYPES]
+    support = lookup(traits, cues, "cue").groupBy("name").agg(*sums)
+    sizes = known.agg(*_type_counts()).first()
+    scores = [F.zeroifnull(kind) + math.log(sizes[kind] + 1) for kind in TYPES]
+    # Of equal scores the last wins, so that a name is a person when nothing at all is known.
+    best = F.array_max(F.array(*[F.array(score, F.lit(i)) for i, score in enumerate(scores)]))
+    is_known = F.col("known").isNotNull()
+    confidence = 1 / sum(F.exp(score - best[0]) for score in scores)
+    return names.join(shuffled(support), "name", "left").select(
         F.col("name").alias("entity"),
-        F.coalesce("named", best.kind).alias("entity_type"),
-        F.when(is_named, "name").otherwise(best.evidence).alias("evidence"),
-        F.when(is_named, 1.0).otherwise(1 / odds_against).alias("confidence"),
-        "n",
-        "n_books",
+        F.coalesce("known", F.lit(TYPES)[best[1].cast("int")]).alias("entity_type"),
+        F.when(F.col("listed").isNotNull(), "list")
+        .when(is_known, "name")
+        .when(F.col(TYPES[0]).isNotNull(), "context")
+        .otherwise("default")
+        .alias("evidence"),
+        F.when(is_known, 1.0).otherwise(confidence).alias("confidence"),
     )
 
 
-def _has_context_cue(kind: EntityType) -> Column:
-    return F.lower("before").isin(kind.before.split()) | F.lower("after").isin(kind.after.split())
+def with_frequencies(typed: DataFrame, runs: DataFrame) -> DataFrame:
+    """The typed entities that occur in ``runs``, with their mentions ``n`` and ``n_books``."""
+    frequencies = (
+        runs.groupBy(F.col("name").alias("entity"), "book_id")
+        .agg(F.count("*").alias("n"))
+        .groupBy("entity")
+        .agg(F.sum("n").alias("n"), F.count("*").alias("n_books"))
+    )
+    return typed.join(shuffled(frequencies), "entity")
 
 
-def _has_head_word(kind: EntityType) -> Column:
-    return F.arrays_overlap(F.split(F.lower("name"), " "), F.split(F.lit(kind.inside), " "))
+def _traits() -> Column:
+    """What might be a cue in one mention: its neighbours, and the name's ending."""
+    sides = ("before", "after")
+    neighbours = [F.concat("shelf", F.lit(f" {side} "), F.lower(side)) for side in sides]
+    ending = F.concat(F.lit("ending "), F.substring("name", -3, 3))
+    return F.array_compact(F.array(*neighbours, ending))
 
 
-def _verdict(kind: EntityType, average_rate: float) -> Column:
-    """The log posterior of a type, with the cue count as Poisson at a lifted or an average rate."""
-    support = F.col(kind.name) * math.log(CUE_LIFT) - F.col("n") * average_rate * (CUE_LIFT - 1)
-    likelihood = F.greatest(support, F.lit(0.0)) if kind.name == DEFAULT_TYPE else support
-    return F.struct(
-        (math.log(kind.prior) + likelihood).alias("score"),
-        F.lit(kind.name).alias("kind"),
-        F.when(support > 0, "context").otherwise("default").alias("evidence"),
-    )
+def _has_head_word(kind: str) -> Column:
+    return F.arrays_overlap(F.split(F.lower("name"), " "), F.split(F.lit(HEAD_WORDS[kind]), " "))
+
+
+def _type_counts() -> list[Column]:
+    return [F.count_if(F.col("known") == kind).alias(kind) for kind in TYPES]
+
+
+def _learn_cues(known_traits: DataFrame) -> DataFrame:
+    """Each significant ``cue``, with the log of its lift for every type."""
+    counts = materialize(known_traits.groupBy("cue").agg(F.count("*").alias("n"), *_type_counts()))
+    totals = counts.agg(*[total(kind) + 1 for kind in TYPES]).first()
+    shares, n = {kind: size / sum(totals) for kind, size in zip(TYPES, totals)}, F.col("n")
+    chi_square = sum((F.col(kind) - n * share) ** 2 / (n * share) for kind, share in shares.items())
+    lifts = [
+        F.log((F.col(kind) / share + _SMOOTHING) / (n + _SMOOTHING)).alias(kind)
+        for kind, share in shares.items()
+    ]
+    return materialize(counts.where(chi_square >= _SIGNIFICANT).select("cue", *lifts))

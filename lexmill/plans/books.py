@@ -17,9 +17,8 @@ from lexmill.operators import entities, graph, names, tagger
 from lexmill.operators.names import FOOTER_LINES, HEADER_LINES
 from lexmill.operators.tagger import PROPER_NOUN, Tagger
 from lexmill.plans.job import TOP_K, Data, Job, Output
-from lexmill.relational.joins import lookup
-from lexmill.sources.tables import english_stop_words
-from lexmill.storage.scratch import materialize
+from lexmill.relational.joins import lookup, shuffled
+from lexmill.storage.scratch import materialize, materialize_as_table
 
 MENTION_COLUMNS = ["book_id", "line_no", "pos", "term"]
 
@@ -64,6 +63,11 @@ def materialize_mentions(
     return store.read("mentions")
 
 
+def count_mention_files(spark: SparkSession, data: Data, *, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most frequent lines of ``mentions``, a file or folder with one token per line."""
+    return names.top_terms(names.count_terms(Job(spark, data).table("mentions")), k)
+
+
 def trim_boilerplate(
     spark: SparkSession, data: Data, *, header: int = HEADER_LINES, footer: int = FOOTER_LINES
 ) -> DataFrame:
@@ -113,10 +117,37 @@ def typed_named_entities(
 ) -> DataFrame:
     """Every named entity of the library, typed as person, place or organization.
 
-    The cue words are English, so this job always uses the English stop list.
+    Cues are learned from the names that a head word settles and from ``name_types``, if given.
+    ``annal_lines``, if given, is a second shelf of books to learn from.
+    """
+    job = Job(spark, data)
+    runs = _name_runs(job, "book_lines", header, footer)
+    everywhere = runs
+    if job.has_table("annal_lines"):
+        everywhere = runs.unionByName(_name_runs(job, "annal_lines", header, footer))
+    listed = entities.listed_types(job.table("name_types")) if job.has_table("name_types") else None
+    return entities.with_frequencies(entities.type_names(everywhere, listed), runs)
+
+
+def held_out_entity_types(
+    spark: SparkSession,
+    data: Data,
+    *,
+    train_percent: int = TRAIN_PERCENT,
+    seed: int = SEED,
+    header: int = HEADER_LINES,
+    footer: int = FOOTER_LINES,
+) -> DataFrame:
+    """Type every entity of ``annal_lines`` from a part of ``name_types``, to judge it by the rest.
+
+    ``label`` is the listed type of a held-out name, and null for any other.
     """
-    body = Job(spark, data).body(header, footer, reused=True)
-    return entities.type_entities(names.name_runs(names.find_mentions(body, english_stop_words())))
+    job = Job(spark, data)
+    runs = _name_runs(job, "annal_lines", header, footer)
+    listed = entities.listed_types(job.table("name_types"))
+    trains = is_training(F.col("name"), train_percent, seed)
+    typed = entities.with_frequencies(entities.type_names(runs, listed.where(trains)), runs)
+    return typed.join(shuffled(listed.where(~trains).toDF("entity", "label")), "entity", "left")
 
 
 def name_cooccurrence(
@@ -210,5 +241,11 @@ def _mentions(job: Job, header: int, footer: int) -> DataFrame:
     return names.find_mentions(job.body(header, footer, reused=True), job.stop_words)
 
 
+def _name_runs(job: Job, shelf: str, header: int, footer: int) -> DataFrame:
+    body = names.trim_boilerplate(job.spread_table(shelf), header, footer, reused=True)
+    runs = names.name_runs(names.find_mentions(body, job.stop_words))
+    return materialize_as_table(runs.withColumn("shelf", F.lit(shelf)))
+
+
 def _network(job: Job, header: int, footer: int) -> DataFrame:
     return names.joint_mentions(_mentions(job, header, footer)).toDF("a", "b", "weight")

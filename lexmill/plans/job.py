@@ -54,6 +54,10 @@ class Job:
             self._tables[name] = tables.load(self.spark, self.data, name)
         return self._tables[name]
 
+    def has_table(self, name: str) -> bool:
+        """Whether an optional input is given."""
+        return tables.is_given(self.spark, self.data, name)
+
     def spread_table(self, name: str) -> DataFrame:
         """An input table for costly work per row, dealt out if it is a small Parquet table."""
         if not tables.is_parquet(tables.locate(self.data, name)):

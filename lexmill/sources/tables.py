@@ -18,6 +18,9 @@ Data = Mapping[str, Source] | str | os.PathLike
 
 SCHEMAS = {
     "book_lines": "book_id bigint, line_no bigint, text string",
+    "annal_lines": "book_id bigint, line_no bigint, text string",
+    "name_types": "entry_id bigint, name string, label string",
+    "mentions": "term string",
     "tagged_sentences": "sentence_id bigint, tokens array<struct<token: string, tag: string>>",
     "plot_lines": "line_no bigint, line string",
     "title_lines": "line_no bigint, line string",
@@ -34,6 +37,7 @@ SCHEMAS = {
 # The columns that tell the rows of a table apart. The other tables may hold copies.
 KEYS = {
     "book_lines": ["book_id", "line_no"],
+    "annal_lines": ["book_id", "line_no"],
     "tagged_sentences": ["sentence_id"],
     "plot_lines": ["line_no"],
     "title_lines": ["line_no"],
@@ -44,6 +48,8 @@ KEYS = {
 
 RAW_READERS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "book_lines": text_files.read_books,
+    "annal_lines": text_files.read_books,
+    "mentions": text_files.read_mentions,
     "plot_lines": text_files.read_lines,
     "title_lines": text_files.read_lines,
     "search_queries": text_files.read_queries,
@@ -69,6 +75,11 @@ def locate(data: Data, table: str) -> DataFrame | str:
     return source if isinstance(source, DataFrame) else os.fspath(source).rstrip("/")
 
 
+def is_given(spark: SparkSession, data: Data, table: str) -> bool:
+    """Whether ``data`` has a table that a job can also do without."""
+    return table in data if isinstance(data, Mapping) else files.exists(spark, locate(data, table))
+
+
 def is_parquet(source: DataFrame | str) -> bool:
     """Whether a located source is the path of a Parquet file or folder."""
     return isinstance(source, str) and source.endswith(".parquet")
@@ -92,11 +103,7 @@ def load_stop_words(spark: SparkSession, data: Data) -> frozenset[str]:
 
     A stop list is configuration: it is compiled into the plans, so its size is checked.
     """
-    if isinstance(data, Mapping):
-        given = "stop_words" in data
-    else:
-        given = files.exists(spark, locate(data, "stop_words"))
-    if not given:
+    if not is_given(spark, data, "stop_words"):
         return english_stop_words()
     rows = load(spark, data, "stop_words").select("word").take(MAX_STOP_WORDS + 1)
     if len(rows) > MAX_STOP_WORDS:

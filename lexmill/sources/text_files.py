@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from lexmill.functions.text import strip
 from lexmill.relational.joins import lookup
 from lexmill.relational.ranking import with_running_total
 from lexmill.storage.scratch import materialize
@@ -42,6 +43,11 @@ def read_queries(spark: SparkSession, path: str) -> DataFrame:
     return read_lines(spark, path).toDF("query_id", "query")
 
 
+def read_mentions(spark: SparkSession, path: str) -> DataFrame:
+    """``term`` for a file or folder with one token per line, without its outer white space."""
+    return spark.read.text(path, lineSep="\n").select(strip("value").alias("term"))
+
+
 def _read_splits(spark: SparkSession, path: str, file: Column) -> tuple[DataFrame, DataFrame]:
     """The lines, with a ``serial`` that counts up within each split, and a summary per split."""
     line = F.col("value")

@@ -128,25 +128,33 @@ def test_every_run_of_names_in_odd_lines_becomes_one_typed_entity(spark, awkward
     assert {entity.entity_type for entity in entities} <= {"person", "place", "organization"}
 
 
-def test_entities_are_typed_by_head_words_and_by_context(spark):
-    lines = ["we rode with Captain Reed past Velden Bank", "and Quill left"]
-    for _ in range(12):
-        lines += [f"then {person} said no" for person in ("Mara", "Tobin")]
-        lines += [f"and {person} went home" for person in ("Mara", "Tobin", "Ilse", "Oren")]
-        lines += ["we slept in Dunmor", "she joined Orbex"]
-    entities = books.typed_named_entities(spark, library(spark, *lines), **WHOLE).collect()
-    assert {row.entity: (row.entity_type, row.evidence) for row in entities} == {
-        "Captain Reed": ("person", "name"),
-        "Velden Bank": ("organization", "name"),
+def test_entities_are_typed_by_cues_that_are_learned_from_known_names(spark):
+    lines = ["and Quill left", "zib Mara", "zib Oren", "Dunmor vok", "lum Orbex"]
+    for letter in "abcdefgh":
+        lines += [f"zib Captain Ra{letter}", f"Lake Se{letter} vok", f"lum Ti{letter}"]
+    listed = [(i, f" Ti{letter}", "Organization") for i, letter in enumerate("abcdefgh")]
+    listed += [(8, "Oren", "place"), (9, "Mara", "unknown"), (10, None, "place")]
+    data = library(spark, *lines) | inputs(spark, name_types=listed)
+    entities = books.typed_named_entities(spark, data, **WHOLE).collect()
+    assert {row.entity: (row.entity_type, row.evidence) for row in entities}.items() >= {
+        "Captain Raa": ("person", "name"),
+        "Lake Seb": ("place", "name"),
+        "Oren": ("place", "list"),
         "Mara": ("person", "context"),
-        "Tobin": ("person", "context"),
         "Dunmor": ("place", "context"),
         "Orbex": ("organization", "context"),
-        **dict.fromkeys(["Quill", "Ilse", "Oren"], ("person", "default")),
-    }
+        "Quill": ("place", "default"),
+    }.items()
     assert all(1 / 3 <= row.confidence <= 1 for row in entities)
 
 
+def test_held_out_names_are_typed_far_better_than_by_their_commonest_type(spark, large):
+    rows = books.held_out_entity_types(spark, large).where("label IS NOT NULL").collect()
+    assert "list" not in {row.evidence for row in rows}
+    baseline = max(Counter(row.label for row in rows).values()) / len(rows)
+    assert sum(row.entity_type == row.label for row in rows) / len(rows) > baseline + 0.2
+
+
 @pytest.mark.parametrize(
     "job",
     [

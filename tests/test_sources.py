@@ -4,7 +4,7 @@ import csv
 
 import pytest
 
-from lexmill.plans import movies, news
+from lexmill.plans import books, movies, news
 from lexmill.plans.job import Job
 from lexmill.sources import mail, tables, text_files
 from tests.support import assert_rows, inputs, rows_of, settings
@@ -63,6 +63,21 @@ def test_csv_records_without_ids_are_numbered(spark, tmp_path):
     assert_rows(mail.read_mail_csv(spark, str(tmp_path)), expected)
 
 
+def test_unquoted_csv_fields_lose_the_cr_of_their_line_end(spark, tmp_path):
+    (tmp_path / "a").write_bytes(b'label,text\r\nSpam,win cash\r\nHam,\r\nHam\r\nHam,"a\r",0\r\n')
+    expected = [(1, "Spam", "win cash"), (2, "Ham", None), (3, "Ham", None), (0, "Ham", "a\r")]
+    assert_rows(mail.read_mail_csv(spark, str(tmp_path)), expected)
+
+
+def test_mention_files_are_counted_line_by_line(spark, tmp_path):
+    (tmp_path / "a.txt").write_bytes(b'Mara\r\n mara\r\n\r\n"Jo,"\r\n')
+    (tmp_path / "b.txt").write_bytes("\xa0Mara\t\n \nMara".encode())
+    top = books.count_mention_files(spark, {"mentions": tmp_path}, k=3)
+    assert rows_of(top) == [(1, "Mara", 3), (2, "", 2), (3, '"Jo,"', 1)]
+    top = books.count_mention_files(spark, {"mentions": tmp_path / "b.txt"})
+    assert rows_of(top) == [(1, "Mara", 2), (2, "", 1)]
+
+
 def test_plot_lines_are_merged_and_rejects_are_quarantined(spark, tmp_path):
     (tmp_path / "plots.txt").write_text("7\t1984 was cold \nno id\n007\n\n 7  Again\n")
     data = {"plot_lines": tmp_path / "plots.txt"}
@@ -104,6 +119,17 @@ def test_saved_responses_are_read_and_bad_ones_quarantined(spark, tmp_path):
     ]
 
 
+def test_responses_whose_names_start_alike_stay_apart(spark, tmp_path):
+    names = ["2025.03.01.json", "2025.03.02.json", "2025.json", "02025.json", "2025.txt"]
+    for number, name in enumerate(names):
+        # A made-up response.
+        (tmp_path / name).write_text(f'{{"status":"ok","articles":[{{"article_id":{number}}}]}}')
+    articles = news.read_articles(spark, {"feed_pages": tmp_path})
+    pages = dict(articles.select("article_id", "page_id").collect())
+    assert len(set(pages.values())) == len(names)
+    assert pages[2] == 2025
+
+
 def test_the_stop_list_defaults_to_english_and_is_bounded(spark, tmp_path, monkeypatch):
     assert "the" in tables.load_stop_words(spark, {})
     assert "the" in tables.load_stop_words(spark, tmp_path)
