@@ -34,7 +34,7 @@ class VectorIndex:
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, shard_size: int = 8192, degree: int = 16, beam: int = 64
+        cls, vectors: DataFrame, shard_size: int = 8192, degree: int = 24, beam: int = 96
     ) -> VectorIndex:
         """Index all of ``(vec_id, embedding)``, in shards of about ``shard_size`` rows.
 
@@ -58,7 +58,7 @@ class VectorIndex:
         self,
         queries: DataFrame,
         k: int = 10,
-        beam: int = 96,
+        beam: int = 192,
         block_size: int = 4096,
         skip_own_id: bool = False,
     ) -> DataFrame:
