@@ -49,6 +49,9 @@ def _k_means(units: DataFrame, k: int, iterations: int, seed: int, scratch: Scra
 
     sums = _for_each_cluster("sum(if(cluster_id = {0}, unit, 0))", k).alias("sums")
     dots = _for_each_cluster("sum(unit * sums[{0}])", k).alias("dots")
+    # A cluster's most typical member stays, so that no cluster runs empty.
+    anchor = F.max_by("lot", F.struct(F.round("similarity", 9), "lot")).alias("anchor")
+    n_leaving = F.count_if(F.col("best") != F.col("cluster_id")).alias("n_leaving")
     for iteration in range(iterations + 1):
         placed = by_document.with_values(members.select(*state)).join(units)
         centres = scratch.table(placed.groupBy("term").agg(sums, n))
@@ -56,10 +59,12 @@ def _k_means(units: DataFrame, k: int, iterations: int, seed: int, scratch: Scra
         lengths = centres.agg(*[F.sqrt(total(F.col("sums")[i] ** 2)) for i in range(k)]).first()
         measured = by_term.with_values(centres).join(placed).groupBy(*state).agg(dots)
         judged = scratch.table(_judged(measured, F.lit(list(lengths))))
-        if judged.where("best != cluster_id").isEmpty():
+        clusters = judged.groupBy("cluster_id").agg(anchor, n_leaving).collect()
+        if not any(cluster.n_leaving for cluster in clusters):
             break
-        moves = F.pmod(F.xxhash64("lot", F.lit(iteration)), F.lit(100)) < _MOVING_PERCENT
-        moved = F.when(moves, F.col("best")).otherwise(F.col("cluster_id"))
+        is_free = ~F.col("lot").isin([cluster.anchor for cluster in clusters])
+        has_turn = F.pmod(F.xxhash64("lot", F.lit(iteration)), F.lit(100)) < _MOVING_PERCENT
+        moved = F.when(is_free & has_turn, F.col("best")).otherwise(F.col("cluster_id"))
         members = judged.withColumn("cluster_id", moved)
     return judged
 
