@@ -85,10 +85,11 @@ class Scratch:
     def table(self, rows: DataFrame) -> DataFrame:
         """Compute the rows now, store them, and let Spark drop the shuffles that made them."""
         path, conf = f"{self._folder}/{next(self._numbers)}", rows.sparkSession.conf
-        before = conf.get(_DROP_SHUFFLES)
+        was_off = conf.get(_DROP_SHUFFLES) != "true"
         conf.set(_DROP_SHUFFLES, "true")
         try:
             rows.write.parquet(path, compression="zstd")
         finally:
-            conf.set(_DROP_SHUFFLES, before)
+            if was_off:
+                conf.unset(_DROP_SHUFFLES)
         return self._spark.read.schema(rows.schema).parquet(path)
