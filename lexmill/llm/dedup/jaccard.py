@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lexmill.llm.common.tables import column_names, one_per_id
+from lexmill.llm.common.tables import column_names, join_digests, one_per_id
 from lexmill.llm.dedup.regions import RegionJoin
 from lexmill.llm.dedup.shingles import shingle_sets
 from lexmill.operators.graph import connected_components
@@ -115,7 +115,7 @@ class JaccardJoin:
         shared = scratch.table(postings.groupBy("shingle").agg(n).where("n > 1"))
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), "shingle")
         rarest = scratch.table(
-            lookup(postings, shared, "shingle", traffic=shared)
+            join_digests(postings, shared, "shingle")
             .withColumn("place", F.row_number().over(commonest_first).cast("long"))
             .where(100 * F.col("place") >= self.percent * F.col("size").cast("long"))
             .select("doc_id", "shingle")
@@ -125,7 +125,7 @@ class JaccardJoin:
         )
         pivots = F.sort_array(F.collect_set("pivot")).cast("array<string>")
         return (
-            lookup(rarest, elected.drop("n"), "shingle", traffic=elected)
+            join_digests(rarest, elected, "shingle")
             .groupBy("doc_id")
             .agg(pivots.alias("pivots"))
             .join(shuffled(classes), "doc_id")
