@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 import xxhash
 
 # Batches are cut to about this much text, which bounds the memory of a task. No text is cut.
-SLICE_BYTES = 4 * 2**20
+SLICE_BYTES = 2**20
 
 _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
