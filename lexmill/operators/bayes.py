@@ -24,6 +24,7 @@ from lexmill.operators import stems
 from lexmill.operators.stems import NO_WORD, Stemmer
 from lexmill.relational.joins import fits_broadcast, lookup, narrowed, shuffled
 from lexmill.relational.ranking import top_per_group
+from lexmill.session import side_by_side
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore
 
@@ -111,8 +112,11 @@ class NaiveBayes:
     def save(self, store: TableStore) -> NaiveBayes:
         """Replace the stored model as a whole, and return the stored copy."""
         with store.replacing(closed=self.closed) as write:
-            write("counts", self.counts)
-            write("classes", self.classes)
+            side_by_side(
+                store.spark,
+                lambda: write("counts", self.counts),
+                lambda: write("classes", self.classes),
+            )
         return self.load(store)
 
     @cached_property

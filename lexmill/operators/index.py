@@ -78,7 +78,7 @@ class SearchIndex:
     def with_norms(self, rows: DataFrame) -> DataFrame:
         """Add the ``norm`` of each row's document."""
         norms = self.documents.select("doc_id", "norm")
-        if self._norms_fit:
+        if self.norms_fit:
             return rows.join(F.broadcast(norms), "doc_id")
         rows = materialize(rows)
         return rows.join(shuffled(narrowed(norms, rows, "doc_id")), "doc_id")
@@ -114,7 +114,8 @@ class SearchIndex:
         return StoredIndex(store)
 
     @cached_property
-    def _norms_fit(self) -> bool:
+    def norms_fit(self) -> bool:
+        """Whether the norms of all documents can be broadcast."""
         return fits_broadcast(self.documents.select("doc_id", "norm"))
 
 

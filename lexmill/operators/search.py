@@ -15,6 +15,7 @@ from lexmill.operators.index import SearchIndex, term_frequency
 from lexmill.operators.stems import Stemmer
 from lexmill.relational.joins import lookup, narrowed, shuffled, sized
 from lexmill.relational.ranking import top_per_group
+from lexmill.session import side_by_side
 from lexmill.storage.scratch import materialize
 
 TERM = "term"
@@ -123,6 +124,7 @@ class QueryBatch:
 
         A lookup needs exactly one term. Both modes share a single pass over the index.
         """
+        self._prepare()
         is_lookup = F.col("mode") == TERM
         vectors = self.vectors.where(~is_lookup | (F.col("n_terms") == 1)).withColumn(
             "weight", F.when(is_lookup, 1.0).otherwise(F.col("weight"))
@@ -206,6 +208,12 @@ class QueryBatch:
         rows = self._counts.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
         return sorted(row.term for row in rows) if len(rows) <= MAX_PUSHED_TERMS else None
 
+    def _prepare(self) -> None:
+        """Weight the queries while the index computes its term statistics and its norms."""
+        spark, index = self._queries.sparkSession, self._index
+        side_by_side(spark, lambda: index.terms, lambda: self._pushed_terms)
+        side_by_side(spark, lambda: index.norms_fit, lambda: self.vectors)
+
     def _only_asked(self, table: DataFrame) -> DataFrame:
         terms = self._pushed_terms
         return table if terms is None else table.where(is_one_of("term", terms))

@@ -14,6 +14,7 @@ from lexmill.operators.bayes import NaiveBayes
 from lexmill.operators.corpus import Corpus
 from lexmill.operators.index import SearchIndex, StoredIndex
 from lexmill.relational.partitions import spread
+from lexmill.session import side_by_side
 from lexmill.sources import mail, movies, tables
 from lexmill.sources.tables import Data
 from lexmill.storage.scratch import materialize, scratch_folder
@@ -109,8 +110,8 @@ class Job:
         """The stored index. The plots are only read if there is none, or to ``rebuild`` it."""
         store = self.store(INDEX)
         if rebuild or store.is_empty:
-            self.set_aside_bad_plot_lines()
-            return self.plot_index().save(store)
+            index, _ = side_by_side(self.spark, self.plot_index, self.set_aside_bad_plot_lines)
+            return index.save(store)
         return StoredIndex(store)
 
     def titles(self) -> DataFrame:

@@ -17,6 +17,7 @@ from lexmill.operators import spam, stems, studies
 from lexmill.operators.linear import N_FEATURES, LinearModel
 from lexmill.operators.studies import Trial
 from lexmill.plans.job import TOP_K, Data, Job, Output
+from lexmill.session import side_by_side
 from lexmill.sources import mail
 from lexmill.storage.scratch import materialize
 
@@ -35,9 +36,13 @@ def evaluate_classifier(
 ) -> DataFrame:
     """Train Naive Bayes and report its priors, confusion counts and metrics on held-out mail."""
     job = Job(spark, data, output)
-    job.set_aside("emails", mail.unlabeled(job.table("emails")))
-    model = job.spam_model(train_percent, seed)
-    return spam.report(model, spam.predict(model, job.held_out_mail(train_percent, seed)))
+    model, held_out, _ = side_by_side(
+        spark,
+        lambda: job.spam_model(train_percent, seed),
+        lambda: job.held_out_mail(train_percent, seed),
+        lambda: job.set_aside("emails", mail.unlabeled(job.table("emails"))),
+    )
+    return spam.report(model, spam.predict(model, held_out))
 
 
 def nb_fit(
@@ -56,9 +61,10 @@ def nb_fit(
 def nb_predict(spark: SparkSession, data: Data, *, output: Output = None) -> DataFrame:
     """Score and store every email with the stored model, which is trained only if there is none."""
     job = Job(spark, data, output)
-    documents = materialize(job.mail_words(job.spread_table("emails").drop("label")))
+    words = job.mail_words(job.spread_table("emails").drop("label"))
+    model, documents = side_by_side(spark, job.stored_spam_model, lambda: materialize(words))
     store = job.store("predictions")
-    store.replace(predictions=spam.predict(job.stored_spam_model(), documents))
+    store.replace(predictions=spam.predict(model, documents))
     return store.read("predictions")
 
 

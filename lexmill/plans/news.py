@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from lexmill.operators import articles
 from lexmill.operators.articles import KEYWORD, LANGUAGE, PAGE_SIZE, ArticleTable
 from lexmill.plans.job import TOP_K, Data, Job, Output, in_batches
+from lexmill.session import side_by_side
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
 
@@ -29,10 +30,12 @@ def write_snapshot(
     job = Job(spark, data, output)
     pages = feed.parse_pages(job.spread_table("feed_pages"))
     pages = materialize(articles.with_only_matching_texts(pages, keyword, language))
-    job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(pages)))
-    fields = ["source", "title", "published_at", "text"]
-    deliveries = feed.deliveries(pages)
-    matches = articles.score_keyword(deliveries, keyword, language, job.stop_words, fields)
+    deliveries, fields = feed.deliveries(pages), ["source", "title", "published_at", "text"]
+    matches, _ = side_by_side(
+        spark,
+        lambda: articles.score_keyword(deliveries, keyword, language, job.stop_words, fields),
+        lambda: job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(pages))),
+    )
     snapshot = articles.result_page(matches, page, page_size).select("rank", *matches.columns)
     store = job.store("snapshot")
     store.replace(articles=snapshot)

@@ -16,6 +16,7 @@ from lexmill.operators.index import SearchIndex
 from lexmill.operators.names import FOOTER_LINES, HEADER_LINES
 from lexmill.operators.search import QueryBatch
 from lexmill.plans.job import INDEX, TOP_K, Data, Job, Output, by_movie, in_batches
+from lexmill.session import side_by_side
 
 
 def search_movies(
@@ -23,9 +24,9 @@ def search_movies(
 ) -> DataFrame:
     """Each query's ``k`` best movies with their titles, by term weight or by cosine."""
     job = Job(spark, data, output)
-    job.set_aside_bad_plot_lines()
+    index, _ = side_by_side(spark, job.plot_index, job.set_aside_bad_plot_lines)
     queries = job.table("search_queries")
-    hits = search.answer_queries(job.plot_index(), queries, job.titles(), job.stop_words, k)
+    hits = search.answer_queries(index, queries, job.titles(), job.stop_words, k)
     return by_movie(hits)
 
 

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
 SETTINGS = {
@@ -27,3 +30,10 @@ def build_session(name: str = "lexmill", settings: Mapping[str, str] | None = No
     """Start or join a session. ``settings`` adds to the defaults and wins over them."""
     builder = SparkSession.builder.appName(name)
     return builder.config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
+    """Run independent steps at once, so that small jobs fill the gaps that large ones leave."""
+    with ThreadPoolExecutor(len(steps)) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+    return [finished.result() for finished in running]

@@ -11,16 +11,16 @@ import json
 import re
 import uuid
 from collections.abc import Callable, Iterator, Mapping
-from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, field
+from functools import partial
 from typing import Any
 
-from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lexmill.session import side_by_side
 from lexmill.storage import files
 
 Merge = Callable[[DataFrame], DataFrame]
@@ -165,14 +165,7 @@ class TableStore:
                 self._write_side_by_side(write, {t: self._merged(t, run) for t in newest.schemas})
 
     def _write_side_by_side(self, write: Write, tables: Mapping[str, DataFrame]) -> None:
-        """Submit all writes at once, so that small tables fill the gaps that large ones leave."""
-        with ThreadPoolExecutor(len(tables)) as pool:
-            writes = [
-                pool.submit(inheritable_thread_target(self.spark)(write), table, rows)
-                for table, rows in tables.items()
-            ]
-        for finished in writes:
-            finished.result()
+        side_by_side(self.spark, *[partial(write, *table) for table in tables.items()])
 
     @contextmanager
     def _committing(self, first: int, last: int, facts: dict[str, Any]) -> Iterator[Write]:
