@@ -14,6 +14,7 @@ from lexmill.plans.job import TOP_K, Data, Job, Output, in_batches
 from lexmill.session import side_by_side
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
+from lexmill.storage.snapshots import publish_snapshot
 
 
 def write_snapshot(
@@ -37,9 +38,7 @@ def write_snapshot(
         lambda: job.set_aside("feed_pages", feed.distinct_pages(feed.bad_pages(pages))),
     )
     snapshot = articles.result_page(matches, page, page_size).select("rank", *matches.columns)
-    store = job.store("snapshot")
-    store.replace(articles=snapshot)
-    return store.read("articles")
+    return publish_snapshot(snapshot, job.folder("snapshot"))
 
 
 def page_articles(

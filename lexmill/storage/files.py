@@ -56,6 +56,13 @@ def publish_text(spark: SparkSession, path: str, text: str) -> None:
         raise OSError(f"Could not publish {path}")
 
 
+def rename(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path, which must be free."""
+    file_system, location = locate(spark, path)
+    if exists(spark, new_path) or not file_system.rename(location, locate(spark, new_path)[1]):
+        raise OSError(f"Could not rename {path} to {new_path}")
+
+
 def locate(spark: SparkSession, path: str):
     """Hadoop's file system and path objects for a path."""
     context = spark.sparkContext

@@ -31,10 +31,19 @@ def test_a_snapshot_replaces_the_one_before(spark, awkward_data, tmp_path):
     french = news.write_snapshot(spark, awkward_data, output=tmp_path, language="fr", page_size=2)
     assert rows_of(french.select("rank")) == [(1,), (2,)]
     news.write_snapshot(spark, awkward_data, output=tmp_path, keyword="nowhere")
-    assert job.store("snapshot").read("articles").collect() == []
+    assert spark.read.parquet(job.folder("snapshot")).collect() == []
+    assert spark.read.parquet(job.folder("snapshot_history/*")).count() == 2
     assert job.quarantined("feed_pages").count() == len(awkward.BROKEN_BODIES) - 1
 
 
+def test_a_folder_that_is_no_snapshot_is_left_alone(spark, empty_data, tmp_path):
+    (tmp_path / "snapshot").mkdir()
+    (tmp_path / "snapshot/notes.txt").write_text("not ours")
+    with pytest.raises(FileExistsError):
+        news.write_snapshot(spark, empty_data, output=tmp_path)
+    assert (tmp_path / "snapshot/notes.txt").read_text() == "not ours"
+
+
 @pytest.mark.parametrize("options", [{"page": 0}, {"page_size": 0}, {"keyword": "two words"}])
 def test_impossible_searches_are_refused(spark, empty_data, options):
     with pytest.raises(ValueError):
