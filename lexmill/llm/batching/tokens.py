@@ -13,6 +13,7 @@ import pyarrow.compute as pc
 import tokenizers
 from pyspark.sql import DataFrame
 
+from lexmill.llm.common.tables import in_small_batches
 from lexmill.llm.common.words import Words, flat_bytes, offsets_of, segments, text_slices
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -63,7 +64,7 @@ def token_pieces(
 
     schema = docs.select("doc_id").schema.add("piece", "integer").add("start", "long")
     schema = schema.add("length", "long").add("ids", "binary")
-    return docs.select("doc_id", "text").mapInArrow(cut, schema)
+    return in_small_batches(docs).select("doc_id", "text").mapInArrow(cut, schema)
 
 
 class _Encoder:

@@ -1,4 +1,4 @@
-"""The input tables, and the rule for ids that are missing or repeated."""
+"""Loading the input tables, and preparing them for operators."""
 
 from __future__ import annotations
 
@@ -9,6 +9,8 @@ from lexmill.relational.joins import Lookup
 from lexmill.sources.tables import Data, locate
 from lexmill.storage.scratch import materialize
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     """One table of a folder of Parquet tables, or of a mapping to paths or DataFrames."""
@@ -16,6 +18,17 @@ def load(spark: SparkSession, data: Data, table: str) -> DataFrame:
     return source if isinstance(source, DataFrame) else spark.read.parquet(source)
 
 
+def in_small_batches(texts: DataFrame) -> DataFrame:
+    """Have the rows' session hand Python a few megabytes at a time, unless it sets its own limit.
+
+    By default a batch of texts has tens of megabytes. Its copies lie outside the heap on both
+    sides, and neither process returns them to the system.
+    """
+    if texts.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        texts.sparkSession.conf.set(_BATCH_BYTES, "3m")
+    return texts
+
+
 def one_per_id(docs: DataFrame, *order: str) -> DataFrame:
     """Drop the rows without a ``doc_id``; of rows that share one, keep the greatest by ``order``.
 

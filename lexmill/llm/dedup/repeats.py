@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lexmill.llm.common.spans import replace_spans
-from lexmill.llm.common.tables import column_names, join_digests, one_per_id
+from lexmill.llm.common.tables import column_names, in_small_batches, join_digests, one_per_id
 from lexmill.llm.common.words import (
     RunHasher,
     Words,
@@ -62,7 +62,7 @@ class Units:
         """``(doc_id, rank, digest, start, end)`` of each unit of ``(doc_id, rank, text)``."""
         schema = docs.select("doc_id", "rank").schema
         schema = schema.add("digest", "long").add("start", "integer").add("end", "integer")
-        return docs.mapInArrow(self._cut, schema)
+        return in_small_batches(docs).mapInArrow(self._cut, schema)
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):

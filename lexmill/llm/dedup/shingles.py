@@ -10,6 +10,7 @@ import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame
 
+from lexmill.llm.common.tables import in_small_batches
 from lexmill.llm.common.words import (
     RunHasher,
     Words,
@@ -44,7 +45,7 @@ def shingle_sets(docs: DataFrame, width: int, share: float = 1.0) -> DataFrame:
                 }
             )
 
-    texts = docs.selectExpr("bigint(doc_id) AS doc_id", "text")
+    texts = in_small_batches(docs).selectExpr("bigint(doc_id) AS doc_id", "text")
     return texts.mapInArrow(shingled, "doc_id long, size int, digest binary, shingles array<long>")
 
 

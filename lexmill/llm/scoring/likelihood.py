@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.llm.common.tables import in_small_batches
 from lexmill.llm.common.words import (
     Words,
     flat_bytes,
@@ -91,7 +92,7 @@ class MaskedLanguageModel:
         """
         if min(reach, merges, batch_size, listed_words) < 1:
             raise ValueError("reach, merges, batch_size and listed_words must be at least 1.")
-        texts = docs.select("text")
+        texts = in_small_batches(docs).select("text")
         vocabulary = _count_vocabulary(texts, listed_words)
         network = WindowNetwork(vocabulary.cell_counts, reach, seed)
         for epoch in range(epochs):

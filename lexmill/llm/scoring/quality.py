@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.llm.common.tables import in_small_batches
 from lexmill.llm.common.words import flat_bytes, offsets_of, slice_bounds, text_slices
 from lexmill.llm.scoring.byte_network import CHUNK_BYTES, ByteNetwork, chunks_of
 from lexmill.relational.joins import shuffled
@@ -55,7 +56,7 @@ class QualityClassifier:
                 yield batch.select(["doc_id", "label"]).append_column("chunks", chunks)
 
         sample = (
-            docs.select("doc_id", "text")
+            in_small_batches(docs.select("doc_id", "text"))
             .join(F.broadcast(drawn), "doc_id")
             .mapInArrow(sampled, drawn.withColumn("chunks", F.lit(b"")).schema)
             .groupBy("doc_id", "label")
