@@ -19,7 +19,9 @@ from lexmill.llm.common.words import Words, flat_bytes, offsets_of, segments, te
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
 
-_REMEMBERED_WORDS = 2**20
+# Each distinct word of a slice is looked up once, so larger slices save work here.
+_SLICE_BYTES = 4 * 2**20
+_REMEMBERED_WORDS = 2**19
 _WORDS_PER_RUN = 256
 _TAIL_MARKS = "!#$%&*,.:;?"
 _PROBE = f" It's 12 O'Clock,\tÉlan.\r\nSay  so{_TAIL_MARKS} (twice) 3.5 a.b '橋灯' I\n"
@@ -42,13 +44,14 @@ def token_pieces(
     if capacity < 1:
         raise ValueError(f"capacity must be at least 1, not {capacity}")
     path = Path(tokenizer_file or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER))
-    definition = path.read_text(encoding="utf-8")
+    # A worker keeps a broadcast value between tasks, and with it the words that it has encoded.
+    kept = docs.sparkSession.sparkContext.broadcast({"json": path.read_text(encoding="utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = None
-        for batch in text_slices(batches):
-            encoder = encoder or _Encoder(definition)
-            ids, offsets = encoder.encode(batch["text"])
+        for batch in text_slices(batches, _SLICE_BYTES):
+            if "encoder" not in kept.value:
+                kept.value["encoder"] = _Encoder(kept.value["json"])
+            ids, offsets = kept.value["encoder"].encode(batch["text"])
             ids, sizes = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
             rows, pieces = segments(-(-sizes // capacity))
             lengths = np.minimum(sizes[rows] - pieces * capacity, capacity)
@@ -105,14 +108,16 @@ class _Encoder:
         return _joined(of_words.take(words.codes), words.offsets)
 
     def _remembered(self, distinct: pa.Array) -> pa.Array:
+        """A full memory takes no more words, and starts afresh once it misses most of them."""
         known, words = self._known, _objects(distinct)
-        if len(known) > _REMEMBERED_WORDS:
-            known.clear()
         found = np.fromiter(map(known.get, words), object, len(words))
-        is_new, is_plain = np.equal(found, None), _objects(pc.utf8_is_alpha(distinct))
+        is_new, is_plain = ~found.astype(bool), _objects(pc.utf8_is_alpha(distinct))
         for chosen, encode in ((is_new & is_plain, self._plain), (is_new & ~is_plain, self._whole)):
             found[chosen] = _objects(encode(distinct.filter(chosen)))
-        known.update(zip(words[is_new], found[is_new]))
+        if len(known) < _REMEMBERED_WORDS:
+            known.update(zip(words[is_new], found[is_new]))
+        elif 2 * is_new.sum() > len(words):
+            known.clear()
         return pa.array(found, pa.binary())
 
     def _plain(self, words: pa.Array) -> pa.Array:

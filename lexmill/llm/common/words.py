@@ -20,17 +20,19 @@ _MULTIPLIER = 0x9E3779B97F4A7C15
 _INVERSE = pow(_MULTIPLIER, -1, 2**64)
 
 
-def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The same rows, in batches that hold a bounded amount of their ``text`` column."""
+def text_slices(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = SLICE_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that hold about ``n_bytes`` of their ``text`` column."""
     for batch in batches:
-        for start, length in slice_bounds(batch["text"]):
+        for start, length in slice_bounds(batch["text"], n_bytes):
             yield batch.slice(start, length)
 
 
-def slice_bounds(texts: pa.Array) -> list[tuple[int, int]]:
-    """The start and length of each run of rows that holds a bounded amount of text."""
+def slice_bounds(texts: pa.Array, n_bytes: int = SLICE_BYTES) -> list[tuple[int, int]]:
+    """The start and length of each run of rows that holds about ``n_bytes`` of text."""
     sizes = pc.binary_length(texts).fill_null(0).to_numpy().astype(np.int64)
-    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // SLICE_BYTES, prepend=-1))
+    starts = np.flatnonzero(np.diff(offsets_of(sizes)[:-1] // n_bytes, prepend=-1))
     return list(zip(starts.tolist(), np.diff(starts, append=len(texts)).tolist()))
 
 
