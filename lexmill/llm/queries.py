@@ -82,7 +82,7 @@ def packed_pieces(spark: SparkSession, data: Data) -> DataFrame:
 def pseudo_likelihoods(spark: SparkSession, data: Data) -> DataFrame:
     """Each document's score under a masked language model of the whole corpus."""
     docs = _texts(spark, data)
-    return MaskedLanguageModel.fit(docs).score(docs).drop("text")
+    return MaskedLanguageModel.fit(docs).score(docs, keep_text=False)
 
 
 def leaked_secrets(spark: SparkSession, data: Data) -> DataFrame:

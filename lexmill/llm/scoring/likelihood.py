@@ -5,7 +5,8 @@ those log-probabilities. Tokens are the words between white space, as they are w
 
 The model learns from the whole corpus. All words are counted, and every token is trained on: each
 task improves its own copy of the network on its documents, and Spark averages the copies (McMahan
-et al., 2017). What reaches the application has a fixed size.
+et al., 2017). The word counts stay a table that grows with the corpus. What reaches the application
+has a fixed size.
 """
 
 from __future__ import annotations
@@ -13,27 +14,43 @@ from __future__ import annotations
 import copy
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lexmill.functions.numeric import stable_sum
 from lexmill.llm.common.tables import in_small_batches
 from lexmill.llm.common.words import (
     Words,
     flat_bytes,
     hash_strings,
+    offsets_of,
     segments,
     slice_bounds,
     text_slices,
 )
 from lexmill.llm.scoring.adam import Adam
 from lexmill.llm.scoring.window_network import CELLS, WindowNetwork
-from lexmill.storage.scratch import Scratch
+from lexmill.relational.joins import Lookup, shuffled
+from lexmill.storage.scratch import materialize_as_table
 
 _OWN_CELLS = CELLS // 2
 _RATE = 0.01
+_LEVELS_PER_DOUBLING = 8
+
+
+@dataclass(frozen=True)
+class Tokens:
+    """All tokens of some texts, in order. ``counts`` has the number of tokens of each text."""
+
+    cells: np.ndarray
+    log_shares: np.ndarray
+    hashes: np.ndarray
+    is_unlisted: np.ndarray
+    counts: np.ndarray
 
 
 @dataclass(frozen=True)
@@ -42,36 +59,38 @@ class Vocabulary:
 
     The commonest words have cells of their own. All others are sorted by their shape, which tells
     of punctuation, case and language, and cut at ``shape_bounds`` into cells of equal frequency. A
-    listed word has its exact share, and any other the mean log share of its cell's unlisted words.
+    listed word has its whole share, and any other the share of a single occurrence.
     """
 
     hashes: np.ndarray
     cells: np.ndarray
-    log_shares: np.ndarray
+    word_counts: np.ndarray
     shape_bounds: np.ndarray
-    unlisted_log_shares: np.ndarray
     cell_counts: np.ndarray
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The cell and the log share of every token, and the number of tokens of each text."""
+    def encode(self, texts: pa.Array) -> Tokens:
+        """Look up every token of the texts."""
         words = Words.of(texts)
         hashes = hash_strings(words.distinct)
         cells = _shared_cells(_shapes(words.distinct), self.shape_bounds)
-        log_shares = self.unlisted_log_shares[cells]
         places = np.searchsorted(self.hashes, hashes)
         listed = np.flatnonzero(places < len(self.hashes))
         listed = listed[self.hashes[places[listed]] == hashes[listed]]
         cells[listed] = self.cells[places[listed]]
-        log_shares[listed] = self.log_shares[places[listed]]
-        return cells[words.codes], log_shares[words.codes], words.counts
+        n = np.zeros(len(hashes))
+        n[listed] = self.word_counts[places[listed]]
+        log_shares = np.log(np.maximum(n, 1) / self.cell_counts[cells])
+        by_word = (cells, log_shares, hashes, n == 0)
+        return Tokens(*(values[words.codes] for values in by_word), words.counts)
 
 
 @dataclass(frozen=True)
 class MaskedLanguageModel:
-    """A vocabulary and a network over its cells."""
+    """A vocabulary, a network over its cells, and ``(hash, n)`` of every word of the corpus."""
 
     vocabulary: Vocabulary
     network: WindowNetwork
+    word_counts: DataFrame
 
     @classmethod
     def fit(
@@ -89,50 +108,76 @@ class MaskedLanguageModel:
         An epoch goes over the corpus in ``merges`` disjoint parts, and averages the tasks' networks
         after each, so the weights depend a little on how the corpus is partitioned. Repeated rows
         count each time. An empty corpus gives a model to which all words are equally likely.
+
+        Tasks hold the counts of up to ``listed_words`` common words, and at least of those with
+        cells of their own. The counts of all others are joined, so the number changes no score.
         """
         if min(reach, merges, batch_size, listed_words) < 1:
             raise ValueError("reach, merges, batch_size and listed_words must be at least 1.")
         texts = in_small_batches(docs).select("text")
-        vocabulary = _count_vocabulary(texts, listed_words)
+        counts = materialize_as_table(
+            texts.mapInArrow(_word_counts, "hash long, shape long, n long")
+            .groupBy("hash", "shape")
+            .agg(F.sum("n").alias("n"))
+        )
+        vocabulary = _vocabulary(counts, listed_words)
         network = WindowNetwork(vocabulary.cell_counts, reach, seed)
         for epoch in range(epochs):
             turn = F.pmod(F.xxhash64(F.lit(seed), F.lit(epoch), "text"), F.lit(merges))
             for part in range(merges):
                 _train_and_merge(texts.where(turn == part), vocabulary, network, batch_size)
-        return cls(vocabulary, network)
+        return cls(vocabulary, network, counts.select("hash", "n"))
+
+    def score(self, docs: DataFrame, keep_text: bool = True) -> DataFrame:
+        """Add ``n_tokens``, ``log_likelihood`` and ``perplexity``, in place of any such columns.
+
+        Logarithms are natural, and texts of any length are scored whole. Every row, repeated or
+        not, is scored on its own and keeps its other columns, null or not. A null or blank text has
+        no tokens, a log-likelihood of 0 and a null perplexity. An unseen word counts as seen once.
+        Without ``keep_text``, the texts are dropped before anything is stored or shuffled.
+        """
+        rows = docs.withColumn("n_tokens", self._local_scores(F.col("text")))
+        rows = (rows if keep_text else rows.drop("text")).select(F.struct("*").alias("row"))
+        rows = materialize_as_table(rows.withColumn("place", F.monotonically_increasing_id()))
+        local = F.col("row.n_tokens")
+        gains = (
+            Lookup(self.word_counts.where("n > 1"), "hash", budget_share=1 / 16)
+            .join(rows.select("place", F.explode(local["unlisted"]).alias("hash")))
+            .groupBy("place")
+            .agg(stable_sum(F.log("n")).alias("gain"))
+        )
+        n_tokens, total = local["n_tokens"], local["total"] + F.zeroifnull("gain")
+        scored = (
+            F.col("row")
+            .withField("n_tokens", n_tokens)
+            .withField("log_likelihood", total)
+            .withField("perplexity", F.exp(-F.try_divide(total, n_tokens)))
+        )
+        joined = rows.join(shuffled(gains), "place", "left")
+        return joined.select(scored.alias("row")).select("row.*")
 
-    def likelihood(self, text: Column) -> Column:
-        """``(n_tokens, log_likelihood)`` of a whole text of any length, in natural logarithms."""
+    def _local_scores(self, text: Column) -> Column:
+        """A text's ``total`` as if each ``unlisted`` token had been seen once, and their hashes."""
         vocabulary, network = self.vocabulary, self.network
 
-        @F.arrow_udf("n_tokens long, log_likelihood double")
+        @F.arrow_udf("n_tokens long, total double, unlisted array<long>")
         def pseudo_likelihood(texts: pa.Array) -> pa.Array:
-            n_tokens, totals = np.zeros(len(texts), np.int64), np.zeros(len(texts))
+            n_tokens, n_unlisted = np.zeros((2, len(texts)), np.int64)
+            totals, hashes = np.zeros(len(texts)), [np.int64([])]
             for start, length in slice_bounds(texts):
-                cells, log_shares, counts = vocabulary.encode(texts.slice(start, length))
-                of_tokens = network.log_probabilities(cells, counts) + log_shares
-                n_tokens[start : start + length] = counts
-                totals[start : start + length] = np.bincount(segments(counts)[0], of_tokens, length)
-            return pa.StructArray.from_arrays([n_tokens, totals], ["n_tokens", "log_likelihood"])
+                tokens = vocabulary.encode(texts.slice(start, length))
+                of_cells = network.log_probabilities(tokens.cells, tokens.counts)
+                owners, part = segments(tokens.counts)[0], slice(start, start + length)
+                n_tokens[part] = tokens.counts
+                totals[part] = np.bincount(owners, of_cells + tokens.log_shares, length)
+                n_unlisted[part] = np.bincount(owners[tokens.is_unlisted], minlength=length)
+                hashes.append(tokens.hashes[tokens.is_unlisted])
+            unlisted = pa.ListArray.from_arrays(offsets_of(n_unlisted), np.concatenate(hashes))
+            columns = {"n_tokens": n_tokens, "total": totals, "unlisted": unlisted}
+            return pa.record_batch(columns).to_struct_array()
 
         return pseudo_likelihood(text)
 
-    def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``n_tokens``, ``log_likelihood`` and ``perplexity``, in place of any such columns.
-
-        Every row, repeated or not, is scored on its own and keeps its other columns, null or not.
-        A null or blank text has no tokens, a log-likelihood of 0 and a null perplexity.
-        """
-        both = F.col("n_tokens")
-        n_tokens, total = both["n_tokens"], both["log_likelihood"]
-        return docs.withColumn("n_tokens", self.likelihood(F.col("text"))).withColumns(
-            {
-                "n_tokens": n_tokens,
-                "log_likelihood": total,
-                "perplexity": F.exp(-F.try_divide(total, n_tokens)),
-            }
-        )
-
 
 def _shapes(words: pa.Array) -> np.ndarray:
     """One of fewer than a million numbers, from a word's last, first and second byte."""
@@ -160,39 +205,34 @@ def _word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"hash": hashes, "shape": shapes, "n": n}).filter(n > 0)
 
 
-def _count_vocabulary(texts: DataFrame, listed_words: int) -> Vocabulary:
-    with Scratch(texts.sparkSession) as scratch:
-        counts = scratch.table(
-            texts.mapInArrow(_word_counts, "hash long, shape long, n long")
-            .groupBy("hash", "shape")
-            .agg(F.sum("n").alias("n"))
-        )
-        listed = counts.orderBy(F.desc("n"), "hash").limit(listed_words).toArrow()
-        by_shape = counts.groupBy("shape").agg(F.sum("n"), F.sum(F.col("n") * F.log("n"))).toArrow()
+def _common_words(counts: DataFrame, n_words: int) -> pa.Table:
+    """The words with cells of their own and up to ``n_words`` common ones, commonest first.
 
-    listed = listed.sort_by([("n", "descending"), ("hash", "ascending")])
+    A histogram of a few hundred levels of frequency finds the cut, so no task sorts a long list.
+    """
+    level = F.floor(_LEVELS_PER_DOUBLING * F.log2("n"))
+    sizes = dict(sorted(counts.groupBy(level).count().collect(), reverse=True))
+    fitting = [key for key, so_far in zip(sizes, accumulate(sizes.values())) if so_far <= n_words]
+    commonest = counts.orderBy(F.desc("n"), "hash").limit(_OWN_CELLS)
+    words = counts.where(level.isin(fitting)).union(commonest).distinct()
+    return words.toArrow().sort_by([("n", "descending"), ("hash", "ascending")])
+
+
+def _vocabulary(counts: DataFrame, listed_words: int) -> Vocabulary:
+    listed, by_shape = _common_words(counts, listed_words), counts.groupBy("shape").sum("n")
     hashes, shapes, n = (column.to_numpy() for column in listed.columns)
-    all_shapes, all_tokens, all_logs = (column.to_numpy() for column in by_shape.columns)
+    all_shapes, all_tokens = (column.to_numpy() for column in by_shape.toArrow().columns)
     bounds = _shape_bounds(
         np.append(all_shapes, shapes[:_OWN_CELLS]), np.append(all_tokens, -n[:_OWN_CELLS])
     )
     filled, shared_cells = _shared_cells(all_shapes, bounds), _shared_cells(shapes, bounds)
     unlisted = np.bincount(filled, all_tokens, CELLS) - np.bincount(shared_cells, n, CELLS)
-    logs = np.bincount(filled, all_logs, CELLS) - np.bincount(shared_cells, n * np.log(n), CELLS)
 
     ranks, order = np.arange(len(n)), np.argsort(hashes)
     cells = np.where(ranks < _OWN_CELLS, ranks, shared_cells)
     # A shared cell keeps one count for the words that the corpus lacks.
     cell_counts = unlisted + np.bincount(cells, n, CELLS) + (np.arange(CELLS) >= _OWN_CELLS)
-    log_totals = np.log(np.maximum(cell_counts, 1))
-    return Vocabulary(
-        hashes[order],
-        cells[order],
-        (np.log(n) - log_totals[cells])[order],
-        bounds,
-        np.where(unlisted > 0, logs / np.maximum(unlisted, 1), 0) - log_totals,
-        cell_counts,
-    )
+    return Vocabulary(hashes[order], cells[order], n[order], bounds, cell_counts)
 
 
 def _train_and_merge(
@@ -204,9 +244,9 @@ def _train_and_merge(
         own, n_tokens = copy.deepcopy(network), 0
         adam = Adam(own.weights)
         for batch in text_slices(batches):
-            cells, _, counts = vocabulary.encode(batch["text"])
-            own.train(cells, counts, adam, _RATE, batch_size)
-            n_tokens += len(cells)
+            tokens = vocabulary.encode(batch["text"])
+            own.train(tokens.cells, tokens.counts, adam, _RATE, batch_size)
+            n_tokens += len(tokens.cells)
         if n_tokens:
             values = np.concatenate([weights.ravel() for weights in own.weights.values()])
             places, n = np.arange(len(values)), np.full(len(values), n_tokens)

@@ -7,12 +7,14 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from lexmill.limits import BROADCAST_BYTES
 from lexmill.llm import queries
 from lexmill.llm.scoring.likelihood import MaskedLanguageModel
 from lexmill.llm.scoring.window_network import CELLS, WindowNetwork
 from tests.llm import corpora
 from tests.llm.corpora import documents, prose
 from tests.llm.gradients import assert_gradients_match_differences
+from tests.support import settings
 
 
 def totals(model, docs):
@@ -33,7 +35,21 @@ def test_an_untrained_model_gives_each_word_its_frequency(spark):
     found = totals(MaskedLanguageModel.fit(docs, epochs=0), docs)
     assert found == pytest.approx([total + reserved for total in expected], rel=1e-3)
     mostly_unlisted = totals(MaskedLanguageModel.fit(docs, epochs=0, listed_words=600), docs)
-    assert sum(mostly_unlisted) == pytest.approx(sum(found), rel=1e-4)
+    assert mostly_unlisted == pytest.approx(found, rel=1e-9)
+
+
+def test_unlisted_words_are_told_apart_by_their_own_counts(spark):
+    common = " ".join(f"common{i}" for i in range(CELLS))
+    # These words have one shape, so they share a cell and only their counts differ.
+    corpus = documents(spark, [common] * 9 + ["rare1x rare4x rare4x rare4x rare4x"])
+    model = MaskedLanguageModel.fit(corpus, epochs=0, listed_words=1)
+    assert len(model.vocabulary.hashes) == CELLS // 2
+    docs = documents(spark, ["rare0x", "rare1x", "rare4x", "rare4x rare4x"])
+    with settings(spark, {BROADCAST_BYTES.key: 1500}):
+        unseen, once, four_times, doubled = totals(model, docs)
+    assert unseen == pytest.approx(once)
+    assert four_times - once == pytest.approx(math.log(4), rel=1e-5)
+    assert doubled == pytest.approx(2 * four_times, rel=1e-5)
 
 
 def test_both_sides_predict_a_token_in_held_out_texts(spark):
