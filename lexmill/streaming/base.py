@@ -14,6 +14,7 @@ from typing import Any, ClassVar
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from lexmill.storage.scratch import materialize, scratch_folder, shared_folder
@@ -103,17 +104,20 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of every key that the stream has ever seen.
 
     Streaming deduplication has no map side, so every copy of a hot key would go to one task.
-    Repeats within an Arrow batch are therefore dropped before the shuffle.
+    Repeats within an Arrow batch are therefore dropped before the shuffle. Only the keys are handed
+    to Python for that; the rows with their texts stay in the JVM.
     """
-    keys = list(keys)
 
-    def drop_local_repeats(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = pa.table(batch.select(keys)).append_column("row", [np.arange(len(batch))])
-            firsts = rows.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(values: pa.Array) -> pa.Array:
+        rows = pa.Table.from_struct_array(values).append_column("row", [np.arange(len(values))])
+        firsts = rows.group_by(list(keys), use_threads=False).aggregate([("row", "min")])
+        is_first = np.zeros(len(values), bool)
+        is_first[firsts["row_min"].to_numpy()] = True
+        return pa.array(is_first)
 
-    return stream.mapInArrow(drop_local_repeats, stream.schema).dropDuplicates(keys)
+    is_first = is_first_in_batch.asNondeterministic()(F.struct(*keys))
+    return stream.where(is_first).dropDuplicates(list(keys))
 
 
 @contextmanager
