@@ -105,7 +105,7 @@ class SearchIndex:
             if is_large:
                 postings = materialize(self.postings)
                 by_term = postings.repartitionByRange("term", "doc_id")
-                write("postings", by_term.sortWithinPartitions("term"))
+                write("postings", by_term.sortWithinPartitions("term", "doc_id"))
             else:
                 postings = write("postings", self.postings.sortWithinPartitions("term"))
             write("documents", document_statistics(postings, self.corpus.doc_ids))
@@ -124,9 +124,11 @@ class StoredIndex(SearchIndex):
 
     Edits are stored as changes, each batch under the number of its ``edition``. Postings from
     before a document's latest edition are skipped, and weights are then derived on reading.
+    ``version`` changes with every commit, so tables that are derived from the index can tell.
     """
 
     def __init__(self, store: TableStore):
+        self.version = store.version
         self.documents = store.read_latest("documents")
         postings, terms = store.read("postings"), store.read("terms")
         n_documents = store.facts["n_documents"]

@@ -12,6 +12,7 @@ from lexmill.functions.stemming import stem_if_ascii
 from lexmill.functions.text import search_text
 from lexmill.operators import index_edits, search
 from lexmill.operators.corpus import Corpus
+from lexmill.operators.impacts import ImpactLists
 from lexmill.operators.index import SearchIndex
 from lexmill.operators.names import FOOTER_LINES, HEADER_LINES
 from lexmill.operators.search import QueryBatch
@@ -88,11 +89,17 @@ def approx_search(
 ) -> DataFrame:
     """Cosine search that scores only promising movies. A ``greed`` above 1 gives up some recall.
 
-    With an ``output``, it answers from the index that is stored there.
+    It answers from the stored index and a copy of its postings in order of weight. That copy is
+    written by the first search after the index is built or edited, and reused by all later ones.
     """
     job = Job(spark, data, output)
-    index = job.plot_index() if output is None else job.stored_plot_index()
-    return by_movie(_best(QueryBatch(index, job.queries()).pruned_scores(k, greed), k))
+    index = job.stored_plot_index()
+    lists, vectors = side_by_side(
+        spark,
+        lambda: ImpactLists.stored(index, job.store("impact_lists"), k),
+        lambda: QueryBatch(index, job.queries()).vectors,
+    )
+    return by_movie(_best(lists.search(vectors, greed).scores, k))
 
 
 def search_books(

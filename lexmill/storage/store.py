@@ -88,6 +88,11 @@ class TableStore:
         """The number after that of the last committed batch."""
         return self._live[-1].last + 1 if self._live else 0
 
+    @property
+    def version(self) -> str | None:
+        """The unique name of the last commit."""
+        return self._live[-1].name if self._live else None
+
     @property
     def facts(self) -> dict[str, Any]:
         """The small values that were stored with the current content."""

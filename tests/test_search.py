@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from lexmill.limits import TERM_RANGE_DOCUMENTS
 from lexmill.operators import index_edits
+from lexmill.operators.impacts import ImpactLists
 from lexmill.operators.search import QueryBatch
 from lexmill.plans import search, search_sql
 from lexmill.plans.job import INDEX, Job
@@ -115,14 +116,40 @@ def test_a_batch_with_too_many_terms_to_push_down(spark, awkward_data, monkeypat
     assert_matches_sql(hits, search_sql.TITLED_HITS, awkward_data)
 
 
-def test_pruning_scores_fewer_movies_and_greed_loses_little(spark, large):
-    batch = Job(spark, large).plot_queries()
-    n_scored = [batch.pruned_scores(10, greed).count() for greed in (1.5, 1.0)]
-    assert n_scored[0] < n_scored[1] < batch.cosine_scores().count() / 2
+def test_pruning_scores_fewer_movies_and_greed_loses_little(spark, large, tmp_path):
+    job = Job(spark, large, tmp_path)
+    index = job.stored_plot_index()
+    batch = QueryBatch(index, job.queries())
+    lists = ImpactLists.stored(index, job.store("impact_lists"), 10)
+    hasty, safe = (lists.search(batch.vectors, greed) for greed in (1.5, 1.0))
+    assert hasty.scores.count() < safe.scores.count() < batch.cosine_scores().count() / 2
+    of_all_terms = index.counts.join(batch.vectors, "term", "semi")
+    assert safe.heads.count() + safe.fetched.count() < of_all_terms.count()
 
     wanted = {(row[0], row[2]) for row in rows_of(run_sql(search_sql.COSINE_HITS, large))}
-    greedy = search.approx_search(spark, large, greed=1.5).select("query_id", "movie_id")
-    assert len(wanted & set(rows_of(greedy))) >= 0.95 * len(wanted)
+    greedy = search.approx_search(spark, large, output=tmp_path, greed=1.5)
+    assert len(wanted & set(rows_of(greedy.select("query_id", "movie_id")))) >= 0.95 * len(wanted)
+
+
+def test_impact_lists_are_reused_until_the_index_changes(spark, tmp_path):
+    edit = (1, datetime(2025, 3, 1, tzinfo=timezone.utc), "6", "put", "war")
+    data = catalogue(spark, plot_edits=[edit])
+
+    def best_and_version():
+        best = search.approx_search(spark, data, output=tmp_path, k=1).first().movie_id
+        return best, Job(spark, {}, tmp_path).store("impact_lists").version
+
+    first = best_and_version()
+    assert first[0] == "1"
+    assert best_and_version() == first
+    search.refresh_search_index(spark, data, output=tmp_path, batches=1)
+    assert best_and_version()[0] == "6"
+
+
+def test_pruning_with_too_many_keys_to_push_down(spark, awkward_data, monkeypatch):
+    monkeypatch.setattr("lexmill.operators.impacts.MAX_PUSHED_KEYS", 2)
+    hits = search.approx_search(spark, awkward_data)
+    assert_matches_sql(hits, search_sql.COSINE_HITS, awkward_data)
 
 
 def test_edits_apply_in_any_order_and_only_once(spark, tmp_path):
