@@ -34,7 +34,7 @@ from lexmill.llm.common.words import (
 )
 from lexmill.llm.scoring.adam import Adam
 from lexmill.llm.scoring.window_network import CELLS, WindowNetwork
-from lexmill.relational.joins import Lookup, shuffled
+from lexmill.relational.joins import shuffled
 from lexmill.storage.scratch import materialize_as_table
 
 _OWN_CELLS = CELLS // 2
@@ -140,9 +140,11 @@ class MaskedLanguageModel:
         rows = (rows if keep_text else rows.drop("text")).select(F.struct("*").alias("row"))
         rows = materialize_as_table(rows.withColumn("place", F.monotonically_increasing_id()))
         local = F.col("row.n_tokens")
+        # Unlisted words are rare in the model's corpus, so none of them is a hot key there. If other
+        # documents abound in one, adaptive execution splits its partition of this inner join.
         gains = (
-            Lookup(self.word_counts.where("n > 1"), "hash", budget_share=1 / 16)
-            .join(rows.select("place", F.explode(local["unlisted"]).alias("hash")))
+            rows.select("place", F.explode(local["unlisted"]).alias("hash"))
+            .join(shuffled(self.word_counts.where("n > 1")), "hash")
             .groupBy("place")
             .agg(stable_sum(F.log("n")).alias("gain"))
         )
@@ -153,7 +155,8 @@ class MaskedLanguageModel:
             .withField("log_likelihood", total)
             .withField("perplexity", F.exp(-F.try_divide(total, n_tokens)))
         )
-        joined = rows.join(shuffled(gains), "place", "left")
+        lean = rows.withColumn("row", F.col("row").dropFields("n_tokens.unlisted"))
+        joined = lean.join(shuffled(gains), "place", "left")
         return joined.select(scored.alias("row")).select("row.*")
 
     def _local_scores(self, text: Column) -> Column:
