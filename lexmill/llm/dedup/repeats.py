@@ -4,9 +4,9 @@ Texts are cut into units, which are normalized and hashed where they lie. Only d
 are grouped across the corpus. The earliest occurrence of each digest stays, and all others are cut
 out of their texts.
 
-A unit is a line or a paragraph. A passage that was pasted into the middle of one would be missed,
-so some windows of words are units too. Winnowing (Schleimer et al., 2003) picks them by their
-content, and so picks the same ones in every copy of a passage.
+A unit is a whole text, or a line or a paragraph. A passage that was pasted into the middle of one
+would be missed, so some windows of words are units too. Winnowing (Schleimer et al., 2003) picks
+them by their content, and so picks the same ones in every copy of a passage.
 """
 
 from __future__ import annotations
@@ -42,21 +42,25 @@ PARAGRAPHS = r"\n[ \t\r]*\n"
 class Units:
     """How texts are cut into the units that are compared.
 
-    ``separator`` ends a unit, as :data:`LINES` or :data:`PARAGRAPHS`. Units of fewer than
-    ``min_words`` words, such as headings and stock phrases, are left alone. Of any ``window_gap``
-    consecutive windows of ``min_words`` words at least one is a unit too, so that no repeat of
-    ``min_words + window_gap - 1`` words is missed, wherever it stands. A gap of 0 turns that off.
+    ``separator`` ends a unit, as :data:`LINES` or :data:`PARAGRAPHS`. Every one with a word counts,
+    unless ``min_words`` is raised to spare the shorter ones. Of any ``window_gap`` consecutive
+    windows of ``window_words`` words at least one is a unit too, so that no repeat of
+    ``window_words + window_gap - 1`` words is missed anywhere. A gap of 0 turns that off.
 
-    Case, punctuation, spacing and Unicode compatibility forms make no difference.
+    Case, punctuation, spacing and Unicode compatibility forms make no difference. Only whole texts
+    are compared as written, so that an exact copy loses its separators and lone symbols too.
     """
 
     separator: str = LINES
-    min_words: int = 25
+    min_words: int = 1
     window_gap: int = 16
+    window_words: int = 25
 
     def __post_init__(self):
         if self.min_words < 1 or self.window_gap < 0:
             raise ValueError("min_words must be at least 1, and window_gap at least 0.")
+        if self.window_words < 1:
+            raise ValueError("window_words must be at least 1.")
 
     def of(self, docs: DataFrame) -> DataFrame:
         """``(doc_id, rank, digest, start, end)`` of each unit of ``(doc_id, rank, text)``."""
@@ -75,7 +79,7 @@ class Units:
             is_long = np.diff(bounds) >= self.min_words
             windows = self._windows(words, digest_of)
             firsts = np.append(bounds[:-1][is_long], windows)
-            stops = np.append(bounds[1:][is_long], windows + self.min_words)
+            stops = np.append(bounds[1:][is_long], windows + self.window_words)
 
             order = np.argsort(firsts, kind="stable")
             firsts, stops = firsts[order], stops[order]
@@ -92,21 +96,36 @@ class Units:
                     "end": (end - origin).astype(np.int32),
                 }
             )
+            yield self._whole_texts(batch, words)
+
+    def _whole_texts(self, batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
+        """Each text that is not empty as one unit. A text without words counts as one word."""
+        lengths = pc.utf8_length(batch["text"]).fill_null(0).to_numpy()
+        rows = np.flatnonzero((lengths > 0) & (np.maximum(words.counts, 1) >= self.min_words))
+        return pa.record_batch(
+            {
+                "doc_id": batch["doc_id"].take(rows),
+                "rank": batch["rank"].take(rows),
+                "digest": hash_strings(batch["text"].take(rows)),
+                "start": np.zeros(len(rows), np.int32),
+                "end": lengths[rows].astype(np.int32),
+            }
+        )
 
     def _windows(self, words: Words, digest_of: RunHasher) -> np.ndarray:
         """The first word of each window whose digest is the least of ``window_gap`` in a row."""
-        gap, n_windows = self.window_gap, len(words.codes) - self.min_words + 1
+        gap, n_windows = self.window_gap, len(words.codes) - self.window_words + 1
         if not 0 < gap <= n_windows:
             return np.zeros(0, np.int64)
         firsts = np.arange(n_windows)
-        digests = digest_of(firsts, firsts + self.min_words)
+        digests = digest_of(firsts, firsts + self.window_words)
         span = 1
         while span < gap:
             step = min(span, gap - span)
             is_later = digests[step:] < digests[:-step]
             digests = np.minimum(digests[step:], digests[:-step])
             firsts, span = np.where(is_later, firsts[step:], firsts[:-step]), span + step
-        rows, places = segments(np.maximum(words.counts - self.min_words - gap + 2, 0))
+        rows, places = segments(np.maximum(words.counts - self.window_words - gap + 2, 0))
         chosen = firsts[words.offsets[rows] + places]
         return chosen[np.diff(chosen, prepend=-1) > 0]
 

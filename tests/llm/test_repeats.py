@@ -48,13 +48,25 @@ def test_passages_inside_lines_are_caught_and_clean_texts_are_left_alone(spark):
     data = {"documents": documents(spark, texts)}
     rows = sorted(queries.repeated_passages(spark, data).collect())
 
-    assert [row.doc_id for row in rows if row.text != texts[row.doc_id]] == list(range(30, 90))
+    changed = [row.doc_id for row in rows if row.text != texts[row.doc_id]]
+    assert changed == [*range(30, 90), *range(91, 99)]
+    assert [row.text for row in rows[91:]] == [f"\n{prose(i, 90)}" for i in range(91, 99)]
     for row in rows[30:90]:
         ((start, end),) = row.removed
         assert texts[row.doc_id][start:end] in passages[row.doc_id % 30]
         assert (row.n_removed, row.removed_chars) == (1, len(texts[row.doc_id]) - len(row.text))
 
 
+def test_a_later_exact_copy_of_any_length_is_emptied(spark):
+    texts = [prose(n_words, n_words) for n_words in (1, 2, 9, 24, 25, 26, 39, 40, 200)]
+    texts += [f"{prose('a', 20)}\n{prose('b', 17)}", f"# {prose('c', 3)} 🙂\n\n---\n", "* * *"]
+    data = {"documents": documents(spark, texts * 2)}
+    rows = sorted(queries.repeated_passages(spark, data).collect())
+
+    expected = [(0, 0, text) for text in texts] + [(1, len(text), "") for text in texts]
+    assert [(row.n_removed, row.removed_chars, row.text) for row in rows] == expected
+
+
 def test_paragraphs_go_to_the_best_ranked_document_and_ties_to_the_smaller_id(spark):
     rows = [(1, "a b\nc\n\nd", "z"), (2, "e\n \na b c", "y"), (3, "A B C\n\na b c", "y")]
     units = Units(PARAGRAPHS, min_words=2, window_gap=0)
