@@ -6,7 +6,8 @@ out of their texts.
 
 A unit is a whole text, or a line or a paragraph. A passage that was pasted into the middle of one
 would be missed, so some windows of words are units too. Winnowing (Schleimer et al., 2003) picks
-them by their content, and so picks the same ones in every copy of a passage.
+them by their content, and so picks the same ones in every copy of a passage. A second pass
+compares every window around those that match, which carries a match to the ends of its passage.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from lexmill.llm.common.spans import replace_spans
 from lexmill.llm.common.tables import column_names, in_small_batches, join_digests, one_per_id
@@ -63,10 +65,16 @@ class Units:
             raise ValueError("window_words must be at least 1.")
 
     def of(self, docs: DataFrame) -> DataFrame:
-        """``(doc_id, rank, digest, start, end)`` of each unit of ``(doc_id, rank, text)``."""
-        schema = docs.select("doc_id", "rank").schema
-        schema = schema.add("digest", "long").add("start", "integer").add("end", "integer")
-        return in_small_batches(docs).mapInArrow(self._cut, schema)
+        """``(doc_id, rank, digest, start, end, n_words)`` per unit of ``(doc_id, rank, text)``."""
+        return in_small_batches(docs).mapInArrow(self._cut, _unit_schema(docs))
+
+    def around(self, docs: DataFrame) -> DataFrame:
+        """Like :meth:`of`, for all windows that reach under ``window_gap`` words beyond a match.
+
+        ``docs`` also lists the spans of its matches as ``shared``. Windows inside one of its
+        ``copied`` spans are skipped: they go anyway, and the original has the same ones.
+        """
+        return in_small_batches(docs).mapInArrow(self._cut_around, _unit_schema(docs))
 
     def _cut(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches):
@@ -87,30 +95,47 @@ class Units:
             origin, start, end = _code_points(
                 data, np.stack([text_starts[rows], starts[firsts], ends[stops - 1]])
             )
-            yield pa.record_batch(
-                {
-                    "doc_id": batch["doc_id"].take(rows),
-                    "rank": batch["rank"].take(rows),
-                    "digest": digest_of(firsts, stops),
-                    "start": (start - origin).astype(np.int32),
-                    "end": (end - origin).astype(np.int32),
-                }
-            )
+            digests = digest_of(firsts, stops)
+            yield _unit_batch(batch, rows, digests, start - origin, end - origin, stops - firsts)
             yield self._whole_texts(batch, words)
 
+    def _cut_around(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_slices(batches):
+            data, text_starts = flat_bytes(_terminated(batch["text"]))
+            words, hashes, starts, ends = _normalized_words(batch["text"], data)
+            origins, starts, ends = (_code_points(data, at) for at in (text_starts, starts, ends))
+
+            is_near = self._within(batch["shared"], self.window_gap - 1, origins, starts)
+            firsts = np.flatnonzero(is_near & ~self._within(batch["copied"], 0, origins, starts))
+            stops = firsts + self.window_words
+            rows = np.searchsorted(words.offsets, firsts, "right") - 1
+            start, end = starts[firsts] - origins[rows], ends[stops - 1] - origins[rows]
+            digests = RunHasher(hashes)(firsts, stops)
+            yield _unit_batch(batch, rows, digests, start, end, stops - firsts)
+
+    def _within(
+        self, spans: pa.Array, margin: int, origins: np.ndarray, starts: np.ndarray
+    ) -> np.ndarray:
+        """Whether the window from each word lies in a span that is widened by ``margin`` words.
+
+        ``origins`` and ``starts`` say where the texts and their words start in the whole batch.
+        """
+        rows, _ = segments(pc.list_value_length(spans).fill_null(0).to_numpy())
+        start, end = (origins[rows] + edge.to_numpy() for edge in spans.flatten().flatten())
+        bounds = np.searchsorted(starts, origins)
+        firsts = np.maximum(np.searchsorted(starts, start) - margin, bounds[rows])
+        stops = np.minimum(np.searchsorted(starts, end) + margin, bounds[rows + 1])
+        owners, places = segments(stops - firsts - self.window_words + 1)
+        is_within = np.zeros(len(starts), bool)
+        is_within[firsts[owners] + places] = True
+        return is_within
+
     def _whole_texts(self, batch: pa.RecordBatch, words: Words) -> pa.RecordBatch:
         """Each text that is not empty as one unit. A text without words counts as one word."""
         lengths = pc.utf8_length(batch["text"]).fill_null(0).to_numpy()
         rows = np.flatnonzero((lengths > 0) & (np.maximum(words.counts, 1) >= self.min_words))
-        return pa.record_batch(
-            {
-                "doc_id": batch["doc_id"].take(rows),
-                "rank": batch["rank"].take(rows),
-                "digest": hash_strings(batch["text"].take(rows)),
-                "start": np.zeros(len(rows), np.int32),
-                "end": lengths[rows].astype(np.int32),
-            }
-        )
+        digests, start = hash_strings(batch["text"].take(rows)), np.zeros_like(rows)
+        return _unit_batch(batch, rows, digests, start, lengths[rows], words.counts[rows])
 
     def _windows(self, words: Words, digest_of: RunHasher) -> np.ndarray:
         """The first word of each window whose digest is the least of ``window_gap`` in a row."""
@@ -136,16 +161,17 @@ def repeated_spans(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     Occurrences are ordered by the ``rank`` column with nulls first, then by ``doc_id``, which must
     be unique, then by offset. Offsets count code points, and ends are exclusive.
     """
+    texts = docs.select("doc_id", F.col(rank).alias("rank"), "text")
     with Scratch(docs.sparkSession) as scratch:
-        found = scratch.table(units.of(docs.select("doc_id", F.col(rank).alias("rank"), "text")))
-        place = F.struct("rank", "doc_id", "start")
-        repeated = scratch.table(
-            found.groupBy("digest")
-            .agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
-            .where("n > 1")
-        )
-        later = join_digests(found, repeated, "digest")
-        return materialize_as_table(_merged(later.where(place != F.col("earliest"))))
+        matches = _matches(units.of(texts), scratch)
+        if units.window_gap > 1:
+            matches = scratch.table(matches)
+            shared = matches.where(F.col("n_words") >= units.window_words)
+            copied = matches.where(F.col("is_later") & (F.col("n_words") > units.window_words))
+            spans = _merged(shared, "shared").join(_merged(copied, "copied"), "doc_id", "left")
+            windows = units.around(texts.join(sized(scratch.table(spans)), "doc_id"))
+            matches = matches.unionByName(_matches(windows, scratch))
+        return materialize_as_table(_merged(matches.where("is_later"), "removed"))
 
 
 def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id") -> DataFrame:
@@ -163,8 +189,47 @@ def remove_repeats(docs: DataFrame, units: Units = Units(), rank: str = "doc_id"
     return marked.withColumn("text", cleaned)
 
 
-def _merged(spans: DataFrame) -> DataFrame:
-    """Join the overlapping spans of each document, and list them in order."""
+def _unit_schema(docs: DataFrame) -> StructType:
+    schema = docs.select("doc_id", "rank").schema.add("digest", "long")
+    return schema.add("start", "integer").add("end", "integer").add("n_words", "integer")
+
+
+def _unit_batch(
+    batch: pa.RecordBatch,
+    rows: np.ndarray,
+    digests: np.ndarray,
+    start: np.ndarray,
+    end: np.ndarray,
+    n_words: np.ndarray,
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": batch["doc_id"].take(rows),
+            "rank": batch["rank"].take(rows),
+            "digest": digests,
+            "start": start.astype(np.int32),
+            "end": end.astype(np.int32),
+            "n_words": n_words.astype(np.int32),
+        }
+    )
+
+
+def _matches(units: DataFrame, scratch: Scratch) -> DataFrame:
+    """The units that share their digest, where all but the earliest have ``is_later``."""
+    found = scratch.table(units)
+    place = F.struct("rank", "doc_id", "start")
+    repeated = scratch.table(
+        found.groupBy("digest")
+        .agg(F.min(place).alias("earliest"), F.count("*").alias("n"))
+        .where("n > 1")
+    )
+    return join_digests(found, repeated, "digest").select(
+        "doc_id", "start", "end", "n_words", (place != F.col("earliest")).alias("is_later")
+    )
+
+
+def _merged(spans: DataFrame, name: str) -> DataFrame:
+    """Join the overlapping spans of each document, and list them in order as ``name``."""
     in_order = Window.partitionBy("doc_id").orderBy("start", "end")
     covered = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     opening = F.when(F.col("start") > F.coalesce(covered, F.lit(-1)), F.col("start"))
@@ -174,7 +239,7 @@ def _merged(spans: DataFrame) -> DataFrame:
         .groupBy("doc_id", "start")
         .agg(F.max("end").alias("end"))
         .groupBy("doc_id")
-        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("removed"))
+        .agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias(name))
     )
 
 

@@ -53,7 +53,7 @@ def test_passages_inside_lines_are_caught_and_clean_texts_are_left_alone(spark):
     assert [row.text for row in rows[91:]] == [f"\n{prose(i, 90)}" for i in range(91, 99)]
     for row in rows[30:90]:
         ((start, end),) = row.removed
-        assert texts[row.doc_id][start:end] in passages[row.doc_id % 30]
+        assert texts[row.doc_id][start:end] == passages[row.doc_id % 30]
         assert (row.n_removed, row.removed_chars) == (1, len(texts[row.doc_id]) - len(row.text))
 
 
@@ -67,6 +67,27 @@ def test_a_later_exact_copy_of_any_length_is_emptied(spark):
     assert [(row.n_removed, row.removed_chars, row.text) for row in rows] == expected
 
 
+@pytest.mark.parametrize("limits", [{}, corpora.AS_IF_HUGE])
+def test_a_passage_goes_up_to_its_ends_however_its_lines_are_broken(spark, limits):
+    chance, texts, expected = random.Random(0), [], []
+    for i in range(20):
+        words = prose(f"passage {i}", 120).split()
+        for copy, (first, stop) in enumerate([(0, 120), (0, 120), (i, i + 40), (69 - i, 120 - i)]):
+            passage = "".join(w + chance.choice(" " * 30 + "\n") for w in words[first:stop]).strip()
+            before, after = f"🙂 x{i}v{copy} " * (i % 3), f" y{i}v{copy}" * (i % 4)
+            texts.append(before + passage + after)
+            expected.append(before + after if copy else texts[-1])
+
+    with settings(spark, limits):
+        assert cleaned(documents(spark, texts)) == dict(enumerate(expected))
+
+
+def test_a_passage_is_extended_against_any_earlier_copy(spark):
+    line, tail = prose("line", 60), prose("tail", 5)
+    texts = [line, f"{line}\n{tail} x", f"y {line} {tail} z"]
+    assert cleaned(documents(spark, texts)) == {0: line, 1: f"\n{tail} x", 2: "y  z"}
+
+
 def test_paragraphs_go_to_the_best_ranked_document_and_ties_to_the_smaller_id(spark):
     rows = [(1, "a b\nc\n\nd", "z"), (2, "e\n \na b c", "y"), (3, "A B C\n\na b c", "y")]
     units = Units(PARAGRAPHS, min_words=2, window_gap=0)
@@ -75,7 +96,7 @@ def test_paragraphs_go_to_the_best_ranked_document_and_ties_to_the_smaller_id(sp
 
 
 def test_a_text_that_repeats_itself_keeps_its_beginning(spark):
-    assert cleaned(documents(spark, ["la " * 500])) == {0: "la " + " " + "la " * 15}
+    assert cleaned(documents(spark, ["la " * 500])) == {0: "la " + " "}
 
 
 def test_odd_rows(spark):
