@@ -45,7 +45,7 @@ _LOOSE = [
         "email",
         r"(?<![\w.+-])[\w.+-]{1,64}+(?: ?[\[(]at[\])] ?| at )[\w-]{1,64}+"
         r"(?:(?: ?[\[(]dot[\])] ?| dot |\.)[A-Za-z]{2,24}+){1,4}",
-        clue=r"[\[(](?:at|dot)[\])]| dot ",
+        clue=r"[\[(](?:at|dot)[\])]| dot | at [\w-]{1,64}+\.[A-Za-z]{2}",
     ),
     Finder("ip", r"(?<![\w:])(?:\p{XDigit}{0,4}:){2,7}\p{XDigit}{1,4}(?![\w:])", clue=":"),
     Finder("card", r"(?<!\w)\d{4}(?:(?:[ .-]?\d{4}){3}|[ .-]?\d{6}[ .-]?\d{5})\b", clue=_DIGIT),
@@ -245,6 +245,8 @@ def _features(match: Column) -> Column:
         value.contains("::"),
         value.rlike(rf"(?i)\b(?:{_GENERIC})\b"),
         _passes_luhn(value),
+        value.rlike(r"^[A-Za-z-]+ at [\w-]+\."),
+        value.rlike(r"(?i)^(?:me|us|him|her|them) at [\w-]+\."),
     ]
     context = [
         cue_distance,

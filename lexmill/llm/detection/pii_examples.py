@@ -24,6 +24,10 @@ _DATES = (
     "{n1} March 19{d2} | July 1{d1}, 19{d2} | 2{o1} Oct 200{d1} | 200{d1}-1{o1}-{o1}{n1}"
 )
 _NAMES = "{u1}{l4} {u1}{l6} | {u1}{l2} {u1}{l4} | {u1}{l5} | {u1}{l3} {u1}{l5} {u1}{l7}"
+_WORD_AT_SITE = (
+    "{l2} at {l7}.org | {l5} at {l6}.com | {l9} at {l8}.net | {l4} at {l4}.{l2} | "
+    "{l6} at {l3}.{l7}.com | {l7} at {l5}.co.uk | {u1}{l4} at {l9}.edu"
+)
 
 _FORMS = [
     Form("phone", _PHONES, _PLAIN),
@@ -98,6 +102,23 @@ _FORMS = [
         "look at the dot com | worked at a dot com | {l5} at this dot {l6} | {l4} at the dot {l5}",
         _PLAIN,
     ),
+    Form(
+        "email",
+        "{l2}.{l5} at {l7}.org | {l6}{d2} at {l5}.com | {l4}_{l6} at {l8}.net | "
+        "{l5}.{l7} at {l6}.co.uk | {u1}{l3}.{u1}{l5} at {l4}.{l6}.edu",
+        f"{_PLAIN} | email me: <> | write to <> for more",
+    ),
+    Form("email", _WORD_AT_SITE, "email me: <> | write to <> for more | E-mail: <> | contact <>."),
+    Form(
+        "",
+        _WORD_AT_SITE + " | {l6} at {l4}.{u1}{l3}",
+        _PLAIN + " | the {l6} is <> | the file is <> {l4} | the contact form can be <>.",
+    ),
+    Form(
+        "",
+        "us at {l7}.org | me at {l5}.com | them at {l3}.{l6}.net | her at {l4}.co.uk",
+        "contact <>. | write to <> for more | email <> | visit <> {l4}",
+    ),
     Form(
         "name",
         _NAMES,

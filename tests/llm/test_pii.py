@@ -1,15 +1,18 @@
 """Personal data. All names, numbers and addresses here are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 import re
+from dataclasses import replace
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from lexmill.llm import queries
-from lexmill.llm.detection.pii import PiiDetector
+from lexmill.llm.common.spans import find_all
+from lexmill.llm.detection.pii import _LOOSE, _STRICT, PiiDetector
 from lexmill.llm.detection.pii_examples import pii_examples
 from lexmill.llm.detection.trees import Sample, boosted_trees, random_forest
 from tests.llm import corpora
@@ -88,6 +91,33 @@ def test_context_decides_what_format_alone_cannot(spark, detector):
     assert redacted(spark, detector, list(cases)) == [new or old for old, new in cases.items()]
 
 
+def test_no_clue_hides_a_match_of_its_finder(spark):
+    ats, dots = ["@", " at ", "[at]", " (at) "], [".", " dot ", "[dot]", " (dot) "]
+    parts = itertools.product(["jo.smith"], ats, ["example", "x_1-" * 16], dots, ["org", "UK"])
+    texts = [*map("".join, parts), "192.0.2.1", "+1 (516) 555-0142"]
+    docs = documents(spark, texts).select("text").union(pii_examples(spark, 20).select("text"))
+    docs = documents(spark, [row.text for row in docs.collect()])
+    for finder in _STRICT + _LOOSE:
+        both = [find_all(F.col("text"), [one]) for one in (finder, replace(finder, clue=""))]
+        with_clue, without = zip(*docs.select(*both).collect())
+        assert any(without) and with_clue == without, finder.kind
+
+
+def test_an_address_with_a_plain_at_goes_and_the_mention_of_a_site_stays(spark, detector):
+    cases = {
+        "write to jo.smith at example.org": "write to [EMAIL]",
+        "ask jo.smith at example.org today": "ask [EMAIL] today",
+        "email me: jo at example.org": "email me: [EMAIL]",
+        "try joanna at example dot org": "try [EMAIL]",
+        "the manual is available at www.example.org": None,
+        "look at example.org for more": None,
+        "contact us at example.org": None,
+        "We stayed at home.Then it rained": None,
+        "the error is at main.py line two": None,
+    }
+    assert redacted(spark, detector, list(cases)) == [new or old for old, new in cases.items()]
+
+
 def test_unseen_examples_are_found_with_the_calibrated_precision(spark, detector):
     unseen = pii_examples(spark, 200).join(pii_examples(spark), "text", "anti")
     true, found = set(), set()
