@@ -1,20 +1,25 @@
 """Grouping documents by spherical k-means over their whole TF-IDF vectors.
 
-The centres are a table with one row per term that is joined to the postings, so every weight takes
-part however large the vocabulary is. A document moves to where it adds most to the summed cosines
-(Dhillon et al., 2002). Its plain cosine would not do: its own rare terms would hold it in place.
+The centres are sums by term that are spread over the tasks, so every weight takes part however
+large the vocabulary is, and the postings stay where they are. A document moves to where it adds
+most to the summed cosines (Dhillon et al., 2002). Its plain cosine would not do: its own rare terms
+would hold it in place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from collections.abc import Iterable
+from functools import partial
 
-from lexmill.functions.numeric import total
+import numpy as np
+from pyspark import RDD, StorageLevel
+from pyspark.sql import DataFrame, Row
+
+from lexmill.functions.numeric import MILLION
 from lexmill.functions.splits import SEED
 from lexmill.operators.index import SearchIndex
-from lexmill.relational.joins import Lookup, lookup
-from lexmill.storage.scratch import Scratch, materialize
+from lexmill.operators.term_matrix import Block, TermMatrix
+from lexmill.storage.scratch import materialize
 
 CLUSTERS = 12
 ITERATIONS = 15
@@ -31,68 +36,95 @@ def cluster_documents(
     ``similarity`` is the cosine to the cluster's mean unit vector. Everything random depends on a
     document's vector alone, so equal vectors share a cluster.
     """
-    if k < 1:
-        raise ValueError(f"k must be at least 1, not {k}")
-    with Scratch(index.counts.sparkSession) as scratch:
-        members = _k_means(_unit_weights(index), k, iterations, seed, scratch)
-        return materialize(members.select("doc_id", "cluster_id", "similarity"))
-
-
-def _k_means(units: DataFrame, k: int, iterations: int, seed: int, scratch: Scratch) -> DataFrame:
-    n = F.count("*").alias("n")
-    lot = F.bit_xor(F.xxhash64(F.lit(seed), "term", F.round("unit", 9))).alias("lot")
-    members = scratch.table(
-        units.groupBy("doc_id").agg(lot, n).withColumn("cluster_id", F.expr(f"int(pmod(lot, {k}))"))
+    matrix = TermMatrix(index, k, seed)
+    rows = matrix.with_blocks(k_means(matrix, iterations), _rows)
+    return materialize(matrix.table(rows, "doc_id string, cluster_id int, similarity double"))
+
+
+def k_means(matrix: TermMatrix, iterations: int = ITERATIONS) -> RDD:
+    """Each block's ``cluster`` and ``similarity`` by document. A zero norm makes both void."""
+    matrix.add_up(matrix.with_blocks(_draws(matrix, iterations), _dealt))
+    for iteration in range(iterations):
+        judged = matrix.visit(partial(_judged, matrix.lengths))
+        judged.persist(StorageLevel.MEMORY_AND_DISK)
+        reports = judged.map(lambda item: item[1]["report"]).collect()
+        if not any(n_leaving for n_leaving, _ in reports):
+            return judged.unpersist()
+        # A cluster's most typical member stays, so that no cluster runs empty.
+        typical = sorted(member for _, members in reports for member in members)
+        anchors = list({cluster: lot for cluster, _, lot in typical}.values())
+        matrix.add_up(matrix.with_blocks(judged, partial(_moved, anchors, iteration)))
+        judged.unpersist()
+    return matrix.visit(partial(_judged, matrix.lengths))
+
+
+def _draws(matrix: TermMatrix, iterations: int) -> RDD:
+    """By document: how it ranks clusters in ``ties``, and the ``turns`` on which it may move."""
+    k, lots = matrix.k, matrix.blocks().mapValues(lambda block: block.lots.tolist())
+    each = "flatten(transform(lots, lot -> transform(sequence(0, {}), i -> {})))".format
+    draws = matrix.spark.createDataFrame(lots, "block int, lots array<long>").selectExpr(
+        "block",
+        each(k - 1, "xxhash64(lot, i)"),
+        each(iterations, f"pmod(xxhash64(lot, i), 100) < {_MOVING_PERCENT}"),
     )
-    state = ["doc_id", "lot", "cluster_id"]
-    by_document, by_term = Lookup(members.select(*state), "doc_id", traffic=members), None
-
-    sums = _for_each_cluster("sum(if(cluster_id = {0}, unit, 0))", k).alias("sums")
-    dots = _for_each_cluster("sum(unit * sums[{0}])", k).alias("dots")
-    # A cluster's most typical member stays, so that no cluster runs empty.
-    anchor = F.max_by("lot", F.struct(F.round("similarity", 9), "lot")).alias("anchor")
-    n_leaving = F.count_if(F.col("best") != F.col("cluster_id")).alias("n_leaving")
-    for iteration in range(iterations + 1):
-        placed = by_document.with_values(members.select(*state)).join(units)
-        centres = scratch.table(placed.groupBy("term").agg(sums, n))
-        by_term = by_term or Lookup(centres, "term", traffic=centres)
-        lengths = centres.agg(*[F.sqrt(total(F.col("sums")[i] ** 2)) for i in range(k)]).first()
-        measured = by_term.with_values(centres).join(placed).groupBy(*state).agg(dots)
-        judged = scratch.table(_judged(measured, F.lit(list(lengths))))
-        clusters = judged.groupBy("cluster_id").agg(anchor, n_leaving).collect()
-        if not any(cluster.n_leaving for cluster in clusters):
-            break
-        is_free = ~F.col("lot").isin([cluster.anchor for cluster in clusters])
-        has_turn = F.pmod(F.xxhash64("lot", F.lit(iteration)), F.lit(100)) < _MOVING_PERCENT
-        moved = F.when(is_free & has_turn, F.col("best")).otherwise(F.col("cluster_id"))
-        members = judged.withColumn("cluster_id", moved)
-    return judged
-
-
-def _unit_weights(index: SearchIndex) -> DataFrame:
-    norms = index.documents.selectExpr("doc_id", "norm", "n_distinct AS n")
-    weights = lookup(index.postings.where("weight > 0"), norms.drop("n"), "doc_id", traffic=norms)
-    return materialize(weights.selectExpr("doc_id", "term", "weight / norm AS unit"))
-
-
-def _for_each_cluster(aggregate: str, k: int) -> Column:
-    return F.expr(f"array({', '.join(map(aggregate.format, range(k)))})")
-
-
-def _judged(members: DataFrame, lengths: Column) -> DataFrame:
-    """Replace ``dots`` by the ``similarity`` to the own cluster and the ``best`` one to be in.
+
+    def packed(row: Row) -> tuple[int, dict]:
+        block, ties, turns = row
+        ranks = np.reshape(ties, (-1, k)).argsort().argsort().astype(np.min_scalar_type(k))
+        return block, {"ties": ranks, "turns": np.reshape(turns, (len(ranks), -1))}
+
+    return draws.rdd.map(packed)
+
+
+def _dealt(block: Block, draws: dict) -> tuple:
+    return _centres(block, draws | {"cluster": block.lots % draws["ties"].shape[1]})
+
+
+def _centres(block: Block, members: dict) -> tuple:
+    """The members, and their unit vectors summed by term and cluster."""
+    k = members["ties"].shape[1]
+    cells = block.columns.astype(np.int64) * k + block.per_posting(members["cluster"])
+    sums = np.bincount(cells, block.counts * block.per_posting(_scales(block)), len(block.idf) * k)
+    return members, block.numbers, sums.reshape(-1, k) * block.idf[:, None]
+
+
+def _judged(lengths: np.ndarray, block: Block, members: dict, centres: np.ndarray) -> dict:
+    """Add the ``similarity`` to the own cluster, the ``best`` one to be in, and a ``report``.
 
     A cluster's cosines add up to the length of its summed vectors, so a document is worth as much
     to a cluster as it lengthens that sum.
     """
-    own = F.col("cluster_id")
-
-    def worth(dot: Column, cluster: Column) -> Column:
-        length, sign = lengths[cluster], F.when(cluster == own, -1).otherwise(1)
-        changed = F.sqrt(F.greatest(length * length + 2 * sign * dot + 1, F.lit(0.0)))
-        gain = F.round(sign * (changed - length), 6)
-        return F.struct(gain, cluster == own, F.xxhash64("lot", cluster), cluster.alias("cluster"))
-
-    best = F.array_max(F.transform("dots", worth))["cluster"]
-    similarity = F.col("dots")[own] / lengths[own]
-    return members.withColumns({"similarity": similarity, "best": best}).drop("dots")
+    own, k, has_weight = members["cluster"], len(lengths), block.norms > 0
+    dots = block.document_sums(block.counts, centres * block.idf[:, None]) * _scales(block)[:, None]
+    is_own = own[:, None] == np.arange(k)
+    sign = np.where(is_own, -1, 1)
+    changed = np.sqrt(np.maximum(lengths * lengths + 2 * sign * dots + 1, 0))
+    gain = np.rint(sign * (changed - lengths) * MILLION)
+    best = np.argmax(gain * (k + 1) + np.where(is_own, k, members["ties"]), 1)
+    similarity = dots[is_own] / np.where(has_weight, lengths[own], 1)
+
+    rounded, typical = similarity.round(9), []
+    for cluster in np.unique(own[has_weight]):
+        inside = has_weight & (own == cluster)
+        highest = rounded[inside].max()
+        typical.append((cluster, highest, block.lots[inside & (rounded == highest)].max()))
+    report = np.count_nonzero(has_weight & (best != own)), typical
+    return members | {"similarity": similarity, "best": best, "report": report}
+
+
+def _moved(anchors: list[int], iteration: int, block: Block, judged: dict) -> tuple:
+    ties, turns = judged["ties"], judged["turns"]
+    moves = turns[:, iteration] & ~np.isin(block.lots, anchors)
+    cluster = np.where(moves, judged["best"], judged["cluster"]).astype(ties.dtype)
+    return _centres(block, {"cluster": cluster, "ties": ties, "turns": turns})
+
+
+def _scales(block: Block) -> np.ndarray:
+    """What turns each document's weights into a unit vector."""
+    return 1 / np.where(block.norms > 0, block.norms, np.inf)
+
+
+def _rows(block: Block, members: dict) -> Iterable[tuple]:
+    at = np.flatnonzero(block.norms > 0)
+    columns = block.ids.take(at), members["cluster"][at], members["similarity"][at]
+    return zip(*(column.tolist() for column in columns))
