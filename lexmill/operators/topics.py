@@ -1,23 +1,28 @@
 """Topics of a corpus by latent Dirichlet allocation, fitted by expectation maximization.
 
-The model is two tables of expected counts by topic, one with a row per term and one with a row per
-document (Asuncion et al., 2009). An iteration joins both to the postings and sums them up anew, so
-all terms and all documents train at every size. It starts from the clusters of the documents, which
-saves the many iterations that a random start needs to break its symmetry.
+The model is the expected counts by topic of every term and of every document (Asuncion et al.,
+2009). An iteration brings the terms' counts to the postings, where the documents' counts lie, and
+sums both up anew, so all terms and all documents train at every size. It starts from the clusters
+of the documents, which saves the many iterations that a random start needs to break its symmetry.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from functools import partial
+
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lexmill.functions.numeric import best_first, total
+from lexmill.functions.numeric import best_first
 from lexmill.functions.splits import SEED
-from lexmill.operators.clustering import cluster_documents
+from lexmill.operators.clustering import k_means
 from lexmill.operators.index import SearchIndex
-from lexmill.relational.joins import Lookup, shuffled
+from lexmill.operators.term_matrix import Block, TermMatrix
+from lexmill.relational.joins import shuffled
 from lexmill.relational.ranking import top_per_group
-from lexmill.storage.scratch import Scratch, materialize, materialize_as_table
+from lexmill.storage.scratch import materialize
 
 TOPICS = 12
 LEADING_TERMS = 10
@@ -31,8 +36,6 @@ _TERM_PRIOR = 0.01
 # (Sievert and Shirley, "LDAvis", 2014). At 0, the commonest words would lead every topic.
 _COMMONNESS_PENALTY = 0.4
 
-_SUMS = {"term": "by_term", "doc_id": "by_document"}
-
 
 def topic_mixtures(
     index: SearchIndex,
@@ -45,10 +48,8 @@ def topic_mixtures(
 
     A document's shares sum to 1. One without any term has only the prior, and so equal shares.
     """
-    with Scratch(index.counts.sparkSession) as scratch:
-        terms, documents = _fit(index, k, iterations, seed, scratch)
-        leading = materialize(_leading_terms(terms, n_leading))
-        documents = materialize_as_table(documents)
+    terms, documents = _fit(TermMatrix(index, k, seed), iterations)
+    leading = materialize(_leading_terms(terms, n_leading))
 
     counts = F.coalesce("by_document", F.array_repeat(F.lit(0.0), k))
     share = (F.col("count") + _DOCUMENT_PRIOR) / (F.col("n_terms") + k * _DOCUMENT_PRIOR)
@@ -61,41 +62,40 @@ def topic_mixtures(
     )
 
 
-def _fit(
-    index: SearchIndex, k: int, iterations: int, seed: int, scratch: Scratch
-) -> tuple[DataFrame, DataFrame]:
+def _fit(matrix: TermMatrix, iterations: int) -> tuple[DataFrame, DataFrame]:
     """``(term, by_term)`` and ``(doc_id, by_document)``: the expected counts in each topic."""
-    in_cluster = ", ".join(f"if(cluster_id = {i}, double(n_terms), 0)" for i in range(k))
-    clusters = shuffled(cluster_documents(index, k, seed=seed))
-    clustered = index.documents.join(clusters, "doc_id", "left")
-    documents = scratch.table(clustered.selectExpr("doc_id", f"array({in_cluster}) AS by_document"))
-    sizes = index.documents.selectExpr("doc_id", "n_distinct AS n")
-    with_document = Lookup(documents, "doc_id", traffic=sizes)
-    in_document = [f"(by_document[{i}] + {_DOCUMENT_PRIOR}D)" for i in range(k)]
-    terms = scratch.table(_shared_out(with_document.join(index.counts), in_document, "term"))
-    with_term = Lookup(terms, "term", traffic=index.terms.selectExpr("term", "df AS n"))
-
+    matrix.add_up(matrix.with_blocks(k_means(matrix), partial(_from_clusters, matrix.k)))
     for _ in range(iterations):
-        totals = terms.agg(*[total(F.col("by_term")[i] + _TERM_PRIOR) for i in range(k)]).first()
-        odds = [
-            f"{in_document[i]} * (by_term[{i}] + {_TERM_PRIOR}D) / {totals[i]}D" for i in range(k)
-        ]
-        postings = with_document.with_values(documents).join(index.counts)
-        postings = with_term.with_values(terms).join(postings)
-        terms, documents = (scratch.table(_shared_out(postings, odds, key)) for key in _SUMS)
-    return terms, documents
-
-
-def _shared_out(postings: DataFrame, odds: list[str], key: str) -> DataFrame:
-    """Share every count out among the topics by their ``odds``, and sum the shares by ``key``."""
-    names = [f"odds_{i}" for i in range(len(odds))]
-    sums = ", ".join(f"sum({name} * scale)" for name in names)
-    return (
-        postings.selectExpr(key, "n", *[f"{one} AS {name}" for one, name in zip(odds, names)])
-        .withColumn("scale", F.expr(f"n / ({' + '.join(names)})"))
-        .groupBy(key)
-        .agg(F.expr(f"array({sums})").alias(_SUMS[key]))
+        totals = matrix.totals + matrix.n_terms * _TERM_PRIOR
+        matrix.add_up(matrix.visit(partial(_shared_out, totals)))
+    rows = matrix.with_blocks(matrix.states(), _rows)
+    return matrix.terms(), matrix.table(rows, "doc_id string, by_document array<double>")
+
+
+def _from_clusters(k: int, block: Block, members: dict) -> tuple:
+    """Give each document's counts to the topic of its cluster, and its terms the same odds."""
+    n_terms = np.add.reduceat(block.counts, block.starts[:-1], dtype=float)
+    by_document = (members["cluster"][:, None] == np.arange(k)) * n_terms[:, None]
+    by_document[block.norms == 0] = 0
+    odds = by_document + _DOCUMENT_PRIOR
+    return by_document, block.numbers, block.term_sums(block.counts, odds / odds.sum(1)[:, None])
+
+
+def _shared_out(
+    totals: np.ndarray, block: Block, by_document: np.ndarray, by_term: np.ndarray
+) -> tuple:
+    """Share every count out among the topics by their odds, and sum by document and by term."""
+    in_document, in_topic = by_document + _DOCUMENT_PRIOR, (by_term + _TERM_PRIOR) / totals
+    scales = block.counts / sum(
+        block.per_posting(of_document) * np.take(of_term, block.columns)
+        for of_document, of_term in zip(in_document.T, in_topic.T)
     )
+    by_document = in_document * block.document_sums(scales, in_topic)
+    return by_document, block.numbers, in_topic * block.term_sums(scales, in_document)
+
+
+def _rows(block: Block, by_document: np.ndarray) -> Iterable[tuple]:
+    return zip(block.ids.tolist(), map(np.ndarray.tolist, by_document))
 
 
 def _leading_terms(terms: DataFrame, n: int) -> DataFrame:
