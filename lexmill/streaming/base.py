stream_daily_term_counts: track single terms only for revised articles

Symptom: Most of the stream's CPU went into remembering which terms each article had been counted for, not into parsing or counting.
Evidence: All 1.2 million article terms of the 16 MB feed were shuffled for a distinct, checkpointed, stored as one row each and scanned again by later batches. Spark turns adaptive execution off in a stream with state, so the store's rebalance was ignored and every task wrote a file to every bucket. These stages took 11.8 of 21.4 task CPU seconds.
Fix: An article's first text is counted directly and stored as one row; only revised articles go through the distinct and the anti join. Each batch is planned adaptively, so buckets are gathered before they are written. Outputs in the earlier layout still resume.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1525 -> 1015 s, shuffle 0.68 -> 0.59 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.26 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 102 -> 69 MB; at 6 GB of input CPU 2124 -> 1576 s, shuffle 3.36 -> 2.92 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.52 GB, longest task 16 -> 20 s, peak JVM execution memory of a task 109 -> 72 MB; with hot keys, at 1 GB of input CPU 1505 -> 1086 s, shuffle 0.68 -> 0.58 GB, spill 0.00 -> 0.00 GB, read 0.39 -> 0.26 GB, longest task 9 -> 11 s, peak JVM execution memory of a task 102 -> 69 MB.

@@ -30,6 +30,8 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
+_ADAPTIVE = "spark.sql.adaptive.enabled"
+
 _STARTING = threading.Lock()
 
 
@@ -120,6 +122,21 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     return stream.where(is_first).dropDuplicates(list(keys))
 
 
+@contextmanager
+def adaptive_like(spark: SparkSession, stream_session: SparkSession) -> Iterator[None]:
+    """Plan the work on one batch with adaptive execution, if ``spark`` uses that.
+
+    Spark turns it off in the session of a stream with state, whose partitions must not change.
+    The stateful part of a batch is planned before the batch is handed over, so the rest may adapt.
+    """
+    before = stream_session.conf.get(_ADAPTIVE)
+    stream_session.conf.set(_ADAPTIVE, spark.conf.get(_ADAPTIVE))
+    try:
+        yield
+    finally:
+        stream_session.conf.set(_ADAPTIVE, before)
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply the settings that the session lacks while a query starts and takes its copy."""

@@ -22,7 +22,7 @@ from lexmill.relational.joins import Lookup, lookup, shuffled, sized
 from lexmill.sources import feed
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore, summed_by
-from lexmill.streaming.base import StreamJob, first_arrivals
+from lexmill.streaming.base import StreamJob, adaptive_like, first_arrivals
 
 MAX_DELAY_HOURS = 48
 WINDOW_HOURS = 6
@@ -135,6 +135,8 @@ class DailyTermCounts(NewsStream):
 
     The state has a key for each distinct text, and one that marks its article as seen on that day.
     Only for a revised article are the terms that it has already been ``counted`` for looked up.
+    A row of that table holds the ``terms`` of an article's first text, parted by spaces, or one
+    ``term`` of a revised article.
     """
 
     max_delay_hours: int = MAX_DELAY_HOURS
@@ -161,18 +163,20 @@ class DailyTermCounts(NewsStream):
         return first_arrivals(rows, ["kind", *_ARTICLE_DAY, "digest", "stray_id"])
 
     def changes(self, batch: DataFrame) -> dict[str, DataFrame]:
-        texts = batch.where("kind = 'text'")
-        terms = F.explode(F.array_distinct(search_terms("text", self.stop_words))).alias("term")
-        new = texts.select(*_ARTICLE_DAY, terms).distinct()
+        """Only the terms of revised articles can repeat, so only those are compared one by one."""
+        texts = batch.where("kind = 'text'").select(*_ARTICLE_DAY, "text")
+        terms = F.array_distinct(search_terms("text", self.stop_words))
+        revised = materialize(_revised_articles(batch))
+        revisions = Lookup(revised, _ARTICLE_DAY)
+        firsts, others = revisions.join(texts, "anti"), revisions.join(texts, "semi")
+        firsts = firsts.select(*_ARTICLE_DAY, F.concat_ws(" ", terms).alias("terms"))
+        added = others.select(*_ARTICLE_DAY, F.explode(terms).alias("term")).distinct()
         if not self.store.is_empty:
-            marks = batch.where("kind = 'mark'").select(*_ARTICLE_DAY)
-            seen = texts.select(*_ARTICLE_DAY).distinct()
-            revised = materialize(seen.join(shuffled(marks), _ARTICLE_DAY, "anti"))
             counted = lookup(self.store.read_for("counted", revised), revised, _ARTICLE_DAY, "semi")
-            new = new.join(shuffled(counted), new.columns, "anti")
-        new = materialize(new)
+            added = materialize(added).join(shuffled(_term_rows(counted)), added.columns, "anti")
+        new = materialize(firsts.unionByName(added, allowMissingColumns=True))
         return {
-            "counts": new.groupBy("day", "term").agg(F.count("*").alias("n_articles")),
+            "counts": _term_rows(new).groupBy("day", "term").agg(F.count("*").alias("n_articles")),
             "counted": new,
             "not_on_time": batch.where("kind = 'stray'").select("stray.*"),
         }
@@ -180,6 +184,30 @@ class DailyTermCounts(NewsStream):
     def result(self) -> DataFrame:
         return self.store.read("counts")
 
+    def _apply(self, batch: DataFrame, batch_id: int) -> None:
+        # Without adaptive execution, every task would write a file to every bucket of ``counted``.
+        with adaptive_like(self.spark, batch.sparkSession):
+            super()._apply(batch, batch_id)
+
+
+def _revised_articles(batch: DataFrame) -> DataFrame:
+    """The articles and days with a text beyond their first, which is the one that brings a mark."""
+    return (
+        batch.where("kind != 'stray'")
+        .groupBy(*_ARTICLE_DAY)
+        .agg(F.expr("count_if(kind = 'text') > count_if(kind = 'mark') AS is_revised"))
+        .where("is_revised")
+        .select(*_ARTICLE_DAY)
+    )
+
+
+def _term_rows(counted: DataFrame) -> DataFrame:
+    """``(article_id, day, term)`` for rows of ``counted``. Older stores hold single terms only."""
+    if "terms" not in counted.columns:
+        return counted
+    terms = F.split(F.coalesce("terms", "term"), " ")
+    return counted.select(*_ARTICLE_DAY, F.explode(terms).alias("term")).where("term != ''")
+
 
 @dataclass(kw_only=True)
 class KeywordVolume(NewsStream):

@@ -69,6 +69,22 @@ def plan_of(rows: DataFrame) -> str:
 
 def bytes_moved(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
     """How much a job shuffles, spills and writes to tables, according to its event log."""
+    return sum(
+        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
+        + task["Disk Bytes Spilled"]
+        + task["Output Metrics"]["Bytes Written"]
+        for task in task_metrics(spark, job)
+    )
+
+
+def rows_shuffled(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
+    """How many rows a job writes to shuffles."""
+    tasks = task_metrics(spark, job)
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
+def task_metrics(spark: SparkSession, job: Callable[[], DataFrame]) -> list[dict]:
+    """Run a job, and return the metrics that its event log has for each task."""
     context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
     conf = context.getConf()
     conf.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
@@ -86,13 +102,7 @@ def bytes_moved(spark: SparkSession, job: Callable[[], DataFrame]) -> int:
             context.removeSparkListener(log)
             log.stop()
         events = map(json.loads, Path(folder, "events").read_bytes().splitlines())
-    return sum(
-        task["Shuffle Write Metrics"]["Shuffle Bytes Written"]
-        + task["Disk Bytes Spilled"]
-        + task["Output Metrics"]["Bytes Written"]
-        for task in (event.get("Task Metrics") for event in events)
-        if task
-    )
+    return [event["Task Metrics"] for event in events if event.get("Task Metrics")]
 
 
 @contextmanager
