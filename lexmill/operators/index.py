refresh_search_index: hand each batch what the run has already computed

Symptom: A refresh read 27 million rows to build and edit an index of 4 million postings.
Evidence: Every batch opened the store afresh. The term-sorted postings were scanned six times, four of them to pick out or sum up documents, and term statistics that had just been summed were summed three more times.
Fix: The build and each batch pass their index on to the next batch. It takes document counts from the build's checkpoint, where a join drops a whole document before unpacking it, reads only the edits' postings from the store, and keeps the summed term statistics. Every batch still commits its postings, terms, norms and movie count.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1378 -> 1343 s, shuffle 0.84 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.02 GB, longest task 17 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB; at 6 GB of input CPU 8031 -> 6783 s, shuffle 24.01 -> 19.81 GB, spill 0.00 -> 0.00 GB, read 25.15 -> 11.01 GB, longest task 40 -> 32 s, peak JVM execution memory of a task 608 -> 505 MB; with hot keys, at 1 GB of input CPU 1322 -> 1278 s, shuffle 0.84 -> 0.76 GB, spill 0.00 -> 0.00 GB, read 3.63 -> 2.02 GB, longest task 15 -> 18 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lexmill.functions.numeric import total
 from lexmill.limits import TERM_RANGE_DOCUMENTS
 from lexmill.operators.corpus import COUNT_COLUMNS, Corpus
-from lexmill.relational.joins import fits_broadcast, lookup, narrowed, shuffled
+from lexmill.relational.joins import Lookup, fits_broadcast, lookup, narrowed, shuffled
 from lexmill.storage.scratch import materialize
 from lexmill.storage.store import TableStore, summed_by
 
@@ -111,7 +111,7 @@ class SearchIndex:
             write("documents", document_statistics(postings, self.corpus.doc_ids))
             for name, rows in other_tables.items():
                 write(name, rows)
-        return StoredIndex(store)
+        return StoredIndex(store, saved_counts=self.counts)
 
     @cached_property
     def norms_fit(self) -> bool:
@@ -125,29 +125,58 @@ class StoredIndex(SearchIndex):
     Edits are stored as changes, each batch under the number of its ``edition``. Postings from
     before a document's latest edition are skipped, and weights are then derived on reading.
     ``version`` changes with every commit, so tables that are derived from the index can tell.
+
+    The run that wrote the store can hand over what it has already computed: the ``saved_counts``
+    that the index had before any edit, and the ``edited_terms`` that its changes add up to.
     """
 
-    def __init__(self, store: TableStore):
+    def __init__(
+        self,
+        store: TableStore,
+        saved_counts: DataFrame | None = None,
+        edited_terms: DataFrame | None = None,
+    ):
         self.version = store.version
         self.documents = store.read_latest("documents")
+        self.saved_counts = saved_counts
+        self._editions = self._edits = None
         postings, terms = store.read("postings"), store.read("terms")
         n_documents = store.facts["n_documents"]
         if "edition" in postings.columns:
             editions = store.read(VERSIONS).groupBy("doc_id").agg(F.max("edition").alias("latest"))
             editions = materialize(editions.where("latest IS NOT NULL"))
-            postings = lookup(postings, editions, "doc_id", "left", self.postings_per_document)
-            postings = postings.where("edition <=> latest")
-            self.terms = summed_terms(terms, n_documents)
+            self._editions = Lookup(editions, "doc_id", self.postings_per_document)
+            self._edits = store.read_appended("postings")
+            postings = self._current(postings)
+            self.terms = summed_terms(terms, n_documents) if edited_terms is None else edited_terms
         else:
             self.postings, self.terms = postings, terms
         counts = postings.select(*COUNT_COLUMNS)
         super().__init__(Corpus(self.documents.select("doc_id"), counts, n_documents))
 
+    @cached_property
+    def counts_by_document(self) -> DataFrame:
+        """The rows of ``counts``, for joins and sums by document.
+
+        Stored postings are sorted by term, which scatters every document. In ``saved_counts`` a
+        document's counts lie together, and a join keeps or drops them before they are unpacked.
+        """
+        if self.saved_counts is None:
+            return self.counts
+        if self._editions is None:
+            return self.saved_counts
+        unedited = self._editions.join(self.saved_counts, "anti")
+        return unedited.unionByName(self._current(self._edits))
+
     @property
     def postings_per_document(self) -> DataFrame:
         """``(doc_id, n)``, the traffic of a join of the postings on their document."""
         return self.documents.select("doc_id", F.col("n_distinct").alias("n"))
 
+    def _current(self, postings: DataFrame) -> DataFrame:
+        current = self._editions.join(postings, "left").where("edition <=> latest")
+        return current.select(*COUNT_COLUMNS)
+
 
 def summed_terms(changes: DataFrame, n_documents: int) -> DataFrame:
     """``(term, df, idf)`` from rows of ``(term, df)`` that may be negative."""

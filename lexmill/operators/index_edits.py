@@ -35,15 +35,25 @@ def is_valid_edit(doc_id: str = "doc_id") -> Column:
     return F.col(doc_id).isNotNull() & F.col("kind").isin(PUT, DELETE).eqNullSafe(True)
 
 
-def apply_edits(store: TableStore, edits: DataFrame, stop_words: Collection[str]) -> StoredIndex:
+def apply_edits(
+    store: TableStore,
+    edits: DataFrame,
+    stop_words: Collection[str],
+    index: StoredIndex | None = None,
+) -> StoredIndex:
     """Bring the stored index up to date with a batch of edits, in one commit.
 
     Only the new texts are tokenized, and only their postings are written. Document frequencies and
     the number of documents change by difference. The norms depend on both, and take one scan of the
     postings. A batch without news writes nothing. When batches have piled up, the index is written
     afresh, without the postings that they made obsolete.
+
+    Pass the ``index`` that the build or the previous batch returned, to reuse what that computed.
+    It is ignored if the store has changed since.
     """
-    index, news = StoredIndex(store), _latest_per_document(edits)
+    if index is None or index.version != store.version:
+        index = StoredIndex(store)
+    news = _latest_per_document(edits)
     known = store.read(VERSIONS) if VERSIONS in store.tables else news.limit(0)
     applied = _newest_versions(known).withColumnRenamed("version", "applied")
     news = materialize(
@@ -56,13 +66,15 @@ def apply_edits(store: TableStore, edits: DataFrame, stop_words: Collection[str]
     puts = news.where(F.col("kind") == PUT)
     added = count_within_rows(puts, "doc_id", search_terms("text", stop_words))
     doc_ids = touched.join(index.corpus.doc_ids, "anti").unionByName(puts.select("doc_id"))
-    counts = touched.join(index.counts, "anti").unionByName(added)
+    counts = touched.join(index.counts_by_document, "anti").unionByName(added)
     refreshed = SearchIndex(Corpus(doc_ids, counts, n_documents := doc_ids.count()))
     if len(store.folders("postings")) >= COMPACT_EVERY:
         versions = _newest_versions(known, news).withColumn("edition", F.lit(None).cast("int"))
-        return refreshed.save(store, **{VERSIONS: versions})
+        refreshed.save(store, **{VERSIONS: versions})
+        # These counts are joins over the superseded tables, so they are not handed on.
+        return StoredIndex(store)
 
-    gone = touched.join(index.counts, "semi").selectExpr("term", "-1L AS df")
+    gone = touched.join(index.counts_by_document, "semi").selectExpr("term", "-1L AS df")
     changes = summed_by("term")(added.selectExpr("term", "1L AS df").unionByName(gone))
     edition = F.lit(store.next_batch)
     with store.appending(n_documents=n_documents) as write:
@@ -71,7 +83,7 @@ def apply_edits(store: TableStore, edits: DataFrame, stop_words: Collection[str]
         changes = write("terms", changes.where("df != 0")).unionByName(index.terms.drop("idf"))
         refreshed.terms = materialize(summed_terms(changes, n_documents))
         write("documents", document_statistics(refreshed.postings, doc_ids))
-    return StoredIndex(store)
+    return StoredIndex(store, index.saved_counts, refreshed.terms)
 
 
 def _latest_per_document(edits: DataFrame) -> DataFrame:

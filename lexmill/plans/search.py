@@ -49,7 +49,7 @@ def refresh_search_index(
     job.set_aside("plot_edits", edits.where(~index_edits.is_valid_edit("movie_id")).distinct())
     edits = edits.withColumnsRenamed({"movie_id": "doc_id", "summary": "text"})
     for batch in in_batches(edits, "edit_id", batches):
-        index = index_edits.apply_edits(job.store(INDEX), batch, job.stop_words)
+        index = index_edits.apply_edits(job.store(INDEX), batch, job.stop_words, index)
     return _postings(index)
 
 

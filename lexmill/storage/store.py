@@ -111,6 +111,10 @@ class TableStore:
         """A table that every commit writes whole."""
         return self._scan(table, self._live[-1:])
 
+    def read_appended(self, table: str) -> DataFrame:
+        """The unmerged rows that were appended to the oldest commit that is still current."""
+        return self._scan(table, self._live[1:])
+
     def read_for(self, table: str, wanted: DataFrame) -> DataFrame:
         """The unmerged rows of a keyed table's buckets that hold a key of ``wanted``."""
         touched = wanted.select(self._bucket(table, _MAX_BUCKETS)).distinct().collect()
