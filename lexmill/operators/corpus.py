search_stemmed: shuffle only the word forms that may have to be added up

Symptom: A search by stems shuffled 190 MB for 27 MB of plots.
Evidence: Adding up the forms of each stem shuffled all 3.9 million postings (70 MB), although only 1% of them merged. That also scattered every movie over all partitions, so the norms shuffled another 24 MB.
Fix: A movie's terms are already sorted, so two forms of a stem leave a neighbour with the same root. Only such postings, and those of giant movies, are shuffled; the others get their stem where they lie. A stemmer that changes the start of a word still merges all postings. Nothing new is broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 870 -> 748 s, shuffle 2.27 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 537 -> 203 MB; at 6 GB of input CPU 4430 -> 3645 s, shuffle 18.42 -> 10.52 GB, spill 0.00 -> 0.00 GB, read 3.19 -> 3.19 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 775 -> 539 MB; with hot keys, at 1 GB of input CPU 931 -> 791 s, shuffle 2.27 -> 1.07 GB, spill 0.00 -> 0.00 GB, read 0.53 -> 0.53 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 537 -> 203 MB.

@@ -3,13 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Collection
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lexmill.functions.numeric import total
-from lexmill.functions.text import remove_stop_words, search_terms, search_tokens
+from lexmill.functions.text import or_empty, remove_stop_words, search_terms, search_tokens
 from lexmill.limits import GIANT_DOCUMENT_BYTES
 from lexmill.operators.stems import Stemmer
 from lexmill.relational.joins import Lookup, lookup
@@ -27,11 +27,15 @@ class Corpus:
     ``counts`` is ``(doc_id, term, n, n_terms)``, where ``n_terms`` is the length of the document.
     ``doc_ids`` also lists the documents without any term, and ``size`` is their number. Both
     tables are materialized or stored, so they are cheap to read again.
+
+    ``neighbours``, if known, is ``counts`` with the terms ``before`` and ``after`` each one among
+    its document's sorted terms. Both are null in a giant document, whose terms are never sorted.
     """
 
     doc_ids: DataFrame
     counts: DataFrame
     size: int
+    neighbours: DataFrame | None = None
 
     @classmethod
     def from_texts(cls, texts: DataFrame, stop_words: Collection[str]) -> Corpus:
@@ -53,19 +57,38 @@ class Corpus:
         if n_giants:
             giants = Lookup(documents.where("is_giant").select("doc_id"), "doc_id", documents)
             counts = _count_gathered(giants.join(texts, "anti"), terms).unionByName(
-                _count_scattered(giants.join(texts, "semi"), terms)
+                _count_scattered(giants.join(texts, "semi"), terms), allowMissingColumns=True
             )
         else:
             counts = _count_gathered(texts, terms)
-        return cls(documents.select("doc_id"), counts, size)
+        return cls(documents.select("doc_id"), counts.select(*COUNT_COLUMNS), size, counts)
 
     def stemmed(self, stemmer: Stemmer) -> Corpus:
-        """The same documents with the counts of each stem's forms added up."""
+        """The same documents with the counts of each stem's forms added up.
+
+        Where all words start with the root of their stem, so does every term that sorts between
+        two forms of a stem. A term whose neighbours lack its root is then the only form in its
+        document, and stays where it lies. Only the other counts are shuffled to be added up.
+        """
         forms = self.counts.groupBy("term").agg(F.count("*").alias("n"))
         forms = materialize(forms.withColumn("stem", stemmer(F.col("term"))))
         inflected = forms.where("stem != term").drop("n")
-        counts = lookup(self.counts, inflected, "term", "left", traffic=forms)
-        return replace(self, counts=merge_forms(counts, "doc_id", F.coalesce("stem", "term")))
+        stem = F.coalesce("stem", "term")
+        # A stem's last letter need not be the word's, as in "happi" for "happy".
+        root = F.left(stem, F.length(stem) - 1)
+        if self.neighbours is None or not inflected.where(~F.startswith("term", root)).isEmpty():
+            counts = lookup(self.counts, inflected, "term", "left", traffic=forms)
+            return Corpus(self.doc_ids, merge_forms(counts, "doc_id", stem), self.size)
+
+        may_merge = F.startswith("before", root) | F.startswith("after", root)
+        counts = materialize(
+            lookup(self.neighbours, inflected, "term", "left", traffic=forms)
+            .withColumns({"term": stem, "may_merge": F.coalesce(may_merge, F.lit(True))})
+            .select(*COUNT_COLUMNS, "may_merge")
+        )
+        alone = counts.where("NOT may_merge").drop("may_merge")
+        merged = merge_forms(counts.where("may_merge"), "doc_id", F.col("term"))
+        return Corpus(self.doc_ids, alone.unionByName(merged), self.size)
 
     def statistics(self) -> DataFrame:
         """One row: ``n_docs, n_termless, n_terms, vocab_size, n_postings, max_terms``.
@@ -116,12 +139,15 @@ def ordered_terms(
     )
 
 
-def count_within_rows(rows: DataFrame, key: str, terms: Column) -> DataFrame:
+def count_within_rows(
+    rows: DataFrame, key: str, terms: Column, neighbours: bool = False
+) -> DataFrame:
     """``(key, term, n, n_terms)`` for each row's array of terms, without a shuffle.
 
     In the sorted array equal terms form a run, and a run's length is the distance between its end
     and the end of the run before. The counts are materialized as arrays, at a third of the size of
-    the flat rows.
+    the flat rows. ``neighbours`` adds the terms ``before`` and ``after`` each one in that order,
+    which are empty at the ends.
     """
     end_or_null = "(term, i) -> if(term <=> get(ordered, i + 1), NULL, i)"
     bags = materialize(
@@ -134,7 +160,17 @@ def count_within_rows(rows: DataFrame, key: str, terms: Column) -> DataFrame:
             "bigint(array_size(ordered)) AS n_terms",
         )
     )
-    return bags.select(key, F.inline(F.arrays_zip("term", "n")), "n_terms")
+    if not neighbours:
+        return bags.select(key, F.inline(F.arrays_zip("term", "n")), "n_terms")
+    positions = F.sequence(F.lit(0), F.array_size("term") - 1).alias("pos")
+    return (
+        bags.where("n_terms > 0")
+        .withColumn("terms", F.col("term"))
+        .select(key, F.inline(F.arrays_zip("term", "n", positions)), "n_terms", "terms")
+        .withColumn("before", or_empty(F.get("terms", F.col("pos") - 1)))
+        .withColumn("after", or_empty(F.get("terms", F.col("pos") + 1)))
+        .drop("pos", "terms")
+    )
 
 
 def merge_forms(counts: DataFrame, key: str, stem: Column) -> DataFrame:
@@ -145,7 +181,8 @@ def merge_forms(counts: DataFrame, key: str, stem: Column) -> DataFrame:
 
 def _count_gathered(texts: DataFrame, terms: Column) -> DataFrame:
     whole = F.array_join(F.collect_list("text"), " ")
-    return count_within_rows(texts.groupBy("doc_id").agg(whole.alias("text")), "doc_id", terms)
+    gathered = texts.groupBy("doc_id").agg(whole.alias("text"))
+    return count_within_rows(gathered, "doc_id", terms, neighbours=True)
 
 
 def _count_scattered(texts: DataFrame, terms: Column) -> DataFrame:
